@@ -1,0 +1,124 @@
+"""An auditor's questions to the log: is it complete, who changed what, and what was undone."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventkeep.functions.text import differs
+from eventkeep.functions.times import day_of, epoch_seconds
+from eventkeep.operators.audit import AUDITED_FIELDS
+from eventkeep.operators.history import LOG_ORDER, dated_changes
+from eventkeep.operators.joins import lookup
+from eventkeep.operators.ordering import next_row, previous_row, scan_in_order
+
+_CHAIN = ("user_id", "field_changed")
+
+
+def broken_chains(users: DataFrame, log: DataFrame) -> DataFrame:
+    """The audit rows whose new value is not what came next, which betrays an unlogged change.
+
+    The ``problem`` is 'gap' if the field's next row starts from another value. For a field's last
+    row it is 'drift' if the users table has another value, and 'no_user' if it lacks the user.
+    """
+    is_last = F.isnull("next")
+    suspects = scan_in_order(
+        dated_changes(log).drop("changed_by"), _CHAIN, LOG_ORDER, next=next_row("id", "old_value")
+    ).where(is_last | differs(F.col("new_value"), F.col("next.old_value")))
+    current = users.select(F.col("id").alias("user_id"), *AUDITED_FIELDS).unpivot(
+        "user_id", list(AUDITED_FIELDS), "field_changed", "current_value"
+    )
+
+    found = F.when(is_last, F.col("current_value")).otherwise(F.col("next.old_value"))
+    problem = (
+        F.when(~is_last, "gap")
+        .when(F.isnull("has_user"), "no_user")
+        .when(differs(F.col("new_value"), found), "drift")
+    )
+    return (
+        lookup(suspects, current.withColumn("has_user", F.lit(True)), _CHAIN)
+        .select(
+            "id",
+            *_CHAIN,
+            problem.alias("problem"),
+            "new_value",
+            found.alias("found_value"),
+            F.col("next.id").alias("next_id"),
+        )
+        .where(F.isnotnull("problem"))
+    )
+
+
+def reverted_changes(log: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The changes that the field's very next change undid, at most ``within`` later."""
+    chained = scan_in_order(
+        dated_changes(log),
+        _CHAIN,
+        LOG_ORDER,
+        next=next_row("id", "changed_at", "changed_by", "new_value"),
+    )
+    return chained.where(
+        differs(F.col("old_value"), F.col("new_value"))
+        & F.col("old_value").eqNullSafe(F.col("next.new_value"))
+        & (F.col("next.changed_at") - F.col("changed_at") <= F.lit(within))
+    ).select(
+        "id",
+        *_CHAIN,
+        F.col("new_value").alias("temporary_value"),
+        "changed_at",
+        "changed_by",
+        F.col("next.id").alias("revert_id"),
+        F.col("next.changed_at").alias("reverted_at"),
+        F.col("next.changed_by").alias("reverted_by"),
+    )
+
+
+def role_transitions(log: DataFrame) -> DataFrame:
+    """How often users move from one role to another, and how long they had held the first."""
+    changes = dated_changes(log, ["role"]).select(
+        "user_id",
+        *LOG_ORDER,
+        F.col("old_value").alias("from_role"),
+        F.col("new_value").alias("to_role"),
+    )
+    held = epoch_seconds(F.col("changed_at")) - epoch_seconds(F.col("previous.changed_at"))
+    return (
+        scan_in_order(changes, ["user_id"], LOG_ORDER, previous=previous_row("changed_at"))
+        .groupBy("from_role", "to_role")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_distinct("user_id").alias("users_changed"),
+            F.try_divide(F.sum(held).cast("double"), F.count(held)).alias("avg_held_seconds"),
+        )
+    )
+
+
+def actor_activity(log: DataFrame) -> DataFrame:
+    """What each acting account changed per day.
+
+    ``largest_burst`` is the most rows that share one time, the mark of a bulk change.
+    """
+    keys = ("change_date", "changed_by")
+    counts = ["changes", *(f"{field}_changes" for field in AUDITED_FIELDS)]
+    # One scan counts the rows per moment and, beside them, lists the users.
+    groups = (
+        log.withColumn("change_date", day_of("changed_at"))
+        .groupingSets([[*keys, "changed_at"], [*keys, "user_id"]], *keys, "changed_at", "user_id")
+        .agg(
+            (F.grouping("user_id") == 1).alias("is_moment"),
+            F.count("*").alias("changes"),
+            *(
+                F.count_if(F.col("field_changed") == field).alias(f"{field}_changes")
+                for field in AUDITED_FIELDS
+            ),
+        )
+    )
+    changes, *field_changes = (
+        F.sum(F.when(F.col("is_moment"), F.col(count))).alias(count) for count in counts
+    )
+    return groups.groupBy(*keys).agg(
+        changes,
+        F.count("user_id").alias("users_changed"),
+        *field_changes,
+        F.max(F.when(F.col("is_moment"), F.col("changes"))).alias("largest_burst"),
+    )
