@@ -7,7 +7,7 @@ from an explicit null. A variant keeps the kind of each value, so that both can
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_SPACE = " \t\r\n"
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -20,17 +20,27 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
     # The parser stops after the first value and overlooks trailing text. So the text is parsed as
     # the first element of an array whose second element has to come out as the text's own hash.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    opens_object = F.is_valid_utf8(text) & F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
+    own_text = F.col("_text")
+    seal = F.xxhash64(own_text)
+    sealed = F.concat(F.lit("["), own_text, F.lit(","), seal.cast("string"), F.lit("]"))
+    opens_object = F.is_valid_utf8(own_text) & own_text.rlike(_OPENS_OBJECT)
     intact = F.try_variant_get("_pair", "$[1]", "bigint") == seal
-
-    # Filters are not pushed through a generator, so they cannot make Spark parse a row again.
-    parsed = rows.withColumn(
-        "_pair", F.explode(F.array(F.when(opens_object, F.try_parse_json(sealed))))
-    )
     value = F.when(intact, F.try_variant_get("_pair", "$[0]", "variant"))
-    return parsed.withColumn(name, value).drop("_pair")
+    return (
+        rows.withColumn("_text", text)
+        .withColumn("_pair", F.when(opens_object, F.try_parse_json(sealed)))
+        .withColumn(name, computed_once(value))
+        .drop("_text", "_pair")
+    )
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters read and do not compute again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per
+    mention. It does not do that with the output of a generator, even one that gives a single row.
+    """
+    return F.explode(F.array(value))
 
 
 def member(value: Column | str, *keys: str) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeep.functions.times import day_of, midnight
@@ -13,6 +13,7 @@ from eventkeep.sources.scratch import cached, checkpoint
 
 MEASURES = ("idle_days", "active_days", "total_spent")
 
+_MIN_TASKS = 8
 _USERS_PER_TASK = 500_000
 # k-means can settle in a poor optimum. It is started anew while the segments leave more than this
 # share of the variance unexplained.
@@ -38,20 +39,18 @@ def user_profiles(events: DataFrame, today: date) -> DataFrame:
 def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Add a ``segment`` from 0, found by k-means on the standardised logarithms of the measures."""
     profiles = checkpoint(profiles)
-    spread = profiles.agg(
-        F.count("*").alias("users"),
-        *(F.struct(F.avg(_log(m)), F.stddev_pop(_log(m))).alias(m) for m in MEASURES),
-    ).first()
-    if spread.users == 0:
+    spread = profiles.agg(F.count("*").alias("users"), *map(_spread_of, MEASURES)).first()
+    # A measure in which all users agree tells none of them apart.
+    axes = [(_log(m) - spread[m].mean) / spread[m].deviation for m in MEASURES if spread[m].deviation]
+    if not axes:
         return profiles.withColumn("segment", F.lit(0))
 
-    place = array_to_vector(F.array(*(_standardised(m, spread[m]) for m in MEASURES)))
-    placed = profiles.withColumn("features", place)
+    placed = profiles.withColumn("features", array_to_vector(F.array(*axes)))
     # k-means draws its first centres partition by partition. A layout that depends on the users
     # alone makes it draw the same ones on any cluster.
-    tasks = math.ceil(spread.users / _USERS_PER_TASK)
+    tasks = max(_MIN_TASKS, math.ceil(spread.users / _USERS_PER_TASK))
     with cached(placed.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as points:
-        model = _fit(points, segments, total_variance=spread.users * len(MEASURES))
+        model = _fit(points, segments, total_variance=spread.users * len(axes))
     return model.transform(placed).drop("features")
 
 
@@ -68,7 +67,7 @@ def _log(measure: str) -> Column:
     return F.log1p(F.greatest(measure, F.lit(0)))
 
 
-def _standardised(measure: str, spread: Row) -> Column:
+def _spread_of(measure: str) -> Column:
     # The last digits of a sum of floats depend on the order in which tasks finish.
-    mean, deviation = (round(value, 9) for value in spread)
-    return (_log(measure) - mean) / deviation if deviation else F.lit(0.0)
+    mean, deviation = F.round(F.avg(_log(measure)), 9), F.round(F.stddev_pop(_log(measure)), 9)
+    return F.struct(mean.alias("mean"), deviation.alias("deviation")).alias(measure)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventkeep.functions.json_values import as_integer, as_string, kind_of, member, with_json_object
 from eventkeep.sources.scratch import checkpoint
 
-PATCHED_FIELDS = ("user_id", "event_type", "event_time", "user_info", "detail")
+DOCUMENT_FIELDS = ("user_id", "event_type", "event_time", "user_info", "detail", "tags")
 
 _EXPORTED_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
@@ -23,7 +23,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
     The status is 'malformed' unless the line is one JSON object, and 'no_id' if that has no id.
     ``present`` says for each field whether the line has it at all, be it as null.
     """
-    raw = {field: member("_json", field) for field in PATCHED_FIELDS}
+    raw = {field: member("_json", field) for field in DOCUMENT_FIELDS}
     user_info = F.struct(
         as_string(member("_json", "user_info", "email")).alias("email"),
         _exported_time("user_info", "registration_date").alias("registration_date"),
@@ -39,7 +39,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
     }
     status = F.when(F.isnull("_json"), "malformed").when(F.isnull("_id"), "no_id").otherwise("ok")
     return (
-        with_json_object(lines, "_json", F.col("line_text"))
+        _with_document(lines, "_json")
         .withColumn("_id", as_string(member("_json", "_id", "$oid")))
         .withColumns({"status": status, "_json": F.when(F.isnotnull("_id"), F.col("_json"))})
         .withColumns(fields)
@@ -61,22 +61,23 @@ def patch_documents(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """``stored`` after applying exported ``documents`` to it in line order, field by field.
 
     A field that a line has replaces the stored one, even with null; one that it lacks stays. An
-    unknown ``_id`` starts as all nulls.
+    unknown ``_id`` starts as all nulls. Fields that ``stored`` has no column for are ignored.
     """
+    fields = [field for field in DOCUMENT_FIELDS if field in stored.columns]
     # The struct around a value tells "set to null" from "never set".
     last_values = documents.groupBy("_id").agg(
         *(
             F.max_by(F.struct(field), F.when(F.col(f"present.{field}"), F.col("line_no"))).alias(
                 f"_set_{field}"
             )
-            for field in PATCHED_FIELDS
+            for field in fields
         )
     )
     patched = {
         field: F.when(F.isnull(f"_set_{field}"), F.col(field)).otherwise(
             F.col(f"_set_{field}.{field}")
         )
-        for field in PATCHED_FIELDS
+        for field in fields
     }
     return stored.join(last_values, "_id", "full").withColumns(patched).select(*stored.columns)
 
@@ -87,7 +88,7 @@ def profile_schema(lines: DataFrame) -> DataFrame:
     Documents of the same shape have the same paths, so only one of each shape is taken apart, one
     level of nesting at a time.
     """
-    documents = with_json_object(lines, "value", F.col("line_text")).where(F.isnotnull("value"))
+    documents = _with_document(lines, "value").where(F.isnotnull("value"))
     shapes = checkpoint(
         documents.groupBy(F.schema_of_variant("value"))
         .agg(F.count("*").alias("documents"), F.first("value").alias("value"))
@@ -108,6 +109,14 @@ def profile_schema(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_document(lines: DataFrame, name: str) -> DataFrame:
+    # Parsing costs far more than moving the text, so an export of few files is spread out first.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "line_no")
+    return with_json_object(lines, name, F.col("line_text"))
+
+
 def _members(objects: DataFrame) -> DataFrame:
     entries = F.explode(F.variant_get("value", "$", "map<string, variant>"))
     return objects.select("shape", "documents", "field_path", entries).select(

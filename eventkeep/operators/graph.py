@@ -1,36 +1,37 @@
 """Chains and connected groups, in a number of passes that is logarithmic in their size."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventkeep.operators.joins import lookup
 from eventkeep.sources.scratch import materialize
 
-# Each pass doubles the distance covered, so only a cycle can take this many.
-_MAX_PASSES = 48
+# Three jumps make a pass reach four times as far as the one before.
+_JUMPS_PER_PASS = 3
+# Enough for a chain of 2^48 links, so only a cycle can use them up.
+_MAX_PASSES = 25
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
-    """Follow (``node``, ``target``) links to their end.
+    """Follow (``node``, ``target``) links to their end, by pointer jumping.
 
     A node has at most one link, and links form no cycle. Returns each linked ``node`` with the
     ``target`` that its chain ends in and the number of ``hops`` to get there.
     """
-    reach = materialize(links.select("node", "target", F.lit(1).cast("bigint").alias("hops")))
+    first_hop = {"hops": F.lit(1).cast("bigint"), "at_end": F.lit(False)}
+    reach = materialize(links.select("node", "target").withColumns(first_hop))
     for _ in range(_MAX_PASSES):
-        onward = reach.toDF("target", "onward_target", "onward_hops")
-        progress = Observation()
-        reach = materialize(
-            reach.join(onward, "target", "left")
-            .observe(progress, F.count("onward_hops").alias("extended"))
-            .select(
+        onward = reach.toDF("target", "onward_target", "onward_hops", "onward_at_end")
+        for _ in range(_JUMPS_PER_PASS):
+            reach = lookup(reach, onward, ["target"]).select(
                 "node",
                 F.coalesce("onward_target", "target").alias("target"),
                 (F.col("hops") + F.zeroifnull("onward_hops")).alias("hops"),
+                F.coalesce("onward_at_end", F.lit(True)).alias("at_end"),
             )
-        )
-        if progress.get["extended"] == 0:
-            return reach
+        reach = materialize(reach)
+        if reach.where(~F.col("at_end")).isEmpty():
+            return reach.drop("at_end")
     raise ValueError("the links form a cycle")
 
 

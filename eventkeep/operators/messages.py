@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventkeep.functions.json_values import (
     as_number,
     as_string,
+    computed_once,
     is_missing,
     member,
     with_json_object,
@@ -20,6 +21,14 @@ from eventkeep.functions.times import epoch_seconds, floor_time, nearest_microse
 POSITION = ("msg_partition", "msg_offset")
 EVENT_IDENTITY = ("username", "event_type", "exact_time")
 
+_FIELDS = ("user", "event", "timestamp")
+# The layout that publishers write, without escapes. Nearly every message has it, and cutting the
+# fields out of it is several times faster than parsing. Any other payload goes to the parser.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
+_PLAIN_MESSAGE = (
+    rf'\A\{{"user": ?{_PLAIN_TEXT}, ?"event": ?{_PLAIN_TEXT}, ?'
+    r'"timestamp": ?[1-9]\d{0,15}(\.\d{1,9})?\}\z'
+)
 # The login table keeps times as unsigned 32-bit epoch seconds.
 _EPOCH_LIMIT = 2**32
 _SECOND = timedelta(seconds=1)
@@ -36,7 +45,7 @@ def to_messages(rows: DataFrame) -> DataFrame:
 
 def encode(messages: DataFrame) -> DataFrame:
     """Message fields as a ``payload``. A null field is written as JSON null, not left out."""
-    text = F.to_json(F.struct("user", "event", "timestamp"), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*_FIELDS), {"ignoreNullFields": "false"})
     return messages.select(text.cast("binary").alias("payload"))
 
 
@@ -46,17 +55,28 @@ def decode(messages: DataFrame) -> DataFrame:
     No payload makes this fail. The reason is the first of 'empty', 'malformed', 'missing_field',
     'wrong_type' and 'out_of_range' that applies.
     """
-    user, event, timestamp = (member("_body", key) for key in ("user", "event", "timestamp"))
-    fields = {"user": as_string(user), "event": as_string(event), "timestamp": as_number(timestamp)}
-    reason = (
+    text, is_plain = F.col("payload").cast("string"), F.col("_is_plain")
+    marked = messages.withColumn("_is_plain", F.is_valid_utf8(text) & text.rlike(_PLAIN_MESSAGE))
+    parsed = with_json_object(marked, "_body", F.when(~is_plain, text))
+
+    members = {f"_{field}": member("_body", field) for field in _FIELDS}
+    number = F.btrim(F.substring_index(text, ":", -1), F.lit(" }")).cast("double")
+    fields = {
+        "user": F.when(is_plain, _between_quotes(text, 3)).otherwise(as_string(F.col("_user"))),
+        "event": F.when(is_plain, _between_quotes(text, 7)).otherwise(as_string(F.col("_event"))),
+        "timestamp": F.when(is_plain, number).otherwise(as_number(F.col("_timestamp"))),
+    }
+    broken = (
         F.when(payload_bytes() == 0, "empty")
-        .when(F.col("_body").isNull(), "malformed")
-        .when(is_missing(user) | is_missing(event) | is_missing(timestamp), "missing_field")
-        .when(_any_null(*fields), "wrong_type")
-        .when(~_fits_login_table(F.col("timestamp")), "out_of_range")
+        .when(F.isnull("_body"), "malformed")
+        .when(F.greatest(*(is_missing(F.col(name)) for name in members)), "missing_field")
+        .otherwise("wrong_type")
+    )
+    reason = F.when(_any_null(*_FIELDS), broken).when(
+        ~_fits_login_table(F.col("timestamp")), "out_of_range"
     )
-    parsed = with_json_object(messages, "_body", F.col("payload").cast("string"))
-    return parsed.withColumns(fields).withColumn("reason", reason).drop("_body")
+    decoded = parsed.withColumns(members).withColumns(fields)
+    return decoded.select(*messages.columns, *_FIELDS, computed_once(reason).alias("reason"))
 
 
 def payload_bytes() -> Column:
@@ -96,6 +116,10 @@ def check_login_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
+def _between_quotes(text: Column, opening_quote: int) -> Column:
+    return F.substring_index(F.substring_index(text, '"', opening_quote + 1), '"', -1)
+
+
 def _any_null(*columns: str) -> Column:
     return F.greatest(*(F.isnull(column) for column in columns))
 

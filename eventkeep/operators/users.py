@@ -67,13 +67,18 @@ def newest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("id").agg(newest).select("id", "newest.*").select(*states.columns)
 
 
-def apply_updates(users: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_updates(
+    users: DataFrame, updates: DataFrame, given_up: DataFrame | None = None
+) -> DataFrame:
     """The users after each update, in ``update_seq`` order, moved its row to ``new_id``.
 
     Only the last update that touches an id matters, so none has to wait for another. Columns that
-    updates do not carry, such as ``updated_at``, stay with their id.
+    updates do not carry, such as ``updated_at``, stay with their id. ``given_up`` has the absent
+    states that earlier feeds left, which ``users`` cannot show.
     """
-    states = newest_states(stored_states(users).union(updated_states(updates)))
-    updated = states.where("present").drop("present")
+    states = stored_states(users).union(updated_states(updates))
+    if given_up is not None:
+        states = states.unionByName(given_up)
+    updated = newest_states(states).where("present").drop("present")
     others = [column for column in users.columns if column not in updated.columns]
     return updated.join(users.select("id", *others), "id", "left") if others else updated

@@ -6,7 +6,7 @@ between leaves a document in both, never in neither, and the next run completes
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkeep.operators.archival import (
@@ -20,6 +20,8 @@ from eventkeep.operators.archival import (
 from eventkeep.operators.documents import bad_lines, good_documents, parse_export, patch_documents
 from eventkeep.operators.joins import lookup, with_membership
 from eventkeep.operators.mutations import upsert
+from eventkeep.operators.ordering import number_rows
+from eventkeep.schemas import USER_DOCS
 from eventkeep.sources.exports import ReportFolder
 from eventkeep.sources.scratch import cached, checkpoint
 from eventkeep.sources.tables import Table
@@ -56,7 +58,7 @@ def catch_up_archival(
     what it moved and how many documents each collection held after it.
     """
     docs = live.read()
-    archived_ids = (archive.read() if archive.exists() else docs.where("false")).select("_id")
+    archived_ids = archive.read_or_empty(docs.schema).select("_id")
     users = checkpoint(archival_dates(docs, first_rule, runs))
     moving = lookup(docs, users, ["user_id"], "inner")
     moves = checkpoint(_count_moves(moving, archived_ids, first_rule.run_time.date(), runs))
@@ -109,6 +111,18 @@ def stage_report(reports: ReportFolder, run_date: date, users: int) -> None:
         reports.stage(f"archive_report_users_{run_date.isoformat()}.json", report)
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_no`` and ``line_text`` of an export in text files, counted on through the files."""
+    order = ["file", "block", "read_order"]
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    return number_rows(lines, order, "line_no").select("line_no", "line_text")
+
+
 def load_export(lines: DataFrame, documents: Table, rejects: Table) -> None:
     """Store an export as a table of typed documents and a table of the lines that hold none."""
     with cached(parse_export(lines)) as parsed:
@@ -120,7 +134,8 @@ def apply_export(lines: DataFrame, collection: Table, rejects: Table) -> None:
     """Upsert an export into a collection field by field. Applying it again changes nothing."""
     with cached(parse_export(lines)) as parsed:
         rejects.replace(bad_lines(parsed))
-        collection.replace(patch_documents(collection.read(), good_documents(parsed)))
+        stored = collection.read_or_empty(USER_DOCS.schema)
+        collection.replace(patch_documents(stored, good_documents(parsed)))
 
 
 def _delete_and_report(

@@ -10,7 +10,7 @@ from eventkeep.functions.text import dated_label
 from eventkeep.functions.times import day_of
 from eventkeep.operators.audit import AUDIT_COLUMNS, changes_on_days, field_changes
 from eventkeep.operators.history import LOG_ORDER
-from eventkeep.plans.constraints import append_with_serial_ids
+from eventkeep.plans.constraints import append_with_serial_ids, not_yet_stored
 from eventkeep.schemas import USERS_AUDIT
 from eventkeep.sources.exports import EXPORT_NAME, read_csv_exports, write_csv_exports
 from eventkeep.sources.tables import Step, Table
@@ -26,11 +26,7 @@ def log_updates(updates: DataFrame, log: Table, step: Step | None = None) -> Non
     The log keeps each row's ``update_seq``. An update that it has already is passed over, be it
     from a repeated run or a late redelivery.
     """
-    changes = field_changes(updates)
-    if log.exists() and "update_seq" in (logged := log.read()).columns:
-        # The bound lets the scan skip the files that hold only older updates.
-        oldest = updates.agg(F.min("update_seq")).scalar()
-        changes = changes.join(logged.where(F.col("update_seq") >= oldest), "update_seq", "left_anti")
+    changes = field_changes(not_yet_stored(log, updates, "update_seq"))
     append_with_serial_ids(log, changes, ["update_seq", "field_no"], step)
 
 

@@ -9,9 +9,9 @@ from eventkeep.functions.text import file_name, safe_file_name
 from eventkeep.functions.times import time_literal
 from eventkeep.operators import objects
 from eventkeep.operators.joins import lookup, with_membership
-from eventkeep.operators.mutations import greatest_id
 from eventkeep.operators.ordering import number_rows
 from eventkeep.operators.validation import accepted, rejected
+from eventkeep.plans.constraints import last_serial, not_yet_stored
 from eventkeep.sources.files import list_files, read_files, write_files
 from eventkeep.sources.scratch import checkpoint
 from eventkeep.sources.tables import Table
@@ -30,8 +30,8 @@ def store_puts(puts: DataFrame, bucket: Table, rejects: Table, run_time: datetim
     Both tables keep the ``request_id``, so a request that comes again is not carried out twice.
     """
     checked = objects.check_puts(puts)
-    rejects.append(_not_yet_in(rejects, rejected(checked)))
-    usable = _not_yet_in(bucket, accepted(checked))
+    rejects.append(not_yet_stored(rejects, rejected(checked), "request_id"))
+    usable = not_yet_stored(bucket, accepted(checked), "request_id")
     _append_puts(bucket, usable.withColumn("last_modified", time_literal(run_time)))
 
 
@@ -109,11 +109,4 @@ def _append_puts(bucket: Table, puts: DataFrame) -> None:
 
 
 def _with_write_seq(writes: DataFrame, order: str, bucket: Table) -> DataFrame:
-    last_seq = greatest_id(bucket.read(), "write_seq") if bucket.exists() else 0
-    return number_rows(writes, [order], "write_seq", after=last_seq)
-
-
-def _not_yet_in(table: Table, requests: DataFrame) -> DataFrame:
-    if table.exists() and "request_id" in (stored := table.read()).columns:
-        return requests.join(stored.select("request_id").dropna(), "request_id", "left_anti")
-    return requests
+    return number_rows(writes, [order], "write_seq", after=last_serial(bucket, "write_seq"))

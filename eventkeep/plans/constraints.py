@@ -1,4 +1,4 @@
-"""Appending to a table that has a primary key."""
+"""Keys and serial numbers of stored tables."""
 
 from collections.abc import Sequence
 
@@ -31,5 +31,27 @@ def append_with_serial_ids(
     table: Table, rows: DataFrame, order: Sequence[str], step: Step | None = None
 ) -> None:
     """Append ``rows`` with consecutive ``id`` values, in ``order``, after the greatest stored one."""
-    last_id = greatest_id(table.read(), "id") if table.exists() else 0
-    append_unique(table, number_rows(rows, order, "id", after=last_id), step=step)
+    append_unique(table, number_rows(rows, order, "id", after=last_serial(table, "id")), step=step)
+
+
+def last_serial(table: Table, column: str) -> int:
+    """The value that serial numbers continue from: the greatest stored, or 0 if there is none."""
+    folders = table.folders()
+    if not folders:
+        return 0
+    # The newest write nearly always has it. Older files are then skipped by their statistics.
+    newest = table.read(folders[-1:]).agg(F.max(column)).first()[0]
+    if newest is None:
+        return greatest_id(table.read(), column)
+    if len(folders) == 1:
+        return newest
+    return greatest_id(table.read().where(F.col(column) >= newest), column)
+
+
+def not_yet_stored(table: Table, rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose sequence number in ``column`` the table does not have yet."""
+    if not table.exists() or column not in (stored := table.read()).columns:
+        return rows
+    # The bound lets the scan skip the files that hold only older numbers.
+    recent = stored.where(F.col(column) >= rows.agg(F.min(column)).scalar())
+    return rows.join(recent.select(column), column, "left_anti")

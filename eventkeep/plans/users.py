@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventkeep.operators.mutations import greatest_id, with_default_time
 from eventkeep.operators.ordering import number_rows
-from eventkeep.operators.users import apply_updates, check_inserts, omits
+from eventkeep.operators.users import apply_updates, check_inserts, omits, updated_states
 from eventkeep.operators.validation import accepted, rejected
+from eventkeep.schemas import APP_USERS
 from eventkeep.sources.scratch import checkpoint
 from eventkeep.sources.tables import Step, Table
 
@@ -23,7 +25,7 @@ def insert_users(
     step = Step(f"insert {batch_name}")
     if users.has_taken(step):
         return
-    stored = users.read()
+    stored = users.read_or_empty(APP_USERS.schema)
     checked = checkpoint(check_inserts(stored, inserts))
     rejects.append(rejected(checked), step)
 
@@ -35,5 +37,11 @@ def insert_users(
 
 
 def update_users(updates: DataFrame, users: Table) -> None:
-    """Merge an update feed into the table. Updates that it has seen already change nothing."""
-    users.replace(apply_updates(users.read(), updates))
+    """Merge an update feed into the table. Updates that it has seen already change nothing.
+
+    Ids that were given up are noted beside the table, so that an older update in a later feed
+    cannot bring one back.
+    """
+    given_up = Table(users.spark, f"{users.path}/given_up_ids")
+    given_up.append(updated_states(updates).where(~F.col("present")))
+    users.replace(apply_updates(users.read(), updates, given_up.read()))

@@ -1,15 +1,19 @@
 """A relational database, reached over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from eventkeep.schemas import Dataset
 from eventkeep.sources.datasets import conform
 
+_SETTINGS_PREFIX = "spark.eventkeep.jdbc."
 _HOUR_PARTS = ("YEAR", "MONTH", "DAY", "HOUR")
 
 
@@ -24,6 +28,13 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str) -> Self:
+        """Take the properties from settings such as ``spark.eventkeep.jdbc.user``."""
+        settings = spark.conf.getAll.items()
+        named = {key: value for key, value in settings if key.startswith(_SETTINGS_PREFIX)}
+        return cls(spark, url, {key.removeprefix(_SETTINGS_PREFIX): named[key] for key in named})
+
     def scan(self, table: str, dataset: Dataset, time_column: str, slices: int = 8) -> DataFrame:
         """Read a table over up to ``slices`` connections, each taking a range of ``time_column``.
 
@@ -41,6 +52,31 @@ class Database:
         writer = rows.write.options(numPartitions=connections, batchsize=10_000, **self.properties)
         writer.jdbc(self.url, table, mode="append")
 
+    def execute(self, statement: str) -> int:
+        """Run one statement inside the database, as a transaction. Returns the rows it changed."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.update(self.properties)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            return connection.createStatement().executeLargeUpdate(statement)
+        finally:
+            connection.close()
+
+    @contextmanager
+    def staging_table(self, shape: str, rows: DataFrame) -> Iterator[str]:
+        """Load ``rows`` into a new table with the columns of the query ``shape``, and drop it after.
+
+        Spark cannot update rows over JDBC, but the database can join a statement to this table.
+        """
+        name = f"staging_{uuid.uuid4().hex}"
+        self.execute(f"CREATE TABLE {name} AS {shape} WITH NO DATA")
+        try:
+            self.insert(name, rows)
+            yield name
+        finally:
+            self.execute(f"DROP TABLE {name}")
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000, **self.properties)
 

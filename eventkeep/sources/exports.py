@@ -55,10 +55,15 @@ def read_csv_exports(
     spark: SparkSession, folder: str, names: Sequence[str], schema: str
 ) -> DataFrame:
     """Read exports back, adding ``export_name`` and a ``position`` that orders an export's rows."""
-    # Empty fields are given the null marker and then compared with it. Under the default marker,
-    # the empty text, a quoted empty field would turn into null as well.
     reader = spark.read.schema(schema).options(
-        **_CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
+        **_CSV_OPTIONS,
+        multiLine=True,
+        mode="FAILFAST",
+        # An empty field is given this marker and then compared with it. Under the default marker,
+        # the empty text, a quoted empty field would turn into null as well.
+        nullValue=uuid.uuid4().hex,
+        # The default is the NUL character, which would then vanish from quoted values.
+        charToEscapeQuoteEscaping='"',
     )
     place = F.monotonically_increasing_id().alias("place")
     return reader.csv([f"{folder}/{name}" for name in names]).select(

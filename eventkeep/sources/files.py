@@ -59,6 +59,7 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     A retried task writes the same bytes again. A path that would leave the folder is an error.
     """
+    SharedPath(files.sparkSession, folder).make_folder()
     write = partial(_write_contents, _arrow_uri(files.sparkSession, folder))
     written = files.select("path", "content").mapInArrow(write, "files bigint")
     return written.agg(F.zeroifnull(F.sum("files"))).first()[0]

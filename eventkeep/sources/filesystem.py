@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark skips such names too. It does read a partition folder like ``_column=value``.
+_HIDDEN = re.compile(r"\..*|_[^=]*")
+
 
 class SharedPath:
     """A path on a Hadoop file system. Meant for commit records and reports, never for data."""
@@ -43,11 +46,11 @@ class SharedPath:
         return self._fs.isFile(self._path)
 
     def names(self) -> list[str]:
-        """The sorted entries of a folder, without those that Spark treats as hidden."""
+        """The sorted entries of a folder, without the hidden ones."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not _HIDDEN.fullmatch(name))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -87,9 +90,3 @@ class SharedPath:
         other = copy.copy(self)
         other._path = hadoop_path
         return other
-
-
-def part_file_order(name: str) -> tuple[int, int]:
-    """Sort key that puts the files of one Spark write in the order of their rows."""
-    task, file_of_task = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()
-    return int(task), int(file_of_task)

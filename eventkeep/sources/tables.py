@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,8 @@ from eventkeep.sources.filesystem import SharedPath
 Transform = Callable[[DataFrame], DataFrame]
 
 _WRITE_COLUMN = "_write"
+# The commit record says that a write is complete, so it needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Step(NamedTuple):
@@ -45,6 +47,8 @@ class ConcurrentWriteError(RuntimeError):
 class _Commit:
     version: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
+    sort_by: Sequence[str] = ()
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
 
@@ -52,7 +56,8 @@ class _Commit:
 class Table:
     """A stored table at ``path``, created by its first write.
 
-    Every write is divided by the ``partition_by`` column, and each file sorted by ``sort_by``.
+    Every write is divided by the ``partition_by`` column, and each file sorted by ``sort_by``. The
+    first write fixes this layout, so an existing table can be opened by its path alone.
     """
 
     def __init__(
@@ -64,12 +69,10 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self._partition_columns = [partition_by] if partition_by else []
-        self._sort_columns = [*self._partition_columns, *sort_by]
         root = SharedPath(spark, path)
         self._data = root / "data"
         self._commits = root / "commits"
-        self._last_seen = _Commit()
+        self._last_seen = _Commit(partition_by=partition_by, sort_by=tuple(sort_by))
 
     def exists(self) -> bool:
         return self._head().version > 0
@@ -90,6 +93,10 @@ class Table:
         """The current rows, or only those in ``folders``."""
         return self._scan(folders).drop(_WRITE_COLUMN)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows, or no rows of ``schema`` if the table does not exist yet."""
+        return self.read() if self.exists() else self.spark.createDataFrame([], schema)
+
     def append(self, rows: DataFrame, step: Step | None = None) -> Table:
         """Add ``rows``, unless ``step`` has been taken. New columns read as null in older rows."""
         return self.replace(rows, folders=(), step=step)
@@ -144,13 +151,15 @@ class Table:
         return reader.parquet(*paths).to(schema)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        if self._partition_columns:
+        layout = self._head()
+        divided_by = [layout.partition_by] if layout.partition_by else []
+        if divided_by:
             # Unlike a repartition, a rebalance spreads a very large partition over several tasks.
-            rows = rows.hint("rebalance", *self._partition_columns)
-        if self._sort_columns:
-            rows = rows.sortWithinPartitions(*self._sort_columns)
+            rows = rows.hint("rebalance", *divided_by)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*divided_by, *layout.sort_by)
         write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._partition_columns).parquet(f"{self._data}/{write}")
+        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self._data}/{write}", partitionBy=divided_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -168,7 +177,9 @@ class Table:
         if kept:
             schema = _widened(StructType.fromJson(head.schema), schema)
         steps = head.steps if step is None else {**head.steps, step.name: step.number}
-        commit = _Commit(head.version + 1, schema.jsonValue(), kept + added, steps)
+        commit = replace(
+            head, version=head.version + 1, schema=schema.jsonValue(), folders=kept + added, steps=steps
+        )
 
         draft = self._commits / f"_{uuid.uuid4().hex}.json"
         draft.write_text(json.dumps(asdict(commit)))
