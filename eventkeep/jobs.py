@@ -4,7 +4,7 @@ A location is any path or URI that Spark can reach. ``run_time`` defaults to the
 Streaming jobs take what has arrived and end, unless ``every`` gives an interval like "1 minute".
 """
 
-import importlib
+import pkgutil
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,12 @@ from eventkeep.streaming.users import audit_updates
 
 
 def events_ingest(
-    spark: SparkSession, source: str, raw: str, rollup: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    raw: str,
+    rollup: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Add the event files that arrive in a folder to the raw table and the daily rollup."""
     ingest_events(
@@ -82,7 +87,12 @@ def relay_publish(
 
 
 def relay_consume(
-    spark: SparkSession, topic: str, logins: str, rejects: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    logins: str,
+    rejects: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Land every valid message of a topic in the login table."""
     consume_logins(
@@ -94,7 +104,12 @@ def relay_consume(
 
 
 def relay_consume_distinct(
-    spark: SparkSession, topic: str, logins: str, rejects: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    logins: str,
+    rejects: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Land each event of a topic once, however often it is redelivered."""
     consume_distinct_logins(
@@ -123,7 +138,12 @@ def archive_users(
 
 
 def archive_catch_up(
-    spark: SparkSession, live: str, archive: str, reports: str, runs: int, run_time: datetime | None = None
+    spark: SparkSession,
+    live: str,
+    archive: str,
+    reports: str,
+    runs: int,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Make up for a number of missed daily archival runs, the last of them at the run time."""
     first_rule = ArchivalRule((run_time or utc_now()) - timedelta(days=runs - 1))
@@ -171,7 +191,11 @@ def audit_follow(
 
 
 def audit_export(
-    spark: SparkSession, log: str, folder: str, run_date: date | None = None, since: date | None = None
+    spark: SparkSession,
+    log: str,
+    folder: str,
+    run_date: date | None = None,
+    since: date | None = None,
 ) -> str:
     """Export yesterday's changes to CSV, and those of every missed run since an earlier date."""
     last_run = run_date or utc_now().date()
@@ -230,8 +254,7 @@ def table_retired(spark: SparkSession, table: str) -> str:
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query, named like retention.retention_7d, over a folder of datasets."""
-    module, _, function = name.partition(".")
-    return getattr(importlib.import_module(f"eventkeep.queries.{module}"), function)(spark, data_dir)
+    return pkgutil.resolve_name(f"eventkeep.queries.{name}")(spark, data_dir)
 
 
 JOBS = (

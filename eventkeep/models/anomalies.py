@@ -44,7 +44,7 @@ def account_days(log: DataFrame) -> DataFrame:
 
 
 def score_account_days(days: DataFrame) -> DataFrame:
-    """Add a ``score``, the ``main_signal`` behind it, and a ``rank`` with the most unusual day at 1.
+    """Add a ``score``, the ``main_signal`` behind it, and a ``rank``, most unusual day first.
 
     The score is the length of the vector of excesses, each in robust standard deviations. It is 0,
     without a main signal, for a day on which nothing exceeds the usual.
@@ -59,13 +59,14 @@ def score_account_days(days: DataFrame) -> DataFrame:
 
     def excess(signal: str) -> Column:
         distance = F.sqrt(signal) - F.sqrt(f"usual_{signal}")
-        learned = F.when(has_pattern, F.median(F.abs(distance)).over(by_account) * _MAD_TO_DEVIATION)
-        return F.greatest(distance, F.lit(0.0)) / F.greatest(learned, F.lit(_CHANCE_DEVIATION))
+        learned = F.median(F.abs(distance)).over(by_account) * _MAD_TO_DEVIATION
+        deviation = F.greatest(F.when(has_pattern, learned), F.lit(_CHANCE_DEVIATION))
+        return F.greatest(distance, F.lit(0.0)) / deviation
 
     excesses = {signal: F.col(f"excess_{signal}") for signal in SIGNALS}
     score = F.sqrt(sum(value * value for value in excesses.values()))
     strongest = F.greatest(
-        *(F.struct(value.alias("excess"), F.lit(s).alias("signal")) for s, value in excesses.items())
+        *(F.struct(excesses[name].alias("excess"), F.lit(name).alias("signal")) for name in SIGNALS)
     )
     scored = (
         days.withColumns(usual)
@@ -78,4 +79,5 @@ def score_account_days(days: DataFrame) -> DataFrame:
             (-score).alias("descending"),
         )
     )
-    return number_rows(scored, ["descending", "change_date", "changed_by"], "rank").drop("descending")
+    ranked = number_rows(scored, ["descending", "change_date", "changed_by"], "rank")
+    return ranked.drop("descending")

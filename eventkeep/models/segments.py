@@ -41,7 +41,11 @@ def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
     profiles = checkpoint(profiles)
     spread = profiles.agg(F.count("*").alias("users"), *map(_spread_of, MEASURES)).first()
     # A measure in which all users agree tells none of them apart.
-    axes = [(_log(m) - spread[m].mean) / spread[m].deviation for m in MEASURES if spread[m].deviation]
+    axes = [
+        (_log(measure) - spread[measure].mean) / spread[measure].deviation
+        for measure in MEASURES
+        if spread[measure].deviation
+    ]
     if not axes:
         return profiles.withColumn("segment", F.lit(0))
 

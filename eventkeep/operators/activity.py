@@ -23,18 +23,14 @@ def metrics_trend(totals: DataFrame) -> DataFrame:
     The windows run over calendar days, so a day without events counts as 0.
     """
     by_type = Window.partitionBy("event_type").orderBy(F.unix_date("event_date"))
-    actions, before = F.col("total_actions"), F.col("actions_week_before")
+    actions = F.col("total_actions")
+    week_before = F.zeroifnull(F.sum(actions).over(by_type.rangeBetween(-7, -7)))
     return totals.select(
         "*",
         (F.sum(actions).over(by_type.rangeBetween(-6, 0)) / 7).alias("actions_avg_7d"),
-        F.zeroifnull(F.sum(actions).over(by_type.rangeBetween(-7, -7))).alias("actions_week_before"),
+        week_before.alias("actions_week_before"),
+        F.try_divide((actions - week_before) * 100.0, week_before).alias("change_percent"),
         F.sum("total_spent").over(by_type).alias("spent_to_date"),
-    ).select(
-        *totals.columns,
-        "actions_avg_7d",
-        before,
-        F.try_divide((actions - before) * 100.0, before).alias("change_percent"),
-        "spent_to_date",
     )
 
 

@@ -106,7 +106,8 @@ def candidates(docs: DataFrame, rule: ArchivalRule) -> DataFrame:
 
 def document_id_pages(docs: DataFrame, page_size: int = 1000) -> DataFrame:
     """All document ids of each user in ascending order, in pages numbered from 1."""
-    numbered = scan_in_order(docs.select("user_id", "_id"), ["user_id"], ["_id"], place=row_number())
+    ids = docs.select("user_id", "_id")
+    numbered = scan_in_order(ids, keys=["user_id"], order=["_id"], place=row_number())
     return numbered.groupBy("user_id", F.ceil(F.col("place") / page_size).alias("page")).agg(
         F.sort_array(F.collect_list("_id")).alias("doc_ids")
     )
@@ -169,7 +170,7 @@ def archival_dates(docs: DataFrame, first_rule: ArchivalRule, runs: int) -> Data
 
 
 def returning_documents(live: DataFrame, archive: DataFrame, rule: ArchivalRule) -> DataFrame:
-    """The archived documents of users who are active again, flagged if they are ``already_live``."""
+    """The archived documents of users who are active again, flagged if ``already_live``."""
     recent = live.where(~rule.is_idle("event_time") & F.col("user_id").isNotNull())
     leaving = documents_of(archive, recent.select("user_id").distinct())
     return with_membership(leaving, live.select("_id"), "already_live")

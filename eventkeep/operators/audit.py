@@ -62,10 +62,11 @@ def snapshot_changes(
     before = earlier.select("id", F.struct(*fields).alias("old_row"))
     after = later.select("id", F.struct(*fields).alias("new_row"))
     kind = F.when(F.isnull("old_row"), "added").when(F.isnull("new_row"), "removed")
+    changed = differs(F.col("old_value"), F.col("new_value"))
     return (
         before.join(after, "id", "full")
         .select("id", kind.otherwise("updated").alias("change_kind"), _field_pairs(fields))
-        .where((F.col("change_kind") != "updated") | differs(F.col("old_value"), F.col("new_value")))
+        .where((F.col("change_kind") != "updated") | changed)
         .select(
             F.col("id").alias("user_id"), "field_changed", "change_kind", "old_value", "new_value"
         )

@@ -14,7 +14,7 @@ from eventkeep.sources.scratch import checkpoint
 
 DOCUMENT_FIELDS = ("user_id", "event_type", "event_time", "user_info", "detail", "tags")
 
-_EXPORTED_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
+_EXPORTED_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
 
 def parse_export(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def with_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether ``members``, a table of distinct keys, has the row's key."""
+    """Add the boolean ``name``: whether the row's key is among the distinct ``members``."""
     flagged = lookup(rows, members.withColumn(name, F.lit(True)), members.columns)
     return flagged.withColumn(name, F.col(name).isNotNull())

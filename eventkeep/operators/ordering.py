@@ -79,7 +79,7 @@ def latest_value(column: str) -> Scan:
 def scan_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
-    """Add a column for each of ``scans``, computed over the rows of a key in ascending ``order``."""
+    """Add a column for each of ``scans``, computed over a key's rows in ascending ``order``."""
     sliced = _slice_by_range(rows, [*keys, *order])
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_PLACE)
     over_slices = Window.partitionBy(*keys).orderBy(_SLICE)
@@ -140,7 +140,8 @@ def _slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Spark picks the cuts from a random sample, so the result is checkpointed to pin them.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place_in_task()}))
+    labels = {_SLICE: F.spark_partition_id(), _PLACE: place_in_task()}
+    return checkpoint(in_order.withColumns(labels))
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

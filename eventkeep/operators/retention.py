@@ -105,7 +105,7 @@ def merge_cohort_counts(counts: DataFrame) -> DataFrame:
 
 
 def retention_by_type(events: DataFrame, horizons: Sequence[int] = (1, 7, 14, 30)) -> DataFrame:
-    """Retention at each horizon for the users who did one thing on one day. Any event is a return."""
+    """Retention at each horizon for the users of a day and type. Any event counts as a return."""
     activity = events.select("user_id", day_of("event_time").alias("event_date"), "event_type")
     ahead = (
         Window.partitionBy("user_id")
@@ -132,7 +132,7 @@ def retention_by_type(events: DataFrame, horizons: Sequence[int] = (1, 7, 14, 30
 
 
 def weekly_cohorts(events: DataFrame) -> DataFrame:
-    """The retention triangle: of the users first seen in a week, those active in each later week."""
+    """The retention triangle: of the users first seen in a week, those active in later weeks."""
     user_weeks = events.select("user_id", week_of("event_time").alias("week")).distinct()
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (

@@ -64,18 +64,18 @@ def daily_metrics(summaries: DataFrame) -> DataFrame:
 def period_metrics(summaries: DataFrame) -> DataFrame:
     """The metrics of each week and month: per event type, and under a null type for all types."""
     periods = {"week": week_of("event_date"), "month": month_of("event_date")}
+    keys = ("period", "period_start", "event_type")
     groups = [
-        F.struct(F.lit(period).alias("period"), start.alias("period_start"), kind.alias("event_type"))
+        F.struct(*(value.alias(key) for key, value in zip(keys, (F.lit(period), start, kind))))
         for period, start in periods.items()
         for kind in (F.col("event_type"), F.lit(None).cast("string"))
     ]
-    keys = ("period", "period_start", "event_type")
     regrouped = summaries.select(F.inline(F.array(*groups)), "user_sketch", *_TOTALS)
     return merge_summaries(regrouped, keys).select(*keys, *metrics())
 
 
 def rolling_active_users(summaries: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """For each day with events, the distinct users in the ``spans`` calendar days ending with it."""
+    """For each day with events, the users in the ``spans`` calendar days that end with it."""
     age = F.col("age")
     spread = merge_summaries(summaries, ["event_date"]).select(
         "event_date", "user_sketch", F.explode(F.lit(list(range(max(spans))))).alias("age")

@@ -26,7 +26,7 @@ def primary_key_conflicts(users: DataFrame, inserts: DataFrame) -> DataFrame:
 
 
 def check_inserts(users: DataFrame, inserts: DataFrame) -> DataFrame:
-    """Add a ``reason`` to each insert that breaks the key. Of rows sharing a new id, the first wins."""
+    """Add a ``reason`` to each insert that breaks the key. The first claim to a new id wins."""
     reason = (
         F.when(omits("id"), None)
         .when(F.isnull("id"), "null_id")
@@ -49,7 +49,7 @@ def stored_states(users: DataFrame) -> DataFrame:
 
 
 def updated_states(updates: DataFrame) -> DataFrame:
-    """The states that updates leave behind: the new row under its id, and a given-up id as absent."""
+    """The states that updates leave: the new row under its id, and a given-up id as absent."""
     present = F.col("id") == F.col("new_id")
     touched = updates.withColumn("id", F.explode(F.array_distinct(F.array("old_id", "new_id"))))
     return touched.select(

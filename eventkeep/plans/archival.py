@@ -81,7 +81,7 @@ def catch_up_archival(
 def restore_returning_users(live: Table, archive: Table, rule: ArchivalRule) -> DataFrame:
     """Bring back the archived documents of users who are no longer idle.
 
-    Returns them, flagged as ``already_live`` where the live collection has its own copy, which wins.
+    Returns them, flagged as ``already_live`` where the live collection keeps its own copy.
     """
     leaving = checkpoint(returning_documents(live.read(), archive.read(), rule))
     if not leaving.isEmpty():
@@ -112,7 +112,7 @@ def stage_report(reports: ReportFolder, run_date: date, users: int) -> None:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_no`` and ``line_text`` of an export in text files, counted on through the files."""
+    """The ``line_no`` and ``line_text`` of an export's text files, numbered through them all."""
     order = ["file", "block", "read_order"]
     lines = spark.read.text(path).select(
         F.col("value").alias("line_text"),

@@ -36,7 +36,7 @@ def store_puts(puts: DataFrame, bucket: Table, rejects: Table, run_time: datetim
 
 
 def sync_puts(puts: DataFrame, bucket: Table, run_time: datetime) -> DataFrame:
-    """Store the last put of each key unless the bucket serves those bytes. Returns what was done."""
+    """Store the last put of each key unless the bucket serves those bytes. Returns the actions."""
     usable = accepted(objects.check_puts(puts))
     actions = checkpoint(objects.sync_actions(bucket.read(), usable))
     # The upload has to become the current version even if the one it replaces is dated ahead.

@@ -23,14 +23,14 @@ def append_unique(table: Table, rows: DataFrame, key: str = "id", step: Step | N
         keys = keys.union(table.read().where(F.col(key) >= smallest).select(key))
     problem = key_violations(keys, key).first()
     if problem is not None:
-        raise PrimaryKeyError(f"{problem.violation} {key}={problem[key]} in a write to {table.path}")
+        raise PrimaryKeyError(f"{problem.violation} {key}={problem[key]} in {table.path}")
     table.append(rows, step)
 
 
 def append_with_serial_ids(
     table: Table, rows: DataFrame, order: Sequence[str], step: Step | None = None
 ) -> None:
-    """Append ``rows`` with consecutive ``id`` values, in ``order``, after the greatest stored one."""
+    """Append ``rows`` in ``order``, with consecutive ids after the greatest stored ``id``."""
     append_unique(table, number_rows(rows, order, "id", after=last_serial(table, "id")), step=step)
 
 

@@ -63,10 +63,10 @@ def expire_raw_events(raw: Table, run_time: datetime, days: int = RAW_LIFETIME_D
     Wholly expired days are dropped unread. Only the day that the cutoff falls in is rewritten.
     """
     cutoff = run_time - timedelta(days=days)
-    first_day, cutoff_day = date.min.isoformat(), cutoff.date().isoformat()
-    due = {folder: day for folder, day in raw.partitions().items() if first_day <= day <= cutoff_day}
+    days_stored = {folder: date.fromisoformat(day) for folder, day in raw.partitions().items()}
+    due = [folder for folder, day in days_stored.items() if day <= cutoff.date()]
     if due:
-        partly_live = raw.read([folder for folder, day in due.items() if day == cutoff_day])
+        partly_live = raw.read([folder for folder in due if days_stored[folder] == cutoff.date()])
         raw.replace(partly_live.where(F.col("event_time") > time_literal(cutoff)), due)
 
 
@@ -108,11 +108,8 @@ def layout_report(raw: Table) -> DataFrame:
 
 def store_report(raw: Table, rollup: SummaryTable) -> DataFrame:
     """Per day of the rollup: its totals, and row count and retention from the raw events left."""
-    totals = (
-        rollup.partials.read()
-        .groupBy("event_date")
-        .agg(F.sum("total_actions").alias("total_actions"), F.sum("total_spent").alias("total_spent"))
-    )
+    all_types = merge_summaries(rollup.partials.read(), ["event_date"])
+    totals = all_types.select("event_date", "total_actions", "total_spent")
     cohorts = (
         with_returned(raw.read().groupBy("event_date", "user_id").count())
         .groupBy("event_date")
@@ -135,7 +132,9 @@ def store_report(raw: Table, rollup: SummaryTable) -> DataFrame:
     )
 
 
-def run_nightly(events: DataFrame, raw: Table, rollup: SummaryTable, run_time: datetime) -> DataFrame:
+def run_nightly(
+    events: DataFrame, raw: Table, rollup: SummaryTable, run_time: datetime
+) -> DataFrame:
     """Load the night's delivery of ``events``, expire both tables, and report on what is left.
 
     There is one delivery per date: a second run on the same date loads nothing again.

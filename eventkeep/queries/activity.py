@@ -55,7 +55,7 @@ def ordered_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def same_day_spend_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of a day's points that were known on that day; 0 for types that cost nothing."""
+    """The percentage of a day's points known on that day; 0 for types that cost nothing."""
     day = day_of("event_time")
     known = sum_if(day_of("inserted_at") <= day, "points_spent")
     return (
@@ -66,7 +66,7 @@ def same_day_spend_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_7d_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each user active from July 1 to 24 returns, learned from the months before."""
+    """The chance that each user active from July 1 to 24 returns, learned from earlier months."""
     cases = returns.return_cases(read(spark, data_dir, USER_EVENTS))
     model = Workspace(spark).table("model")
     returns.train_return_model(cases, date(2024, 6, 23), model)
@@ -82,6 +82,6 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_actions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's actions in the two weeks after July 17, as forecast on that day and as they were."""
+    """Each type's actions in the two weeks after July 17, as forecast then and as they were."""
     totals = activity.daily_totals(read(spark, data_dir, USER_EVENTS))
     return forecast.forecast_actions(totals, date(2024, 7, 17))

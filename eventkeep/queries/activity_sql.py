@@ -22,7 +22,9 @@ GROUP BY a.event_date, a.event_type, a.total_actions, a.total_spent
 """
 
 LATE_EVENT_IMPACT = """
-WITH events AS (SELECT *, inserted_at > event_time::DATE + INTERVAL 27 HOUR AS late FROM user_events)
+WITH events AS (
+    SELECT *, inserted_at > event_time::DATE + INTERVAL 27 HOUR AS late FROM user_events
+)
 SELECT event_time::DATE AS event_date, event_type,
        count(*) AS total_actions,
        count(*) FILTER (late) AS late_actions,
@@ -98,7 +100,8 @@ GROUP BY ALL
 SAME_DAY_SPEND_PERCENT = """
 SELECT event_time::DATE AS event_date, event_type,
        CASE WHEN sum(points_spent) > 0
-            THEN round_even(100.0::DOUBLE * sum(if(inserted_at::DATE <= event_time::DATE, points_spent, 0))
+            THEN round_even(100.0::DOUBLE
+                            * sum(if(inserted_at::DATE <= event_time::DATE, points_spent, 0))
                             / sum(points_spent), 0)
             ELSE 0 END AS same_day_percent
 FROM user_events

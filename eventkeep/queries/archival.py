@@ -105,7 +105,7 @@ def stream_idle_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the export after loading it: its status and, if it is good, its typed fields."""
+    """Every line of the loaded export: its status and, if it is good, its typed fields."""
     work = Workspace(spark)
     good, bad = work.table("documents"), work.table("rejects")
     jobs.load_export(read(spark, data_dir, DOC_EXPORT_LINES), good, bad)

@@ -20,7 +20,7 @@ LOG_END = datetime(2024, 7, 1, 3)
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole stored log after appending a row for each field that the pending updates changed."""
+    """The whole stored log after appending a row for each field that the updates changed."""
     log = Workspace(spark).table("log").append(read(spark, data_dir, USERS_AUDIT))
     jobs.log_updates(read(spark, data_dir, USER_UPDATES), log)
     return log.read().select(*AUDIT_COLUMNS)

@@ -34,7 +34,8 @@ WHERE reason IS NULL
 ALL_MESSAGES = "SELECT msg_partition, msg_offset, appended_at, payload FROM topic_messages"
 
 DECODED_MESSAGES = f"""
-SELECT msg_partition, msg_offset, c."user", event, seconds AS "timestamp", reason FROM ({_CHECKED}) c
+SELECT msg_partition, msg_offset, c."user", event, seconds AS "timestamp", reason
+FROM ({_CHECKED}) c
 """
 
 REJECTED_MESSAGES = f"""

@@ -24,7 +24,8 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_metrics_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics from a rollup that counts users exactly, for figures that get audited."""
     stored = event_store.exact_rollup_table(spark, Workspace(spark).path("rollup"))
-    stored.add(rollup.summarise_events_exactly(read(spark, data_dir, USER_EVENTS), [_insert_date()]))
+    events = read(spark, data_dir, USER_EVENTS)
+    stored.add(rollup.summarise_events_exactly(events, [_insert_date()]))
     return rollup.exact_daily_metrics(stored.partials.read())
 
 
@@ -120,11 +121,12 @@ def event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each event will leave the raw table, and when its day will leave the rollup."""
+    leaves_rollup = F.date_add(day_of("event_time"), event_store.ROLLUP_LIFETIME_DAYS)
     return read(spark, data_dir, USER_EVENTS).select(
         "user_id",
         "event_time",
         add_days(F.col("event_time"), event_store.RAW_LIFETIME_DAYS).alias("raw_expires_at"),
-        F.date_add(day_of("event_time"), event_store.ROLLUP_LIFETIME_DAYS).alias("rollup_expires_on"),
+        leaves_rollup.alias("rollup_expires_on"),
     )
 
 

@@ -33,7 +33,8 @@ MERGED_ACTIONS = _per_day_and_type(_ACTIONS)
 
 PERIOD_METRICS = f"""
 WITH periods AS (
-    SELECT 'week' AS period, date_trunc('week', event_time)::DATE AS period_start, * FROM user_events
+    SELECT 'week' AS period, date_trunc('week', event_time)::DATE AS period_start, *
+    FROM user_events
     UNION ALL
     SELECT 'month', date_trunc('month', event_time)::DATE, * FROM user_events
 )

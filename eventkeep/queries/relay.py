@@ -67,7 +67,7 @@ def outbox_mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The login table after loading it straight from the outbox with the rows that fit its types."""
+    """The login table, loaded straight from the outbox with the rows that fit its types."""
     work = Workspace(spark)
     logins = relay.login_table(spark, work.path("logins"))
     relay.backfill_logins(read(spark, data_dir, LOGIN_OUTBOX), logins, work.table("rejects"))

@@ -39,7 +39,9 @@ JOIN user_days b ON a.user_id = b.user_id AND b.event_date - a.event_date BETWEE
 RETURNING_USERS = f"SELECT DISTINCT event_date, user_id FROM ({RETURN_VISITS})"
 
 WEEKLY_COHORTS = f"""
-WITH weeks AS (SELECT DISTINCT user_id, date_trunc('week', event_time)::DATE AS week FROM user_events),
+WITH weeks AS (
+    SELECT DISTINCT user_id, date_trunc('week', event_time)::DATE AS week FROM user_events
+),
 members AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
 sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM members GROUP BY cohort_week)
 SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS week_no, cohort_users,

@@ -65,7 +65,7 @@ class Database:
 
     @contextmanager
     def staging_table(self, shape: str, rows: DataFrame) -> Iterator[str]:
-        """Load ``rows`` into a new table with the columns of the query ``shape``, and drop it after.
+        """Load ``rows`` into a temporary table with the columns of the query ``shape``.
 
         Spark cannot update rows over JDBC, but the database can join a statement to this table.
         """
@@ -81,7 +81,7 @@ class Database:
         return self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000, **self.properties)
 
     def _hourly_counts(self, table: str, column: str) -> list[tuple[datetime, datetime, int]]:
-        """First time, last time and row count of each hour that has rows, counted in the database."""
+        """First time, last time and row count of each hour with rows, counted by the database."""
         # Derby has no standard EXTRACT.
         derby = self.url.startswith("jdbc:derby:")
         hour = ", ".join(

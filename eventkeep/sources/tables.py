@@ -28,6 +28,8 @@ from eventkeep.sources.filesystem import SharedPath
 Transform = Callable[[DataFrame], DataFrame]
 
 _WRITE_COLUMN = "_write"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FOLDER_BYTES = 256 * 1024**2
 # The commit record says that a write is complete, so it needs no marker file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -86,8 +88,11 @@ class Table:
         return list(self._head().folders)
 
     def partitions(self) -> dict[str, str]:
-        """The partition value, as text, of each folder of a partitioned table."""
-        return {folder: folder.rpartition("=")[2] for folder in self.folders()}
+        """The partition value, as text, of each folder that has one other than null."""
+        if not self._head().partition_by:
+            raise ValueError(f"{self.path} was not created as a partitioned table")
+        values = {folder: folder.rpartition("=")[2] for folder in self.folders()}
+        return {folder: value for folder, value in values.items() if value != _NULL_PARTITION}
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in ``folders``."""
@@ -127,9 +132,14 @@ class Table:
         writes = {f"{_WRITE_COLUMN}={write}" for (write,) in found}
         return [folder for folder in folders if folder.partition("/")[0] in writes]
 
-    def compact(self) -> Table:
-        """Fold the many small files that a stream leaves behind into evenly sized ones."""
-        return self.rewrite(lambda rows: rows.hint("rebalance"))
+    def small_folders(self) -> list[str]:
+        """The folders that are worth compacting, such as those that a stream's batches leave."""
+        return [f for f in self.folders() if (self._data / f).size() < _SMALL_FOLDER_BYTES]
+
+    def compact(self, fold: Transform = lambda rows: rows.hint("rebalance")) -> Table:
+        """Rewrite the small folders as one write, through ``fold``. The bulk of the table stays."""
+        folders = self.small_folders()
+        return self.replace(fold(self.read(folders)), folders) if len(folders) > 1 else self
 
     def retired_folders(self) -> list[str]:
         """Paths that the current version does not use: replaced data and unfinished writes.
@@ -159,7 +169,8 @@ class Table:
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*divided_by, *layout.sort_by)
         write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self._data}/{write}", partitionBy=divided_by)
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*divided_by)
+        writer.parquet(f"{self._data}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -178,7 +189,11 @@ class Table:
             schema = _widened(StructType.fromJson(head.schema), schema)
         steps = head.steps if step is None else {**head.steps, step.name: step.number}
         commit = replace(
-            head, version=head.version + 1, schema=schema.jsonValue(), folders=kept + added, steps=steps
+            head,
+            version=head.version + 1,
+            schema=schema.jsonValue(),
+            folders=kept + added,
+            steps=steps,
         )
 
         draft = self._commits / f"_{uuid.uuid4().hex}.json"
@@ -190,9 +205,15 @@ class Table:
         self._last_seen = commit
 
     def _head(self) -> _Commit:
-        if self._record(self._last_seen.version + 1).exists():
-            newest = self._commits / self._commits.names()[-1]
-            self._last_seen = _Commit(**json.loads(newest.read_text()))
+        # Versions are consecutive, so a few probes find the newest without listing them all.
+        version, stride = self._last_seen.version, 1
+        while stride:
+            if self._record(version + stride).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._last_seen.version:
+            self._last_seen = _Commit(**json.loads(self._record(version).read_text()))
         return self._last_seen
 
     def _record(self, version: int) -> SharedPath:
@@ -214,14 +235,16 @@ class SummaryTable:
     def add(self, summaries: DataFrame, step: Step | None = None) -> SummaryTable:
         """Merge ``summaries`` into the table, unless ``step`` has been taken."""
         self.partials.append(summaries, step)
-        return self.compact() if len(self.partials.folders()) > self._compact_after else self
+        if len(self.partials.small_folders()) > self._compact_after:
+            self.partials.compact(self._merge)
+        return self
 
     def read(self) -> DataFrame:
         """One merged row per key."""
         return self._merge(self.partials.read())
 
     def compact(self) -> SummaryTable:
-        """Store the merged rows in the place of their partials, which makes reading cheaper."""
+        """Store one merged row per key in the place of all partials, to make reading cheaper."""
         self.partials.rewrite(self._merge)
         return self
 

@@ -6,7 +6,6 @@ None of these jobs uses a watermark: an event is never too late to count on its
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventkeep.functions.times import week_of
 from eventkeep.operators.retention import (
@@ -23,7 +22,9 @@ from eventkeep.sources.tables import Step, SummaryTable, Table
 from eventkeep.streaming.runner import StreamRunner
 
 
-def ingest_events(events: DataFrame, raw: Table, rollup: SummaryTable, runner: StreamRunner) -> None:
+def ingest_events(
+    events: DataFrame, raw: Table, rollup: SummaryTable, runner: StreamRunner
+) -> None:
     """Add each batch to the raw table and, as summaries of its rows alone, to the rollup."""
     runner.run(events, lambda batch, step: store_events(batch, raw, rollup, step))
 
@@ -72,4 +73,5 @@ class RetentionTracker:
         near = {day + timedelta(days=offset) for day in days for offset in reach}
         mondays = {(day - timedelta(days=day.weekday())).isoformat() for day in near}
         weeks = self._user_days.partitions()
-        return self._user_days.read([f for f, week in weeks.items() if week in mondays]).drop("week")
+        folders = [folder for folder, week in weeks.items() if week in mondays]
+        return self._user_days.read(folders).drop("week")

@@ -35,7 +35,9 @@ def hourly_login_table(spark: SparkSession, path: str) -> SummaryTable:
     return SummaryTable(Table(spark, path, sort_by=["hour_start"]), merge_hourly_summaries)
 
 
-def consume_logins(messages: DataFrame, logins: Table, rejects: Table, runner: StreamRunner) -> None:
+def consume_logins(
+    messages: DataFrame, logins: Table, rejects: Table, runner: StreamRunner
+) -> None:
     """Land every valid message in the login table, redelivered events included."""
     _consume(
         decode(messages), rejects, runner, lambda valid, step: logins.append(to_logins(valid), step)
@@ -52,7 +54,8 @@ def consume_distinct_logins(
     """
 
     def land(valid: DataFrame, step: Step) -> None:
-        events = valid.select(*event_identity()).distinct().withColumn("week", week_of("exact_time"))
+        events = valid.select(*event_identity()).distinct()
+        events = events.withColumn("week", week_of("exact_time"))
         if logins.exists():
             # One row per calendar week.
             weeks = [week for (week,) in events.select("week").distinct().collect()]
@@ -123,4 +126,5 @@ def _consume(decoded: DataFrame, rejects: Table, runner: StreamRunner, land: Bat
             rejects.append(rejected(batch).select(*POSITION, "payload", "reason"), step)
 
     # Only rejects need their payload, so the others' is dropped before the batch is cached.
-    runner.run(decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))), split)
+    rejected_payload = F.when(F.isnotnull("reason"), F.col("payload"))
+    runner.run(decoded.withColumn("payload", rejected_payload), split)

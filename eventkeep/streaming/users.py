@@ -1,4 +1,4 @@
-"""Following users as they change: the audit log, a replica of the table, and their last activity."""
+"""Following users as they change: the audit log, a replica, and their last activity."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class ActivityTracker:
         self._activity.add(_merge_activity(docs.withColumn("documents", F.lit(1))), step)
 
     def users(self, rule: ArchivalRule) -> DataFrame:
-        """Every user's document count and last activity, and whether ``rule`` finds them inactive."""
+        """Each user's documents and last activity, and whether ``rule`` finds them inactive."""
         return (
             self._activity.partials.read()
             .groupBy("user_id")

@@ -54,7 +54,8 @@ def write_awkward_datasets(folder: Path, seed: int) -> None:
         rows = getattr(maker, dataset.name)()
         maker.random.shuffle(rows)
         for part in range(3):
-            write_rows(folder / f"{dataset.name}.parquet" / f"{part}.parquet", rows[part::3], dataset)
+            path = folder / f"{dataset.name}.parquet" / f"{part}.parquet"
+            write_rows(path, rows[part::3], dataset)
 
 
 def write_rows(path: Path, rows: list[tuple], dataset: Dataset) -> None:
@@ -78,14 +79,17 @@ class _RowMaker:
             time = time or self._time()
             inserted = self.pick([time, self._time(), time.replace(hour=3) + timedelta(days=1)])
             user = self.pick([7, 0, 63, 64, 2**32 - 1, *[self.random.randrange(60)] * 5])
-            rows.append((user, self.pick(EVENT_TYPES), self.pick([0, 5, 2**32 - 1]), time, inserted))
+            event_type, points = self.pick(EVENT_TYPES), self.pick([0, 5, 2**32 - 1])
+            rows.append((user, event_type, points, time, inserted))
         return rows + rows[:60]
 
     def login_outbox(self):
         return [(*self._login(), self.pick([True, False, None])) for _ in range(400)]
 
     def topic_messages(self):
-        positions = {(self.pick([0, 0, 1, 5]), 2**31 + self.random.randrange(200)) for _ in range(400)}
+        positions = {
+            (self.pick([0, 0, 1, 5]), 2**31 + self.random.randrange(200)) for _ in range(400)
+        }
         return [(*position, self._time(), self._payload()) for position in sorted(positions)]
 
     def user_docs(self):
@@ -115,7 +119,8 @@ class _RowMaker:
         rows = []
         for seq in self.random.sample(range(-5, 500), 120):
             old_id, old_row = self._user(), self._user_row()
-            new_id, new_row = self.pick([old_id, self._user()]), self.pick([old_row, self._user_row()])
+            new_id = self.pick([old_id, self._user()])
+            new_row = self.pick([old_row, self._user_row()])
             rows.append((seq, self._time(fraction=True), "app", old_id, new_id, old_row, new_row))
         return rows + rows[:20]
 
@@ -187,8 +192,8 @@ class _RowMaker:
         message = {"user": user, "event": event, "timestamp": seconds}
         if self.random.random() < 0.2:
             message[self.pick([*message, "User"])] = self.pick([1, "1", True, [], {"user": "x"}])
-        text = json.dumps(message, ensure_ascii=self.pick([True, False]), indent=self.pick([None, 1]))
-        good = text.encode()
+        escaped, indent = self.pick([True, False]), self.pick([None, 1])
+        good = json.dumps(message, ensure_ascii=escaped, indent=indent).encode()
         broken = [None, b"", b" ", b"null", good[:-1], good + b"x", good + good, b"[" + good + b"]"]
         return self._sometimes(good, 0.85) or self.pick([*broken, good.replace(b"user", b"\xff")])
 
@@ -204,6 +209,8 @@ class _RowMaker:
             {"$date": "2024-02-29T23:59:59.123456Z"},
             {"$date": "2023-02-29T00:00:00Z"},
             {"$date": "2024-03-10T24:00:00Z"},
+            {"$date": "2024-03-10T23:59:60Z"},
+            {"$date": "2024-03-10T02:30:00.123456789Z"},
             {"$date": "2024-03-10 02:30:00Z"},
             {"$date": "2024-03-10T02:30:00"},
             {"$date": 1710037800000},
@@ -223,5 +230,5 @@ class _RowMaker:
             "a.b": 1,
             "a": {"b": self.pick([2.5, {"": {"deep": [{"hidden": 1}]}}]), "B": None},
         }
-        text = json.dumps({key: value for key, value in fields.items() if self.random.random() < 0.8})
+        text = json.dumps({key: fields[key] for key in fields if self.random.random() < 0.8})
         return self._sometimes(f" {text}\t") or self.pick(["", text[:-1], text + "}", f"[{text}]"])

@@ -26,7 +26,8 @@ def bucket(spark, tmp_path):
 
 @pytest.fixture
 def puts(spark):
-    files = [("x/ahead", b"1"), ("y/ahead", b"2"), (None, b""), ("x/", b""), ("b", None), ("_c", b"")]
+    unusable = [(None, b""), ("x/", b""), ("b", None)]
+    files = [("x/ahead", b"1"), ("y/ahead", b"2"), *unusable, ("_c", b"")]
     rows = [(n, "put", None, path, content, NOW) for n, (path, content) in enumerate(files)]
     return spark.createDataFrame(rows, OBJECT_REQUESTS.schema)
 
@@ -53,8 +54,8 @@ def test_a_download_stays_in_its_folder_and_reports_missing_keys(spark, bucket,
     wanted = [("logs/a",), ("logs/a",), ("../escape",), ("logs",), (None,)]
     target = tmp_path / "out" / "target"
     keys = spark.createDataFrame(wanted, "object_key string")
-    receipts = rows_of(jobs.download(bucket.read(), keys, str(target)), "object_key", "found", "path")
-    fetched = [(key, found and (target / path).read_bytes()) for key, found, path in receipts]
+    receipts = rows_of(jobs.download(bucket.read(), keys, str(target)))
+    fetched = [(key, found and (target / path).read_bytes()) for key, found, _, path in receipts]
     assert fetched == [("../escape", b""), ("logs", False), ("logs/a", b"new")]
     assert list(target.parent.iterdir()) == [target]
 

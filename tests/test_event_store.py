@@ -50,7 +50,8 @@ def test_any_split_into_partials_gives_the_same_sorted_metrics(events, split):
     per = [F.col(split)]
     estimated = rollup.daily_metrics(rollup.summarise_events(events, per))
     assert [tuple(row) for row in estimated.collect()] == METRICS
-    assert rows_of(rollup.exact_daily_metrics(rollup.summarise_events_exactly(events, per))) == METRICS
+    exact = rollup.exact_daily_metrics(rollup.summarise_events_exactly(events, per))
+    assert rows_of(exact) == METRICS
 
 
 def test_day_seven_is_a_return_and_day_eight_is_not(events):
@@ -110,4 +111,5 @@ def test_the_night_can_be_stopped_anywhere_and_raw_expiry_lowers_no_total(events
 def test_the_layout_report_finds_rows_out_of_order(events, table):
     by_user = table("by_user", partition_by="event_date", sort_by=["user_id", "event_time"])
     event_store.store_raw_events(events, by_user)
-    assert rows_of(event_store.layout_report(by_user), "event_date", "unsorted_rows")[0] == (JAN[1], 1)
+    report = event_store.layout_report(by_user)
+    assert rows_of(report, "event_date", "unsorted_rows")[0] == (JAN[1], 1)

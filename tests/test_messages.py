@@ -14,7 +14,7 @@ REASONS = {
     PLAIN: None,
     b'{"user":"","event":"","timestamp":0}': None,
     b'{"user":"a: b}","event":"\xd0\xb6","timestamp":4294967295}': None,
-    b' {"timestamp": 1.7E+09, "x": {"user": 1, "user": 2}, "event": "\\u0436", "user": "\\""}\n': None,
+    b' {"timestamp":1.7E+09, "x":{"user":1,"user":2}, "event": "\\u0436", "user": "\\""}\n': None,
     b'{"user": 1, "user": "last", "event": "e", "timestamp": 1}': None,
     None: "empty",
     b"": "empty",

@@ -58,7 +58,7 @@ def test_the_return_model_copes_with_hardly_any_cases(spark, table, active_days)
     assert len(probabilities) == len(times) and all(0 <= p <= 1 for p in probabilities)
 
 
-def test_segments_explain_most_of_the_variance_however_the_input_is_split(spark, sample_dir, events):
+def test_segments_explain_most_variance_however_the_input_is_split(spark, sample_dir, events):
     rows = rows_of(activity.user_segments(spark, sample_dir))
     assert [row[:4] for row in rows] == sql_rows(
         """SELECT user_id, DATE '2024-08-01' - max(event_time::DATE),
@@ -124,9 +124,8 @@ def test_an_account_is_judged_against_its_own_habits(spark):
     changes += [(None, noon, None), ("quiet", None, "role")]
     rows = [(n, n, time, who, field, None, None) for n, (who, time, field) in enumerate(changes)]
     days = anomalies.account_days(spark.createDataFrame(rows, USERS_AUDIT.schema))
-    ranked = rows_of(
-        anomalies.score_account_days(days), "rank", "changed_by", "change_date", "main_signal", "score"
-    )
+    scored = anomalies.score_account_days(days)
+    ranked = rows_of(scored, "rank", "changed_by", "change_date", "main_signal", "score")
     assert len(ranked) == 61
     assert ranked[0][:4] == (1, "quiet", date(2024, 1, 10), "role_changes")
     assert max(score for _, who, _, _, score in ranked if who == "busy") < 1

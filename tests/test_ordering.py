@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def skewed(spark):
     chance = random.Random(5)
     rows = [
-        (chance.choice([7, 7, 7, None, chance.randrange(50)]), n, n if chance.random() < 0.01 else None)
+        (chance.choice([7, 7, 7, None, chance.randrange(50)]), n, chance.choice([n] + [None] * 99))
         for n in chance.sample(range(10_000), 1000)
     ]
     return spark.createDataFrame(rows, "key int, n int, rare int")
@@ -61,10 +61,9 @@ def test_no_rows_get_no_numbers(skewed):
 
 def test_as_of_join_equals_a_search_through_all_history(spark):
     chance = random.Random(8)
-    history, probes = (
-        [(chance.choice([1, 1, 1, chance.randrange(9)]), chance.randrange(30), n) for n in range(size)]
-        for size in (40, 400)
-    )
+    keys = [1] * 24 + list(range(9))
+    history = [(chance.choice(keys), chance.randrange(30), n) for n in range(40)]
+    probes = [(chance.choice(keys), chance.randrange(30), n) for n in range(400)]
     joined = ordering.as_of_join(
         spark.createDataFrame(probes, "key int, time int, probe int"),
         spark.createDataFrame(history, "key int, time int, entry int"),

@@ -8,7 +8,6 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventkeep import schemas
 from eventkeep.operators import rollup
@@ -59,7 +58,8 @@ def test_ingest(spark, tmp_path, file_by_file, runner, awkward_dir):
     run_with_stops(lambda: ingest_events(file_by_file(schemas.USER_EVENTS), raw, daily, runner))
     assert len(daily.partials.folders()) == 3
     assert_matches_sql(raw.read().drop("event_date"), event_store_sql.ALL_EVENTS, awkward_dir)
-    assert_matches_sql(rollup.daily_metrics(daily.read()), event_store_sql.DAILY_METRICS, awkward_dir)
+    metrics = rollup.daily_metrics(daily.read())
+    assert_matches_sql(metrics, event_store_sql.DAILY_METRICS, awkward_dir)
 
 
 def test_retention(spark, tmp_path, file_by_file, runner, awkward_dir):
@@ -71,7 +71,8 @@ def test_retention(spark, tmp_path, file_by_file, runner, awkward_dir):
 def test_activity(spark, tmp_path, file_by_file, runner, awkward_dir):
     tracker = ActivityTracker(spark, str(tmp_path / "activity"))
     run_with_stops(lambda: tracker.follow(file_by_file(schemas.USER_DOCS), runner))
-    assert_matches_sql(tracker.users(ArchivalRule(RUN_TIME)), archival_sql.USER_ACTIVITY, awkward_dir)
+    users = tracker.users(ArchivalRule(RUN_TIME))
+    assert_matches_sql(users, archival_sql.USER_ACTIVITY, awkward_dir)
 
 
 def test_replica(spark, tmp_path, file_by_file, runner, awkward_dir):
@@ -116,7 +117,8 @@ def test_each_message_ends_in_exactly_one_table(table, messages, runner, awkward
 
 def test_each_event_lands_once(spark, tmp_path, table, messages, runner, awkward_dir):
     logins = relay.distinct_login_table(spark, str(tmp_path / "logins"))
-    run_with_stops(lambda: relay.consume_distinct_logins(messages, logins, table("rejects"), runner))
+    rejects = table("rejects")
+    run_with_stops(lambda: relay.consume_distinct_logins(messages, logins, rejects, runner))
     landed = logins.read().select(*EVENT_IDENTITY, "event_time")
     assert_matches_sql(landed, consumers_sql.DISTINCT_LOGINS, awkward_dir)
 
@@ -124,11 +126,13 @@ def test_each_event_lands_once(spark, tmp_path, table, messages, runner, awkward
 def test_hourly_metrics(spark, tmp_path, table, messages, runner, awkward_dir):
     hourly = relay.hourly_login_table(spark, str(tmp_path / "hourly"))
     run_with_stops(lambda: relay.track_login_metrics(messages, hourly, table("rejects"), runner))
-    metrics = hourly.read().select("hour_start", "event_type", rollup.unique_users(), "total_actions")
+    metrics = hourly.read().select(
+        "hour_start", "event_type", rollup.unique_users(), "total_actions"
+    )
     assert_matches_sql(metrics, consumers_sql.HOURLY_LOGIN_METRICS, awkward_dir)
 
 
-def test_a_finished_stream_takes_nothing_and_a_new_one_everything(table, tmp_path, messages, runner):
+def test_a_finished_stream_takes_nothing_and_a_new_one_all(table, tmp_path, messages, runner):
     store = table("store")
     relay.store_messages(messages, store, runner)
     taken = store.read().count()

@@ -7,7 +7,8 @@ NOW, EARLIER = at("2024-08-01 03:00"), at("2020-01-01")
 
 
 def test_a_batch_is_inserted_once_with_ids_defaults_and_rejects(spark, table):
-    users = table("users").append(spark.createDataFrame([(5, "a", "", "", EARLIER)], APP_USERS.schema))
+    snapshot = spark.createDataFrame([(5, "a", "", "", EARLIER)], APP_USERS.schema)
+    users = table("users").append(snapshot)
     batch = [
         (1, 5, EARLIER, ["id", "updated_at"]),
         (2, 5, EARLIER, []),
