@@ -22,7 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A job that reports shows its first rows, or writes them all to ``--output``."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output", None)
-    result = job(build_session(), **arguments)
+    spark = build_session(arguments.pop("master"))
+    result = job(spark, **arguments)
     if output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
@@ -35,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="eventkeep", description="Event analytics and data lifecycle jobs. All times are UTC."
     )
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job)

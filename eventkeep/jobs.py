@@ -16,7 +16,7 @@ from eventkeep.operators.rollup import daily_metrics
 from eventkeep.plans import archival, audit, event_store, relay
 from eventkeep.plans import bucket as buckets
 from eventkeep.plans.users import insert_users, update_users
-from eventkeep.schemas import USER_EVENTS, USER_INSERTS, USER_UPDATES
+from eventkeep.schemas import BUCKET_OBJECTS, USER_EVENTS, USER_INSERTS, USER_UPDATES
 from eventkeep.sources.database import Database
 from eventkeep.sources.datasets import read_parquet, stream_parquet
 from eventkeep.sources.exports import ReportFolder
@@ -59,6 +59,18 @@ def events_expire(
     event_store.expire_rollup(event_store.rollup_table(spark, rollup), now.date(), rollup_days)
 
 
+def events_nightly(
+    spark: SparkSession, delivery: str, raw: str, rollup: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Load a night's delivery of events, expire both tables, and report on what is left."""
+    return event_store.run_nightly(
+        read_parquet(spark, delivery, USER_EVENTS),
+        event_store.raw_event_table(spark, raw),
+        event_store.rollup_table(spark, rollup),
+        run_time or utc_now(),
+    )
+
+
 def events_metrics(spark: SparkSession, rollup: str) -> DataFrame:
     """Report unique users, points spent and actions per day and event type."""
     return daily_metrics(Table(spark, rollup).read())
@@ -203,6 +215,20 @@ def audit_export(
     return "\n".join(names)
 
 
+def audit_day(
+    spark: SparkSession, updates: str, log: str, folder: str, run_time: datetime | None = None
+) -> str:
+    """Log a batch of updates, then export yesterday's changes to CSV."""
+    feed = read_parquet(spark, updates, USER_UPDATES)
+    return audit.run_audit_day(feed, Table(spark, log), folder, run_time or utc_now())
+
+
+def bucket_import(spark: SparkSession, source: str, bucket: str) -> None:
+    """Add a Parquet dump of object versions to a bucket."""
+    versions = read_parquet(spark, source, BUCKET_OBJECTS)
+    buckets.store_versions(versions, buckets.bucket_table(spark, bucket))
+
+
 def bucket_upload(
     spark: SparkSession, source: str, bucket: str, run_time: datetime | None = None
 ) -> DataFrame:
@@ -210,6 +236,14 @@ def bucket_upload(
     return buckets.upload_folder(source, buckets.bucket_table(spark, bucket), run_time or utc_now())
 
 
+def bucket_verify(
+    spark: SparkSession, source: str, bucket: str, target: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Upload a folder, then list the bucket, check each name and download everything again."""
+    stored = buckets.bucket_table(spark, bucket)
+    return buckets.upload_and_verify(source, stored, target, run_time or utc_now())
+
+
 def bucket_list(spark: SparkSession, bucket: str, prefix: str = "") -> DataFrame:
     """List the keys under a prefix."""
     return objects.all_keys(Table(spark, bucket).read(), prefix).orderBy("object_key")
@@ -232,6 +266,16 @@ def bucket_expire(
     buckets.expire_objects(buckets.bucket_table(spark, bucket), run_time or utc_now(), days, prefix)
 
 
+def bucket_prune(
+    spark: SparkSession,
+    bucket: str,
+    run_time: datetime | None = None,
+    days: int = objects.LIFETIME_DAYS,
+) -> None:
+    """Remove the versions that were replaced some days ago."""
+    buckets.prune_versions(buckets.bucket_table(spark, bucket), run_time or utc_now(), days)
+
+
 def table_import(spark: SparkSession, source: str, table: str) -> None:
     """Append plain Parquet files to a stored table, such as an outbox or an audit log."""
     Table(spark, table).append(spark.read.parquet(source))
@@ -260,6 +304,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 JOBS = (
     events_ingest,
     events_expire,
+    events_nightly,
     events_metrics,
     events_retention,
     relay_publish,
@@ -273,10 +318,14 @@ JOBS = (
     users_update,
     audit_follow,
     audit_export,
+    audit_day,
+    bucket_import,
     bucket_upload,
+    bucket_verify,
     bucket_list,
     bucket_download,
     bucket_expire,
+    bucket_prune,
     table_import,
     table_show,
     table_compact,

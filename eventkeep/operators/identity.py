@@ -9,6 +9,7 @@ from eventkeep.functions.text import ascii_lower
 from eventkeep.operators.graph import connected_components, follow_chains
 from eventkeep.operators.joins import lookup
 from eventkeep.operators.ordering import as_of_join
+from eventkeep.sources.scratch import checkpoint
 
 # Addresses that stand for "none" and so link nobody.
 FILLER_ADDRESSES = ("nobody@example.invalid",)
@@ -54,7 +55,7 @@ def id_lineage(updates: DataFrame) -> DataFrame:
     A renumbering is continued by the next one that gives up its new id. An id may be used again,
     so chains link renumberings, not ids.
     """
-    renumberings = (
+    renumberings = checkpoint(
         updates.where(F.col("old_id") != F.col("new_id"))
         .select("update_seq", "old_id", "new_id")
         .distinct()

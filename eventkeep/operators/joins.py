@@ -22,3 +22,13 @@ def with_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame
     """Add the boolean ``name``: whether the row's key is among the distinct ``members``."""
     flagged = lookup(rows, members.withColumn(name, F.lit(True)), members.columns)
     return flagged.withColumn(name, F.col(name).isNotNull())
+
+
+def unmatched(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key the much larger ``stored`` lacks.
+
+    An anti join can only broadcast its right side. Narrowing ``stored`` to the matching keys first
+    lets Spark scan it without a shuffle whenever ``rows`` is small.
+    """
+    matches = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(matches, list(keys), "left_anti")

@@ -19,14 +19,13 @@ LIFETIME_DAYS = 3
 VERSION_ORDER = ("last_modified", "write_seq")
 
 
-def size_bytes() -> Column:
-    """The length of ``content``."""
-    return F.length("content").cast("bigint").alias("size_bytes")
+def described(files: DataFrame) -> DataFrame:
+    """Add the ``size_bytes`` and hexadecimal ``sha256`` of ``content``, unless they are there.
 
-
-def sha256() -> Column:
-    """The SHA-256 of ``content``, in lower-case hexadecimal."""
-    return F.sha2("content", 256).alias("sha256")
+    A stored bucket has both, so that only a download has to read the contents.
+    """
+    facts = {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+    return files.withColumns({name: facts[name] for name in facts if name not in files.columns})
 
 
 def expiry_time(last_modified: str = "last_modified", days: int = LIFETIME_DAYS) -> Column:
@@ -50,7 +49,7 @@ def check_puts(puts: DataFrame) -> DataFrame:
     return keyed.withColumn("reason", reason)
 
 
-def current_versions(objects: DataFrame, *details: Column) -> DataFrame:
+def current_versions(objects: DataFrame, *details: str) -> DataFrame:
     """Each key with ``last_modified``, ``write_seq`` and ``details`` of the version a read sees."""
     current = F.max(F.struct(*VERSION_ORDER, *details)).alias("current")
     return objects.groupBy("object_key").agg(current).select("object_key", "current.*")
@@ -59,7 +58,7 @@ def current_versions(objects: DataFrame, *details: Column) -> DataFrame:
 def catalog_entries(objects: DataFrame) -> DataFrame:
     """Each key's current version and its totals over all versions, without the contents."""
     one = F.lit(1).cast("bigint").alias("versions")
-    writes = objects.select("object_key", *VERSION_ORDER, size_bytes(), one)
+    writes = described(objects).select("object_key", *VERSION_ORDER, "size_bytes", one)
     return merge_catalog_entries(writes.withColumn("stored_bytes", F.col("size_bytes")))
 
 
@@ -105,7 +104,7 @@ def expired_keys(
 def version_history(objects: DataFrame) -> DataFrame:
     """Every write with its ``version`` number, from 1, and the time at which it was replaced."""
     versions = scan_in_order(
-        objects.select("object_key", *VERSION_ORDER, size_bytes()),
+        described(objects).select("object_key", *VERSION_ORDER, "size_bytes"),
         keys=["object_key"],
         order=VERSION_ORDER,
         version=row_number(),
@@ -153,8 +152,8 @@ def with_found(requests: DataFrame, objects: DataFrame) -> DataFrame:
 
 def read_as_of(objects: DataFrame, gets: DataFrame, days: int = LIFETIME_DAYS) -> DataFrame:
     """What each get met when it was requested: a 'served' or 'expired' version, or 'missing'."""
-    writes = objects.select(
-        "object_key", F.col("last_modified").alias("time"), "write_seq", size_bytes()
+    writes = described(objects).select(
+        "object_key", F.col("last_modified").alias("time"), "write_seq", "size_bytes"
     )
     reads = gets.select("request_id", "object_key", F.col("requested_at").alias("time"))
     status = (
@@ -170,14 +169,15 @@ def read_as_of(objects: DataFrame, gets: DataFrame, days: int = LIFETIME_DAYS) -
 def sync_actions(objects: DataFrame, puts: DataFrame) -> DataFrame:
     """For the last usable put of each key, whether it is 'new', 'changed' or 'unchanged'."""
     offers = (
-        puts.groupBy("object_key")
-        .agg(F.max(F.struct("request_id", size_bytes(), sha256())).alias("put"))
+        described(puts)
+        .groupBy("object_key")
+        .agg(F.max(F.struct("request_id", "size_bytes", "sha256")).alias("put"))
         .select("object_key", "put.*")
     )
-    current = current_versions(objects, sha256().alias("stored_sha256"))
+    current = current_versions(described(objects), "sha256").withColumnRenamed("sha256", "served")
     action = (
         F.when(F.isnull("write_seq"), "new")
-        .when(F.col("sha256") == F.col("stored_sha256"), "unchanged")
+        .when(F.col("sha256") == F.col("served"), "unchanged")
         .otherwise("changed")
     )
     return offers.join(current, "object_key", "left").select(
@@ -193,7 +193,7 @@ def sync_actions(objects: DataFrame, puts: DataFrame) -> DataFrame:
 def storage_by_day(objects: DataFrame, days: int = LIFETIME_DAYS) -> DataFrame:
     """Per day with writes: the bytes written, piled up by versioning, and left live by expiry."""
     key_days = (
-        objects.select("object_key", *VERSION_ORDER, size_bytes())
+        described(objects)
         .groupBy("object_key", day_of("last_modified").alias("written_on"))
         .agg(
             F.count("*").alias("writes"),
@@ -227,7 +227,8 @@ def storage_by_day(objects: DataFrame, days: int = LIFETIME_DAYS) -> DataFrame:
 def duplicate_content(objects: DataFrame) -> DataFrame:
     """The contents that several versions hold, and the bytes that the extra copies waste."""
     return (
-        objects.groupBy(sha256(), size_bytes())
+        described(objects)
+        .groupBy("sha256", "size_bytes")
         .agg(
             F.count("*").alias("versions"),
             F.count_distinct("object_key").alias("distinct_keys"),

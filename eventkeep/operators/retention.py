@@ -79,10 +79,10 @@ def return_visits(user_days: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
 def cohort_count_changes(known: DataFrame, fresh: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
     """What ``fresh`` user-days add to the cohort counts of the ``known`` ones.
 
-    The two must not overlap. ``known`` need only reach ``days`` days to either side of the fresh.
+    The two must not overlap. ``known`` need only cover the same users, up to ``days`` days to
+    either side of the fresh days.
     """
-    neighbours = known.join(fresh, "user_id", "left_semi")
-    timeline = neighbours.select("user_id", "event_date", F.lit(True).alias("known")).union(
+    timeline = known.select("user_id", "event_date", F.lit(True).alias("known")).union(
         fresh.select("user_id", "event_date", F.lit(False))
     )
     ahead = Window.partitionBy("user_id").orderBy(F.unix_date("event_date")).rangeBetween(1, days)

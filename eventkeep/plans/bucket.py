@@ -24,6 +24,13 @@ def bucket_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, sort_by=("object_key", *objects.VERSION_ORDER))
 
 
+def store_versions(versions: DataFrame, bucket: Table) -> None:
+    """Add numbered and dated versions to the bucket, each with its size and digest."""
+    if bucket.exists() and "sha256" not in bucket.read().columns:
+        raise ValueError(f"{bucket.path} is not a bucket: its versions have no digests")
+    bucket.append(objects.described(versions))
+
+
 def store_puts(puts: DataFrame, bucket: Table, rejects: Table, run_time: datetime) -> None:
     """Store each queued put as a new version under its file name, and set unusable ones aside.
 
@@ -55,7 +62,7 @@ def upload_folder(source: str, bucket: Table, run_time: datetime) -> DataFrame:
     files = _with_write_seq(list_files(bucket.spark, source), "path", bucket)
     uploads = files.withColumn("object_key", file_name(F.col("path")))
     versions = read_files(uploads, source).withColumn("last_modified", time_literal(run_time))
-    bucket.append(versions.select(*_VERSION_COLUMNS))
+    store_versions(versions.select(*_VERSION_COLUMNS), bucket)
     return uploads
 
 
@@ -83,7 +90,17 @@ def expire_objects(
 ) -> None:
     """Remove, with all their versions, the keys under ``prefix`` whose last write has expired."""
     expired = objects.expired_keys(bucket.read(), run_time, days, prefix)
-    bucket.rewrite(lambda versions: lookup(versions, expired, ["object_key"], "left_anti"))
+    _remove(bucket, checkpoint(expired), "object_key")
+
+
+def prune_versions(bucket: Table, run_time: datetime, days: int = objects.LIFETIME_DAYS) -> None:
+    """Remove the versions that were replaced ``days`` days ago. A current version always stays.
+
+    Expiry alone never frees a key that keeps being written, so its versions would pile up.
+    """
+    outdated = objects.expiry_time("replaced_at", days) <= time_literal(run_time)
+    stale = objects.version_history(bucket.read()).where(outdated).select("write_seq")
+    _remove(bucket, checkpoint(stale), "write_seq")
 
 
 def upload_and_verify(source: str, bucket: Table, target: str, run_time: datetime) -> DataFrame:
@@ -95,17 +112,23 @@ def upload_and_verify(source: str, bucket: Table, target: str, run_time: datetim
     names = uploads.groupBy("object_key").agg(F.count("*").alias("uploads"))
     versions = bucket.read()
     listing = objects.all_keys(versions)
-    downloaded = read_files(download(versions, listing, target), target).select(
-        "object_key", objects.size_bytes(), objects.sha256()
-    )
+    files = read_files(download(versions, listing, target), target)
+    downloaded = objects.described(files).select("object_key", "size_bytes", "sha256")
     listed = with_membership(names.join(downloaded, "object_key", "left"), listing, "listed")
     return objects.with_found(listed, versions)
 
 
+def _remove(bucket: Table, doomed: DataFrame, column: str) -> None:
+    bucket.rewrite(
+        lambda versions: lookup(versions, doomed, [column], "left_anti"),
+        affected=lambda versions: lookup(versions, doomed, [column], "left_semi"),
+    )
+
+
 def _append_puts(bucket: Table, puts: DataFrame) -> None:
     # Only the ids are sorted for numbering, not the contents.
     numbers = _with_write_seq(puts.select("request_id"), "request_id", bucket)
-    bucket.append(puts.join(numbers, "request_id").select(*_VERSION_COLUMNS, "request_id"))
+    store_versions(puts.join(numbers, "request_id").select(*_VERSION_COLUMNS, "request_id"), bucket)
 
 
 def _with_write_seq(writes: DataFrame, order: str, bucket: Table) -> DataFrame:

@@ -18,8 +18,7 @@ def object_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = Workspace(spark).table("rejects")
     jobs.store_puts(_requests(spark, data_dir, "put"), bucket, rejects, RUN_TIME)
     added = bucket.read().where(F.isnotnull("request_id"))
-    content = (objects.size_bytes(), objects.sha256())
-    return added.select("request_id", "object_key", *content, "last_modified", "write_seq")
+    return added.select("request_id", "object_key", "size_bytes", "sha256", *objects.VERSION_ORDER)
 
 
 def object_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +44,13 @@ def object_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.catalog_listing(objects.catalog_entries(bucket.read())).drop("stored_bytes")
 
 
+def object_version_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored versions that are left once those replaced three days ago have been removed."""
+    bucket = _stored_bucket(spark, data_dir)
+    jobs.prune_versions(bucket, RUN_TIME)
+    return bucket.read().select("write_seq", "object_key", "last_modified", "size_bytes")
+
+
 def stream_object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's current version, expiry and totals, as kept from the stream of writes."""
     work = Workspace(spark)
@@ -98,4 +104,5 @@ def _requests(spark: SparkSession, data_dir: str, operation: str) -> DataFrame:
 
 def _stored_bucket(spark: SparkSession, data_dir: str) -> Table:
     bucket = jobs.bucket_table(spark, Workspace(spark).path("bucket"))
-    return bucket.append(read(spark, data_dir, BUCKET_OBJECTS))
+    jobs.store_versions(read(spark, data_dir, BUCKET_OBJECTS), bucket)
+    return bucket

@@ -76,6 +76,11 @@ FROM bucket_objects
 WINDOW versions AS (PARTITION BY object_key ORDER BY last_modified, write_seq)
 """
 
+UNPRUNED_VERSIONS = f"""
+SELECT write_seq, object_key, last_modified, size_bytes FROM ({VERSION_HISTORY})
+WHERE is_latest OR replaced_at >= '2024-07-29'
+"""
+
 READS_AS_OF = f"""
 SELECT request_id, r.object_key,
        CASE WHEN write_seq IS NULL THEN 'missing'

@@ -86,6 +86,13 @@ def relay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def relay_resend_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were sent again because the topic lacked them, and how many copies."""
+    topic = FolderTopic(spark, Workspace(spark).path("topic"))
+    topic.extend(read(spark, data_dir, TOPIC_MESSAGES))
+    return relay.resend_lost_events(read(spark, data_dir, LOGIN_OUTBOX), topic)
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from the topic."""
     return relay_health.offset_gaps(read(spark, data_dir, TOPIC_MESSAGES))

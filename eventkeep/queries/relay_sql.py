@@ -86,6 +86,12 @@ FROM written FULL JOIN delivered USING (username, event_type, event_time)
 WHERE messages <> flagged_rows
 """
 
+LOST_EVENTS = f"""
+SELECT username, event_type, event_time, flagged_rows - messages AS resent
+FROM ({RECONCILIATION})
+WHERE problem = 'lost' AND event_time >= '1970-01-01' AND event_time < '2106-02-07 06:28:16'
+"""
+
 OFFSET_GAPS = """
 SELECT msg_partition,
        msg_offset + 1 AS first_missing,

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,9 +15,19 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream batches and loops repeat their plans. These let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine, checksum side files and a Spark job for listing folders are only overhead.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,4 +36,11 @@ def build_session(
     builder = SparkSession.builder.appName("eventkeep")
     if master:
         builder = builder.master(master)
+    if master and is_single_machine(master):
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs all of Spark in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None

@@ -65,6 +65,7 @@ class RetentionTracker:
         return retention_report(self._counts.read(), self._days)
 
     def _known_near(self, arrived: DataFrame) -> DataFrame:
+        """What is remembered of the batch's users in the weeks around its days."""
         if not self._user_days.exists():
             return arrived.where("false")
         # One row per calendar day.
@@ -74,4 +75,4 @@ class RetentionTracker:
         mondays = {(day - timedelta(days=day.weekday())).isoformat() for day in near}
         weeks = self._user_days.partitions()
         folders = [folder for folder, week in weeks.items() if week in mondays]
-        return self._user_days.read(folders).drop("week")
+        return self._user_days.read(folders).drop("week").join(arrived, "user_id", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeep.functions.times import utc_instant, week_of
+from eventkeep.operators.joins import unmatched
 from eventkeep.operators.messages import (
     EVENT_IDENTITY,
     POSITION,
@@ -60,7 +61,7 @@ def consume_distinct_logins(
             # One row per calendar week.
             weeks = [week for (week,) in events.select("week").distinct().collect()]
             landed = logins.read().where(F.col("week").isin(weeks))
-            events = events.join(landed, list(EVENT_IDENTITY), "left_anti")
+            events = unmatched(events, landed, EVENT_IDENTITY)
         logins.append(with_login_time(events), step)
 
     _consume(decode(messages), rejects, runner, land)

@@ -7,7 +7,7 @@ from eventkeep.operators import objects
 from eventkeep.plans import bucket as jobs
 from eventkeep.schemas import BUCKET_OBJECTS, OBJECT_REQUESTS
 from eventkeep.sources.files import write_files
-from tests.support import at, column_of, rows_of, run_with_stops
+from tests.support import at, column_of, plan_of, rows_of, run_with_stops
 
 NOW = at("2024-01-02")
 
@@ -21,7 +21,8 @@ def bucket(spark, tmp_path):
         (4, "ahead", b"from a fast clock", at("2030-01-01")),
     ]
     stored = jobs.bucket_table(spark, str(tmp_path / "bucket"))
-    return stored.append(spark.createDataFrame(rows, BUCKET_OBJECTS.schema))
+    jobs.store_versions(spark.createDataFrame(rows, BUCKET_OBJECTS.schema), stored)
+    return stored
 
 
 @pytest.fixture
@@ -86,3 +87,8 @@ def test_a_key_expires_at_the_fourth_midnight_with_all_its_versions(bucket):
     assert column_of(bucket.read(), "write_seq") == [1, 2, 3, 4]
     run_with_stops(lambda: jobs.expire_objects(bucket, at("2024-01-05"), prefix="logs/"))
     assert column_of(objects.all_keys(bucket.read()), "object_key") == ["../escape", "ahead"]
+
+
+def test_reports_on_a_stored_bucket_do_not_read_its_contents(bucket):
+    for report in (objects.catalog_entries, objects.storage_by_day, objects.duplicate_content):
+        assert "content#" not in plan_of(report(bucket.read()))

@@ -23,7 +23,7 @@ NOW = "--run-time 2024-08-01T03:00"
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     """Runs a command line in which ``@name`` is a dataset and ``./name`` a new location."""
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
     def resolve(word: str) -> str:
         if word.startswith("@"):
@@ -60,6 +60,10 @@ def test_event_commands(run, check):
     assert "event_date=2024-04-01" in run("table-retired ./raw")
 
 
+def test_the_nightly_command(check):
+    check(f"events-nightly @user_events ./raw ./rollup {NOW}", event_store_sql.NIGHTLY_REPORT)
+
+
 def test_relay_commands(run, check):
     run("table-import @login_outbox ./outbox")
     run("relay-publish ./outbox ./topic ./unsendable")
@@ -93,6 +97,7 @@ def test_user_and_audit_commands(spark, run, check, awkward_dir, tmp_path):
     run("audit-follow @user_updates ./log ./progress")
     check("table-show ./users", users_sql.UPDATED_USERS, "id, name")
     names = run("audit-export ./log ./exports --run-date 2024-08-01").split()
+    assert run(f"audit-day @user_updates ./log ./exports {NOW}").split() == names
     exported = read_exports(spark, str(tmp_path / "exports"), names).select(*AUDIT_COLUMNS)
     assert_matches_sql(exported, audit_sql.EXPORT_OF_EXTENDED_LOG, awkward_dir)
 
@@ -102,14 +107,16 @@ def test_user_and_audit_commands(spark, run, check, awkward_dir, tmp_path):
 
 
 def test_bucket_commands(run, check, tmp_path):
-    run("table-import @bucket_objects ./bucket")
+    run("bucket-import @bucket_objects ./bucket")
     run(f"bucket-expire ./bucket {NOW}")
+    run(f"bucket-prune ./bucket {NOW}")
     check("bucket-list ./bucket", objects_sql.LIVE_KEYS, "object_key")
     (tmp_path / "source").mkdir()
     (tmp_path / "source" / "note.txt").write_text("hello")
     run("bucket-upload ./source ./bucket")
     run("bucket-download ./bucket ./target --prefix note")
     assert [file.read_text() for file in (tmp_path / "target").iterdir()] == ["hello"]
+    assert "true| true" in run("bucket-verify ./source ./new_bucket ./copies")
 
 
 def test_a_ready_made_query(check, awkward_dir):

@@ -77,6 +77,7 @@ SQL_OF = {
     relay.login_typed_load: relay_sql.FITTING_LOGINS,
     relay.outbox_backlog: relay_sql.OUTBOX_BACKLOG,
     relay.relay_reconciliation: relay_sql.RECONCILIATION,
+    relay.relay_resend_lost: relay_sql.LOST_EVENTS,
     relay.topic_offset_gaps: relay_sql.OFFSET_GAPS,
     relay.outbox_pending: relay_sql.PENDING_ROWS,
     relay.outbox_epoch_seconds: relay_sql.OUTBOX_EPOCH_SECONDS,
@@ -141,6 +142,7 @@ SQL_OF = {
     objects.object_sync: objects_sql.SYNC_ACTIONS,
     objects.object_fetch: objects_sql.FETCHED_CONTENTS,
     objects.object_expiry: objects_sql.LIVE_KEYS,
+    objects.object_version_pruning: objects_sql.UNPRUNED_VERSIONS,
     objects.stream_object_catalog: objects_sql.CATALOG,
     objects.object_list_prefix: objects_sql.PREFIX_LISTINGS,
     objects.object_exists: objects_sql.EXISTENCE_CHECKS,

@@ -77,6 +77,15 @@ def test_a_stop_before_marking_sends_again_at_the_next_offsets(outbox, topic, ta
     assert offset_gaps(topic.read()).isEmpty()
 
 
+def test_only_the_missing_copies_are_resent_and_only_once(spark, topic):
+    rows = [("a", "login", NOON, True)] * 3 + [("too old", "login", at("1969-01-01"), True)]
+    flagged = spark.createDataFrame(rows, LOGIN_OUTBOX.schema)
+    relay.send_rows(spark.createDataFrame(rows[:1], LOGIN_OUTBOX.schema), topic)
+    assert rows_of(relay.resend_lost_events(flagged, topic)) == [("a", "login", NOON, 2)]
+    assert rows_of(relay.resend_lost_events(flagged, topic)) == []
+    assert column_of(decode(topic.read()), "user") == ["a"] * 3
+
+
 def test_a_backfill_loads_or_rejects_every_row_once(outbox, table):
     run_with_stops(lambda: relay.backfill_logins(outbox.read(), table("logins"), table("rejects")))
     assert column_of(table("logins").read(), "event_time") == [at("2024-07-01 12:00")] * 5
