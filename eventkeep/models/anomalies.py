@@ -5,11 +5,14 @@ the median of each count and its median absolute deviation, which the unusual da
 hardly move. A day scores by how far its counts exceed the usual.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkeep.functions.numbers import sum_if
 from eventkeep.functions.times import day_of
+from eventkeep.operators.audit import AUDITED_FIELDS
 from eventkeep.operators.ordering import number_rows
 
 SIGNALS = ("changes", "largest_burst", "role_changes", "email_changes", "night_changes")
@@ -17,8 +20,9 @@ SIGNALS = ("changes", "largest_burst", "role_changes", "email_changes", "night_c
 _NIGHT_ENDS_AT_HOUR = 6
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MAD_TO_DEVIATION = 1.4826
-# The square root of a count that arises by chance has a standard deviation of about one half.
-_CHANCE_DEVIATION = 0.5
+# The square root of a count of chance updates has a standard deviation of about one half, and one
+# update can log a row for every audited field.
+_CHANCE_DEVIATION = 0.5 * math.sqrt(len(AUDITED_FIELDS))
 # An account with fewer active days has no pattern yet, and is measured against doing nothing.
 _DAYS_TO_LEARN = 5
 

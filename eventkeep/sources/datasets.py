@@ -20,7 +20,8 @@ def stream_parquet(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file, or the files that arrive in a folder, oldest first."""
-    reader = spark.readStream.schema(dataset.schema)
+    # By default, Spark would pass over a late file that is a week older than the newest one.
+    reader = spark.readStream.schema(dataset.schema).option("maxFileAge", "36500d")
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_BATCH)
     else:

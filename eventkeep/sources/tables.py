@@ -158,7 +158,8 @@ class Table:
         data = str(self._data)
         paths = [f"{data}/{folder}" for folder in (head.folders if folders is None else folders)]
         reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*paths).to(schema)
+        # Spark puts partition columns last, whatever their place in the schema.
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _write(self, rows: DataFrame) -> list[str]:
         layout = self._head()

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventkeep.operators import objects
+from eventkeep.operators.archival import inactive_users
 from eventkeep.operators.joins import lookup
 from eventkeep.plans.event_store import raw_event_table, store_raw_events
 from eventkeep.queries import activity, archival, audit, consumers, retention
 from eventkeep.queries import objects as object_queries
 from eventkeep.queries.workspace import read
-from eventkeep.schemas import BUCKET_OBJECTS, USER_EVENTS
+from eventkeep.schemas import BUCKET_OBJECTS, USER_DOCS, USER_EVENTS
 from tests.support import plan_of
 
 
@@ -56,8 +57,9 @@ def test_the_export_day_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(changed_at," in plan and "LessThan(changed_at," in plan
 
 
-def test_the_registration_cutoff_reaches_the_nested_column(spark, sample_dir):
-    plan = plan_of(archival.inactive_users(spark, sample_dir))
+def test_the_registration_cutoff_reaches_the_nested_column(spark, sample_dir, table):
+    live = table("live").append(read(spark, sample_dir, USER_DOCS))
+    plan = plan_of(inactive_users(live.read(), archival.RULE))
     assert "LessThanOrEqual(user_info.registration_date," in plan
     assert "user_info:struct<registration_date:timestamp_ntz>" in plan
 

@@ -127,11 +127,17 @@ def test_connection_properties_come_from_settings_and_stay_out_of_logs(spark, co
 
 
 def test_kafka_options(spark):
-    assert open_topic(spark, "kafka://a:1,b:2/logins") == KafkaTopic(spark, "a:1,b:2", "logins")
+    assert open_topic(spark, "kafka://a:1,b:2/logins?kafka.linger.ms=5").writer_options() == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "topic": "logins",
+        "kafka.acks": "all",
+        "kafka.linger.ms": "5",
+    }
     assert KafkaTopic(spark, "a:1", messages_per_batch=50).reader_options() == {
         "kafka.bootstrap.servers": "a:1",
         "subscribe": "user_events",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "50",
     }
 

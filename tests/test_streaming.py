@@ -4,6 +4,7 @@ The result must equal SQL over the whole input, so neither cuts, order nor repla
 """
 
 import math
+import os
 from collections import Counter
 from datetime import timedelta
 
@@ -34,6 +35,7 @@ from eventkeep.streaming.catalog import ObjectCatalog
 from eventkeep.streaming.events import RetentionTracker, ingest_events
 from eventkeep.streaming.runner import StreamRunner
 from eventkeep.streaming.users import ActivityTracker, UserReplica, audit_updates
+from tests.awkward_data import write_rows
 from tests.support import assert_matches_sql, at, column_of, rows_of, run_with_stops, sql_rows
 
 
@@ -142,6 +144,20 @@ def test_a_finished_stream_takes_nothing_and_a_new_one_all(table, tmp_path, mess
     assert store.read().count() == 2 * taken
 
 
+def test_a_file_that_arrives_a_year_late_is_taken(spark, tmp_path, table, runner):
+    store, topic = table("store"), FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1)
+
+    def deliver(offset: int, modified: str) -> None:
+        path = tmp_path / "topic" / f"{offset}.parquet"
+        write_rows(path, [(0, offset, RUN_TIME, b"")], schemas.TOPIC_MESSAGES)
+        os.utime(path, (at(modified).timestamp(),) * 2)
+        relay.store_messages(topic.subscribe(), store, runner)
+
+    deliver(0, "2024-08-01")
+    deliver(1, "2023-08-01")
+    assert column_of(store.read(), "msg_offset") == [0, 1]
+
+
 def test_the_horizon_remembers_across_restarts_and_then_forgets(spark, tmp_path, table, runner):
     topic, logins, rejects = FolderTopic(spark, str(tmp_path / "topic")), table("a"), table("b")
     payload = b'{"user": "%s", "event": "login", "timestamp": 1}'
