@@ -82,19 +82,19 @@ def events_retention(spark: SparkSession, raw: str, days: int = retention.RETURN
 
 
 def relay_publish(
-    spark: SparkSession, outbox: str, topic: str, rejects: str, jdbc_url: str | None = None
+    spark: SparkSession, outbox: str, topic: str, unsendable: str, jdbc_url: str | None = None
 ) -> str:
     """Publish the pending outbox rows to a topic and mark them as sent.
 
     The topic is kafka://host:port/name or a folder. With a JDBC URL, the outbox is a table of that
     database, and settings named spark.eventkeep.jdbc.* give the connection's properties.
     """
-    target, unsendable = open_topic(spark, topic), Table(spark, rejects)
+    target, rejects = open_topic(spark, topic), Table(spark, unsendable)
     if jdbc_url:
         database = Database.from_settings(spark, jdbc_url)
-        sent = relay.publish_database_outbox(database, outbox, target, unsendable)
+        sent = relay.publish_database_outbox(database, outbox, target, rejects)
     else:
-        sent = relay.publish_outbox(Table(spark, outbox), target, unsendable)
+        sent = relay.publish_outbox(Table(spark, outbox), target, rejects)
     return f"sent {sent} messages"
 
 

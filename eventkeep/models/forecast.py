@@ -1,10 +1,16 @@
-"""A forecast of daily actions per event type: a straight trend, scaled by a factor per weekday."""
+"""A forecast of daily actions per event type: a straight trend, scaled by a factor per weekday.
+
+Days are numbered from the last day of learning, which is day 0. Every window and list below holds
+one event type's calendar days, however many events there are.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The busiest days are cut down to this quantile, so that a campaign or a flood sets no trend.
+_SPIKE_QUANTILE = 0.98
 # A weekday's factor starts from 1 with the weight of this many actions, which keeps the noise of
 # rare event types from passing for a rhythm.
 _PRIOR_ACTIONS = 20.0
@@ -19,36 +25,13 @@ def forecast_actions(
     it, ``actual_actions`` shows what ``totals`` has for that day, which the forecast never sees.
     """
     day, actions = F.col("day"), F.col("actions")
-    first_day = 1 - learning_days
-    observed = totals.select(
-        "event_type",
-        F.datediff("event_date", F.lit(last_day)).alias("day"),
-        F.col("total_actions").alias("actions"),
-    ).where(day.between(first_day, horizon_days))
-    # Days without events have no row but count as 0. A type has one entry per calendar day.
-    series = (
-        observed.groupBy("event_type")
-        .agg(F.map_from_entries(F.collect_list(F.struct(day, actions))).alias("by_day"))
-        .where(F.array_min(F.map_keys("by_day")) <= 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(horizon_days))))
-        .select("event_type", day, F.zeroifnull(F.try_element_at("by_day", day)).alias("actions"))
-    )
-
-    # Least squares over evenly spaced days needs only integer sums, which no task order can change.
-    learned = F.when(day <= 0, actions)
-    by_type = Window.partitionBy("event_type")
-    middle = first_day / 2
-    day_variance = learning_days * (learning_days**2 - 1) / 12
-    total = F.sum(learned).over(by_type)
-    slope = F.try_divide(F.sum(learned * day).over(by_type) - total * middle, F.lit(day_variance))
-    trend = F.greatest(total / learning_days + F.zeroifnull(slope) * (day - middle), F.lit(0.0))
-
-    same_weekday_so_far = Window.partitionBy("event_type", F.pmod(day, 7)).orderBy(day)
-    seen = F.zeroifnull(F.sum(learned).over(same_weekday_so_far))
-    expected = F.zeroifnull(F.sum(F.when(day <= 0, F.col("trend"))).over(same_weekday_so_far))
+    known = F.when(day <= 0, actions)
+    ceiling = F.percentile_approx(known, _SPIKE_QUANTILE).over(Window.partitionBy("event_type"))
     return (
-        series.withColumn("trend", trend)
-        .withColumn("factor", (seen + _PRIOR_ACTIONS) / (expected + _PRIOR_ACTIONS))
+        _daily_series(totals, last_day, 1 - learning_days, horizon_days)
+        .withColumn("learned", F.when(known > ceiling, ceiling).otherwise(known))
+        .withColumn("trend", _trend(learning_days))
+        .withColumn("factor", _weekday_factor())
         .where(day > 0)
         .select(
             "event_type",
@@ -57,3 +40,34 @@ def forecast_actions(
             actions.alias("actual_actions"),
         )
     )
+
+
+def _daily_series(totals: DataFrame, day_zero: date, first: int, last: int) -> DataFrame:
+    """The ``actions`` on each ``day`` from first to last, 0 if none, of the types seen by day 0."""
+    day = F.col("day")
+    return (
+        totals.withColumn("day", F.datediff("event_date", F.lit(day_zero)))
+        .where(day.between(first, last))
+        .groupBy("event_type")
+        .agg(F.map_from_entries(F.collect_list(F.struct(day, "total_actions"))).alias("by_day"))
+        .where(F.array_min(F.map_keys("by_day")) <= 0)
+        .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .select("event_type", day, F.zeroifnull(F.try_element_at("by_day", day)).alias("actions"))
+    )
+
+
+def _trend(days: int) -> Column:
+    """The least-squares line, kept above 0. Its sums are integers, which no task order changes."""
+    day, by_type = F.col("day"), Window.partitionBy("event_type")
+    middle, squares = (1 - days) / 2, days * (days**2 - 1) / 12
+    total, moment = F.sum("learned").over(by_type), F.sum(F.col("learned") * day).over(by_type)
+    slope = F.zeroifnull(F.try_divide(moment - total * middle, F.lit(squares)))
+    return F.greatest(total / days + slope * (day - middle), F.lit(0.0))
+
+
+def _weekday_factor() -> Column:
+    """How the learning days of the row's weekday compare with the trend."""
+    same_weekday_so_far = Window.partitionBy("event_type", F.pmod("day", 7)).orderBy("day")
+    seen = F.sum("learned").over(same_weekday_so_far)
+    expected = F.sum(F.when(F.isnotnull("learned"), F.col("trend"))).over(same_weekday_so_far)
+    return (F.zeroifnull(seen) + _PRIOR_ACTIONS) / (F.zeroifnull(expected) + _PRIOR_ACTIONS)

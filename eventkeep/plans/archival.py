@@ -36,9 +36,10 @@ def archive_inactive_users(
 
     The day's report counts the users. None is written if nobody is inactive.
     """
-    docs = live.read()
+    folders = live.folders()
+    docs = live.read(folders)
     users = copy_inactive_users(docs, archive, rule)
-    _delete_and_report(live, users, reports, {rule.run_time.date(): users.count()})
+    _delete_and_report(live, folders, users, reports, {rule.run_time.date(): users.count()})
     return documents_of(docs, users)
 
 
@@ -57,7 +58,8 @@ def catch_up_archival(
     The collections and reports end up as if each run had taken place. Returns one row per run, with
     what it moved and how many documents each collection held after it.
     """
-    docs = live.read()
+    folders = live.folders()
+    docs = live.read(folders)
     archived_ids = archive.read_or_empty(docs.schema).select("_id")
     users = checkpoint(archival_dates(docs, first_rule, runs))
     moving = lookup(docs, users, ["user_id"], "inner")
@@ -66,7 +68,7 @@ def catch_up_archival(
     upsert_documents(archive, moving.drop("run_date"))
     # One row per run, here and in the window below.
     counts = dict(moves.select("run_date", "archived_users_count").collect())
-    _delete_and_report(live, users, reports, counts)
+    _delete_and_report(live, folders, users, reports, counts)
 
     so_far = Window.orderBy("run_date")
     return moves.select(
@@ -139,12 +141,17 @@ def apply_export(lines: DataFrame, collection: Table, rejects: Table) -> None:
 
 
 def _delete_and_report(
-    live: Table, users: DataFrame, reports: ReportFolder, counts: dict[date, int]
+    live: Table,
+    folders: list[str],
+    users: DataFrame,
+    reports: ReportFolder,
+    counts: dict[date, int],
 ) -> None:
+    """Delete from the ``folders`` that were copied only: what came in since is not archived."""
     for run_date, count in counts.items():
         stage_report(reports, run_date, count)
     if any(counts.values()):
-        live.rewrite(lambda docs: without_documents_of(docs, users))
+        live.replace(without_documents_of(live.read(folders), users), folders)
     reports.publish()
 
 

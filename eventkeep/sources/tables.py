@@ -14,10 +14,10 @@ writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +45,14 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table in the meantime. Nothing was committed."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
-    folders: list[str] = field(default_factory=list)
-    steps: dict[str, int] = field(default_factory=dict)
+    folders: list[str] = dataclasses.field(default_factory=list)
+    steps: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
 class Table:
@@ -189,7 +189,7 @@ class Table:
         if kept:
             schema = _widened(StructType.fromJson(head.schema), schema)
         steps = head.steps if step is None else {**head.steps, step.name: step.number}
-        commit = replace(
+        commit = dataclasses.replace(
             head,
             version=head.version + 1,
             schema=schema.jsonValue(),
@@ -198,7 +198,7 @@ class Table:
         )
 
         draft = self._commits / f"_{uuid.uuid4().hex}.json"
-        draft.write_text(json.dumps(asdict(commit)))
+        draft.write_text(json.dumps(dataclasses.asdict(commit)))
         try:
             draft.move_to(self._record(commit.version))
         except FileExistsError as error:

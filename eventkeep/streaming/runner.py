@@ -30,13 +30,18 @@ class StreamRunner:
         After a stop, Spark replays the last batch under the same step. A handler that passes the
         step to each of its table writes therefore takes effect exactly once.
         """
+        spark = stream.sparkSession
+        progress = SharedPath(spark, self.checkpoint)
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start from 0 in every new checkpoint, so the step carries the query's id.
-            metadata = SharedPath(batch.sparkSession, self.checkpoint) / "metadata"
-            handle(batch, Step(json.loads(metadata.read_text())["id"], batch_id))
+            query_id = json.loads((progress / "metadata").read_text())["id"]
+            handle(batch, Step(query_id, batch_id))
 
         self._await(stream.writeStream.foreachBatch(handle_batch))
+        if not (progress / "commits").names():
+            # No input has ever come. An empty batch leaves the job's tables empty, not missing.
+            handle(spark.createDataFrame([], stream.schema), Step("no input"))
 
     def append_to_folder(self, stream: DataFrame, path: str) -> None:
         """Append the stream's rows to a Parquet folder with Spark's own exactly-once file sink."""

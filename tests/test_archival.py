@@ -80,6 +80,13 @@ def test_a_stop_just_before_the_report_does_not_lose_it(live, archive, reports,
     assert json.loads(report_file.read_text()) == REPORT
 
 
+def test_a_document_that_arrives_during_a_run_is_not_deleted(spark, live, archive, reports):
+    arrival = spark.createDataFrame([document("new", 1, "2024-03-01", None)], USER_DOCS.schema)
+    with mock.patch.object(reports, "stage", side_effect=lambda *_: live.append(arrival)):
+        archival.archive_inactive_users(live, archive, reports, RULE)
+    assert column_of(live.read(), "_id") == [*STAYING, "new"]
+
+
 def test_nobody_inactive_means_no_report(live, table, reports):
     archival.archive_inactive_users(live, table("new"), reports, ArchivalRule(at("2024-01-01")))
     assert reports.names() == [] and live.read().count() == 9

@@ -17,6 +17,7 @@ CASES = f"""
 SELECT user_id, event_date, r.user_id IS NOT NULL AS returned
 FROM ({ACTIVE_USER_DAYS}) LEFT JOIN ({RETURNING_USERS}) r USING (user_id, event_date)
 """
+TOTALS_SCHEMA = "event_date date, event_type string, total_actions long"
 PROFILE_SCHEMA = "user_id long, idle_days int, active_days long, total_spent long"
 
 
@@ -105,9 +106,16 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, sample_dir
     assert [row[:3] for row in blind] == [row[:3] for row in result]
 
 
+def test_one_flood_does_not_move_the_forecast(spark):
+    last_day = date(2024, 7, 17)
+    rows = [(last_day - timedelta(days=n), "view", 10**6 if n == 2 else 100) for n in range(180)]
+    result = forecast.forecast_actions(spark.createDataFrame(rows, TOTALS_SCHEMA), last_day)
+    assert column_of(result, "forecast_actions") == pytest.approx([100] * 14)
+
+
 def test_a_dying_type_is_forecast_at_zero_and_a_future_one_not_at_all(spark):
-    rows = [(date(2024, 1, 20), "old", 900), (date(2024, 7, 18), "new", 5)]
-    totals = spark.createDataFrame(rows, "event_date date, event_type string, total_actions long")
+    rows = [(date(2024, 1, day), "old", 900) for day in range(20, 30)]
+    totals = spark.createDataFrame([*rows, (date(2024, 7, 18), "new", 5)], TOTALS_SCHEMA)
     result = forecast.forecast_actions(totals, date(2024, 7, 17))
     assert rows_of(result, "event_type", "forecast_actions") == [("old", 0.0)] * 14
 

@@ -144,6 +144,12 @@ def test_a_finished_stream_takes_nothing_and_a_new_one_all(table, tmp_path, mess
     assert store.read().count() == 2 * taken
 
 
+def test_an_empty_topic_gives_an_empty_login_table(spark, tmp_path, table, runner):
+    nothing = FolderTopic(spark, str(tmp_path / "topic")).subscribe()
+    relay.consume_logins(nothing, table("logins"), table("rejects"), runner)
+    assert rows_of(table("logins").read(), "username", "event_type", "event_time") == []
+
+
 def test_a_file_that_arrives_a_year_late_is_taken(spark, tmp_path, table, runner):
     store, topic = table("store"), FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1)
 
