@@ -1,7 +1,6 @@
 """Queries that consume the event topic."""
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,9 @@ from eventkeep.sources.tables import Table
 from eventkeep.sources.topics import FolderTopic, paced_topic
 from eventkeep.streaming import relay
 
+# State is dropped between batches, so the batch size and the horizon together bound the memory.
+_HORIZON_BATCH = 5_000_000
+
 
 def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login table after consuming the whole topic."""
@@ -46,7 +48,8 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     backlog = read(spark, data_dir, TOPIC_MESSAGES)
     logins = login_table(spark, work.path("logins"))
-    subscription = _paced(backlog, work, ["appended_at", *POSITION], parts=2)
+    in_order = paced_topic(backlog, work.path("topic"), _HORIZON_BATCH, ["appended_at", *POSITION])
+    subscription = in_order.subscribe()
     relay.consume_logins_within_horizon(subscription, logins, work.table("rejects"), work.runner())
 
     copies = accepted(messages.decode(backlog)).groupBy(*messages.event_identity())
@@ -88,9 +91,10 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that took each message when no batch may hold more than a fifth of the backlog."""
     work = Workspace(spark)
-    store = work.table("store")
-    subscription = _paced(read(spark, data_dir, TOPIC_MESSAGES), work, POSITION, parts=5)
-    relay.store_messages(subscription, store, work.runner())
+    backlog, store = read(spark, data_dir, TOPIC_MESSAGES), work.table("store")
+    limit = max(1, math.ceil(backlog.count() / 5))
+    topic = paced_topic(backlog, work.path("topic"), limit, POSITION)
+    relay.store_messages(topic.subscribe(), store, work.runner())
     size = messages.payload_bytes().alias("payload_bytes")
     return store.read().select(*POSITION, size, "batch_no")
 
@@ -140,9 +144,3 @@ def _consume(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
     logins, rejects = login_table(spark, work.path("logins")), work.table("rejects")
     relay.consume_logins(_topic(spark, data_dir).subscribe(), logins, rejects, work.runner())
     return logins, rejects
-
-
-def _paced(backlog: DataFrame, work: Workspace, order: Sequence[str], parts: int) -> DataFrame:
-    """The backlog as a stream in ``order``, with at most one of ``parts`` equal parts per batch."""
-    limit = max(1, math.ceil(backlog.count() / parts))
-    return paced_topic(backlog, work.path("topic"), limit, order).subscribe()

@@ -25,6 +25,8 @@ from eventkeep.sources.scratch import cached
 from eventkeep.sources.tables import Step, SummaryTable, Table
 from eventkeep.streaming.runner import BatchHandler, StreamRunner
 
+_SALTS = 1024
+
 
 def distinct_login_table(spark: SparkSession, path: str) -> Table:
     """A login table divided by week, so that looking for an earlier copy reads little."""
@@ -89,10 +91,16 @@ def consume_logins_within_horizon(
         *event_identity(),
         reject_position.alias("reject_position"),
         utc_instant(F.col("appended_at")).alias("arrival"),
+        F.pmod(F.hash(*POSITION), _SALTS).alias("salt"),
+    )
+    # Streaming deduplication does not combine before its shuffle. The salted pass spreads a flood
+    # of copies over many tasks, and leaves the second pass at most one copy per salt.
+    identity = [*EVENT_IDENTITY, "reject_position"]
+    firsts = (
+        keyed.withWatermark("arrival", f"{horizon.total_seconds()} seconds")
+        .dropDuplicatesWithinWatermark([*identity, "salt"])
+        .dropDuplicatesWithinWatermark(identity)
     )
-    firsts = keyed.withWatermark(
-        "arrival", f"{horizon.total_seconds()} seconds"
-    ).dropDuplicatesWithinWatermark([*EVENT_IDENTITY, "reject_position"])
 
     def land(valid: DataFrame, step: Step) -> None:
         logins.append(with_login_time(valid.select(*EVENT_IDENTITY)), step)
@@ -122,6 +130,10 @@ def store_messages(messages: DataFrame, store: Table, runner: StreamRunner) -> N
 
 def _consume(decoded: DataFrame, rejects: Table, runner: StreamRunner, land: BatchHandler) -> None:
     def split(batch: DataFrame, step: Step) -> None:
+        if rejects.has_taken(step):
+            # Both tables have this replayed batch, but Spark saves state only for a computed one.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         with cached(batch):
             land(accepted(batch), step)
             rejects.append(rejected(batch).select(*POSITION, "payload", "reason"), step)

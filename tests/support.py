@@ -58,17 +58,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def run_with_stops(job: Callable[[], object]):
-    """Run ``job`` again and again, stopping it once before each of its commits, until it ends."""
+    """Run ``job`` again and again until it ends, stopping it once before each of its commits.
+
+    A commit that has a step is followed by a stop as well, so that the step is replayed.
+    """
     attempts = Counter()
     commit = Table._commit
 
-    def commit_on_second_attempt(table, schema, added, replaced, step):
+    def commit_between_stops(table, schema, added, replaced, step):
         attempts[table.path, step] += 1
         if attempts[table.path, step] == 1:
             raise RuntimeError(_STOP_MESSAGE)
         commit(table, schema, added, replaced, step)
+        if step is not None:
+            raise RuntimeError(_STOP_MESSAGE)
 
-    with mock.patch.object(Table, "_commit", commit_on_second_attempt):
+    with mock.patch.object(Table, "_commit", commit_between_stops):
         while True:
             try:
                 result = job()

@@ -1,4 +1,4 @@
-"""Each streaming job over three batches in random order, stopped once before each of its commits.
+"""Each streaming job over three batches in random order, stopped around each of its commits.
 
 The result must equal SQL over the whole input, so neither cuts, order nor replays may show.
 """
@@ -177,11 +177,10 @@ def test_the_horizon_remembers_across_restarts_and_then_forgets(spark, tmp_path,
     assert rejects.read().count() == len(arrivals)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_the_horizon_loses_no_event_and_lands_no_early_copy(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def assert_within_horizon_limits(landed: dict[tuple, int], data_dir: str) -> None:
+    """Every event lands, and at most once more for each copy that came over an hour late."""
     limits = sql_rows(
-        f"""SELECT username, event_type, exact_time, count(*), 1 + count(*) FILTER (late)
+        f"""SELECT username, event_type, exact_time, 1 + count(*) FILTER (late)
             FROM (SELECT *, appended_at > INTERVAL 1 HOUR + min(appended_at)
                                 OVER (PARTITION BY username, event_type, exact_time) AS late
                   FROM ({consumers_sql.VALID_MESSAGES})
@@ -189,9 +188,27 @@ def test_the_horizon_loses_no_event_and_lands_no_early_copy(spark, request, data
             GROUP BY ALL""",
         data_dir,
     )
-    result = rows_of(consumers.stream_dedup_horizon(spark, data_dir))
-    for (*event, landed), (*expected, most) in zip(result, limits, strict=True):
-        assert event == expected and 1 <= landed <= most
+    assert len(landed) == len(limits)
+    assert all(1 <= landed[row[:3]] <= row[3] for row in limits)
+
+
+def test_the_horizon_holds_over_batches_and_stops(spark, awkward_dir, tmp_path, table, runner):
+    backlog = read(spark, awkward_dir, schemas.TOPIC_MESSAGES)
+    stream = paced_topic(backlog, str(tmp_path / "topic"), 110, ["appended_at"]).subscribe()
+    logins, rejects = table("logins"), table("rejects")
+    run_with_stops(lambda: relay.consume_logins_within_horizon(stream, logins, rejects, runner))
+    assert_within_horizon_limits(Counter(rows_of(logins.read(), *EVENT_IDENTITY)), awkward_dir)
+    assert_matches_sql(rejects.read(), consumers_sql.REJECTED_MESSAGES, awkward_dir)
+
+
+def test_the_horizon_query_counts_copies_and_landings(spark, sample_dir):
+    result = rows_of(consumers.stream_dedup_horizon(spark, sample_dir))
+    assert_within_horizon_limits({row[:3]: row[4] for row in result}, sample_dir)
+    assert [row[:4] for row in result] == sql_rows(
+        f"""SELECT username, event_type, exact_time, count(*)
+            FROM ({consumers_sql.VALID_MESSAGES}) GROUP BY ALL""",
+        sample_dir,
+    )
 
 
 @pytest.mark.parametrize("partitions", [2, 16])
