@@ -4,7 +4,6 @@ A location is any path or URI that Spark can reach. ``run_time`` defaults to the
 Streaming jobs take what has arrived and end, unless ``every`` gives an interval like "1 minute".
 """
 
-import pkgutil
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from eventkeep.operators.rollup import daily_metrics
 from eventkeep.plans import archival, audit, event_store, relay
 from eventkeep.plans import bucket as buckets
 from eventkeep.plans.users import insert_users, update_users
+from eventkeep.queries.catalog import all_queries
 from eventkeep.schemas import BUCKET_OBJECTS, USER_EVENTS, USER_INSERTS, USER_UPDATES
 from eventkeep.sources.database import Database
 from eventkeep.sources.datasets import read_parquet, stream_parquet
@@ -297,8 +297,13 @@ def table_retired(spark: SparkSession, table: str) -> str:
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a ready-made query, named like retention.retention_7d, over a folder of datasets."""
-    return pkgutil.resolve_name(f"eventkeep.queries.{name}")(spark, data_dir)
+    """Run a ready-made query, such as retention_7d, over a folder of datasets."""
+    return all_queries()[name](spark, data_dir)
+
+
+def query_list(spark: SparkSession) -> str:
+    """List the ready-made queries and what each returns."""
+    return "\n".join(f"{name}: {function.__doc__}" for name, function in all_queries().items())
 
 
 JOBS = (
@@ -331,4 +336,5 @@ JOBS = (
     table_compact,
     table_retired,
     query,
+    query_list,
 )

@@ -36,8 +36,7 @@ def stamp_updates(updates: DataFrame, now: datetime, actor: str | None = None) -
 def field_changes(updates: DataFrame, fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
     """The audit rows of an update feed, still without ids. A redelivered update counts once.
 
-    A change is filed under the id that the user had before it. ``update_seq`` and ``field_no``,
-    the field's place in ``fields``, say in which order the rows are to be logged.
+    A change is filed under the id that the user had before it, and keeps its ``update_seq``.
     """
     return (
         updates.select(
@@ -84,11 +83,10 @@ def _field_pairs(fields: Sequence[str]) -> Column:
     """Generator: one row per field, with its values in ``old_row`` and ``new_row``."""
     pairs = [
         F.struct(
-            F.lit(place).alias("field_no"),
             F.lit(field).alias("field_changed"),
             F.col("old_row")[field].cast("string").alias("old_value"),
             F.col("new_row")[field].cast("string").alias("new_value"),
         )
-        for place, field in enumerate(fields)
+        for field in fields
     ]
     return F.inline(F.array(*pairs))

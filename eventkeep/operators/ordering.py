@@ -107,7 +107,9 @@ def scan_in_order(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0
+) -> DataFrame:
     """Set ``name`` to consecutive numbers in ascending ``order``, starting at ``after + 1``."""
     sliced = _slice_by_range(rows, order)
     # One count per shuffle partition.
@@ -134,7 +136,7 @@ def as_of_join(probes: DataFrame, history: DataFrame, key: str, time: str, name:
     return answered.where(F.col("_probe").isNotNull()).select("_probe.*", name)
 
 
-def _slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _slice_by_range(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort ``rows`` and label each with its slice and its place there, from 0.
 
     Spark picks the cuts from a random sample, so the result is checkpointed to pin them.

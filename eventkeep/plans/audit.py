@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventkeep.functions.text import dated_label
 from eventkeep.functions.times import day_of
-from eventkeep.operators.audit import AUDIT_COLUMNS, changes_on_days, field_changes
+from eventkeep.operators.audit import AUDIT_COLUMNS, AUDITED_FIELDS, changes_on_days, field_changes
 from eventkeep.operators.history import LOG_ORDER
 from eventkeep.plans.constraints import append_with_serial_ids, not_yet_stored
 from eventkeep.schemas import USERS_AUDIT
@@ -20,14 +20,17 @@ _EXPORT_PREFIX, _EXPORT_SUFFIX = "user_audit_export_", ".csv"
 _DAY = timedelta(days=1)
 
 
-def log_updates(updates: DataFrame, log: Table, step: Step | None = None) -> None:
-    """Append a row with a serial id to the log for each field that an update changed.
+def log_updates(
+    updates: DataFrame, log: Table, step: Step | None = None, fields: Sequence[str] = AUDITED_FIELDS
+) -> None:
+    """Log each change of one of ``fields``, with serial ids in the order of updates, then fields.
 
     The log keeps each row's ``update_seq``. An update that it has already is passed over, be it
     from a repeated run or a late redelivery.
     """
-    changes = field_changes(not_yet_stored(log, updates, "update_seq"))
-    append_with_serial_ids(log, changes, ["update_seq", "field_no"], step)
+    changes = field_changes(not_yet_stored(log, updates, "update_seq"), fields)
+    field_order = F.array_position(F.lit(list(fields)), F.col("field_changed"))
+    append_with_serial_ids(log, changes, ["update_seq", field_order], step)
 
 
 def export_date() -> Column:

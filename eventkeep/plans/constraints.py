@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeep.operators.mutations import greatest_id, key_violations
@@ -28,7 +28,7 @@ def append_unique(table: Table, rows: DataFrame, key: str = "id", step: Step | N
 
 
 def append_with_serial_ids(
-    table: Table, rows: DataFrame, order: Sequence[str], step: Step | None = None
+    table: Table, rows: DataFrame, order: Sequence[str | Column], step: Step | None = None
 ) -> None:
     """Append ``rows`` in ``order``, with consecutive ids after the greatest stored ``id``."""
     append_unique(table, number_rows(rows, order, "id", after=last_serial(table, "id")), step=step)

@@ -124,7 +124,7 @@ def audit_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows that the pending updates would add, without ids and without storing them."""
-    return audit.field_changes(read(spark, data_dir, USER_UPDATES)).drop("field_no")
+    return audit.field_changes(read(spark, data_dir, USER_UPDATES))
 
 
 def changed_field_flags(spark: SparkSession, data_dir: str) -> DataFrame:

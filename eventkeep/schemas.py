@@ -19,38 +19,49 @@ _DOCUMENT = (
     f"user_info {_USER_INFO}, detail string"
 )
 
+# What users did. event_time is the client's clock, and inserted_at the time the row arrived.
 USER_EVENTS = Dataset(
     "user_events",
     "user_id bigint, event_type string, points_spent bigint, event_time timestamp_ntz, "
     "inserted_at timestamp_ntz",
 )
+# Events that an application wants relayed. A false flag means "not sent yet". There is no key.
 LOGIN_OUTBOX = Dataset(
     "login_outbox",
     "username string, event_type string, event_time timestamp_ntz, sent_to_kafka boolean",
 )
+# Messages on the topic, each with its position and the broker's time.
 TOPIC_MESSAGES = Dataset(
     "topic_messages",
     "msg_partition bigint, msg_offset bigint, appended_at timestamp_ntz, payload binary",
 )
+# The live collection and its archive: one document per user event, keyed by _id.
 USER_DOCS = Dataset("user_docs", f"{_DOCUMENT}, tags array<string>")
 ARCHIVED_DOCS = Dataset("archived_docs", f"{_DOCUMENT}, note string")
+# A JSON-lines export of such documents, one row per line.
 DOC_EXPORT_LINES = Dataset("doc_export_lines", "line_no bigint, line_text string")
+# The users table, keyed by id.
 APP_USERS = Dataset("app_users", _USER)
+# The audit log: one row per changed field of a user, keyed by a serial id.
 USERS_AUDIT = Dataset(
     "users_audit",
     "id bigint, user_id bigint, changed_at timestamp_ntz, changed_by string, "
     "field_changed string, old_value string, new_value string",
 )
+# The change feed of the users table. update_seq is the commit order and marks redeliveries.
 USER_UPDATES = Dataset(
     "user_updates",
     "update_seq bigint, changed_at timestamp_ntz, changed_by string, old_id bigint, "
     f"new_id bigint, old_row {_USER_ROW}, new_row {_USER_ROW}",
 )
+# Users waiting to be inserted. omitted names the columns that are left to their defaults.
 USER_INSERTS = Dataset("user_inserts", f"insert_seq bigint, {_USER}, omitted array<string>")
+# A versioned bucket: one row per write, keyed by write_seq.
 BUCKET_OBJECTS = Dataset(
     "bucket_objects",
     "write_seq bigint, object_key string, content binary, last_modified timestamp_ntz",
 )
+# Queued calls to the bucket. A put has a path and content; a list has its prefix in object_key.
 OBJECT_REQUESTS = Dataset(
     "object_requests",
     "request_id bigint, operation string, object_key string, local_path string, "

@@ -14,6 +14,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Not UTC, and without the hour after 2024-03-10 02:00, to show that it does not matter.

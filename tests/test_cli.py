@@ -119,5 +119,6 @@ def test_bucket_commands(run, check, tmp_path):
     assert "true| true" in run("bucket-verify ./source ./new_bucket ./copies")
 
 
-def test_a_ready_made_query(check, awkward_dir):
-    check(f"query retention.retention_7d {awkward_dir}", retention_sql.SEVEN_DAY_RETENTION)
+def test_a_ready_made_query(run, check, awkward_dir):
+    assert "\nretention_7d: How many" in run("query-list")
+    check(f"query retention_7d {awkward_dir}", retention_sql.SEVEN_DAY_RETENTION)
