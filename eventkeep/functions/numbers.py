@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's rank is off by at most one in this many of the group's rows.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1000
 
 
 def percent(part: Column, total: Column, scale: int = 0) -> Column:

@@ -7,6 +7,7 @@ Streaming jobs take what has arrived and end, unless ``every`` gives an interval
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventkeep.functions.times import utc_now
 from eventkeep.operators import objects, retention
@@ -249,6 +250,11 @@ def bucket_list(spark: SparkSession, bucket: str, prefix: str = "") -> DataFrame
     return objects.all_keys(Table(spark, bucket).read(), prefix).orderBy("object_key")
 
 
+def bucket_exists(spark: SparkSession, bucket: str, key: str) -> bool:
+    """Say whether the bucket has a key."""
+    return not Table(spark, bucket).read().where(F.col("object_key") == key).isEmpty()
+
+
 def bucket_download(spark: SparkSession, bucket: str, target: str, prefix: str = "") -> DataFrame:
     """Write the current version of each key under a prefix to a file in a folder."""
     versions = Table(spark, bucket).read()
@@ -298,7 +304,10 @@ def table_retired(spark: SparkSession, table: str) -> str:
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query, such as retention_7d, over a folder of datasets."""
-    return all_queries()[name](spark, data_dir)
+    known = all_queries()
+    if name not in known:
+        raise ValueError(f"there is no query named {name}; query-list shows them all")
+    return known[name](spark, data_dir)
 
 
 def query_list(spark: SparkSession) -> str:
@@ -328,6 +337,7 @@ JOBS = (
     bucket_upload,
     bucket_verify,
     bucket_list,
+    bucket_exists,
     bucket_download,
     bucket_expire,
     bucket_prune,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeep.functions.json_values import as_integer, as_string, kind_of, member, with_json_object
+from eventkeep.operators.mutations import upsert
 from eventkeep.sources.scratch import checkpoint
 
 DOCUMENT_FIELDS = ("user_id", "event_type", "event_time", "user_info", "detail", "tags")
@@ -79,7 +80,9 @@ def patch_documents(stored: DataFrame, documents: DataFrame) -> DataFrame:
         )
         for field in fields
     }
-    return stored.join(last_values, "_id", "full").withColumns(patched).select(*stored.columns)
+    # Only the documents that the export names are joined, so a small one shuffles no others.
+    named = last_values.join(stored.join(last_values, "_id", "left_semi"), "_id", "left")
+    return upsert(stored, named.withColumns(patched).select(*stored.columns), "_id")
 
 
 def profile_schema(lines: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from eventkeep.functions.times import day_of, week_of
 
 RETURN_DAYS = 7
 
-# 2^16 entries: exact up to 65,536 users, then a standard error of 0.4%, in at most 1 MB.
+# 2^16 entries: exact up to about 60,000 users, then a standard error of 0.4%, in at most 1 MB.
 _THETA_PRECISION = 16
+# A day's sketch is built in 2^5 shards, or one task would merge a megabyte from every input task.
+_SHARD_BITS = 5
 
 
 def active_user_days(events: DataFrame) -> DataFrame:
@@ -177,8 +179,12 @@ def daily_lifecycle(events: DataFrame, idle_days: int = 14) -> DataFrame:
 
 def sketch_daily_users(events: DataFrame) -> DataFrame:
     """A theta sketch of each day's users. Unlike HyperLogLog sketches, these can be intersected."""
-    return events.groupBy(day_of("event_time").alias("event_date")).agg(
-        F.theta_sketch_agg("user_id", _THETA_PRECISION).alias("users")
+    shard = F.pmod(F.hash("user_id"), 2**_SHARD_BITS)
+    return (
+        events.groupBy(day_of("event_time").alias("event_date"), shard)
+        .agg(F.theta_sketch_agg("user_id", _THETA_PRECISION - _SHARD_BITS).alias("users"))
+        .groupBy("event_date")
+        .agg(F.theta_union_agg("users", _THETA_PRECISION).alias("users"))
     )
 
 

@@ -114,6 +114,8 @@ def test_bucket_commands(run, check, tmp_path):
     (tmp_path / "source").mkdir()
     (tmp_path / "source" / "note.txt").write_text("hello")
     run("bucket-upload ./source ./bucket")
+    assert run("bucket-exists ./bucket note.txt") == "True\n"
+    assert run("bucket-exists ./bucket note") == "False\n"
     run("bucket-download ./bucket ./target --prefix note")
     assert [file.read_text() for file in (tmp_path / "target").iterdir()] == ["hello"]
     assert "true| true" in run("bucket-verify ./source ./new_bucket ./copies")

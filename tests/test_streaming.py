@@ -7,6 +7,8 @@ import math
 import os
 from collections import Counter
 from datetime import timedelta
+from queue import Queue
+from threading import Thread
 
 import pytest
 
@@ -144,6 +146,25 @@ def test_a_finished_stream_takes_nothing_and_a_new_one_all(table, tmp_path, mess
     assert store.read().count() == 2 * taken
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    topic, batch_sizes = FolderTopic(spark, str(tmp_path / "topic")), Queue()
+    endless = StreamRunner(str(tmp_path / "progress"), every="100 milliseconds")
+    arguments = (topic.subscribe(), lambda batch, _: batch_sizes.put(batch.count()))
+    job = Thread(target=endless.run, args=arguments, daemon=True)
+    job.start()
+    try:
+        for size in (2, 3):
+            topic.publish(spark.range(size, numPartitions=1).selectExpr("X'00' AS payload"))
+            assert batch_sizes.get(timeout=60) == size
+        assert job.is_alive()
+    finally:
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    job.join(timeout=60)
+    assert not job.is_alive()
+
+
 def test_an_empty_topic_gives_an_empty_login_table(spark, tmp_path, table, runner):
     nothing = FolderTopic(spark, str(tmp_path / "topic")).subscribe()
     relay.consume_logins(nothing, table("logins"), table("rejects"), runner)
