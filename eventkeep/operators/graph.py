@@ -22,14 +22,16 @@ def follow_chains(links: DataFrame) -> DataFrame:
     reach = materialize(links.select("node", "target").withColumns(first_hop))
     for _ in range(_MAX_PASSES):
         onward = reach.toDF("target", "onward_target", "onward_hops", "onward_at_end")
+        # Finished nodes sit out the joins. In a large tree they would all ask for the same root.
+        under_way = reach.where(~F.col("at_end"))
         for _ in range(_JUMPS_PER_PASS):
-            reach = lookup(reach, onward, ["target"]).select(
+            under_way = lookup(under_way, onward, ["target"]).select(
                 "node",
                 F.coalesce("onward_target", "target").alias("target"),
                 (F.col("hops") + F.zeroifnull("onward_hops")).alias("hops"),
                 F.coalesce("onward_at_end", F.lit(True)).alias("at_end"),
             )
-        reach = materialize(reach)
+        reach = materialize(reach.where("at_end").union(under_way))
         if reach.where(~F.col("at_end")).isEmpty():
             return reach.drop("at_end")
     raise ValueError("the links form a cycle")

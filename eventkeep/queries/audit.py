@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventkeep.functions.text import differs
 from eventkeep.models import anomalies
-from eventkeep.operators import audit, audit_checks, history
+from eventkeep.operators import audit, forensics, history
 from eventkeep.operators.audit import AUDIT_COLUMNS
 from eventkeep.plans import audit as jobs
 from eventkeep.queries.workspace import RUN_TIME, Workspace, read, stream
@@ -99,22 +99,22 @@ def metrics_by_role_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows that the next row, or the users table, does not continue."""
-    return audit_checks.broken_chains(*_users_and_log(spark, data_dir))
+    return forensics.broken_chains(*_users_and_log(spark, data_dir))
 
 
 def audit_reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that were undone within a day, such as a role raised for a moment."""
-    return audit_checks.reverted_changes(read(spark, data_dir, USERS_AUDIT))
+    return forensics.reverted_changes(read(spark, data_dir, USERS_AUDIT))
 
 
 def role_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between roles, and how long they held the role they left."""
-    return audit_checks.role_transitions(read(spark, data_dir, USERS_AUDIT))
+    return forensics.role_transitions(read(spark, data_dir, USERS_AUDIT))
 
 
 def audit_actor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who changed how many users each day, and their largest bulk change."""
-    return audit_checks.actor_activity(read(spark, data_dir, USERS_AUDIT))
+    return forensics.actor_activity(read(spark, data_dir, USERS_AUDIT))
 
 
 def audit_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_the_registration_cutoff_reaches_the_nested_column(spark, sample_dir, ta
     assert "user_info:struct<registration_date:timestamp_ntz>" in plan
 
 
-def test_listings_and_checks_do_not_read_contents(spark, sample_dir):
+def test_listings_and_lookups_do_not_read_contents(spark, sample_dir):
     listing = plan_of(objects.all_keys(read(spark, sample_dir, BUCKET_OBJECTS), "reports/"))
     assert "StringStartsWith(object_key,reports/)" in listing
     assert "content" not in listing + plan_of(object_queries.object_exists(spark, sample_dir))
