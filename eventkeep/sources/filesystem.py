@@ -5,6 +5,8 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +68,16 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """Make a uniquely named subfolder that is removed when the block ends."""
+        folder = self.make_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

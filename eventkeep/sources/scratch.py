@@ -1,16 +1,22 @@
 """Intermediate results, kept under ``spark.checkpoint.dir`` so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventkeep.session import is_single_machine
+from eventkeep.session import is_single_machine, settings_in_force
 from eventkeep.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is written, nothing reads the shuffles behind it again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach. It is removed when the application ends."""
@@ -30,9 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Loops need that: a checkpoint inherits a size estimate, and each self-join squares it.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A ``materialize`` for the large steps of a job. Its tables are removed when the block ends."""
+    with SharedPath(spark, _shared_root(spark)).temporary_folder("eventkeep-") as folder:
+        numbers = count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
 @contextmanager
@@ -45,6 +57,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with settings_in_force(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
