@@ -9,24 +9,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The busiest days are cut down to this quantile, so that a campaign or a flood sets no trend.
-_SPIKE_QUANTILE = 0.98
 # A weekday's factor starts from 1 with the weight of this many actions, which keeps the noise of
 # rare event types from passing for a rhythm.
 _PRIOR_ACTIONS = 20.0
 
 
 def forecast_actions(
-    totals: DataFrame, last_day: date, learning_days: int = 180, horizon_days: int = 14
+    totals: DataFrame,
+    last_day: date,
+    learning_days: int = 180,
+    horizon_days: int = 14,
+    spike_quantile: float = 0.98,
 ) -> DataFrame:
     """Forecast the days after ``last_day`` from the daily totals of the days that end with it.
 
     Each event type with actions in the learning days gets a ``forecast_actions`` per day. Beside
     it, ``actual_actions`` shows what ``totals`` has for that day, which the forecast never sees.
+    The busiest days are cut down to ``spike_quantile``, so that a flood sets no trend.
     """
     day, actions = F.col("day"), F.col("actions")
     known = F.when(day <= 0, actions)
-    ceiling = F.percentile_approx(known, _SPIKE_QUANTILE).over(Window.partitionBy("event_type"))
+    ceiling = F.percentile_approx(known, spike_quantile).over(Window.partitionBy("event_type"))
     return (
         _daily_series(totals, last_day, 1 - learning_days, horizon_days)
         .withColumn("learned", F.when(known > ceiling, ceiling).otherwise(known))

@@ -20,23 +20,25 @@ from eventkeep.sources.tables import Table
 
 FEATURES = ("first_day", "pause", "tenure", "past_week", "past_month", "busyness")
 
-_TOP_LEVEL = 7
 # Just enough to keep the fit finite when a feature is constant or separates the cases.
 _REGULARISATION = 1e-4
 
 
-def return_cases(events: DataFrame) -> DataFrame:
-    """One case per user and active day: whether they ``returned``, and what was known that day."""
+def return_cases(events: DataFrame, top_level: int = 7) -> DataFrame:
+    """One case per user and active day: whether they ``returned``, and what was known that day.
+
+    Days and events are counted in doublings, and those beyond ``top_level`` are not told apart.
+    """
     by_user = Window.partitionBy("user_id").orderBy("event_date")
     by_day_number = Window.partitionBy("user_id").orderBy(F.unix_date("event_date"))
     pause = F.datediff("event_date", F.lag("event_date").over(by_user))
     features = {
         "first_day": pause.isNull().cast("double"),
-        "pause": _level(F.zeroifnull(pause)),
-        "tenure": _level(F.datediff("event_date", F.min("event_date").over(by_user))),
+        "pause": _level(F.zeroifnull(pause), top_level),
+        "tenure": _level(F.datediff("event_date", F.min("event_date").over(by_user)), top_level),
         "past_week": F.log1p(F.count("*").over(by_day_number.rangeBetween(-7, -1))),
         "past_month": F.log1p(F.count("*").over(by_day_number.rangeBetween(-28, -1))),
-        "busyness": _level(F.col("count")),
+        "busyness": _level(F.col("count"), top_level),
     }
     user_days = events.groupBy("user_id", day_of("event_time").alias("event_date")).count()
     return with_returned(user_days).withColumns(features).drop("count")
@@ -80,9 +82,9 @@ def score_returns(cases: DataFrame, model: Table) -> DataFrame:
     return cases.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def _level(count: Column) -> Column:
+def _level(count: Column, top_level: int) -> Column:
     """A count on a doubling scale: 0, then 1 to 2, 3 to 6 and so on, up to the top level."""
-    return F.least(F.floor(F.log2(count + 1.5)), F.lit(_TOP_LEVEL)).cast("double")
+    return F.least(F.floor(F.log2(count + 1.5)), F.lit(top_level)).cast("double")
 
 
 def _logit(rate: float) -> float:

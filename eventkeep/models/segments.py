@@ -14,11 +14,6 @@ from eventkeep.sources.scratch import cached, checkpoint
 MEASURES = ("idle_days", "active_days", "total_spent")
 
 _MIN_TASKS = 8
-_USERS_PER_TASK = 500_000
-# k-means can settle in a poor optimum. It is started anew while the segments leave more than this
-# share of the variance unexplained.
-_GOOD_FIT = 0.3
-_STARTS = 5
 
 
 def user_profiles(events: DataFrame, today: date) -> DataFrame:
@@ -36,8 +31,19 @@ def user_profiles(events: DataFrame, today: date) -> DataFrame:
     )
 
 
-def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
-    """Add a ``segment`` from 0, found by k-means on the standardised logarithms of the measures."""
+def segment_users(
+    profiles: DataFrame,
+    segments: int = 5,
+    good_fit: float = 0.3,
+    starts: int = 5,
+    users_per_task: int = 500_000,
+) -> DataFrame:
+    """Add a ``segment`` from 0, found by k-means on the standardised logarithms of the measures.
+
+    k-means can settle in a poor optimum. It is started anew while the segments leave more than the
+    share ``good_fit`` of the variance unexplained. After ``starts`` tries the best one is taken,
+    even if it misses that share, as it must for users who form no such segments.
+    """
     profiles = checkpoint(profiles)
     spread = profiles.agg(F.count("*").alias("users"), *map(_spread_of, MEASURES)).first()
     # A measure in which all users agree tells none of them apart.
@@ -52,17 +58,17 @@ def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
     placed = profiles.withColumn("features", array_to_vector(F.array(*axes)))
     # k-means draws its first centres partition by partition. A layout that depends on the users
     # alone makes it draw the same ones on any cluster.
-    tasks = max(_MIN_TASKS, math.ceil(spread.users / _USERS_PER_TASK))
+    tasks = max(_MIN_TASKS, math.ceil(spread.users / users_per_task))
     with cached(placed.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as points:
-        model = _fit(points, segments, total_variance=spread.users * len(axes))
+        model = _fit(points, segments, starts, good_cost=good_fit * spread.users * len(axes))
     return model.transform(placed).drop("features")
 
 
-def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+def _fit(points: DataFrame, segments: int, starts: int, good_cost: float) -> KMeansModel:
     models = []
-    for seed in range(_STARTS):
+    for seed in range(starts):
         models.append(KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points))
-        if models[-1].summary.trainingCost <= _GOOD_FIT * total_variance:
+        if models[-1].summary.trainingCost <= good_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)
 
