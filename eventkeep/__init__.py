@@ -5,4 +5,4 @@ and writers, ``plans`` batch jobs, ``streaming`` streaming jobs, ``models`` lear
 ``queries`` ready-made runs of all of them over a folder of Parquet datasets.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _PORTABLE_NAME = r"\A[a-z0-9][a-z0-9._-]{0,199}\z"
 _READABLE_TAIL = 80
+_MAX_PATH_BYTES, _MAX_NAME_BYTES = 1024, 255
 
 
 def differs(old: Column, new: Column) -> Column:
@@ -36,6 +37,16 @@ def safe_file_name(key: Column) -> Column:
     )
 
 
+def is_plain_path(path: Column) -> Column:
+    """Whether a relative path names a file that common file systems can hold inside its folder."""
+
+    def is_name(part: Column) -> Column:
+        return ~part.isin("", ".", "..") & (F.octet_length(part) <= _MAX_NAME_BYTES)
+
+    fits = (F.octet_length(path) <= _MAX_PATH_BYTES) & ~path.contains("\0")
+    return path.isNotNull() & fits & F.forall(F.split(path, "/"), is_name)
+
+
 def ascii_lower(text: Column) -> Column:
     """Text with A to Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

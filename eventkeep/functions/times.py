@@ -51,6 +51,11 @@ def add_days(moment: Column, days: int) -> Column:
     return moment + F.make_dt_interval(F.lit(days))
 
 
+def duration(length: timedelta) -> Column:
+    """A constant interval."""
+    return F.expr(_MICROSECOND) * (length // timedelta(microseconds=1))
+
+
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970, negative before it."""
     return F.call_function("div", moment - F.expr(_EPOCH), F.expr(_MICROSECOND))

@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from eventkeep.functions.times import utc_now
 from eventkeep.operators import objects, retention
 from eventkeep.operators.archival import ArchivalRule
+from eventkeep.operators.messages import POSITION
 from eventkeep.operators.rollup import daily_metrics
 from eventkeep.plans import archival, audit, event_store, relay
 from eventkeep.plans import bucket as buckets
-from eventkeep.plans.users import insert_users, update_users
+from eventkeep.plans.users import insert_users, update_users, update_users_audited
 from eventkeep.queries.catalog import all_queries
-from eventkeep.schemas import BUCKET_OBJECTS, USER_EVENTS, USER_INSERTS, USER_UPDATES
+from eventkeep.schemas import BUCKET_OBJECTS, LOGIN_OUTBOX, USER_EVENTS, USER_INSERTS, USER_UPDATES
 from eventkeep.sources.database import Database
 from eventkeep.sources.datasets import read_parquet, stream_parquet
 from eventkeep.sources.exports import ReportFolder
-from eventkeep.sources.tables import Table
-from eventkeep.sources.topics import open_topic
+from eventkeep.sources.tables import Table, delivery_step
+from eventkeep.sources.topics import FolderTopic, open_topic
+from eventkeep.streaming import relay as consumers
 from eventkeep.streaming.events import ingest_events
-from eventkeep.streaming.relay import consume_distinct_logins, consume_logins, distinct_login_table
-from eventkeep.streaming.runner import StreamRunner
+from eventkeep.streaming.runner import BatchLimit, StreamRunner
 from eventkeep.streaming.users import audit_updates
 
 
@@ -36,16 +37,47 @@ def events_ingest(
     rollup: str,
     checkpoint: str,
     every: str | None = None,
+    rejects: str | None = None,
 ) -> None:
-    """Add the event files that arrive in a folder to the raw table and the daily rollup."""
+    """Add the event files that arrive in a folder to the raw table and the daily rollup.
+
+    Events that break the declared types go to a reject table, by default "rejects" in the raw one.
+    """
     ingest_events(
         stream_parquet(spark, source, USER_EVENTS),
         event_store.raw_event_table(spark, raw),
         event_store.rollup_table(spark, rollup),
         StreamRunner(checkpoint, every),
+        Table(spark, rejects or f"{raw}/rejects"),
     )
 
 
+def events_load(
+    spark: SparkSession, feed: str, raw: str, rollup: str, rejects: str, label: str | None = None
+) -> None:
+    """Load a feed of events once, setting aside those that break the declared types."""
+    events = read_parquet(spark, feed, USER_EVENTS)
+    event_store.store_events(
+        events,
+        event_store.raw_event_table(spark, raw),
+        event_store.rollup_table(spark, rollup),
+        delivery_step(events, label or feed),
+        Table(spark, rejects),
+    )
+
+
+def events_repair(
+    spark: SparkSession,
+    raw: str,
+    rollup: str,
+    run_time: datetime | None = None,
+    raw_days: int = event_store.RAW_LIFETIME_DAYS,
+) -> DataFrame:
+    """Rebuild the days and types on which the rollup disagrees with the raw events."""
+    tables = event_store.raw_event_table(spark, raw), event_store.rollup_table(spark, rollup)
+    return event_store.repair_rollup(*tables, run_time or utc_now(), raw_days)
+
+
 def events_expire(
     spark: SparkSession,
     raw: str,
@@ -61,14 +93,26 @@ def events_expire(
 
 
 def events_nightly(
-    spark: SparkSession, delivery: str, raw: str, rollup: str, run_time: datetime | None = None
+    spark: SparkSession,
+    delivery: str,
+    raw: str,
+    rollup: str,
+    run_time: datetime | None = None,
+    label: str | None = None,
+    rejects: str | None = None,
 ) -> DataFrame:
-    """Load a night's delivery of events, expire both tables, and report on what is left."""
+    """Load a night's delivery of events, expire both tables, and report on what is left.
+
+    A delivery is loaded once per label, which defaults to its path. Other events under a label
+    that was used before are an error.
+    """
     return event_store.run_nightly(
         read_parquet(spark, delivery, USER_EVENTS),
         event_store.raw_event_table(spark, raw),
         event_store.rollup_table(spark, rollup),
         run_time or utc_now(),
+        label or delivery,
+        Table(spark, rejects or f"{raw}/rejects"),
     )
 
 
@@ -82,6 +126,11 @@ def events_retention(spark: SparkSession, raw: str, days: int = retention.RETURN
     return retention.daily_retention(Table(spark, raw).read(), days)
 
 
+def relay_import(spark: SparkSession, source: str, outbox: str) -> None:
+    """Add Parquet files of rows to a stored outbox."""
+    relay.outbox_table(spark, outbox).append(read_parquet(spark, source, LOGIN_OUTBOX))
+
+
 def relay_publish(
     spark: SparkSession, outbox: str, topic: str, unsendable: str, jdbc_url: str | None = None
 ) -> str:
@@ -106,14 +155,12 @@ def relay_consume(
     rejects: str,
     checkpoint: str,
     every: str | None = None,
+    messages_per_batch: int | None = None,
 ) -> None:
     """Land every valid message of a topic in the login table."""
-    consume_logins(
-        open_topic(spark, topic).subscribe(),
-        relay.login_table(spark, logins),
-        Table(spark, rejects),
-        StreamRunner(checkpoint, every),
-    )
+    messages, runner = _subscribe(spark, topic, checkpoint, every, messages_per_batch)
+    target = relay.login_table(spark, logins)
+    consumers.consume_logins(messages, target, Table(spark, rejects), runner)
 
 
 def relay_consume_distinct(
@@ -123,14 +170,21 @@ def relay_consume_distinct(
     rejects: str,
     checkpoint: str,
     every: str | None = None,
+    messages_per_batch: int | None = None,
+    horizon_minutes: int | None = None,
 ) -> None:
-    """Land each event of a topic once, however often it is redelivered."""
-    consume_distinct_logins(
-        open_topic(spark, topic).subscribe(),
-        distinct_login_table(spark, logins),
-        Table(spark, rejects),
-        StreamRunner(checkpoint, every),
-    )
+    """Land each event of a topic once, however often it is redelivered.
+
+    With a horizon, only the copies within it are dropped, and the login table is never read.
+    """
+    messages, runner = _subscribe(spark, topic, checkpoint, every, messages_per_batch)
+    invalid = Table(spark, rejects)
+    if horizon_minutes:
+        target, horizon = relay.login_table(spark, logins), timedelta(minutes=horizon_minutes)
+        consumers.consume_logins_within_horizon(messages, target, invalid, runner, horizon)
+    else:
+        target = consumers.distinct_login_table(spark, logins)
+        consumers.consume_distinct_logins(messages, target, invalid, runner)
 
 
 def archive_users(
@@ -145,7 +199,7 @@ def archive_users(
     """Move the documents of inactive users to the archive and write the day's report."""
     rule = ArchivalRule(run_time or utc_now(), registered_days, idle_days)
     moved = archival.archive_inactive_users(
-        Table(spark, live), Table(spark, archive), ReportFolder(spark, reports), rule
+        *_collections(spark, live, archive), ReportFolder(spark, reports), rule
     )
     return f"moved {moved.count()} documents"
 
@@ -161,7 +215,7 @@ def archive_catch_up(
     """Make up for a number of missed daily archival runs, the last of them at the run time."""
     first_rule = ArchivalRule((run_time or utc_now()) - timedelta(days=runs - 1))
     return archival.catch_up_archival(
-        Table(spark, live), Table(spark, archive), ReportFolder(spark, reports), first_rule, runs
+        *_collections(spark, live, archive), ReportFolder(spark, reports), first_rule, runs
     )
 
 
@@ -170,22 +224,51 @@ def archive_restore(
 ) -> str:
     """Bring back the archived documents of users who are active again."""
     rule = ArchivalRule(run_time or utc_now())
-    leaving = archival.restore_returning_users(Table(spark, live), Table(spark, archive), rule)
+    leaving = archival.restore_returning_users(*_collections(spark, live, archive), rule)
     return f"took {leaving.count()} documents out of the archive"
 
 
 def documents_import(spark: SparkSession, export: str, collection: str, rejects: str) -> None:
-    """Upsert a JSON-lines export of documents into a collection."""
+    """Upsert the declared fields of a JSON-lines export of documents into a collection."""
     lines = archival.read_export_files(spark, export)
-    archival.apply_export(lines, Table(spark, collection), Table(spark, rejects))
+    target = archival.collection_table(spark, collection)
+    archival.apply_export(lines, target, Table(spark, rejects))
+
+
+def documents_import_whole(spark: SparkSession, export: str, collection: str, rejects: str) -> None:
+    """Upsert a JSON-lines export into a schemaless collection that keeps every field."""
+    lines = archival.read_export_files(spark, export)
+    target = Table(spark, collection, sort_by=["_id"])
+    archival.apply_whole_export(lines, target, Table(spark, rejects))
 
 
 def users_insert(
-    spark: SparkSession, inserts: str, users: str, rejects: str, run_time: datetime | None = None
+    spark: SparkSession,
+    inserts: str,
+    users: str,
+    rejects: str,
+    run_time: datetime | None = None,
+    label: str | None = None,
 ) -> None:
-    """Insert the batch of users at a Parquet path, once per path."""
+    """Insert the batch of users at a Parquet path, once per label, which defaults to the path."""
     rows = read_parquet(spark, inserts, USER_INSERTS)
-    insert_users(rows, Table(spark, users), Table(spark, rejects), run_time or utc_now(), inserts)
+    tables = Table(spark, users), Table(spark, rejects)
+    insert_users(rows, *tables, run_time or utc_now(), label or inserts)
+
+
+def users_edit(
+    spark: SparkSession,
+    updates: str,
+    users: str,
+    log: str,
+    folder: str,
+    run_time: datetime | None = None,
+    account: str | None = None,
+) -> str:
+    """Apply updates that bring only new values, log what they change, and export today's log."""
+    feed = read_parquet(spark, updates, USER_UPDATES).drop("old_row")
+    tables = Table(spark, users), Table(spark, log)
+    return update_users_audited(feed, *tables, folder, run_time or utc_now(), account)
 
 
 def users_update(spark: SparkSession, updates: str, users: str, log: str) -> None:
@@ -257,8 +340,24 @@ def bucket_exists(spark: SparkSession, bucket: str, key: str) -> bool:
 
 def bucket_download(spark: SparkSession, bucket: str, target: str, prefix: str = "") -> DataFrame:
     """Write the current version of each key under a prefix to a file in a folder."""
-    versions = Table(spark, bucket).read()
-    return buckets.download(versions, objects.all_keys(versions, prefix), target)
+    stored = Table(spark, bucket)
+    return buckets.download(stored, objects.all_keys(stored.read(), prefix), target)
+
+
+def bucket_download_to(spark: SparkSession, bucket: str, requests: str, target: str) -> DataFrame:
+    """Download to chosen names: the requests are Parquet rows of object_key and target_path."""
+    return buckets.download_to_paths(Table(spark, bucket), spark.read.parquet(requests), target)
+
+
+def bucket_roll_back(
+    spark: SparkSession,
+    bucket: str,
+    restore_point: datetime,
+    run_time: datetime | None = None,
+    prefix: str = "",
+) -> DataFrame:
+    """Make each key serve the bytes that it had at a past time, as a new version."""
+    return buckets.roll_back(Table(spark, bucket), restore_point, run_time or utc_now(), prefix)
 
 
 def bucket_expire(
@@ -283,7 +382,7 @@ def bucket_prune(
 
 
 def table_import(spark: SparkSession, source: str, table: str) -> None:
-    """Append plain Parquet files to a stored table, such as an outbox or an audit log."""
+    """Append plain Parquet files to a stored table, such as the users or an audit log."""
     Table(spark, table).append(spark.read.parquet(source))
 
 
@@ -292,14 +391,14 @@ def table_show(spark: SparkSession, table: str) -> DataFrame:
     return Table(spark, table).read()
 
 
-def table_compact(spark: SparkSession, table: str) -> None:
-    """Fold a stored table's small files into larger ones."""
-    Table(spark, table).compact()
+def table_compact(spark: SparkSession, table: str, target_mib: int = 128) -> None:
+    """Merge a stored table's small files, partition by partition, into sorted larger ones."""
+    Table(spark, table).compact(target_mib * 1024**2)
 
 
-def table_retired(spark: SparkSession, table: str) -> str:
-    """List the folders of a stored table that are no longer in use."""
-    return "\n".join(Table(spark, table).retired_folders())
+def table_retired(spark: SparkSession, table: str, grace_hours: float = 24) -> str:
+    """List the files of a stored table that have been out of use for the grace period."""
+    return "\n".join(Table(spark, table).retired_files(timedelta(hours=grace_hours)))
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -315,12 +414,28 @@ def query_list(spark: SparkSession) -> str:
     return "\n".join(f"{name}: {function.__doc__}" for name, function in all_queries().items())
 
 
+def _subscribe(
+    spark: SparkSession, address: str, checkpoint: str, every: str | None, messages: int | None
+) -> tuple[DataFrame, StreamRunner]:
+    topic = open_topic(spark, address, messages)
+    limits_itself = not messages or not isinstance(topic, FolderTopic)
+    limit = None if limits_itself else BatchLimit(messages, ("appended_at", *POSITION))
+    return topic.subscribe(), StreamRunner(checkpoint, every, limit)
+
+
+def _collections(spark: SparkSession, *paths: str) -> list[Table]:
+    return [archival.collection_table(spark, path) for path in paths]
+
+
 JOBS = (
     events_ingest,
+    events_load,
+    events_repair,
     events_expire,
     events_nightly,
     events_metrics,
     events_retention,
+    relay_import,
     relay_publish,
     relay_consume,
     relay_consume_distinct,
@@ -328,7 +443,9 @@ JOBS = (
     archive_catch_up,
     archive_restore,
     documents_import,
+    documents_import_whole,
     users_insert,
+    users_edit,
     users_update,
     audit_follow,
     audit_export,
@@ -339,6 +456,8 @@ JOBS = (
     bucket_list,
     bucket_exists,
     bucket_download,
+    bucket_download_to,
+    bucket_roll_back,
     bucket_expire,
     bucket_prune,
     table_import,

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeep.functions.text import differs
-from eventkeep.functions.times import midnight
-from eventkeep.operators.mutations import with_default_time
+from eventkeep.functions.times import midnight, time_literal
 
 AUDITED_FIELDS = ("name", "email", "role")
 AUDIT_COLUMNS = (
@@ -23,14 +22,15 @@ AUDIT_COLUMNS = (
 
 
 def stamp_updates(updates: DataFrame, now: datetime, actor: str | None = None) -> DataFrame:
-    """Give a feed that lacks them a ``changed_at`` and a ``changed_by``.
+    """Give the updates that lack them a ``changed_at`` and a ``changed_by``.
 
-    The actor defaults to the account that runs the job.
+    A null counts as lacking, because a file without the column reads as nulls. The actor defaults
+    to the account that runs the job.
     """
-    stamped = with_default_time(updates, "changed_at", now)
-    if "changed_by" in updates.columns:
-        return stamped
-    return stamped.withColumn("changed_by", F.lit(actor) if actor else F.current_user())
+    account = F.lit(actor) if actor else F.current_user()
+    stamps = {"changed_at": time_literal(now), "changed_by": account}
+    given = {name: F.coalesce(name, stamps[name]) for name in updates.columns if name in stamps}
+    return updates.withColumns(stamps | given)
 
 
 def field_changes(updates: DataFrame, fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:

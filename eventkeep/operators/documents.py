@@ -9,19 +9,41 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.functions.json_values import as_integer, as_string, kind_of, member, with_json_object
+from eventkeep.functions.json_values import (
+    as_integer,
+    as_number,
+    as_string,
+    kind_of,
+    member,
+    with_json_object,
+)
 from eventkeep.operators.mutations import upsert
 from eventkeep.sources.scratch import checkpoint
 
 DOCUMENT_FIELDS = ("user_id", "event_type", "event_time", "user_info", "detail", "tags")
+# A collection that keeps every field of its documents, declared or not.
+WHOLE_DOCUMENTS = "_id string, document variant"
 
 _EXPORTED_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
 
-def parse_export(lines: DataFrame) -> DataFrame:
-    """Add to each line its ``status`` and, if that is 'ok', the typed fields of its document.
+def identify_documents(lines: DataFrame) -> DataFrame:
+    """Add to each line its ``status`` and, if that is 'ok', its ``_id`` and whole ``document``.
 
     The status is 'malformed' unless the line is one JSON object, and 'no_id' if that has no id.
+    """
+    document = F.col("document")
+    status = F.when(document.isNull(), "malformed").when(F.isnull("_id"), "no_id").otherwise("ok")
+    return (
+        _with_document(lines, "document")
+        .withColumn("_id", as_string(member(document, "_id", "$oid")))
+        .withColumns({"status": status, "document": F.when(F.isnotnull("_id"), document)})
+    )
+
+
+def parse_export(lines: DataFrame) -> DataFrame:
+    """Like ``identify_documents``, with the declared fields as typed columns instead.
+
     ``present`` says for each field whether the line has it at all, be it as null.
     """
     raw = {field: member("_json", field) for field in DOCUMENT_FIELDS}
@@ -38,14 +60,8 @@ def parse_export(lines: DataFrame) -> DataFrame:
         "tags": F.transform(F.try_variant_get("_json", "$.tags", "array<variant>"), as_string),
         "present": F.struct(*(value.isNotNull().alias(field) for field, value in raw.items())),
     }
-    status = F.when(F.isnull("_json"), "malformed").when(F.isnull("_id"), "no_id").otherwise("ok")
-    return (
-        _with_document(lines, "_json")
-        .withColumn("_id", as_string(member("_json", "_id", "$oid")))
-        .withColumns({"status": status, "_json": F.when(F.isnotnull("_id"), F.col("_json"))})
-        .withColumns(fields)
-        .drop("_json")
-    )
+    identified = identify_documents(lines).withColumnRenamed("document", "_json")
+    return identified.withColumns(fields).drop("_json")
 
 
 def good_documents(parsed: DataFrame) -> DataFrame:
@@ -85,6 +101,49 @@ def patch_documents(stored: DataFrame, documents: DataFrame) -> DataFrame:
     return upsert(stored, named.withColumns(patched).select(*stored.columns), "_id")
 
 
+def merge_whole_documents(stored: DataFrame, documents: DataFrame) -> DataFrame:
+    """``stored`` whole documents after applying exported ones to them in line order.
+
+    Each top-level field of a line, whatever its name, replaces the stored field whole.
+    """
+    named = stored.join(documents, "_id", "left_semi")
+    writes = documents.select("_id", "document", "line_no").unionByName(named, True)
+    # Inside the struct, the null line number of a stored field sorts before every line.
+    fields = (
+        writes.select("_id", "line_no", _entries("document"))
+        .groupBy("_id", "key")
+        .agg(F.max_by("value", F.struct("line_no")).alias("value"))
+    )
+    document = F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("key", "value"))))
+    merged = fields.groupBy("_id").agg(document.alias("document"))
+    return stored.join(documents, "_id", "left_anti").union(merged)
+
+
+def document_leaves(documents: DataFrame) -> DataFrame:
+    """One row per ``_id`` and plain or empty value at any depth, under its JSON Pointer."""
+    value, kind = F.col("value"), F.col("json_type")
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+    elements = F.transform(
+        F.try_variant_get(value, "$", "array<variant>"),
+        lambda element, place: F.struct(place.cast("string").alias("key"), element.alias("value")),
+    )
+    children = F.when(kind == "object", members).when(kind == "array", elements)
+    escaped = F.replace(F.replace("key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    text = F.when(kind.isin("string", "boolean"), F.variant_get(value, "$", "string"))
+
+    level = documents.select("_id", F.lit("").alias("field_path"), F.col("document").alias("value"))
+    leaves = []
+    while not leaves or not level.isEmpty():
+        level = level.withColumn("json_type", kind_of(value)).withColumn("children", children)
+        leaves.append(level.where(F.zeroifnull(F.array_size("children")) == 0))
+        below = level.select("_id", "field_path", F.inline("children"))
+        path = F.concat("field_path", F.lit("/"), escaped).alias("field_path")
+        level = checkpoint(below.select("_id", path, "value"))
+    return reduce(DataFrame.union, leaves).select(
+        "_id", "field_path", kind, text.alias("text_value"), as_number(value).alias("number_value")
+    )
+
+
 def profile_schema(lines: DataFrame) -> DataFrame:
     """How many documents have each field path with each kind of value. Arrays are not entered.
 
@@ -120,9 +179,13 @@ def _with_document(lines: DataFrame, name: str) -> DataFrame:
     return with_json_object(lines, name, F.col("line_text"))
 
 
+def _entries(column: str) -> Column:
+    """Generator: the ``key`` and ``value`` of each member of an object."""
+    return F.explode(F.variant_get(column, "$", "map<string, variant>"))
+
+
 def _members(objects: DataFrame) -> DataFrame:
-    entries = F.explode(F.variant_get("value", "$", "map<string, variant>"))
-    return objects.select("shape", "documents", "field_path", entries).select(
+    return objects.select("shape", "documents", "field_path", _entries("value")).select(
         "shape",
         "documents",
         F.concat_ws(".", "field_path", "key").alias("field_path"),

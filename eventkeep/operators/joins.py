@@ -2,9 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most short rows or list entries that are sent to every executor, some tens of megabytes.
+BROADCAST_LIMIT = 1_000_000
+
+
+def broadcast_if_small(facts: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if a count shows that it is small. Else joins shuffle.
+
+    This spares a side with wide rows its shuffle, which adaptive execution would already have
+    begun. ``entries`` is what a row counts for, if it holds lists.
+    """
+    size = facts.count() if entries is None else facts.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(facts) if size <= BROADCAST_LIMIT else facts
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. A null key matches null.

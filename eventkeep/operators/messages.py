@@ -31,6 +31,7 @@ _PLAIN_MESSAGE = (
 )
 # The login table keeps times as unsigned 32-bit epoch seconds.
 _EPOCH_LIMIT = 2**32
+_EXACT_SECONDS = "decimal(38, 27)"
 _SECOND = timedelta(seconds=1)
 
 
@@ -60,11 +61,15 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = with_json_object(marked, "_body", F.when(~is_plain, text))
 
     members = {f"_{field}": member("_body", field) for field in _FIELDS}
-    number = F.btrim(F.substring_index(text, ":", -1), F.lit(" }")).cast("double")
+    number = F.btrim(F.substring_index(text, ":", -1), F.lit(" }"))
+    rounded = F.when(is_plain, number.cast("double")).otherwise(as_number(F.col("_timestamp")))
+    exact = F.when(is_plain, number.try_cast(_EXACT_SECONDS)).otherwise(
+        F.try_variant_get("_timestamp", "$", _EXACT_SECONDS)
+    )
     fields = {
         "user": F.when(is_plain, _between_quotes(text, 3)).otherwise(as_string(F.col("_user"))),
         "event": F.when(is_plain, _between_quotes(text, 7)).otherwise(as_string(F.col("_event"))),
-        "timestamp": F.when(is_plain, number).otherwise(as_number(F.col("_timestamp"))),
+        "timestamp": _within_its_second(F.col("_rounded"), exact),
     }
     broken = (
         F.when(payload_bytes() == 0, "empty")
@@ -75,7 +80,7 @@ def decode(messages: DataFrame) -> DataFrame:
     reason = F.when(_any_null(*_FIELDS), broken).when(
         ~_fits_login_table(F.col("timestamp")), "out_of_range"
     )
-    decoded = parsed.withColumns(members).withColumns(fields)
+    decoded = parsed.withColumns(members).withColumn("_rounded", rounded).withColumns(fields)
     return decoded.select(*messages.columns, *_FIELDS, computed_once(reason).alias("reason"))
 
 
@@ -116,6 +121,12 @@ def check_login_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
+def _within_its_second(rounded: Column, exact: Column) -> Column:
+    """The nearest double, or the one below it if rounding has reached the next whole second."""
+    rounded_up = (rounded == F.rint(rounded)) & (exact < rounded.try_cast(_EXACT_SECONDS))
+    return F.when(rounded_up, rounded * (1 - 2.0**-53)).otherwise(rounded)
+
+
 def _between_quotes(text: Column, opening_quote: int) -> Column:
     return F.substring_index(F.substring_index(text, '"', opening_quote + 1), '"', -1)
 

@@ -1,5 +1,6 @@
 """What a database does for its writers: upserts, column defaults and primary keys."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,17 +9,22 @@ from pyspark.sql import functions as F
 from eventkeep.functions.times import time_literal
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: str, never_erased: Collection[str] = ()
+) -> DataFrame:
     """``stored`` after writing ``incoming`` over it by ``key``, which is unique on both sides.
 
-    Every incoming column replaces the stored one whole, even with null. Columns that only
-    ``stored`` has keep their values. Unlike a full outer join, this leaves ``stored`` unshuffled
-    when few rows come in.
+    Every incoming column replaces the stored one whole, even with null, except that a null leaves
+    the columns in ``never_erased`` as they are. Columns that only ``stored`` has keep their values.
+    Unlike a full outer join, this leaves ``stored`` unshuffled when few rows come in.
     """
-    stored_only = [column for column in stored.columns if column not in incoming.columns]
+    kept = [name for name in stored.columns if name not in incoming.columns or name in never_erased]
     untouched = stored.join(incoming, key, "left_anti")
-    if stored_only:
-        incoming = incoming.join(stored.select(key, *stored_only), key, "left")
+    if kept:
+        old = {name: F.col("_stored")[name] for name in kept}
+        new = {name: F.coalesce(name, old[name]) for name in kept if name in incoming.columns}
+        matched = incoming.join(stored.select(key, F.struct(*kept).alias("_stored")), key, "left")
+        incoming = matched.withColumns(old | new).drop("_stored")
     return untouched.unionByName(incoming, allowMissingColumns=True)
 
 

@@ -190,6 +190,31 @@ def sync_actions(objects: DataFrame, puts: DataFrame) -> DataFrame:
     )
 
 
+def rollback_actions(objects: DataFrame, restore_point: datetime, prefix: str = "") -> DataFrame:
+    """For each key under ``prefix``, what it takes to serve its bytes of ``restore_point`` again.
+
+    The ``action`` is 'newer' if the key had none then, 'unchanged', or else 'restored'.
+    """
+    version = F.struct(*VERSION_ORDER, "sha256")
+    existed = F.col("last_modified") <= time_literal(restore_point)
+    action = (
+        F.when(F.isnull("wanted"), "newer")
+        .when(F.col("wanted.sha256") == F.col("current.sha256"), "unchanged")
+        .otherwise("restored")
+    )
+    return (
+        described(objects.where(F.col("object_key").startswith(prefix)))
+        .groupBy("object_key")
+        .agg(F.max(version).alias("current"), F.max(F.when(existed, version)).alias("wanted"))
+        .select(
+            "object_key",
+            action.alias("action"),
+            F.col("wanted.write_seq").alias("wanted_write_seq"),
+            F.col("current.last_modified").alias("compared_time"),
+        )
+    )
+
+
 def storage_by_day(objects: DataFrame, days: int = LIFETIME_DAYS) -> DataFrame:
     """Per day with writes: the bytes written, piled up by versioning, and left live by expiry."""
     key_days = (

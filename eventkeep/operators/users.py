@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeep.operators.audit import AUDITED_FIELDS
+from eventkeep.operators.graph import follow_chains
 from eventkeep.operators.joins import lookup
 from eventkeep.operators.mutations import key_violations
+from eventkeep.operators.ordering import as_of_join
 
 
 def omits(column: str) -> Column:
@@ -73,7 +75,7 @@ def apply_updates(
     """The users after each update, in ``update_seq`` order, moved its row to ``new_id``.
 
     Only the last update that touches an id matters, so none has to wait for another. Columns that
-    updates do not carry, such as ``updated_at``, stay with their id. ``given_up`` has the absent
+    updates do not carry, such as ``updated_at``, move with their row. ``given_up`` has the absent
     states that earlier feeds left, which ``users`` cannot show.
     """
     states = stored_states(users).union(updated_states(updates))
@@ -81,4 +83,61 @@ def apply_updates(
         states = states.unionByName(given_up)
     updated = newest_states(states).where("present").drop("present")
     others = [column for column in users.columns if column not in updated.columns]
-    return updated.join(users.select("id", *others), "id", "left") if others else updated
+    if not others:
+        return updated
+    carried = users.select(F.col("id").alias("origin"), *others)
+    traced = updated.join(_origins(users, updates), "id", "left")
+    origin = F.when(F.col("renumbered"), F.col("origin")).otherwise(F.col("id"))
+    moved = lookup(traced.withColumn("origin", origin), carried, ["origin"])
+    return moved.select(*updated.columns, *others)
+
+
+def with_old_rows(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates of a feed of new values that replace a row, each with that row as ``old_row``.
+
+    The row is the one that the last earlier update left under ``old_id``, or else the stored user.
+    A stored user who has the update already is not its old row, so a repeated feed shows no more.
+    """
+    states = stored_states(users).union(updated_states(updates))
+    just_before = F.col("update_seq") - 1
+    probes = updates.withColumns({"id": F.col("old_id"), "last_update_seq": just_before})
+    met = as_of_join(probes, states, key="id", time="last_update_seq", name="before")
+    old_row = F.struct(*(F.col("before")[field].alias(field) for field in AUDITED_FIELDS))
+    return met.where("before.present").select(*updates.columns, old_row.alias("old_row"))
+
+
+def _origins(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each ``id`` in a renumbering, the stored id that its last row came from, or null."""
+    moves = updates.where(F.col("old_id") != F.col("new_id"))
+    moves = moves.select("update_seq", "old_id", "new_id").distinct()
+    # What an id holds from some time on: the row that a move brought, none, or its stored row.
+    touched = moves.withColumn("id", F.explode(F.array("old_id", "new_id"))).select(
+        "id",
+        F.col("update_seq").alias("time"),
+        F.lit(False).alias("stored"),
+        F.when(F.col("id") == F.col("new_id"), F.col("update_seq")).alias("move"),
+    )
+    stored = stored_states(users).join(touched, "id", "left_semi")
+    holdings = touched.union(stored.select("id", "last_update_seq", F.lit(True), F.lit(None)))
+
+    departures = moves.select(
+        F.col("old_id").alias("id"), (F.col("update_seq") - 1).alias("time"), "update_seq"
+    )
+    taken = as_of_join(departures, holdings, key="id", time="time", name="row")
+    links = taken.select(F.col("update_seq").alias("node"), F.col("row.move").alias("target"))
+    first_moves = follow_chains(links.dropna()).toDF("move", "first_move", "hops")
+    starts = taken.where("row.stored").select("update_seq", "id").toDF("first_move", "first_id")
+    last = F.max(F.struct("time", "stored", "move")).alias("last")
+    return (
+        holdings.groupBy("id")
+        .agg(last)
+        .select("id", "last.*")
+        .transform(lookup, first_moves, ["move"])
+        .withColumn("first_move", F.coalesce("first_move", "move"))
+        .transform(lookup, starts, ["first_move"])
+        .select(
+            "id",
+            F.lit(True).alias("renumbered"),
+            F.when(F.col("stored"), F.col("id")).otherwise(F.col("first_id")).alias("origin"),
+        )
+    )

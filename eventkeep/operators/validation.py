@@ -1,8 +1,31 @@
-"""Splitting checked rows. A check adds a ``reason`` column, which is null for a good row."""
+"""Checking and splitting rows. A check adds a ``reason`` column, which is null for a good row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventkeep.functions.times import epoch_seconds
+
+_UNSIGNED_LIMIT = 2**32
+
+
+def check_events(events: DataFrame) -> DataFrame:
+    """Add a ``reason`` to the events that break the event store's declared types.
+
+    It is the first that applies of 'null_field', 'bad_number' (a user or points outside unsigned
+    32 bits) and 'bad_time' (epoch seconds outside them).
+    """
+
+    def unfit(number: Column) -> Column:
+        return (number < 0) | (number >= _UNSIGNED_LIMIT)
+
+    fields = ("user_id", "event_type", "points_spent", "event_time")
+    reason = (
+        F.when(F.greatest(*map(F.isnull, fields)), "null_field")
+        .when(unfit(F.col("user_id")) | unfit(F.col("points_spent")), "bad_number")
+        .when(unfit(epoch_seconds(F.col("event_time"))), "bad_time")
+    )
+    return events.withColumn("reason", reason)
+
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows that passed, without the ``reason`` column."""

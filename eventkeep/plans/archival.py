@@ -4,6 +4,7 @@ A move writes to the receiving collection first and deletes from the other after
 between leaves a document in both, never in neither, and the next run completes the move.
 """
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,16 +18,31 @@ from eventkeep.operators.archival import (
     returning_documents,
     without_documents_of,
 )
-from eventkeep.operators.documents import bad_lines, good_documents, parse_export, patch_documents
-from eventkeep.operators.joins import lookup, with_membership
+from eventkeep.operators.documents import (
+    WHOLE_DOCUMENTS,
+    bad_lines,
+    good_documents,
+    identify_documents,
+    merge_whole_documents,
+    parse_export,
+    patch_documents,
+)
+from eventkeep.operators.joins import lookup, unmatched, with_membership
 from eventkeep.operators.mutations import upsert
 from eventkeep.operators.ordering import number_rows
 from eventkeep.schemas import USER_DOCS
 from eventkeep.sources.exports import ReportFolder
 from eventkeep.sources.scratch import cached, checkpoint
-from eventkeep.sources.tables import Table
+from eventkeep.sources.tables import Step, Table, Transform
 
 REPORT_SCHEMA = "date string, archived_users_count bigint"
+# Fields that are written in the archive. A live document that lacks one does not erase it.
+ARCHIVE_FIELDS = ("note",)
+
+
+def collection_table(spark: SparkSession, path: str) -> Table:
+    """A collection that keeps a user's documents together, so that moving them rewrites little."""
+    return Table(spark, path, sort_by=["user_id"], cluster_by=["user_id"])
 
 
 def archive_inactive_users(
@@ -36,10 +52,10 @@ def archive_inactive_users(
 
     The day's report counts the users. None is written if nobody is inactive.
     """
-    folders = live.folders()
-    docs = live.read(folders)
+    files = live.files()
+    docs = live.read(files)
     users = copy_inactive_users(docs, archive, rule)
-    _delete_and_report(live, folders, users, reports, {rule.run_time.date(): users.count()})
+    _delete_and_report(live, files, users, reports, {rule.run_time.date(): users.count()})
     return documents_of(docs, users)
 
 
@@ -58,8 +74,8 @@ def catch_up_archival(
     The collections and reports end up as if each run had taken place. Returns one row per run, with
     what it moved and how many documents each collection held after it.
     """
-    folders = live.folders()
-    docs = live.read(folders)
+    files = live.files()
+    docs = live.read(files)
     archived_ids = archive.read_or_empty(docs.schema).select("_id")
     users = checkpoint(archival_dates(docs, first_rule, runs))
     moving = lookup(docs, users, ["user_id"], "inner")
@@ -68,7 +84,7 @@ def catch_up_archival(
     upsert_documents(archive, moving.drop("run_date"))
     # One row per run, here and in the window below.
     counts = dict(moves.select("run_date", "archived_users_count").collect())
-    _delete_and_report(live, folders, users, reports, counts)
+    _delete_and_report(live, files, users, reports, counts)
 
     so_far = Window.orderBy("run_date")
     return moves.select(
@@ -94,23 +110,22 @@ def restore_returning_users(live: Table, archive: Table, rule: ArchivalRule) ->
 
 def upsert_documents(collection: Table, docs: DataFrame) -> None:
     """Write ``docs`` into a collection by ``_id``. If all ids are new, this is a plain append."""
-    if not collection.exists():
+    if collection.exists():
+        _change_by_id(collection, docs, lambda stored: upsert(stored, docs, "_id", ARCHIVE_FIELDS))
+    else:
         collection.append(docs)
-        return
-    folders = collection.folders_holding(lambda stored: stored.join(docs, "_id", "left_semi"))
-    collection.replace(upsert(collection.read(folders), docs, "_id"), folders)
 
 
 def delete_documents(collection: Table, docs: DataFrame) -> None:
     """Remove the documents with the ``_id`` values of ``docs`` from a collection."""
-    collection.rewrite(lambda stored: stored.join(docs.select("_id"), "_id", "left_anti"))
+    _change_by_id(collection, docs, lambda stored: stored.join(docs, "_id", "left_anti"))
 
 
-def stage_report(reports: ReportFolder, run_date: date, users: int) -> None:
+def stage_report(reports: ReportFolder, change_id: str, run_date: date, users: int) -> None:
     """Prepare the report of a run that archives ``users`` users, unless it archives nobody."""
     if users:
         report = {"date": run_date.isoformat(), "archived_users_count": users}
-        reports.stage(f"archive_report_users_{run_date.isoformat()}.json", report)
+        reports.stage(change_id, f"archive_report_users_{run_date.isoformat()}.json", report)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -129,30 +144,58 @@ def load_export(lines: DataFrame, documents: Table, rejects: Table) -> None:
     """Store an export as a table of typed documents and a table of the lines that hold none."""
     with cached(parse_export(lines)) as parsed:
         documents.replace(good_documents(parsed).drop("present"))
-        rejects.replace(bad_lines(parsed))
+        _keep_bad_lines(parsed, rejects)
 
 
 def apply_export(lines: DataFrame, collection: Table, rejects: Table) -> None:
     """Upsert an export into a collection field by field. Applying it again changes nothing."""
     with cached(parse_export(lines)) as parsed:
-        rejects.replace(bad_lines(parsed))
-        stored = collection.read_or_empty(USER_DOCS.schema)
-        collection.replace(patch_documents(stored, good_documents(parsed)))
+        _keep_bad_lines(parsed, rejects)
+        docs = good_documents(parsed)
+        _change_by_id(collection, docs, lambda stored: patch_documents(stored, docs))
+
+
+def apply_whole_export(lines: DataFrame, collection: Table, rejects: Table) -> None:
+    """Like ``apply_export``, for a collection that keeps every field of its documents."""
+    with cached(identify_documents(lines)) as parsed:
+        _keep_bad_lines(parsed, rejects)
+        docs = good_documents(parsed)
+        _change_by_id(
+            collection, docs, lambda stored: merge_whole_documents(stored, docs), WHOLE_DOCUMENTS
+        )
+
+
+def _change_by_id(
+    collection: Table, docs: DataFrame, change: Transform, schema: str = USER_DOCS.schema
+) -> None:
+    """Apply ``change`` to the files that hold an ``_id`` of ``docs``, or to a new collection."""
+    if collection.exists():
+        files = collection.files_holding(lambda stored: stored.join(docs, "_id", "left_semi"))
+        collection.replace(change(collection.read(files)), files)
+    else:
+        collection.append(change(collection.read_or_empty(schema)))
+
+
+def _keep_bad_lines(parsed: DataFrame, rejects: Table) -> None:
+    """Add to the bad lines of earlier exports, without doubling those of a repeated one."""
+    bad = bad_lines(parsed)
+    rejects.append(unmatched(bad, rejects.read(), bad.columns) if rejects.exists() else bad)
 
 
 def _delete_and_report(
-    live: Table,
-    folders: list[str],
-    users: DataFrame,
-    reports: ReportFolder,
-    counts: dict[date, int],
+    live: Table, files: list[str], users: DataFrame, reports: ReportFolder, counts: dict[date, int]
 ) -> None:
-    """Delete from the ``folders`` that were copied only: what came in since is not archived."""
+    """Delete from the ``files`` that were copied only: what came in since is not archived.
+
+    The delete is committed under the id of its reports, which tells a later run if they are true.
+    """
+    change_id = f"archival-{time.time_ns()}"
     for run_date, count in counts.items():
-        stage_report(reports, run_date, count)
+        stage_report(reports, change_id, run_date, count)
     if any(counts.values()):
-        live.replace(without_documents_of(live.read(folders), users), folders)
-    reports.publish()
+        files = live.files_holding(lambda docs: documents_of(docs, users), among=files)
+        live.replace(without_documents_of(live.read(files), users), files, Step(change_id))
+    reports.publish(lambda staged_id: live.has_taken(Step(staged_id)))
 
 
 def _count_moves(moving: DataFrame, archived_ids: DataFrame, first: date, runs: int) -> DataFrame:

@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeep.functions.text import dated_label
-from eventkeep.functions.times import day_of
-from eventkeep.operators.audit import AUDIT_COLUMNS, AUDITED_FIELDS, changes_on_days, field_changes
+from eventkeep.functions.times import day_of, utc_now
+from eventkeep.operators.audit import (
+    AUDIT_COLUMNS,
+    AUDITED_FIELDS,
+    changes_on_days,
+    field_changes,
+    stamp_updates,
+)
 from eventkeep.operators.history import LOG_ORDER
 from eventkeep.plans.constraints import append_with_serial_ids, not_yet_stored
 from eventkeep.schemas import USERS_AUDIT
@@ -26,8 +32,10 @@ def log_updates(
     """Log each change of one of ``fields``, with serial ids in the order of updates, then fields.
 
     The log keeps each row's ``update_seq``. An update that it has already is passed over, be it
-    from a repeated run or a late redelivery.
+    from a repeated run or a late redelivery. One without a time or an actor is stamped with the
+    present time and the job's account.
     """
+    updates = stamp_updates(updates, utc_now())
     changes = field_changes(not_yet_stored(log, updates, "update_seq"), fields)
     field_order = F.array_position(F.lit(list(fields)), F.col("field_changed"))
     append_with_serial_ids(log, changes, ["update_seq", field_order], step)
@@ -79,5 +87,5 @@ def read_exports(spark: SparkSession, folder: str, names: Sequence[str]) -> Data
 
 def run_audit_day(updates: DataFrame, log: Table, folder: str, run_time: datetime) -> str:
     """Log the pending updates, then export yesterday's changes. Returns the export's name."""
-    log_updates(updates, log)
+    log_updates(stamp_updates(updates, run_time), log)
     return export_previous_day(log.read(), folder, run_time)

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.functions.text import file_name, safe_file_name
-from eventkeep.functions.times import time_literal
+from eventkeep.functions.text import file_name, is_plain_path, safe_file_name
+from eventkeep.functions.times import day_of, time_literal
 from eventkeep.operators import objects
-from eventkeep.operators.joins import lookup, with_membership
+from eventkeep.operators.joins import broadcast_if_small, lookup, with_membership
 from eventkeep.operators.ordering import number_rows
 from eventkeep.operators.validation import accepted, rejected
 from eventkeep.plans.constraints import last_serial, not_yet_stored
@@ -17,18 +17,25 @@ from eventkeep.sources.scratch import checkpoint
 from eventkeep.sources.tables import Table
 
 _VERSION_COLUMNS = ("write_seq", "object_key", "content", "last_modified")
+# Request ids that lie further apart than this would use up the numbers for writes too quickly.
+_WIDEST_ID_RANGE = 2**40
 
 
 def bucket_table(spark: SparkSession, path: str) -> Table:
-    """A bucket with one row per write. Files are sorted by key, so that a prefix reads little."""
-    return Table(spark, path, sort_by=("object_key", *objects.VERSION_ORDER))
+    """A bucket with one row per write.
+
+    It is divided by the day of the write, so that expiry leaves the recent days alone, and files
+    are sorted by key, so that a prefix reads little.
+    """
+    order = ("object_key", *objects.VERSION_ORDER)
+    return Table(spark, path, partition_by="write_date", sort_by=order)
 
 
 def store_versions(versions: DataFrame, bucket: Table) -> None:
     """Add numbered and dated versions to the bucket, each with its size and digest."""
     if bucket.exists() and "sha256" not in bucket.read().columns:
         raise ValueError(f"{bucket.path} is not a bucket: its versions have no digests")
-    bucket.append(objects.described(versions))
+    bucket.append(objects.described(versions).withColumn("write_date", day_of("last_modified")))
 
 
 def store_puts(puts: DataFrame, bucket: Table, rejects: Table, run_time: datetime) -> None:
@@ -46,13 +53,34 @@ def sync_puts(puts: DataFrame, bucket: Table, run_time: datetime) -> DataFrame:
     """Store the last put of each key unless the bucket serves those bytes. Returns the actions."""
     usable = accepted(objects.check_puts(puts))
     actions = checkpoint(objects.sync_actions(bucket.read(), usable))
-    # The upload has to become the current version even if the one it replaces is dated ahead.
-    written_at = F.greatest(time_literal(run_time), "compared_time").alias("last_modified")
-    uploads = actions.where(F.col("action") != "unchanged").select("request_id", written_at)
+    changed = actions.where(F.col("action") != "unchanged")
+    uploads = broadcast_if_small(changed.select("request_id", _superseding_time(run_time)))
     _append_puts(bucket, usable.join(uploads, "request_id"))
     return actions.drop("compared_time")
 
 
+def roll_back(
+    bucket: Table, restore_point: datetime, run_time: datetime, prefix: str = ""
+) -> DataFrame:
+    """Make the keys under ``prefix`` serve the bytes of ``restore_point``. Returns the actions.
+
+    Old bytes come back as new versions, all in one commit. So no version is lost, and a second
+    run finds every key unchanged.
+    """
+    actions = checkpoint(objects.rollback_actions(bucket.read(), restore_point, prefix))
+    restored = _with_write_seq(actions.where(F.col("action") == "restored"), "object_key", bucket)
+    wanted = restored.select(
+        "object_key",
+        F.col("wanted_write_seq").alias("write_seq"),
+        F.col("write_seq").alias("new_write_seq"),
+        _superseding_time(run_time),
+    )
+    if not wanted.isEmpty():
+        copies = with_contents(wanted, bucket).withColumn("write_seq", F.col("new_write_seq"))
+        store_versions(copies.select(*_VERSION_COLUMNS), bucket)
+    return actions.drop("compared_time")
+
+
 def upload_folder(source: str, bucket: Table, run_time: datetime) -> DataFrame:
     """Store every file below ``source`` under its file name, in the order of their paths.
 
@@ -66,7 +94,23 @@ def upload_folder(source: str, bucket: Table, run_time: datetime) -> DataFrame:
     return uploads
 
 
-def download(versions: DataFrame, keys: DataFrame, target: str) -> DataFrame:
+def with_contents(wanted: DataFrame, bucket: Table | DataFrame) -> DataFrame:
+    """Add the ``content`` of each row's version, given by ``object_key`` and ``write_seq``.
+
+    The range of the wanted keys reaches the scan. Of a stored bucket, only the files that hold a
+    wanted version are read, and no content is shuffled unless the request is very large.
+    """
+    first, last = wanted.agg(F.min("object_key"), F.max("object_key")).first()
+    in_range = F.col("object_key").between(first, last)
+    version = ["object_key", "write_seq"]
+    wanted = broadcast_if_small(wanted)
+    if isinstance(bucket, Table):
+        files = bucket.files_holding(lambda x: x.where(in_range).join(wanted, version, "left_semi"))
+        bucket = bucket.read(files)
+    return bucket.where(in_range).select(*version, "content").join(wanted, version)
+
+
+def download(bucket: Table | DataFrame, keys: DataFrame, target: str) -> DataFrame:
     """Write the current bytes of each requested ``object_key`` to a file in ``target``.
 
     Returns one receipt per distinct key: whether it was ``found``, and if so the version's
@@ -78,10 +122,37 @@ def download(versions: DataFrame, keys: DataFrame, target: str) -> DataFrame:
         keys.select("object_key")
         .dropna()
         .distinct()
-        .join(objects.current_versions(versions), "object_key", "left")
+        .join(_current_versions(bucket), "object_key", "left")
         .select("object_key", found.alias("found"), "write_seq", path.alias("path"))
     )
-    write_files(versions.join(receipts.select("write_seq", "path"), "write_seq"), target)
+    write_files(with_contents(receipts.where("found"), bucket), target)
+    return receipts
+
+
+def download_to_paths(bucket: Table | DataFrame, requests: DataFrame, target: str) -> DataFrame:
+    """Write the current bytes of each ``object_key`` to its ``target_path`` below ``target``.
+
+    Returns each request with its ``status``: 'missing' if there is no such key, 'refused' if the
+    path is not a plain one inside the folder or is wanted for different keys, and else 'written',
+    with the version's ``write_seq``. A file that is already there is replaced.
+    """
+    path = F.col("target_path")
+    matched = lookup(requests, _current_versions(bucket).drop("last_modified"), ["object_key"])
+    claims = matched.groupBy(path).agg((F.min("write_seq") < F.max("write_seq")).alias("contested"))
+    status = (
+        F.when(F.isnull("write_seq"), "missing")
+        .when(~is_plain_path(path) | F.col("contested"), "refused")
+        .otherwise("written")
+    )
+    receipts = checkpoint(
+        lookup(matched, claims, ["target_path"]).select(
+            *requests.columns,
+            status.alias("status"),
+            F.when(status == "written", F.col("write_seq")).alias("write_seq"),
+        )
+    )
+    files = receipts.select("object_key", "write_seq", path.alias("path")).dropna().distinct()
+    write_files(with_contents(checkpoint(files), bucket), target)
     return receipts
 
 
@@ -112,13 +183,23 @@ def upload_and_verify(source: str, bucket: Table, target: str, run_time: datetim
     names = uploads.groupBy("object_key").agg(F.count("*").alias("uploads"))
     versions = bucket.read()
     listing = objects.all_keys(versions)
-    files = read_files(download(versions, listing, target), target)
+    files = read_files(download(bucket, listing, target), target)
     downloaded = objects.described(files).select("object_key", "size_bytes", "sha256")
     listed = with_membership(names.join(downloaded, "object_key", "left"), listing, "listed")
     return objects.with_found(listed, versions)
 
 
+def _current_versions(bucket: Table | DataFrame) -> DataFrame:
+    return objects.current_versions(bucket.read() if isinstance(bucket, Table) else bucket)
+
+
+def _superseding_time(run_time: datetime) -> Column:
+    """A new version has to become the current one, even if the one it replaces is dated ahead."""
+    return F.greatest(time_literal(run_time), "compared_time").alias("last_modified")
+
+
 def _remove(bucket: Table, doomed: DataFrame, column: str) -> None:
+    doomed = broadcast_if_small(doomed)
     bucket.rewrite(
         lambda versions: lookup(versions, doomed, [column], "left_anti"),
         affected=lambda versions: lookup(versions, doomed, [column], "left_semi"),
@@ -126,9 +207,15 @@ def _remove(bucket: Table, doomed: DataFrame, column: str) -> None:
 
 
 def _append_puts(bucket: Table, puts: DataFrame) -> None:
-    # Only the ids are sorted for numbering, not the contents.
-    numbers = _with_write_seq(puts.select("request_id"), "request_id", bucket)
-    store_versions(puts.join(numbers, "request_id").select(*_VERSION_COLUMNS, "request_id"), bucket)
+    """Number the writes by shifting their request ids, so that the contents meet no join."""
+    first, last = puts.agg(F.min("request_id"), F.max("request_id")).first()
+    if first is None or last - first <= _WIDEST_ID_RANGE:
+        write_seq = F.col("request_id") - (first or 0) + (last_serial(bucket, "write_seq") + 1)
+        numbered = puts.withColumn("write_seq", write_seq)
+    else:
+        numbers = _with_write_seq(puts.select("request_id"), "request_id", bucket)
+        numbered = puts.join(broadcast_if_small(numbers), "request_id")
+    store_versions(numbered.select(*_VERSION_COLUMNS, "request_id"), bucket)
 
 
 def _with_write_seq(writes: DataFrame, order: str, bucket: Table) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventkeep.operators.joins import broadcast_if_small
 from eventkeep.operators.mutations import greatest_id, key_violations
 from eventkeep.operators.ordering import number_rows
 from eventkeep.sources.tables import Step, Table
@@ -36,14 +37,14 @@ def append_with_serial_ids(
 
 def last_serial(table: Table, column: str) -> int:
     """The value that serial numbers continue from: the greatest stored, or 0 if there is none."""
-    folders = table.folders()
-    if not folders:
+    files = table.files()
+    if not files:
         return 0
-    # The newest write nearly always has it. Older files are then skipped by their statistics.
-    newest = table.read(folders[-1:]).agg(F.max(column)).first()[0]
+    # The newest file comes close to it. Older files are then skipped by their statistics.
+    newest = table.read(files[-1:]).agg(F.max(column)).first()[0]
     if newest is None:
         return greatest_id(table.read(), column)
-    if len(folders) == 1:
+    if len(files) == 1:
         return newest
     return greatest_id(table.read().where(F.col(column) >= newest), column)
 
@@ -54,4 +55,4 @@ def not_yet_stored(table: Table, rows: DataFrame, column: str) -> DataFrame:
         return rows
     # The bound lets the scan skip the files that hold only older numbers.
     recent = stored.where(F.col(column) >= rows.agg(F.min(column)).scalar())
-    return rows.join(recent.select(column), column, "left_anti")
+    return rows.join(broadcast_if_small(recent.select(column)), column, "left_anti")

@@ -1,14 +1,16 @@
 """The event store: raw events kept for a month, and a daily rollup kept for half a year.
 
-The rollup outlives the raw events, so it is only ever added to and never rebuilt from them.
+The rollup outlives the raw events, so only the days that they still cover can be rebuilt.
 """
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkeep.functions.times import day_of, time_literal
+from eventkeep.functions.times import day_of, floor_time, time_literal
+from eventkeep.operators.joins import lookup
 from eventkeep.operators.retention import retention_percent, with_returned
 from eventkeep.operators.rollup import (
     ROLLUP_KEYS,
@@ -16,7 +18,9 @@ from eventkeep.operators.rollup import (
     merge_summaries,
     summarise_events,
 )
-from eventkeep.sources.tables import Step, SummaryTable, Table
+from eventkeep.operators.validation import accepted, check_events, rejected
+from eventkeep.sources.scratch import materialize
+from eventkeep.sources.tables import COMPACT_AFTER, Step, SummaryTable, Table, delivery_step
 
 RAW_LIFETIME_DAYS = 30
 ROLLUP_LIFETIME_DAYS = 180
@@ -24,9 +28,11 @@ ROLLUP_LIFETIME_DAYS = 180
 _RAW_ORDER = ("event_time", "user_id")
 
 
-def raw_event_table(spark: SparkSession, path: str) -> Table:
+def raw_event_table(
+    spark: SparkSession, path: str, compact_after: int | None = COMPACT_AFTER
+) -> Table:
     """Raw events, divided by day and sorted by time and user, so a time range reads little."""
-    return Table(spark, path, partition_by="event_date", sort_by=_RAW_ORDER)
+    return Table(spark, path, "event_date", _RAW_ORDER, compact_after=compact_after)
 
 
 def rollup_table(spark: SparkSession, path: str) -> SummaryTable:
@@ -45,16 +51,62 @@ def store_raw_events(events: DataFrame, raw: Table, step: Step | None = None) ->
     raw.append(events.withColumn("event_date", day_of("event_time")), step)
 
 
-def store_events(events: DataFrame, raw: Table, rollup: SummaryTable, step: Step) -> None:
-    """Add events to both tables. Each takes ``step`` once, so repeating a stopped call is safe."""
+def store_events(
+    events: DataFrame, raw: Table, rollup: SummaryTable, step: Step, rejects: Table | None = None
+) -> None:
+    """Add events to both tables. Each takes ``step`` once, so repeating a stopped call is safe.
+
+    With ``rejects``, the declared types are enforced: unfit events go there, unchanged and with
+    their reason, and the others lose their fraction of a second.
+    """
+    if rejects is not None:
+        checked = check_events(events)
+        rejects.append(rejected(checked), step)
+        whole_second = floor_time(F.col("event_time"), timedelta(seconds=1))
+        events = accepted(checked).withColumn("event_time", whole_second)
     store_raw_events(events, raw, step)
     rollup.add(summarise_events(events), step)
 
 
-def backfill_rollup(events: DataFrame, rollup: SummaryTable, switched_on: datetime) -> None:
-    """Add, once, the events that were inserted before the rollup was ``switched_on``."""
+def backfill_rollup(
+    events: DataFrame, rollup: SummaryTable, switched_on: datetime, label: str = "backfill"
+) -> None:
+    """Add, once, the events that were inserted before the rollup was ``switched_on``.
+
+    A backfill of other events needs another ``label``, and raises without one.
+    """
     missed = events.where(F.col("inserted_at") < time_literal(switched_on))
-    rollup.add(summarise_events(missed, backfilled=True), Step("backfill"))
+    rollup.add(summarise_events(missed, backfilled=True), delivery_step(missed, label))
+
+
+def repair_rollup(
+    raw: Table, rollup: SummaryTable, run_time: datetime, raw_days: int = RAW_LIFETIME_DAYS
+) -> DataFrame:
+    """Rebuild the summaries whose totals disagree with the raw events. Returns their keys.
+
+    Only the days that expiry has left whole are compared. One commit swaps the summaries, so a
+    stop changes nothing, and a second run finds nothing to do.
+    """
+    cutoff_day = (run_time - timedelta(days=raw_days)).date()
+    whole_days = {day for day in raw.partitions().values() if date.fromisoformat(day) > cutoff_day}
+    events = raw.read_partitions(whole_days)
+    summaries = rollup.partials.read().where(F.col("event_date") > F.lit(cutoff_day))
+    missing = events.select(*ROLLUP_KEYS, F.lit(-1), -F.col("points_spent"))
+    damaged = materialize(
+        summaries.select(*ROLLUP_KEYS, "total_actions", "total_spent")
+        .union(missing)
+        .groupBy(*ROLLUP_KEYS)
+        .agg(((F.sum("total_actions") != 0) | (F.sum("total_spent") != 0)).alias("differs"))
+        .where("differs")
+        .drop("differs")
+    )
+    if not damaged.isEmpty():
+        stored = rollup.partials
+        files = stored.files_holding(lambda rows: lookup(rows, damaged, ROLLUP_KEYS, "left_semi"))
+        sound = lookup(stored.read(files), damaged, ROLLUP_KEYS, "left_anti")
+        rebuilt = summarise_events(lookup(events, damaged, ROLLUP_KEYS, "left_semi"))
+        stored.replace(sound.unionByName(rebuilt, allowMissingColumns=True), files)
+    return damaged
 
 
 def expire_raw_events(raw: Table, run_time: datetime, days: int = RAW_LIFETIME_DAYS) -> None:
@@ -63,10 +115,10 @@ def expire_raw_events(raw: Table, run_time: datetime, days: int = RAW_LIFETIME_D
     Wholly expired days are dropped unread. Only the day that the cutoff falls in is rewritten.
     """
     cutoff = run_time - timedelta(days=days)
-    days_stored = {folder: date.fromisoformat(day) for folder, day in raw.partitions().items()}
-    due = [folder for folder, day in days_stored.items() if day <= cutoff.date()]
+    days_stored = {file: date.fromisoformat(day) for file, day in raw.partitions().items()}
+    due = [file for file, day in days_stored.items() if day <= cutoff.date()]
     if due:
-        partly_live = raw.read([folder for folder in due if days_stored[folder] == cutoff.date()])
+        partly_live = raw.read([file for file in due if days_stored[file] == cutoff.date()])
         raw.replace(partly_live.where(F.col("event_time") > time_literal(cutoff)), due)
 
 
@@ -79,11 +131,22 @@ def expire_rollup(rollup: SummaryTable, run_date: date, days: int = ROLLUP_LIFET
     )
 
 
-def layout_report(raw: Table) -> DataFrame:
-    """Per stored day: its size, its first and last row, and the rows out of order in their file."""
+def file_report(raw: Table) -> DataFrame:
+    """Per stored day, the number of its ``files`` and their ``bytes``, from the commit records."""
+    sizes = raw.sizes()
+    days = pa.array(raw.partitions().values(), pa.string())
+    files = pa.table({"day": days, "size": pa.array(map(sizes.get, raw.partitions()), pa.int64())})
+    by_day = raw.spark.createDataFrame(files).groupBy(day_of("day").alias("event_date"))
+    return by_day.agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))
+
+
+def layout_report(raw: Table, *more: Column) -> DataFrame:
+    """Per stored day: its size, its first and last row, and the rows out of order in their file.
+
+    ``more`` are further aggregates over a day's rows.
+    """
     located = raw.read().select(
-        "event_date",
-        "points_spent",
+        "*",
         F.struct(*_RAW_ORDER).alias("key"),
         F.xxhash64(F.input_file_name()).alias("file"),
         F.input_file_block_start().alias("block"),
@@ -96,6 +159,7 @@ def layout_report(raw: Table) -> DataFrame:
         .groupBy("event_date")
         .agg(
             F.count("*").alias("row_count"),
+            *more,
             F.sum("points_spent").alias("total_spent"),
             first["event_time"].alias("first_time"),
             first["user_id"].alias("first_user"),
@@ -133,13 +197,19 @@ def store_report(raw: Table, rollup: SummaryTable) -> DataFrame:
 
 
 def run_nightly(
-    events: DataFrame, raw: Table, rollup: SummaryTable, run_time: datetime
+    events: DataFrame,
+    raw: Table,
+    rollup: SummaryTable,
+    run_time: datetime,
+    label: str | None = None,
+    rejects: Table | None = None,
 ) -> DataFrame:
-    """Load the night's delivery of ``events``, expire both tables, and report on what is left.
+    """Load a delivery of ``events``, expire both tables, and report on what is left.
 
-    There is one delivery per date: a second run on the same date loads nothing again.
+    A delivery is known by its rows and its ``label``, never by the date: a retry on a later day
+    loads nothing again, and a second delivery on the same day is loaded.
     """
-    store_events(events, raw, rollup, Step(f"delivery of {run_time.date()}"))
+    store_events(events, raw, rollup, delivery_step(events, label), rejects)
     expire_raw_events(raw, run_time)
     expire_rollup(rollup, run_time.date())
     return store_report(raw, rollup)

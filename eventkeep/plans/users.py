@@ -1,17 +1,25 @@
 """Writing to the stored users table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventkeep.operators.audit import stamp_updates
 from eventkeep.operators.mutations import greatest_id, with_default_time
 from eventkeep.operators.ordering import number_rows
-from eventkeep.operators.users import apply_updates, check_inserts, omits, updated_states
+from eventkeep.operators.users import (
+    apply_updates,
+    check_inserts,
+    omits,
+    updated_states,
+    with_old_rows,
+)
 from eventkeep.operators.validation import accepted, rejected
+from eventkeep.plans.audit import export_previous_day, log_updates
 from eventkeep.schemas import APP_USERS
 from eventkeep.sources.scratch import checkpoint
-from eventkeep.sources.tables import Step, Table
+from eventkeep.sources.tables import Table, Transform, delivery_step
 
 
 def insert_users(
@@ -21,8 +29,9 @@ def insert_users(
 
     An omitted id is the next serial one, and an omitted ``updated_at`` is ``run_time``. A batch is
     inserted once per ``batch_name``: rows without ids have nothing else to be recognised by.
+    Other rows under a name that was used before are an error.
     """
-    step = Step(f"insert {batch_name}")
+    step = delivery_step(inserts, batch_name)
     if users.has_taken(step):
         return
     stored = users.read_or_empty(APP_USERS.schema)
@@ -40,8 +49,28 @@ def update_users(updates: DataFrame, users: Table) -> None:
     """Merge an update feed into the table. Updates that it has seen already change nothing.
 
     Ids that were given up are noted beside the table, so that an older update in a later feed
-    cannot bring one back.
+    cannot bring one back. Only the files that hold an updated id are rewritten.
     """
     given_up = Table(users.spark, f"{users.path}/given_up_ids")
     given_up.append(updated_states(updates).where(~F.col("present")))
-    users.replace(apply_updates(users.read(), updates, given_up.read()))
+    files = users.files_holding(_touched_by(updates))
+    users.replace(apply_updates(users.read(files), updates, given_up.read()), files)
+
+
+def update_users_audited(
+    updates: DataFrame, users: Table, log: Table, folder: str, run_time: datetime, actor: str | None
+) -> str:
+    """Apply a feed that has only new values, log what it changes, and export the day's log.
+
+    The log comes first, while the stored users still show what is replaced, and it passes over the
+    updates that it has. So a rerun after a stop logs each change once. Returns the export's name.
+    """
+    changes = with_old_rows(users.read().transform(_touched_by(updates)), updates)
+    log_updates(stamp_updates(changes, run_time, actor), log)
+    update_users(updates, users)
+    return export_previous_day(log.read(), folder, run_time + timedelta(days=1))
+
+
+def _touched_by(updates: DataFrame) -> Transform:
+    ids = updates.select(F.explode(F.array("old_id", "new_id")).alias("id")).distinct()
+    return lambda users: users.join(ids, "id", "left_semi")

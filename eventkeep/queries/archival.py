@@ -10,7 +10,7 @@ from eventkeep.operators.archival import ArchivalRule
 from eventkeep.operators.joins import with_membership
 from eventkeep.plans import archival as jobs
 from eventkeep.queries.workspace import RUN_TIME, Workspace, read, stream
-from eventkeep.schemas import ARCHIVED_DOCS, DOC_EXPORT_LINES, USER_DOCS
+from eventkeep.schemas import ARCHIVED_DOCS, DOC_EXPORT_LINES, USER_DOCS, Dataset
 from eventkeep.sources.exports import ReportFolder
 from eventkeep.sources.tables import Table
 from eventkeep.streaming.users import ActivityTracker
@@ -71,7 +71,7 @@ def archive_restore_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after upserting every live document into it."""
     docs = read(spark, data_dir, USER_DOCS)
-    archive = Workspace(spark).table("archive").append(read(spark, data_dir, ARCHIVED_DOCS))
+    archive = _stored(spark, data_dir, ARCHIVED_DOCS)
     jobs.upsert_documents(archive, docs)
     return archive.read().select(*docs.columns, "note")
 
@@ -118,13 +118,21 @@ def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after applying the export to it field by field."""
     work = Workspace(spark)
-    archive = work.table("archive").append(read(spark, data_dir, ARCHIVED_DOCS))
+    archive = _stored(spark, data_dir, ARCHIVED_DOCS)
     jobs.apply_export(read(spark, data_dir, DOC_EXPORT_LINES), archive, work.table("rejects"))
     return archive.read().select(
         "_id", "user_id", "event_type", "event_time", "user_info.*", "detail", "note"
     )
 
 
+def doc_import_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in a new collection that took the export's documents whole, without a schema."""
+    work = Workspace(spark)
+    collection, lines = work.table("collection"), read(spark, data_dir, DOC_EXPORT_LINES)
+    jobs.apply_whole_export(lines, collection, work.table("rejects"))
+    return documents.document_leaves(collection.read())
+
+
 def doc_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field paths and kinds of value that the export really holds."""
     return documents.profile_schema(read(spark, data_dir, DOC_EXPORT_LINES))
@@ -170,7 +178,7 @@ def documents_to_move(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored live collection after deleting the inactive users' documents by id."""
-    live = Workspace(spark).table("live").append(read(spark, data_dir, USER_DOCS))
+    live = _stored(spark, data_dir, USER_DOCS)
     jobs.delete_documents(live, documents_to_move(spark, data_dir))
     return _summary(live.read())
 
@@ -178,7 +186,7 @@ def documents_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's JSON report, written and read back. It has no row if nobody is inactive."""
     reports = ReportFolder(spark, Workspace(spark).path("reports"))
-    jobs.stage_report(reports, RUN_TIME.date(), inactive_users(spark, data_dir).count())
+    jobs.stage_report(reports, "preview", RUN_TIME.date(), inactive_users(spark, data_dir).count())
     reports.publish()
     return reports.read(jobs.REPORT_SCHEMA)
 
@@ -187,10 +195,11 @@ def _summary(docs: DataFrame) -> DataFrame:
     return docs.select("_id", "user_id", "event_time", "user_info.registration_date")
 
 
+def _stored(spark: SparkSession, data_dir: str, dataset: Dataset) -> Table:
+    collection = jobs.collection_table(spark, Workspace(spark).path(dataset.name))
+    return collection.append(read(spark, data_dir, dataset))
+
+
 def _stored_collections(spark: SparkSession, data_dir: str) -> tuple[Table, Table, ReportFolder]:
-    work = Workspace(spark)
-    return (
-        work.table("live").append(read(spark, data_dir, USER_DOCS)),
-        work.table("archive").append(read(spark, data_dir, ARCHIVED_DOCS)),
-        ReportFolder(spark, work.path("reports")),
-    )
+    reports = ReportFolder(spark, Workspace(spark).path("reports"))
+    return _stored(spark, data_dir, USER_DOCS), _stored(spark, data_dir, ARCHIVED_DOCS), reports

@@ -15,11 +15,9 @@ from eventkeep.plans.relay import login_table
 from eventkeep.queries.workspace import Workspace, dataset_path, read
 from eventkeep.schemas import TOPIC_MESSAGES
 from eventkeep.sources.tables import Table
-from eventkeep.sources.topics import FolderTopic, paced_topic
+from eventkeep.sources.topics import FolderTopic
 from eventkeep.streaming import relay
-
-# State is dropped between batches, so the batch size and the horizon together bound the memory.
-_HORIZON_BATCH = 5_000_000
+from eventkeep.streaming.runner import BatchLimit
 
 
 def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +46,9 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     backlog = read(spark, data_dir, TOPIC_MESSAGES)
     logins = login_table(spark, work.path("logins"))
-    in_order = paced_topic(backlog, work.path("topic"), _HORIZON_BATCH, ["appended_at", *POSITION])
-    subscription = in_order.subscribe()
-    relay.consume_logins_within_horizon(subscription, logins, work.table("rejects"), work.runner())
+    runner = work.runner(_in_fifths(backlog, ("appended_at", *POSITION)))
+    subscription = _topic(spark, data_dir).subscribe()
+    relay.consume_logins_within_horizon(subscription, logins, work.table("rejects"), runner)
 
     copies = accepted(messages.decode(backlog)).groupBy(*messages.event_identity())
     landed = logins.read().groupBy(*EVENT_IDENTITY).agg(F.count("*").alias("landed"))
@@ -92,9 +90,8 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that took each message when no batch may hold more than a fifth of the backlog."""
     work = Workspace(spark)
     backlog, store = read(spark, data_dir, TOPIC_MESSAGES), work.table("store")
-    limit = max(1, math.ceil(backlog.count() / 5))
-    topic = paced_topic(backlog, work.path("topic"), limit, POSITION)
-    relay.store_messages(topic.subscribe(), store, work.runner())
+    runner = work.runner(_in_fifths(backlog, POSITION))
+    relay.store_messages(_topic(spark, data_dir).subscribe(), store, runner)
     size = messages.payload_bytes().alias("payload_bytes")
     return store.read().select(*POSITION, size, "batch_no")
 
@@ -139,6 +136,10 @@ def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, dataset_path(data_dir, TOPIC_MESSAGES))
 
 
+def _in_fifths(backlog: DataFrame, order: tuple[str, ...]) -> BatchLimit:
+    return BatchLimit(max(math.ceil(backlog.count() / 5), 1), order)
+
+
 def _consume(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
     work = Workspace(spark)
     logins, rejects = login_table(spark, work.path("logins")), work.table("rejects")

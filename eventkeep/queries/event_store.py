@@ -5,13 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.functions.times import add_days, day_of, midnight
+from eventkeep.functions.times import add_days, day_of, midnight, week_of
 from eventkeep.operators import rollup
 from eventkeep.operators.rollup import ROLLUP_KEYS
 from eventkeep.plans import event_store
 from eventkeep.queries.workspace import RUN_TIME, Workspace, read, stream
 from eventkeep.schemas import USER_EVENTS
-from eventkeep.sources.tables import SummaryTable
+from eventkeep.sources.tables import SummaryTable, Table
 from eventkeep.streaming.events import ingest_events, maintain_rollup
 
 
@@ -108,6 +108,24 @@ def sorted_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_store.layout_report(raw)
 
 
+def raw_events_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the events week by week and compact the table; return each day's rows and files."""
+    work = Workspace(spark)
+    events = read(spark, data_dir, USER_EVENTS)
+    inbox = Table(spark, work.path("inbox"), partition_by="week")
+    inbox.append(events.withColumn("week", week_of("inserted_at")))
+    raw = event_store.raw_event_table(spark, work.path("raw"), compact_after=None)
+    for week in sorted(set(inbox.partitions().values())) or [None]:
+        event_store.store_raw_events(inbox.read_partitions([week]).drop("week"), raw)
+
+    before = event_store.file_report(raw).drop("bytes").toDF("event_date", "files_before")
+    after = event_store.file_report(raw.compact()).toDF("event_date", "files_after", "bytes_after")
+    days = event_store.layout_report(raw, F.count_distinct("user_id").alias("unique_users"))
+    files = before.join(after, "event_date")
+    totals = ("event_date", "row_count", "unique_users", "total_spent")
+    return days.join(files, "event_date").select(*totals, *files.columns[1:], "unsorted_rows")
+
+
 def typed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events under their declared column types."""
     return read(spark, data_dir, USER_EVENTS)

@@ -1,5 +1,7 @@
 """Queries on the versioned bucket and the requests queued for it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def object_version_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket.read().select("write_seq", "object_key", "last_modified", "size_bytes")
 
 
+def object_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the stored bucket back to the start of July 30; return what each key now serves."""
+    bucket = _stored_bucket(spark, data_dir)
+    actions = jobs.roll_back(bucket, datetime(2024, 7, 30), RUN_TIME)
+    current = F.max_by(F.struct("size_bytes", "sha256"), F.struct(*objects.VERSION_ORDER))
+    keys = bucket.read().groupBy("object_key")
+    served = keys.agg(F.count("*").alias("versions"), current.alias("current"))
+    return actions.join(served, "object_key").select(*actions.columns, "versions", "current.*")
+
+
 def stream_object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's current version, expiry and totals, as kept from the stream of writes."""
     work = Workspace(spark)

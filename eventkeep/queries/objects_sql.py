@@ -118,3 +118,24 @@ SELECT sha256(content) AS sha256, octet_length(content) AS size_bytes, count(*)
 FROM bucket_objects
 GROUP BY content HAVING count(*) > 1
 """
+
+ROLLED_BACK_KEYS = """
+WITH current AS (
+    SELECT *, count(*) OVER (PARTITION BY object_key) AS versions FROM bucket_objects
+    QUALIFY row_number() OVER (PARTITION BY object_key
+                               ORDER BY last_modified DESC, write_seq DESC) = 1
+),
+wanted AS (
+    SELECT * FROM bucket_objects WHERE last_modified <= '2024-07-30'
+    QUALIFY row_number() OVER (PARTITION BY object_key
+                               ORDER BY last_modified DESC, write_seq DESC) = 1
+)
+SELECT object_key,
+       CASE WHEN w.write_seq IS NULL THEN 'newer'
+            WHEN w.content = c.content THEN 'unchanged' ELSE 'restored' END AS action,
+       w.write_seq AS wanted_write_seq,
+       c.versions + (action = 'restored')::INT AS versions,
+       octet_length(coalesce(w.content, c.content)) AS size_bytes,
+       sha256(coalesce(w.content, c.content)) AS sha256
+FROM current c LEFT JOIN wanted w USING (object_key)
+"""

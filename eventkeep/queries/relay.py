@@ -9,6 +9,7 @@ from eventkeep.operators.outbox import ROW_VALUES
 from eventkeep.plans import relay
 from eventkeep.queries.workspace import Workspace, read
 from eventkeep.schemas import LOGIN_OUTBOX, TOPIC_MESSAGES
+from eventkeep.sources.tables import Table
 from eventkeep.sources.topics import FolderTopic
 from eventkeep.streaming.relay import consume_logins
 
@@ -16,7 +17,7 @@ from eventkeep.streaming.relay import consume_logins
 def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pending outbox rows and mark them; return the topic's messages, decoded."""
     work = Workspace(spark)
-    stored = work.table("outbox").append(read(spark, data_dir, LOGIN_OUTBOX))
+    stored = _stored_outbox(spark, data_dir)
     topic = FolderTopic(spark, work.path("topic"))
     relay.publish_outbox(stored, topic, work.table("unsendable"))
     return _message_fields(topic.read())
@@ -25,7 +26,7 @@ def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run publisher and consumer twice on a topic with a backlog; count the rows that landed."""
     work = Workspace(spark)
-    stored = work.table("outbox").append(read(spark, data_dir, LOGIN_OUTBOX))
+    stored = _stored_outbox(spark, data_dir)
     topic = FolderTopic(spark, work.path("topic"))
     topic.extend(read(spark, data_dir, TOPIC_MESSAGES))
     logins = relay.login_table(spark, work.path("logins"))
@@ -38,7 +39,7 @@ def login_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbox_publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart a publisher that sent its rows but never marked them; account for every event."""
     work = Workspace(spark)
-    stored = work.table("outbox").append(read(spark, data_dir, LOGIN_OUTBOX))
+    stored = _stored_outbox(spark, data_dir)
     topic = FolderTopic(spark, work.path("topic"))
     at_start = outbox.sendable(stored.read())
     relay.send_rows(at_start, topic)
@@ -61,7 +62,7 @@ def outbox_publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outbox_mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outbox after flagging every row that matches a sendable one."""
-    stored = Workspace(spark).table("outbox").append(read(spark, data_dir, LOGIN_OUTBOX))
+    stored = _stored_outbox(spark, data_dir)
     relay.mark_rows_sent(stored, outbox.sendable(stored.read()))
     return stored.read()
 
@@ -132,5 +133,10 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _message_fields(topic.read())
 
 
+def _stored_outbox(spark: SparkSession, data_dir: str) -> Table:
+    stored = relay.outbox_table(spark, Workspace(spark).path("outbox"))
+    return stored.append(read(spark, data_dir, LOGIN_OUTBOX))
+
+
 def _message_fields(topic_rows: DataFrame) -> DataFrame:
     return messages.decode(topic_rows).select("user", "event", "timestamp")

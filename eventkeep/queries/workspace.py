@@ -8,7 +8,7 @@ from eventkeep.schemas import Dataset
 from eventkeep.sources.datasets import read_parquet, stream_parquet
 from eventkeep.sources.scratch import scratch_folder
 from eventkeep.sources.tables import Table
-from eventkeep.streaming.runner import StreamRunner
+from eventkeep.streaming.runner import BatchLimit, StreamRunner
 
 # The moment as of which the queries run. The jobs behind them take it as a parameter.
 RUN_TIME = datetime(2024, 8, 1, 3)
@@ -41,6 +41,6 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self._spark, self.path(name))
 
-    def runner(self) -> StreamRunner:
+    def runner(self, limit: BatchLimit | None = None) -> StreamRunner:
         """Runs a stream to its end. All runs in one workspace share their progress."""
-        return StreamRunner(self.path("progress"))
+        return StreamRunner(self.path("progress"), limit=limit)

@@ -6,7 +6,7 @@ An export is prepared out of sight and then renamed into place. One that it repl
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +34,12 @@ def write_csv_exports(
     """Write one export for each of ``names``, all in a single Spark job.
 
     The ``export_name`` column says where each row belongs. An export is a folder of files that
-    each have a header and that, in name order, hold its rows sorted by ``order``. One without
-    rows has only the header. Null is an empty field and empty text a quoted empty field.
+    each have a header and that, in name order, hold its rows sorted by ``order``, nulls last. One
+    without rows has only the header. Null is an empty field and empty text a quoted empty field.
     """
     target = SharedPath(rows.sparkSession, folder)
     drafts = (target / "_drafts").make_temporary_folder("") / "exports"
-    writer = rows.orderBy(EXPORT_NAME, *order).write.partitionBy(EXPORT_NAME)
+    writer = rows.orderBy(EXPORT_NAME, *map(F.asc_nulls_last, order)).write.partitionBy(EXPORT_NAME)
     writer.options(**_CSV_OPTIONS).csv(str(drafts))
 
     header = ",".join(column for column in rows.columns if column != EXPORT_NAME) + "\n"
@@ -77,7 +77,8 @@ class ReportFolder:
     """A folder of JSON reports, written in two steps so that a stop cannot lose one.
 
     A job stages its report before the change that the report describes and publishes it afterwards.
-    If it stops in between, the next run's ``publish`` delivers the report.
+    If it stops in between, the next run's ``publish`` delivers the report, provided that the change
+    was made. Otherwise the report is set aside under ``_abandoned``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -85,12 +86,17 @@ class ReportFolder:
         self._folder = SharedPath(spark, path)
         self._staged = self._folder / "_staged"
 
-    def stage(self, name: str, report: Mapping[str, object]) -> None:
-        (self._staged / name).write_text(json.dumps(report, indent=4) + "\n")
-
-    def publish(self) -> None:
-        for name in self._staged.names():
-            _put_in_place(self._staged / name, self._folder, name)
+    def stage(self, change_id: str, name: str, report: Mapping[str, object]) -> None:
+        (self._staged / f"{change_id}.{name}").write_text(json.dumps(report, indent=4) + "\n")
+
+    def publish(self, was_made: Callable[[str], bool] = lambda change_id: True) -> None:
+        for staged in self._staged.names():
+            change_id, _, name = staged.partition(".")
+            if was_made(change_id):
+                _put_in_place(self._staged / staged, self._folder, name)
+            else:
+                (self._folder / "_abandoned").make_folder()
+                (self._staged / staged).move_to(self._folder / "_abandoned" / staged)
 
     def names(self) -> list[str]:
         """The published reports."""

@@ -5,10 +5,12 @@ and Spark has no sink that writes one named file per row. The tasks use Arrow's
 instead, which cover mounted folders, HDFS and the common object stores.
 """
 
+import os
 import posixpath
 import sys
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _BYTES_PER_BATCH = 32 * 1024**2
+_ENTRIES_PER_BATCH = 10_000
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
@@ -77,15 +80,25 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
 
 def _list_entries(uri: str, batches: Batches) -> Batches:
     filesystem, root = fs.FileSystem.from_uri(uri)
-    schema = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
-    for batch in batches:
-        entries = [
-            {"path": posixpath.join(folder, entry.base_name), "is_folder": not entry.is_file}
-            for folder in batch["path"].to_pylist()
-            for entry in filesystem.get_file_info(fs.FileSelector(_below(root, folder)))
-            if entry.type in (fs.FileType.File, fs.FileType.Directory)
-        ]
-        yield pa.RecordBatch.from_pylist(entries, schema)
+    entries = (
+        (posixpath.join(folder, name), is_folder)
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for name, is_folder in _entries_of(filesystem, _below(root, folder))
+    )
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*some)], ["path", "is_folder"])
+
+
+def _entries_of(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in a folder and whether it is a folder. Arrow can only list all at once."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from ((x.name, x.is_dir()) for x in found if x.is_dir() or x.is_file())
+    else:
+        for entry in filesystem.get_file_info(fs.FileSelector(folder)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield entry.base_name, not entry.is_file
 
 
 def _read_contents(uri: str, batches: Batches) -> Batches:

@@ -14,6 +14,22 @@ from pyspark.sql import SparkSession
 _HIDDEN = re.compile(r"\..*|_[^=]*")
 
 
+class FileInfo:
+    """What a listing says about a file. Each property is fetched from the JVM when it is used."""
+
+    def __init__(self, status):
+        self._status = status
+
+    @property
+    def size(self) -> int:
+        return self._status.getLen()
+
+    @property
+    def modified(self) -> float:
+        """Epoch seconds, by the file system's clock."""
+        return self._status.getModificationTime() / 1000
+
+
 class SharedPath:
     """A path on a Hadoop file system. Meant for commit records and reports, never for data."""
 
@@ -47,9 +63,20 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def info(self) -> FileInfo:
+        return FileInfo(self._fs.getFileStatus(self._path))
+
+    def files_below(self) -> dict[str, FileInfo]:
+        """The visible files of one Spark write, by their path from this folder, in order."""
+        found = {}
+        for status in self._fs.listStatus(self._path):
+            entry = status.getPath()
+            name = entry.getName()
+            if "=" in name:
+                found |= {f"{name}/{x}": file for x, file in self._at(entry).files_below().items()}
+            elif not _HIDDEN.fullmatch(name):
+                found[name] = FileInfo(status)
+        return dict(sorted(found.items()))
 
     def names(self) -> list[str]:
         """The sorted entries of a folder, without the hidden ones."""
@@ -99,10 +126,24 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path, epoch_millis, -1)
-
     def _at(self, hadoop_path) -> SharedPath:
         other = copy.copy(self)
         other._path = hadoop_path
         return other
+
+
+class OwnFolder:
+    """A subfolder under a new random name, so whatever is in it was put there by this run."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = parent / self.name
+
+    def remove_file(self, name: str) -> None:
+        """Delete a file below this folder, and the folders up to this one that become empty."""
+        filesystem, entry = self.path._fs, (self.path / name)._path
+        filesystem.delete(entry, False)
+        for _ in name.split("/"):
+            entry = entry.getParent()
+            if filesystem.exists(entry) and not filesystem.listStatus(entry):
+                filesystem.delete(entry, False)

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Keep]:
-    """A ``materialize`` for the large steps of a job. Its tables are removed when the block ends."""
+    """A ``materialize`` for a job's large steps. Its tables are removed when the block ends."""
     with SharedPath(spark, _shared_root(spark)).temporary_folder("eventkeep-") as folder:
         numbers = count()
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")

@@ -1,65 +1,70 @@
 """Parquet tables that can be changed safely.
 
 Plain Parquet has no delete or update, and a stop in the middle of an overwrite loses rows. Here
-Spark writes every change into a new folder, and a small commit record then names the folders that
-make up the table::
+Spark writes every change into a new folder, and a small commit record then names the files that
+join and leave the table::
 
     <table>/data/_write=<id>/[<partition>=<value>/]part-*.parquet
     <table>/commits/<version>.json
 
-A change is therefore visible whole or not at all, and a DataFrame keeps showing the version it
-was read from. Nothing is deleted from storage; see ``Table.retired_folders``. A table has one
-writer at a time.
+A change is therefore visible whole or not at all, it costs only the files that it touches, and a
+DataFrame keeps showing the version it was read from. A table has one writer at a time. It never
+deletes a file of another run; see ``Table.retired_files``.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import json
-import uuid
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+import math
+import posixpath
+import time
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import timedelta
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventkeep.sources.filesystem import SharedPath
+from eventkeep.sources.commits import CommitLog, ConcurrentWriteError, DataFile, Layout, Step
+from eventkeep.sources.filesystem import OwnFolder, SharedPath
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_WRITE_COLUMN = "_write"
+TARGET_FILE_BYTES = 128 * 1024**2
+COMPACT_AFTER = 16
+# How long a reader or an unfinished write may be using files that the table does not list.
+GRACE = timedelta(hours=24)
+
+_WRITE_COLUMN, _FILE_COLUMN = "_write", "_file"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_FOLDER_BYTES = 256 * 1024**2
 # The commit record says that a write is complete, so it needs no marker file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-class Step(NamedTuple):
-    """Names a change so that a table takes it once: a stream and its batch id, or a job's label."""
-
-    name: str
-    number: int = 0
+class ReusedLabelError(ValueError):
+    """A delivery came under the label of an earlier one that had other rows."""
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table in the meantime. Nothing was committed."""
+def delivery_step(rows: DataFrame, label: str | None = None) -> Step:
+    """A step that stands for exactly these rows, in any order.
 
-
-@dataclasses.dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: dict | None = None
-    partition_by: str | None = None
-    sort_by: Sequence[str] = ()
-    folders: list[str] = dataclasses.field(default_factory=list)
-    steps: dict[str, int] = dataclasses.field(default_factory=dict)
+    The same rows are taken once, whenever they come. A ``label`` tells equal deliveries apart, and
+    makes a table refuse other rows under it, such as an inbox that has grown since it was loaded.
+    """
+    checksum = F.sum(F.xxhash64(F.struct("*")).cast("decimal(38, 0)"))
+    digest = "{} rows, checksum {}".format(*rows.agg(F.count("*"), checksum).first())
+    return Step(f"delivery {label or digest}", digest=digest)
 
 
 class Table:
     """A stored table at ``path``, created by its first write.
 
-    Every write is divided by the ``partition_by`` column, and each file sorted by ``sort_by``. The
-    first write fixes this layout, so an existing table can be opened by its path alone.
+    Every write is divided into folders by the ``partition_by`` column, keeps rows with equal
+    ``cluster_by`` columns in few files, and sorts each file by ``sort_by``. The first write fixes
+    this layout, so an existing table can be opened by its path alone. An append merges the small
+    files of a partition once they come from more than ``compact_after`` writes.
     """
 
     def __init__(
@@ -68,157 +73,222 @@ class Table:
         path: str,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        compact_after: int | None = COMPACT_AFTER,
     ):
         self.spark = spark
         self.path = path
         root = SharedPath(spark, path)
         self._data = root / "data"
-        self._commits = root / "commits"
-        self._last_seen = _Commit(partition_by=partition_by, sort_by=tuple(sort_by))
+        self._log = CommitLog(root / "commits", Layout(partition_by, sort_by, cluster_by))
+        self._compact_after = compact_after
+        # The files that this object wrote, and when it took some of them out of the table again.
+        self._own_files: dict[str, OwnFolder] = {}
+        self._retired_at: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return self._head().version > 0
+        return self._log.head().number > 0
 
     def has_taken(self, step: Step) -> bool:
         """Whether ``step``, or a later step of the same name, has been committed."""
-        return self._head().steps.get(step.name, -1) >= step.number
+        last = self._log.head().steps.get(step.name)
+        if last and last.digest != step.digest:
+            raise ReusedLabelError(
+                f"{self.path} took '{step.name}' with {last.digest}, and now it has {step.digest}; "
+                "deliver only the new rows, under a label of their own"
+            )
+        return last is not None and (last.number, last.part) >= (step.number, step.part)
 
-    def folders(self) -> list[str]:
-        """The folders that make up the current version, oldest first."""
-        return list(self._head().folders)
+    def files(self) -> list[str]:
+        """The files that make up the current version, oldest first."""
+        return list(self._log.head().files)
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each file, as noted when it was written."""
+        return {path: file.size for path, file in self._log.head().files.items()}
 
     def partitions(self) -> dict[str, str]:
-        """The partition value, as text, of each folder that has one other than null."""
-        if not self._head().partition_by:
+        """The partition value, as text, of each file that has one other than null."""
+        if not self._log.head().layout.partition_by:
             raise ValueError(f"{self.path} was not created as a partitioned table")
-        values = {folder: folder.rpartition("=")[2] for folder in self.folders()}
-        return {folder: value for folder, value in values.items() if value != _NULL_PARTITION}
+        values = {file: _partition_of(file) for file in self.files()}
+        return {file: value for file, value in values.items() if value != _NULL_PARTITION}
+
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or only those in ``files``."""
+        return self._scan(files)
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those in ``folders``."""
-        return self._scan(folders).drop(_WRITE_COLUMN)
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with these partition values. The other partitions are not even listed."""
+        wanted = set(map(str, values))
+        return self.read([file for file, value in self.partitions().items() if value in wanted])
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or no rows of ``schema`` if the table does not exist yet."""
         return self.read() if self.exists() else self.spark.createDataFrame([], schema)
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> Table:
-        """Add ``rows``, unless ``step`` has been taken. New columns read as null in older rows."""
-        return self.replace(rows, folders=(), step=step)
+    def append(
+        self, rows: DataFrame, step: Step | None = None, fold: Transform | None = None
+    ) -> Table:
+        """Add ``rows``, unless ``step`` has been taken. New columns read as null in older rows.
+
+        If that leaves too many small files, their rows are rewritten, through ``fold`` if given.
+        """
+        self.replace(rows, files=(), step=step)
+        crowded = [
+            files
+            for files in self._small_files(TARGET_FILE_BYTES)
+            if len({posixpath.dirname(file) for file in files}) > (self._compact_after or math.inf)
+        ]
+        if crowded and fold:
+            merged = [file for files in crowded for file in files]
+            self.replace(fold(self.read(merged)), merged)
+        elif crowded:
+            self._merge(crowded, TARGET_FILE_BYTES)
+        return self
 
     def replace(
-        self, rows: DataFrame, folders: Collection[str] | None = None, step: Step | None = None
+        self, rows: DataFrame, files: Collection[str] | None = None, step: Step | None = None
     ) -> Table:
-        """Put ``rows`` in the place of ``folders``, by default of the whole table."""
+        """Put ``rows`` in the place of ``files``, by default of the whole table."""
         if step is None or not self.has_taken(step):
-            replaced = set(self.folders() if folders is None else folders)
+            layout = self._log.head().layout
+            replaced = set(self.files() if files is None else files)
+            if together := [*filter(None, [layout.partition_by]), *layout.cluster_by]:
+                # Unlike a repartition, a rebalance spreads a very large group over several tasks.
+                rows = rows.hint("rebalance", *together)
             self._commit(rows.schema, self._write(rows), replaced, step)
         return self
 
     def rewrite(self, change: Transform, affected: Transform | None = None) -> Table:
         """Replace the stored rows with ``change(rows)``.
 
-        ``affected`` selects the rows that the change alters or drops. With it, earlier writes that
-        hold no such row stay as they are, and ``change`` sees only the others.
+        ``affected`` selects the rows that the change alters or drops. With it, the files that hold
+        no such row stay as they are, and ``change`` sees only the others.
+        """
+        files = self.files() if affected is None else self.files_holding(affected)
+        return self.replace(change(self.read(files)), files) if files else self
+
+    def files_holding(self, selection: Transform, among: Sequence[str] | None = None) -> list[str]:
+        """The files, of all or of ``among``, in which ``selection`` finds a row."""
+        files = self.files() if among is None else among
+        # One row per file, so never more than the commit records list.
+        found = selection(self._scan(files, located=True)).select(_FILE_COLUMN).distinct()
+        holding = {_below_data(uri) for (uri,) in found.collect()}
+        return [file for file in files if file in holding]
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Table:
+        """Merge files until no partition has two below half the target. The others stay."""
+        while mergeable := [files for files in self._small_files(target_bytes) if len(files) > 1]:
+            before = len(self.files())
+            self._merge(mergeable, target_bytes)
+            if len(self.files()) >= before:
+                # The session limits the rows in a file, so another pass would not help either.
+                break
+        return self
+
+    def retired_files(self, grace: timedelta = GRACE) -> list[str]:
+        """The paths that are safe to delete: replaced data and what stopped writes left behind.
+
+        Files that left the table within ``grace`` are spared, and so is every write that was
+        touched since then, as it may still be going on.
         """
-        folders = self.folders() if affected is None else self.folders_holding(affected)
-        return self.replace(change(self.read(folders)), folders) if folders else self
-
-    def folders_holding(self, selection: Transform) -> list[str]:
-        """The folders of every write in which ``selection`` finds a row."""
-        folders = self.folders()
-        # One row per write, so never more than the commit record lists.
-        found = selection(self._scan(folders)).select(_WRITE_COLUMN).distinct().collect()
-        writes = {f"{_WRITE_COLUMN}={write}" for (write,) in found}
-        return [folder for folder in folders if folder.partition("/")[0] in writes]
-
-    def small_folders(self) -> list[str]:
-        """The folders that are worth compacting, such as those that a stream's batches leave."""
-        return [f for f in self.folders() if (self._data / f).size() < _SMALL_FOLDER_BYTES]
-
-    def compact(self, fold: Transform = lambda rows: rows.hint("rebalance")) -> Table:
-        """Rewrite the small folders as one write, through ``fold``. The bulk of the table stays."""
-        folders = self.small_folders()
-        return self.replace(fold(self.read(folders)), folders) if len(folders) > 1 else self
-
-    def retired_folders(self) -> list[str]:
-        """Paths that the current version does not use: replaced data and unfinished writes.
-
-        They can be deleted once no running job reads or writes the table.
+        since = time.time() - grace.total_seconds()
+        writes = {write: (self._data / write).files_below() for write in self._data.names()}
+        in_use = {*self.files(), *self._log.removed_after(since)}
+        return [
+            f"{self._data}/{write}/{name}"
+            for write, files in writes.items()
+            if all(file.modified <= since for file in files.values())
+            for name in files
+            if f"{write}/{name}" not in in_use
+        ]
+
+    def free_own_files(self, grace: timedelta = GRACE) -> None:
+        """Delete the files that this very object wrote and then replaced at least ``grace`` ago.
+
+        Every commit does so, which keeps a long stream from piling up what it has compacted.
         """
-        used = set(self.folders())
-        stored = (folder for write in self._data.names() for folder in self._folders_of(write))
-        return [f"{self._data}/{folder}" for folder in stored if folder not in used]
+        since = time.time() - grace.total_seconds()
+        for file in [file for file, retired in self._retired_at.items() if retired <= since]:
+            self._own_files.pop(file).remove_file(file.partition("/")[2])
+            del self._retired_at[file]
 
-    def _scan(self, folders: Collection[str] | None) -> DataFrame:
-        head = self._head()
+    def _scan(self, files: Collection[str] | None, located: bool = False) -> DataFrame:
+        head = self._log.head()
         if head.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(head.schema).add(_WRITE_COLUMN, "string")
-        data = str(self._data)
-        paths = [f"{data}/{folder}" for folder in (head.folders if folders is None else folders)]
-        reader = self.spark.read.schema(schema).option("basePath", data)
+        schema = StructType.fromJson(head.schema)
         # Spark puts partition columns last, whatever their place in the schema.
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        layout = self._head()
+        columns = [f"`{name}`" for name in schema.names]
+        columns += [f"_metadata.file_path AS {_FILE_COLUMN}"] if located else []
+        data = str(self._data)
+        paths = _fewest_paths(head.files if files is None else files, head.files)
+        reader = self.spark.read.option("basePath", data)
+        reader = reader.schema(schema.add(_WRITE_COLUMN, "string"))
+        return reader.parquet(*(f"{data}/{path}" for path in paths)).selectExpr(columns)
+
+    def _small_files(self, target_bytes: int) -> list[list[str]]:
+        """The files below half the target, partition by partition."""
+        by_partition = defaultdict(list)
+        for file, size in self.sizes().items():
+            if 2 * size < target_bytes:
+                by_partition[_partition_of(file)].append(file)
+        return list(by_partition.values())
+
+    def _merge(self, partitions: list[list[str]], target_bytes: int) -> None:
+        """Fill each new file with consecutive old ones of a partition, up to the target."""
+        sizes, output_of, output = self.sizes(), {}, -1
+        for files in partitions:
+            room = 0
+            for file in files:
+                if sizes[file] > room:
+                    output, room = output + 1, target_bytes
+                output_of[file], room = output, room - sizes[file]
+        rows = self._scan(output_of, located=True)
+        names = [(posixpath.basename(file), _partition_of(file)) for file in output_of]
+        plan = pa.table([*zip(*names), list(output_of.values())], ["_name", "_value", "_output"])
+        divided_by = self._log.head().layout.partition_by
+        value = F.col(divided_by).cast("string") if divided_by else F.lit("")
+        same_file = (F.substring_index(_FILE_COLUMN, "/", -1) == F.col("_name")) & (
+            F.coalesce(value, F.lit(_NULL_PARTITION)) == F.col("_value")
+        )
+        # The plan has one row per file.
+        placed = rows.join(F.broadcast(self.spark.createDataFrame(plan)), same_file, "left")
+        halves = math.ceil(2 * sum(sizes[file] for file in output_of) / target_bytes)
+        tasks = min(output + 1, max(halves, self.spark.sparkContext.defaultParallelism))
+        merged = placed.repartitionById(tasks, F.zeroifnull("_output").cast("int"))
+        merged = merged.drop(_FILE_COLUMN, *plan.column_names)
+        self._commit(merged.schema, self._write(merged), set(output_of), None)
+
+    def _write(self, rows: DataFrame) -> dict[str, DataFile]:
+        layout = self._log.head().layout
         divided_by = [layout.partition_by] if layout.partition_by else []
-        if divided_by:
-            # Unlike a repartition, a rebalance spreads a very large partition over several tasks.
-            rows = rows.hint("rebalance", *divided_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*divided_by, *layout.sort_by)
-        write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*divided_by)
-        writer.parquet(f"{self._data}/{write}")
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        names = (self._data / write).names()
-        return sorted({f"{write}/{name}" if "=" in name else write for name in names})
+        folder = OwnFolder(self._data, f"{_WRITE_COLUMN}=")
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*divided_by).parquet(str(folder.path))
+        listing = folder.path.files_below()
+        written = {f"{folder.name}/{name}": file for name, file in listing.items()}
+        self._own_files |= dict.fromkeys(written, folder)
+        in_folder = Counter(map(posixpath.dirname, written))
+        return {
+            path: DataFile(file.size, in_folder[posixpath.dirname(path)])
+            for path, file in written.items()
+        }
 
     def _commit(
-        self, schema: StructType, added: list[str], replaced: set[str], step: Step | None
+        self, schema: StructType, added: dict[str, DataFile], replaced: set[str], step: Step | None
     ) -> None:
-        head = self._head()
-        if not replaced.issubset(head.folders):
+        head = self._log.head()
+        if not replaced.issubset(head.files):
             raise ConcurrentWriteError(f"{self.path} was rewritten by another job")
-        kept = [folder for folder in head.folders if folder not in replaced]
         schema = schema.toNullable()
-        if kept:
+        if len(replaced) < len(head.files):
             schema = _widened(StructType.fromJson(head.schema), schema)
-        steps = head.steps if step is None else {**head.steps, step.name: step.number}
-        commit = dataclasses.replace(
-            head,
-            version=head.version + 1,
-            schema=schema.jsonValue(),
-            folders=kept + added,
-            steps=steps,
-        )
-
-        draft = self._commits / f"_{uuid.uuid4().hex}.json"
-        draft.write_text(json.dumps(dataclasses.asdict(commit)))
-        try:
-            draft.move_to(self._record(commit.version))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job") from error
-        self._last_seen = commit
-
-    def _head(self) -> _Commit:
-        # Versions are consecutive, so a few probes find the newest without listing them all.
-        version, stride = self._last_seen.version, 1
-        while stride:
-            if self._record(version + stride).exists():
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version > self._last_seen.version:
-            self._last_seen = _Commit(**json.loads(self._record(version).read_text()))
-        return self._last_seen
-
-    def _record(self, version: int) -> SharedPath:
-        return self._commits / f"{version:012d}.json"
+        self._log.commit(head, schema.jsonValue(), added, sorted(replaced), step)
+        self._retired_at |= dict.fromkeys(replaced & self._own_files.keys(), time.time())
+        self.free_own_files()
 
 
 class SummaryTable:
@@ -228,16 +298,13 @@ class SummaryTable:
     same result for any grouping and order of the partials, and must accept its own output.
     """
 
-    def __init__(self, partials: Table, merge: Transform, compact_after: int = 32):
+    def __init__(self, partials: Table, merge: Transform):
         self.partials = partials
         self._merge = merge
-        self._compact_after = compact_after
 
     def add(self, summaries: DataFrame, step: Step | None = None) -> SummaryTable:
         """Merge ``summaries`` into the table, unless ``step`` has been taken."""
-        self.partials.append(summaries, step)
-        if len(self.partials.small_folders()) > self._compact_after:
-            self.partials.compact(self._merge)
+        self.partials.append(summaries, step, fold=self._merge)
         return self
 
     def read(self) -> DataFrame:
@@ -250,6 +317,26 @@ class SummaryTable:
         return self
 
 
+def _partition_of(file: str) -> str:
+    """The partition value in a file's path; empty in a table without partitions."""
+    return unquote(posixpath.dirname(file).partition("/")[2].partition("=")[2])
+
+
+def _below_data(uri: str) -> str:
+    return "".join(unquote(uri).rpartition(f"/{_WRITE_COLUMN}=")[1:]).removeprefix("/")
+
+
+def _fewest_paths(files: Collection[str], known: dict[str, DataFile]) -> list[str]:
+    """Name a folder in place of its files where all of them are wanted: it is listed at once."""
+    wanted = Counter(map(posixpath.dirname, files))
+
+    def shortest(file: str) -> str:
+        folder = posixpath.dirname(file)
+        return folder if file in known and known[file].in_folder == wanted[folder] else file
+
+    return list(dict.fromkeys(map(shortest, files)))
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     known = {column.name: column.dataType for column in stored}

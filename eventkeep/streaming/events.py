@@ -23,10 +23,17 @@ from eventkeep.streaming.runner import StreamRunner
 
 
 def ingest_events(
-    events: DataFrame, raw: Table, rollup: SummaryTable, runner: StreamRunner
+    events: DataFrame,
+    raw: Table,
+    rollup: SummaryTable,
+    runner: StreamRunner,
+    rejects: Table | None = None,
 ) -> None:
-    """Add each batch to the raw table and, as summaries of its rows alone, to the rollup."""
-    runner.run(events, lambda batch, step: store_events(batch, raw, rollup, step))
+    """Add each batch to the raw table and, as summaries of its rows alone, to the rollup.
+
+    With ``rejects``, events are checked first, and the unfit ones go there instead.
+    """
+    runner.run(events, lambda batch, step: store_events(batch, raw, rollup, step, rejects))
 
 
 def maintain_rollup(events: DataFrame, rollup: SummaryTable, runner: StreamRunner) -> None:
@@ -72,7 +79,6 @@ class RetentionTracker:
         days = [day for (day,) in arrived.select("event_date").distinct().collect()]
         reach = range(-self._days, self._days + 1)
         near = {day + timedelta(days=offset) for day in days for offset in reach}
-        mondays = {(day - timedelta(days=day.weekday())).isoformat() for day in near}
-        weeks = self._user_days.partitions()
-        folders = [folder for folder, week in weeks.items() if week in mondays]
-        return self._user_days.read(folders).drop("week").join(arrived, "user_id", "left_semi")
+        mondays = {day - timedelta(days=day.weekday()) for day in near}
+        known = self._user_days.read_partitions(mondays).drop("week")
+        return known.join(arrived, "user_id", "left_semi")

@@ -4,13 +4,15 @@ Each takes the stream that ``Topic.subscribe`` returns. An invalid message never
 it goes to a reject table with its position, its payload and the reason.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.functions.times import utc_instant, week_of
-from eventkeep.operators.joins import unmatched
+from eventkeep.functions.times import day_of, duration, floor_time, time_literal
+from eventkeep.operators.joins import lookup, unmatched
 from eventkeep.operators.messages import (
     EVENT_IDENTITY,
     POSITION,
@@ -25,12 +27,13 @@ from eventkeep.sources.scratch import cached
 from eventkeep.sources.tables import Step, SummaryTable, Table
 from eventkeep.streaming.runner import BatchHandler, StreamRunner
 
-_SALTS = 1024
+# The most time ranges that a scan is given to skip rows by.
+_SCAN_RANGES = 32
 
 
 def distinct_login_table(spark: SparkSession, path: str) -> Table:
-    """A login table divided by week, so that looking for an earlier copy reads little."""
-    return Table(spark, path, partition_by="week", sort_by=["exact_time"])
+    """A login table divided by day, so that looking for an earlier copy reads little."""
+    return Table(spark, path, partition_by="event_date", sort_by=["exact_time"])
 
 
 def hourly_login_table(spark: SparkSession, path: str) -> SummaryTable:
@@ -53,17 +56,15 @@ def consume_distinct_logins(
     """Land each event once in a ``distinct_login_table``, however late its copies come.
 
     The table itself is the memory, so no state store grows with it. Copies share their event's
-    time, so a batch is compared only with the weeks that its own events fall in.
+    time, so a batch is compared only with the stretches of time that its own events fall in.
     """
 
     def land(valid: DataFrame, step: Step) -> None:
         events = valid.select(*event_identity()).distinct()
-        events = events.withColumn("week", week_of("exact_time"))
-        if logins.exists():
-            # One row per calendar week.
-            weeks = [week for (week,) in events.select("week").distinct().collect()]
-            landed = logins.read().where(F.col("week").isin(weeks))
-            events = unmatched(events, landed, EVENT_IDENTITY)
+        events = events.withColumn("event_date", day_of("exact_time"))
+        if logins.exists() and (spans := _hourly_spans(events)):
+            landed = logins.read_partitions({first.date() for first, _ in spans})
+            events = unmatched(events, landed.where(_in_spans(spans)), EVENT_IDENTITY)
         logins.append(with_login_time(events), step)
 
     _consume(decode(messages), rejects, runner, land)
@@ -76,36 +77,37 @@ def consume_logins_within_horizon(
     runner: StreamRunner,
     horizon: timedelta = timedelta(hours=1),
 ) -> None:
-    """Land events, dropping the copies that reach the topic within ``horizon`` of the first.
+    """Land events, dropping the copies that reach the topic within ``horizon`` of another.
 
-    Spark's state store remembers only that stretch of broker time. An event's own timestamp plays
-    no part in forgetting, but the stream has to follow ``appended_at``: a message that is more than
-    ``horizon`` behind those of earlier batches is discarded as late.
+    Broker time is cut into periods as long as the horizon, and an event lands unless it was seen
+    in the same period or the one before. A small table beside ``logins`` remembers the last two
+    periods of each partition. No message is ever too late: one from a lagging partition lands
+    unless a copy is still remembered. An event's own timestamp plays no part in forgetting, and if
+    the stream follows ``appended_at``, neither do its batch cuts.
     """
-    # A reject is keyed by its position, so that it passes as a copy of nothing.
-    reject_position = F.when(F.isnotnull("reason"), F.struct(*POSITION))
-    keyed = decode(messages).select(
-        *POSITION,
-        "payload",
-        "reason",
-        *event_identity(),
-        reject_position.alias("reject_position"),
-        utc_instant(F.col("appended_at")).alias("arrival"),
-        F.pmod(F.hash(*POSITION), _SALTS).alias("salt"),
-    )
-    # Streaming deduplication does not combine before its shuffle. The salted pass spreads a flood
-    # of copies over many tasks, and leaves the second pass at most one copy per salt.
-    identity = [*EVENT_IDENTITY, "reject_position"]
-    firsts = (
-        keyed.withWatermark("arrival", f"{horizon.total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark([*identity, "salt"])
-        .dropDuplicatesWithinWatermark(identity)
-    )
+    recent = Table(logins.spark, f"{logins.path}/recent_events")
+    sighting = [*EVENT_IDENTITY, "period"]
+
+    def also_in(sightings: DataFrame, *shifts: int) -> DataFrame:
+        periods = F.array(*(F.col("period") + duration(horizon * shift) for shift in shifts))
+        return sightings.select(*EVENT_IDENTITY, F.explode(periods).alias("period"))
 
     def land(valid: DataFrame, step: Step) -> None:
-        logins.append(with_login_time(valid.select(*EVENT_IDENTITY)), step)
+        period = floor_time(F.col("appended_at"), horizon).alias("period")
+        seen = valid.select(*event_identity(), period, "msg_partition").distinct()
+        remembered = recent.read_or_empty(seen.schema)
+        covered = also_in(remembered, -1, 0, 1).union(also_in(seen, 1))
+        firsts = seen.select(sighting).distinct().join(covered, sighting, "left_anti")
+        # The events go first: once they are remembered, none of them looks new.
+        logins.append(with_login_time(firsts.drop("period")), step)
+
+        known = remembered.union(seen)
+        clocks = known.groupBy("msg_partition").agg(F.max("period").alias("newest"))
+        timed = lookup(known, clocks, ["msg_partition"], "inner")
+        current = timed.where(F.col("period") >= F.col("newest") - duration(horizon))
+        recent.replace(current.drop("newest").distinct(), step=step)
 
-    _consume(firsts, rejects, runner, land)
+    _consume(decode(messages), rejects, runner, land)
 
 
 def track_login_metrics(
@@ -120,10 +122,11 @@ def track_login_metrics(
 
 
 def store_messages(messages: DataFrame, store: Table, runner: StreamRunner) -> None:
-    """Keep every message as it is, valid or not, with the ``batch_no`` that took it."""
+    """Keep every message as it is, valid or not, with a rising ``batch_no`` for each write."""
 
     def land(batch: DataFrame, step: Step) -> None:
-        store.append(batch.withColumn("batch_no", F.lit(step.number).cast("bigint")), step)
+        batch_no = F.lit(step.number << 32 | step.part).cast("bigint")
+        store.append(batch.withColumn("batch_no", batch_no), step)
 
     runner.run(messages, land)
 
@@ -131,8 +134,6 @@ def store_messages(messages: DataFrame, store: Table, runner: StreamRunner) -> N
 def _consume(decoded: DataFrame, rejects: Table, runner: StreamRunner, land: BatchHandler) -> None:
     def split(batch: DataFrame, step: Step) -> None:
         if rejects.has_taken(step):
-            # Both tables have this replayed batch, but Spark saves state only for a computed one.
-            batch.write.format("noop").mode("overwrite").save()
             return
         with cached(batch):
             land(accepted(batch), step)
@@ -141,3 +142,21 @@ def _consume(decoded: DataFrame, rejects: Table, runner: StreamRunner, land: Bat
     # Only rejects need their payload, so the others' is dropped before the batch is cached.
     rejected_payload = F.when(F.isnotnull("reason"), F.col("payload"))
     runner.run(decoded.withColumn("payload", rejected_payload), split)
+
+
+def _hourly_spans(events: DataFrame) -> list[tuple[datetime, datetime]]:
+    """The first and last ``exact_time`` of each calendar hour that has events, in order."""
+    by_hour = events.groupBy(floor_time(F.col("exact_time"), timedelta(hours=1)))
+    spans = by_hour.agg(F.min("exact_time"), F.max("exact_time")).toArrow()
+    return sorted(zip(spans[1].to_pylist(), spans[2].to_pylist()))
+
+
+def _in_spans(spans: list[tuple[datetime, datetime]]) -> Column:
+    """A short condition that holds in all spans, and leaves out the widest gaps between them."""
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = sorted(by_gap[: _SCAN_RANGES - 1])
+    ranges = [
+        F.col("exact_time").between(time_literal(spans[start][0]), time_literal(spans[end - 1][1]))
+        for start, end in zip([0, *cuts], [*cuts, len(spans)])
+    ]
+    return reduce(or_, ranges)

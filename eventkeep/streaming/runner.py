@@ -1,18 +1,45 @@
 """Running a stream batch by batch, with progress that outlives the run."""
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from eventkeep.operators.ordering import number_rows
 from eventkeep.sources.filesystem import SharedPath
+from eventkeep.sources.scratch import working_tables
 from eventkeep.sources.tables import Step
 
 BatchHandler = Callable[[DataFrame, Step], object]
 
 
+@dataclass(frozen=True)
+class BatchLimit:
+    """The most rows that a job is handed at once. More are cut into ranges of ``order``.
+
+    Rows that tie in ``order`` must be copies of each other, so that a replay cuts the same way.
+    """
+
+    rows: int
+    order: tuple[str, ...]
+
+    def __post_init__(self):
+        if self.rows < 1:
+            raise ValueError("a batch must be allowed at least one row")
+
+    def hand_over(self, batch: DataFrame, step: Step, handle: BatchHandler) -> None:
+        with working_tables(batch.sparkSession) as keep:
+            # The files are in order, so each range reads only its own.
+            numbered = keep(number_rows(batch, self.order, "_row"))
+            for part in range(max(math.ceil(numbered.count() / self.rows), 1)):
+                in_part = F.col("_row").between(part * self.rows + 1, (part + 1) * self.rows)
+                handle(numbered.where(in_part).drop("_row"), step._replace(part=part))
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Where a streaming job keeps its progress, and how often it looks for input.
@@ -23,6 +50,7 @@ class StreamRunner:
 
     checkpoint: str
     every: str | None = None
+    limit: BatchLimit | None = None
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Call ``handle`` with each batch and a step that names it.
@@ -32,11 +60,15 @@ class StreamRunner:
         """
         spark = stream.sparkSession
         progress = SharedPath(spark, self.checkpoint)
+        self._note_limit(progress)
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start from 0 in every new checkpoint, so the step carries the query's id.
             query_id = json.loads((progress / "metadata").read_text())["id"]
-            handle(batch, Step(query_id, batch_id))
+            if self.limit:
+                self.limit.hand_over(batch, Step(query_id, batch_id), handle)
+            else:
+                handle(batch, Step(query_id, batch_id))
 
         self._await(stream.writeStream.foreachBatch(handle_batch))
         if not (progress / "commits").names():
@@ -47,6 +79,15 @@ class StreamRunner:
         """Append the stream's rows to a Parquet folder with Spark's own exactly-once file sink."""
         self._await(stream.writeStream.format("parquet").option("path", path))
 
+    def _note_limit(self, progress: SharedPath) -> None:
+        """A batch that was stopped half-way must be cut as before, or its parts would overlap."""
+        note = progress / "batch_limit"
+        before = note.read_text() if note.exists() else str(None)
+        if before != str(self.limit):
+            if set((progress / "offsets").names()) - set((progress / "commits").names()):
+                raise ValueError(f"finish the stopped batch with its limit first: {before}")
+            note.write_text(str(self.limit))
+
     def _await(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -28,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -66,3 +68,9 @@ def configure(spark):
 def many_partitions(configure):
     """Keeps small data spread over all shuffle partitions, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def one_row_per_file(configure):
+    """Makes a small bulk load leave many files, as a large one would."""
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
@@ -66,8 +67,10 @@ def run_with_stops(job: Callable[[], object]):
     commit = Table._commit
 
     def commit_between_stops(table, schema, added, replaced, step):
-        attempts[table.path, step] += 1
-        if attempts[table.path, step] == 1:
+        # A step that is named after the clock is the same change on every attempt.
+        change = table.path, step and step._replace(name=re.sub(r"\d{19}", "", step.name))
+        attempts[change] += 1
+        if attempts[change] == 1:
             raise RuntimeError(_STOP_MESSAGE)
         commit(table, schema, added, replaced, step)
         if step is not None:
@@ -85,6 +88,13 @@ def run_with_stops(job: Callable[[], object]):
                 return result
 
 
+def files_replaced(table: Table, job: Callable[[], object]) -> int:
+    """How many of its files a table loses to ``job``, which is run with stops."""
+    before = set(table.files())
+    run_with_stops(job)
+    return len(before - set(table.files()))
+
+
 def _sorted(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])

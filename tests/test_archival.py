@@ -1,15 +1,18 @@
 import json
 from datetime import timedelta
+from functools import partial
 from unittest import mock
 
 import pytest
 
 from eventkeep.operators.archival import ArchivalRule, document_id_pages
+from eventkeep.operators.documents import document_leaves
 from eventkeep.plans import archival
+from eventkeep.queries.archival import doc_import_all_fields
 from eventkeep.queries.workspace import read
 from eventkeep.schemas import ARCHIVED_DOCS, DOC_EXPORT_LINES, USER_DOCS
 from eventkeep.sources.exports import ReportFolder
-from tests.support import at, column_of, rows_of, run_with_stops
+from tests.support import at, column_of, files_replaced, rows_of, run_with_stops
 
 # The cutoffs are January 31 and February 16, at midnight.
 RULE = ArchivalRule(at("2024-03-01"))
@@ -63,7 +66,7 @@ def test_a_run_that_stops_anywhere_still_moves_and_reports(live, archive, report
         assert set(ids) == {"d0", *MOVED, *STAYING}
         return archival.archive_inactive_users(live, archive, reports, RULE)
 
-    assert column_of(run_with_stops(run), "_id") == MOVED
+    run_with_stops(run)
     assert column_of(live.read(), "_id") == STAYING
     stored = rows_of(archive.read(), "_id", "event_time", "tags", "note")
     assert [row[0] for row in stored] == ["d0", *MOVED]
@@ -83,7 +86,8 @@ def test_a_stop_just_before_the_report_does_not_lose_it(live, archive, reports,
 def test_a_document_that_arrives_during_a_run_is_not_deleted(spark, live, archive, reports):
     arrival = spark.createDataFrame([document("new", 1, "2024-03-01", None)], USER_DOCS.schema)
     with mock.patch.object(reports, "stage", side_effect=lambda *_: live.append(arrival)):
-        archival.archive_inactive_users(live, archive, reports, RULE)
+        moved = archival.archive_inactive_users(live, archive, reports, RULE)
+    assert column_of(moved, "_id") == MOVED
     assert column_of(live.read(), "_id") == [*STAYING, "new"]
 
 
@@ -93,9 +97,9 @@ def test_nobody_inactive_means_no_report(live, table, reports):
 
 
 def test_new_ids_are_appended_without_rewriting_the_archive(live, archive):
-    (original,) = archive.folders()
+    original = set(archive.files())
     archival.upsert_documents(archive, live.read().where("_id > 'd1'"))
-    assert original in archive.folders() and archive.read().count() == 10
+    assert original < set(archive.files()) and archive.read().count() == 10
 
 
 def test_a_restore_that_stops_anywhere_doubles_nothing(live, archive):
@@ -105,6 +109,29 @@ def test_a_restore_that_stops_anywhere_doubles_nothing(live, archive):
     assert archival.restore_returning_users(live, archive, RULE).isEmpty()
 
 
+def test_a_restore_does_not_make_the_next_run_erase_notes(live, archive, reports):
+    archival.restore_returning_users(live, archive, RULE)
+    archival.archive_inactive_users(live, archive, reports, ArchivalRule(at("2024-04-01")))
+    noted = archive.read().where("note IS NOT NULL")
+    assert rows_of(noted, "_id", "note") == [("d0", "old"), ("d1", "keep")]
+
+
+def test_a_report_whose_delete_never_happened_is_not_published(live, archive, reports):
+    with mock.patch.object(live, "replace", side_effect=OSError), pytest.raises(OSError):
+        archival.archive_inactive_users(live, archive, reports, RULE)
+    archival.archive_inactive_users(live, archive, reports, ArchivalRule(at("2024-03-02")))
+    assert rows_of(reports.read(archival.REPORT_SCHEMA)) == [("2024-03-02", 6)]
+
+
+def test_changes_rewrite_only_the_files_they_touch(one_row_per_file, live, archive, reports):
+    one = live.read().where("_id = 'd4'")
+    assert len(live.files()) == 9
+    assert files_replaced(live, lambda: archival.upsert_documents(live, one)) == 1
+    assert files_replaced(live, lambda: archival.delete_documents(live, one)) == 1
+    run = partial(archival.archive_inactive_users, live, archive, reports, RULE)
+    assert files_replaced(live, run) == len(MOVED)
+
+
 def test_catching_up_equals_running_day_by_day(spark, awkward_dir, table, tmp_path):
     def collections(name):
         return (
@@ -156,3 +183,50 @@ def test_export_lines_are_numbered_through_split_files(spark, configure, tmp_pat
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
     lines = archival.read_export_files(spark, str(tmp_path))
     assert rows_of(lines) == [(number, str(number)) for number in range(1, 301)]
+
+
+def leaves_in_python(texts: list[str]) -> list[tuple]:
+    stored = {}
+    for text in texts:
+        try:
+            fields = json.loads(text, parse_constant=int)
+            if isinstance(fields["_id"]["$oid"], str):
+                stored.setdefault(fields["_id"]["$oid"], {}).update(fields)
+        except (ValueError, TypeError, KeyError):
+            pass
+
+    def leaves(path, value):
+        if value and isinstance(value, (dict, list)):
+            for key, inner in value.items() if isinstance(value, dict) else enumerate(value):
+                yield from leaves(f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}", inner)
+        elif isinstance(value, bool):
+            yield path, "boolean", json.dumps(value), None
+        elif isinstance(value, (int, float)):
+            yield path, "number", None, float(value)
+        else:
+            kind = {str: "string", dict: "object", list: "array"}.get(type(value), "null")
+            yield path, kind, value if kind == "string" else None, None
+
+    return sorted((name, *leaf) for name, fields in stored.items() for leaf in leaves("", fields))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_a_whole_import_keeps_every_value(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    texts = [text for _, text in rows_of(read(spark, data_dir, DOC_EXPORT_LINES))]
+    assert rows_of(doc_import_all_fields(spark, data_dir)) == leaves_in_python(texts)
+
+
+def test_a_whole_import_in_pieces_and_twice_equals_one(spark, table):
+    # The second and the last line are broken on purpose.
+    texts = [
+        '{"_id": {"$oid": "a"}, "a/b~": [1.5, [], {"x": null}], "K": true, "k": {"o": 1}, "": {}}',
+        "[]",
+        '{"_id": {"$oid": "a"}, "k": {"new": "2"}, "K": null, "big": 12345678901234567890123}',
+        "{",
+    ]
+    lines = spark.createDataFrame(list(enumerate(texts)), DOC_EXPORT_LINES.schema)
+    for piece in ("line_no < 2", "line_no >= 2", "line_no >= 2"):
+        archival.apply_whole_export(lines.where(piece), table("whole"), table("rejects"))
+    assert rows_of(document_leaves(table("whole").read())) == leaves_in_python(texts)
+    assert column_of(table("rejects").read(), "line_no") == [1, 3]

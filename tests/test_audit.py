@@ -113,3 +113,17 @@ def test_exports_split_at_midnight_and_a_rerun_replaces_them(spark, tmp_path):
 
     assert exported_ids(log) == [[], ["0", "1"], ["2"]]
     assert exported_ids(log.where("id = 1")) == [[], ["1"], []]
+
+
+def test_a_feed_without_time_and_actor_is_stamped_and_exported(updates, table, tmp_path):
+    bare = updates.drop("changed_at", "changed_by")
+    audit.run_audit_day(bare, table("log"), str(tmp_path), DAY)
+    audit.run_audit_day(bare, table("log"), str(tmp_path), RUN_TIME)
+    records = records_of(tmp_path / EXPORT)
+    assert len(records) == 5 and all(at(record[2]) == DAY and record[3] for record in records)
+
+
+def test_rows_without_a_time_are_exported_last(spark, tmp_path):
+    rows = [(1, 1, None, "app", "name", "a", "b"), (2, 1, DAY, "app", "name", "b", "c")]
+    name = audit.export_whole_log(spark.createDataFrame(rows, USERS_AUDIT.schema), str(tmp_path))
+    assert [record[0] for record in records_of(tmp_path / name)] == ["2", "1"]

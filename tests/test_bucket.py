@@ -7,7 +7,7 @@ from eventkeep.operators import objects
 from eventkeep.plans import bucket as jobs
 from eventkeep.schemas import BUCKET_OBJECTS, OBJECT_REQUESTS
 from eventkeep.sources.files import write_files
-from tests.support import at, column_of, plan_of, rows_of, run_with_stops
+from tests.support import at, column_of, files_replaced, plan_of, rows_of, run_with_stops
 
 NOW = at("2024-01-02")
 
@@ -72,7 +72,7 @@ def test_puts_are_carried_out_once_despite_stops(bucket, puts, table):
     run_with_stops(lambda: jobs.store_puts(puts, bucket, table("rejects"), NOW))
     jobs.store_puts(puts, bucket, table("rejects"), NOW)
     stored = rows_of(bucket.read(), "write_seq", "object_key", "content")
-    assert stored[4:] == [(5, "ahead", b"1"), (6, "ahead", b"2"), (7, "_c", b"")]
+    assert stored[4:] == [(5, "ahead", b"1"), (6, "ahead", b"2"), (10, "_c", b"")]
     assert column_of(table("rejects").read(), "reason") == ["no_content", "no_file_name", "no_path"]
 
 
@@ -92,3 +92,52 @@ def test_a_key_expires_at_the_fourth_midnight_with_all_its_versions(bucket):
 def test_reports_on_a_stored_bucket_do_not_read_its_contents(bucket):
     for report in (objects.catalog_entries, objects.storage_by_day, objects.duplicate_content):
         assert "content#" not in plan_of(report(bucket.read()))
+
+
+def test_expiry_rewrites_only_the_days_of_expired_keys(bucket):
+    assert len(bucket.files()) == 3
+    assert files_replaced(bucket, lambda: jobs.expire_objects(bucket, NOW)) == 1
+    assert column_of(bucket.read(), "write_seq") == [1, 2, 4]
+
+
+def test_a_download_reads_only_the_wanted_key_of_the_wanted_file(spark, bucket, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    wanted = spark.createDataFrame([("logs/a", 2)], "object_key string, write_seq bigint")
+    contents = jobs.with_contents(wanted, bucket)
+    assert len(contents.inputFiles()) == 1 and "hashpartitioning" not in plan_of(contents)
+    assert "GreaterThanOrEqual(object_key,logs/a)" in plan_of(contents)
+    assert column_of(contents, "content") == [b"new"]
+
+
+def test_downloads_go_to_exactly_the_chosen_paths(spark, bucket, tmp_path):
+    target = tmp_path / "target"
+    target.mkdir()
+    (target / "Report.pdf").write_text("stale")
+    requests = [
+        ("../escape", "Report.pdf", "written"),
+        ("ahead", "../up", "refused"),
+        ("ahead", "a//b", "refused"),
+        ("ahead", "twice", "refused"),
+        ("ahead", "я" * 128, "refused"),
+        ("logs", "Report.pdf", "missing"),
+        ("logs/a", "50% Done/Ж.txt", "written"),
+        ("logs/a", "twice", "refused"),
+    ]
+    frame = spark.createDataFrame([x[:2] for x in requests], ["object_key", "target_path"])
+    assert rows_of(jobs.download_to_paths(bucket, frame, str(target)).drop("write_seq")) == requests
+    files = {str(x.relative_to(target)): x.read_bytes() for x in target.rglob("*") if x.is_file()}
+    assert files == {"Report.pdf": b"", "50% Done/Ж.txt": b"new"}
+
+
+def test_a_rollback_adds_the_old_bytes_once(bucket):
+    def roll_back():
+        return jobs.roll_back(bucket, at("2023-01-01"), NOW)
+
+    assert rows_of(run_with_stops(roll_back)) == [
+        ("../escape", "unchanged", 3),
+        ("ahead", "newer", None),
+        ("logs/a", "restored", 1),
+    ]
+    assert "restored" not in column_of(roll_back(), "action")
+    versions = rows_of(bucket.read(), "write_seq", "object_key", "content")
+    assert versions[4:] == [(5, "logs/a", b"old")]

@@ -57,7 +57,14 @@ def test_event_commands(run, check):
     check("events-metrics ./rollup", event_store_sql.UNEXPIRED_METRICS)
     run("table-compact ./raw")
     check("table-show ./raw", event_store_sql.UNEXPIRED_EVENTS, "user_id, event_time")
-    assert "event_date=2024-04-01" in run("table-retired ./raw")
+    assert "event_date=2024-04-01" in run("table-retired ./raw --grace-hours 0")
+
+
+def test_a_checked_load_needs_no_repair(run, check):
+    for _ in range(2):
+        run("events-load @user_events ./raw ./rollup ./unfit")
+    assert "2024" not in run(f"events-repair ./raw ./rollup {NOW}")
+    check("events-metrics ./rollup", event_store_sql.DAILY_METRICS)
 
 
 def test_the_nightly_command(check):
@@ -65,10 +72,10 @@ def test_the_nightly_command(check):
 
 
 def test_relay_commands(run, check):
-    run("table-import @login_outbox ./outbox")
+    run("relay-import @login_outbox ./outbox")
     run("relay-publish ./outbox ./topic ./unsendable")
     assert run("relay-publish ./outbox ./topic ./unsendable") == "sent 0 messages\n"
-    run("relay-consume ./topic ./logins ./rejects ./progress")
+    run("relay-consume ./topic ./logins ./rejects ./progress --messages-per-batch 60")
     check("table-show ./logins", f"{relay_sql.FITTING_LOGINS} AND NOT sent_to_kafka")
     run("relay-consume-distinct @topic_messages ./distinct ./rejects ./other_progress")
     check("table-show ./distinct", consumers_sql.DISTINCT_LOGINS, "username, exact_time")
@@ -87,6 +94,8 @@ def test_document_import(run, table, tmp_path):
     (tmp_path / "export.jsonl").write_text('{"_id": {"$oid": "a"}, "user_id": 1}\n\n')
     run("documents-import ./export.jsonl ./docs ./rejects")
     assert rows_of(table("docs").read(), "_id", "user_id") == [("a", 1)]
+    run("documents-import-whole ./export.jsonl ./whole ./rejects")
+    assert '{"_id":{"$oid":"a"},"user_id":1}' in run("table-show ./whole")
     assert rows_of(table("rejects").read()) == [(2, "", "malformed")]
 
 
@@ -101,12 +110,16 @@ def test_user_and_audit_commands(spark, run, check, awkward_dir, tmp_path):
     exported = read_exports(spark, str(tmp_path / "exports"), names).select(*AUDIT_COLUMNS)
     assert_matches_sql(exported, audit_sql.EXPORT_OF_EXTENDED_LOG, awkward_dir)
 
+    run("table-import @app_users ./edited")
+    assert "2024-08-02" in run(f"users-edit @user_updates ./edited ./edits ./exports {NOW}")
+    check("table-show ./edited", users_sql.UPDATED_USERS, "id, name")
+
     run("table-import @app_users ./more_users")
     run(f"users-insert @user_inserts ./more_users ./rejects {NOW}")
     check("table-show ./more_users", users_sql.USERS_AFTER_INSERT)
 
 
-def test_bucket_commands(run, check, tmp_path):
+def test_bucket_commands(spark, run, check, tmp_path):
     run("bucket-import @bucket_objects ./bucket")
     run(f"bucket-expire ./bucket {NOW}")
     run(f"bucket-prune ./bucket {NOW}")
@@ -118,6 +131,11 @@ def test_bucket_commands(run, check, tmp_path):
     assert run("bucket-exists ./bucket note") == "False\n"
     run("bucket-download ./bucket ./target --prefix note")
     assert [file.read_text() for file in (tmp_path / "target").iterdir()] == ["hello"]
+    requests = spark.sql("SELECT 'note.txt' AS object_key, 'My Note' AS target_path")
+    requests.write.parquet(str(tmp_path / "requests"))
+    run("bucket-download-to ./bucket ./requests ./chosen")
+    assert (tmp_path / "chosen" / "My Note").read_text() == "hello"
+    assert "newer" in run("bucket-roll-back ./bucket 2024-01-01T00:00 --prefix note")
     assert "true| true" in run("bucket-verify ./source ./new_bucket ./copies")
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from eventkeep.operators import activity, retention, rollup
 from eventkeep.plans import event_store
+from eventkeep.queries.event_store import raw_events_compact
 from eventkeep.schemas import USER_EVENTS
-from tests.support import at, column_of, rows_of, run_with_stops
+from eventkeep.sources.tables import ReusedLabelError, Step
+from tests.support import at, column_of, rows_of, run_with_stops, sql_rows
 
 JAN = {day: date(2024, 1, day) for day in range(1, 10)}
 
@@ -72,21 +74,21 @@ def test_a_visit_survives_exactly_thirty_minutes_and_midnight(spark):
 
 def test_raw_expiry_is_inclusive_and_rewrites_only_the_cutoff_day(events, raw):
     event_store.store_raw_events(events, raw)
-    later_days = {folder for folder, day in raw.partitions().items() if day > "2024-01-01"}
+    later_days = {file for file, day in raw.partitions().items() if day > "2024-01-01"}
     for _ in range(2):
         run_with_stops(lambda: event_store.expire_raw_events(raw, at("2024-01-31 10:00")))
         assert column_of(raw.read(), "event_time")[0] == at("2024-01-01 11:00")
         assert raw.read().count() == 6
-    assert later_days < set(raw.folders())
+    assert later_days < set(raw.files())
 
 
 def test_rollup_expiry_drops_a_day_on_its_180th_day(events, daily):
     daily.add(rollup.summarise_events(events))
     run_with_stops(lambda: event_store.expire_rollup(daily, date(2024, 6, 29)))
     assert rows_of(rollup.daily_metrics(daily.read())) == METRICS[2:]
-    folders = daily.partials.folders()
+    files = daily.partials.files()
     event_store.expire_rollup(daily, date(2024, 6, 29))
-    assert daily.partials.folders() == folders
+    assert daily.partials.files() == files
 
 
 def test_a_stopped_compaction_loses_and_doubles_nothing(events, daily):
@@ -113,3 +115,62 @@ def test_the_layout_report_finds_rows_out_of_order(events, table):
     event_store.store_raw_events(events, by_user)
     report = event_store.layout_report(by_user)
     assert rows_of(report, "event_date", "unsorted_rows")[0] == (JAN[1], 1)
+
+
+def test_a_night_loads_each_delivery_once_whatever_the_date(events, raw, daily):
+    logins, purchases = (events.where(f"event_type = '{kind}'") for kind in ("login", "purchase"))
+    for delivery, day in ((logins, 10), (purchases, 10), (logins, 11)):
+        event_store.run_nightly(delivery, raw, daily, at(f"2024-01-{day}"))
+    assert rows_of(rollup.daily_metrics(daily.read())) == METRICS
+    assert raw.read().count() == events.count()
+
+
+def test_another_backfill_needs_another_label(events, daily):
+    event_store.backfill_rollup(events.where("user_id = 1"), daily, at("2024-02-01"))
+    others = events.where("user_id > 1")
+    with pytest.raises(ReusedLabelError):
+        event_store.backfill_rollup(others, daily, at("2024-02-01"))
+    event_store.backfill_rollup(others, daily, at("2024-02-01"), label="the others")
+    assert rows_of(rollup.daily_metrics(daily.read())) == METRICS
+
+
+def test_unfit_events_reach_only_the_reject_table(spark, raw, daily, table):
+    last = at("2106-02-07 06:28:15.999")
+    rows = [
+        (2**32 - 1, "", 0, last),
+        (-1, None, 0, last),
+        (1, "a", 2**32, at("1969-12-31")),
+        (2, "a", 0, at("1969-12-31 23:59:59.5")),
+        (3, "a", 0, at("2106-02-07 06:28:16")),
+    ]
+    feed = spark.createDataFrame([(*row, None) for row in rows], USER_EVENTS.schema)
+    run_with_stops(lambda: event_store.store_events(feed, raw, daily, Step("a"), table("unfit")))
+    assert rows_of(raw.read(), "user_id", "event_time") == [(2**32 - 1, at("2106-02-07 06:28:15"))]
+    assert column_of(daily.read(), "total_actions") == [1]
+    reasons = ["null_field", "bad_number", "bad_time", "bad_time"]
+    assert rows_of(table("unfit").read()) == [(*x, None, why) for x, why in zip(rows[1:], reasons)]
+
+
+def test_a_repair_rebuilds_only_damaged_days_that_are_still_whole(events, raw, daily):
+    event_store.store_raw_events(events, raw)
+    daily.add(rollup.summarise_events(events.where("day(event_time) <= 8")))
+    daily.add(rollup.summarise_events(events.where("day(event_time) <= 2")))
+
+    def repair():
+        return event_store.repair_rollup(raw, daily, at("2024-01-31 12:00"))
+
+    assert column_of(run_with_stops(repair), "event_date") == [JAN[2], JAN[9]]
+    metrics = rows_of(rollup.daily_metrics(daily.read()))
+    assert metrics[2:] == METRICS[2:] and [row[-1] for row in metrics[:2]] == [4, 6]
+    assert repair().isEmpty()
+
+
+def test_compacting_weekly_inserts_leaves_one_sorted_file_a_day(spark, awkward_dir):
+    days = rows_of(raw_events_compact(spark, awkward_dir))
+    assert [day[:4] for day in days] == sql_rows(
+        """SELECT event_time::DATE, count(*), count(DISTINCT user_id), sum(points_spent)
+           FROM user_events GROUP BY ALL""",
+        awkward_dir,
+    )
+    assert max(day[4] for day in days) > 1
+    assert {(day[5], day[7]) for day in days} == {(1, 0)}

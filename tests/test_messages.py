@@ -4,9 +4,9 @@ import json
 import random
 from collections import Counter
 
-from eventkeep.operators.messages import decode
+from eventkeep.operators.messages import decode, to_logins
 from eventkeep.queries import relay, relay_sql
-from tests.support import rows_of, sql_rows
+from tests.support import at, column_of, rows_of, sql_rows
 
 PLAIN = b'{"user": "ann", "event": "login", "timestamp": 1704067207.9}'
 
@@ -90,3 +90,11 @@ def test_payloads_are_standard_json_with_exactly_three_keys(spark, awkward_dir):
     assert {tuple(body) for body in bodies} == {("user", "event", "timestamp")}
     expected = sql_rows(relay_sql.OUTBOX_MESSAGES, awkward_dir)
     assert Counter(tuple(body.values()) for body in bodies) == Counter(expected)
+
+
+def test_a_long_fraction_is_not_rounded_up_into_the_next_second(spark):
+    numbers = [b"1719835199.999999999", b"1719835199.99999999999999", b"4294967295.9999999"]
+    rows = [(PLAIN.replace(b"1704067207.9", number),) for number in numbers]
+    valid = decode(spark.createDataFrame(rows, "payload binary")).where("reason IS NULL")
+    seconds = ["2024-07-01 11:59:59", "2024-07-01 11:59:59", "2106-02-07 06:28:15"]
+    assert column_of(to_logins(valid), "event_time") == list(map(at, seconds))

@@ -141,6 +141,7 @@ SQL_OF = {
     objects.object_ingest: objects_sql.INGESTED_VERSIONS,
     objects.object_sync: objects_sql.SYNC_ACTIONS,
     objects.object_fetch: objects_sql.FETCHED_CONTENTS,
+    objects.object_rollback: objects_sql.ROLLED_BACK_KEYS,
     objects.object_expiry: objects_sql.LIVE_KEYS,
     objects.object_version_pruning: objects_sql.UNPRUNED_VERSIONS,
     objects.stream_object_catalog: objects_sql.CATALOG,

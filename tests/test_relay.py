@@ -1,5 +1,7 @@
+import os
 import uuid
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from eventkeep.plans import relay
 from eventkeep.schemas import LOGIN_OUTBOX
 from eventkeep.sources.database import Database
 from eventkeep.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
-from tests.support import at, column_of, plan_of, rows_of, run_with_stops
+from tests.support import at, column_of, files_replaced, plan_of, rows_of, run_with_stops
 
 NOON = at("2024-07-01 12:00:00.000001")
 
@@ -77,6 +79,27 @@ def test_a_stop_before_marking_sends_again_at_the_next_offsets(outbox, topic, ta
     assert offset_gaps(topic.read()).isEmpty()
 
 
+def test_publishing_leaves_the_files_of_sent_rows_alone(spark, topic, table, tmp_path):
+    outbox = relay.outbox_table(spark, str(tmp_path / "outbox"))
+    outbox.append(spark.createDataFrame([*OUTBOX, NAMELESS], LOGIN_OUTBOX.schema))
+    (sent,) = (file for file, flag in outbox.partitions().items() if flag == "true")
+    assert files_replaced(outbox, lambda: relay.publish_outbox(outbox, topic, table("bad"))) == 2
+    assert sent in outbox.files()
+    assert rows_of(outbox.read(), "username", "sent_to_kafka") == FLAGS_AFTER
+
+
+def test_publishing_does_not_read_earlier_messages(spark, topic):
+    messages = spark.range(2, numPartitions=1).selectExpr("X'00' AS payload")
+    topic.publish(messages)
+    (earlier,) = Path(topic.path).glob("part-*")
+    # The file is made unreadable on purpose.
+    earlier.write_bytes(b"not Parquet")
+    os.utime(earlier, (0, 0))
+    topic.publish(messages)
+    (later,) = set(Path(topic.path).glob("part-*")) - {earlier}
+    assert column_of(spark.read.parquet(str(later)), "msg_offset") == [2, 3]
+
+
 def test_only_the_missing_copies_are_resent_and_only_once(spark, topic):
     rows = [("a", "login", NOON, True)] * 3 + [("too old", "login", at("1969-01-01"), True)]
     flagged = spark.createDataFrame(rows, LOGIN_OUTBOX.schema)
@@ -102,6 +125,14 @@ def test_a_database_outbox_is_published_and_marked_in_place(spark, database, top
     assert rows_of(stored, "username", "sent_to_kafka") == FLAGS_AFTER
 
 
+def test_the_database_tells_names_apart_by_trailing_spaces(spark, database, topic, table):
+    rows = [("a", "login", NOON, False), ("a ", "login", NOON, None)]
+    database.insert("outbox", spark.createDataFrame(rows, LOGIN_OUTBOX.schema))
+    relay.publish_database_outbox(database, "outbox", topic, table("rejects"))
+    stored = database.scan("outbox", LOGIN_OUTBOX, "event_time")
+    assert rows_of(stored, "username", "sent_to_kafka") == [("a", True), ("a ", None)]
+
+
 @pytest.mark.parametrize("slices", [1, 4, 9])
 def test_a_scan_reads_every_row_once_in_even_slices(spark, database, slices):
     outliers = [None, at("1969-12-31 23:59:59.5"), at("2199-01-01")]

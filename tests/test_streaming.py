@@ -31,11 +31,11 @@ from eventkeep.queries import (
 )
 from eventkeep.queries.workspace import RUN_TIME, dataset_path, read
 from eventkeep.sources.datasets import stream_parquet
-from eventkeep.sources.topics import FolderTopic, paced_topic
+from eventkeep.sources.topics import FolderTopic
 from eventkeep.streaming import relay
 from eventkeep.streaming.catalog import ObjectCatalog
 from eventkeep.streaming.events import RetentionTracker, ingest_events
-from eventkeep.streaming.runner import StreamRunner
+from eventkeep.streaming.runner import BatchLimit, StreamRunner
 from eventkeep.streaming.users import ActivityTracker, UserReplica, audit_updates
 from tests.awkward_data import write_rows
 from tests.support import assert_matches_sql, at, column_of, rows_of, run_with_stops, sql_rows
@@ -60,7 +60,7 @@ def test_ingest(spark, tmp_path, file_by_file, runner, awkward_dir):
     raw = raw_event_table(spark, str(tmp_path / "raw"))
     daily = rollup_table(spark, str(tmp_path / "rollup"))
     run_with_stops(lambda: ingest_events(file_by_file(schemas.USER_EVENTS), raw, daily, runner))
-    assert len(daily.partials.folders()) == 3
+    assert len(daily.partials.files()) == 3
     assert_matches_sql(raw.read().drop("event_date"), event_store_sql.ALL_EVENTS, awkward_dir)
     metrics = rollup.daily_metrics(daily.read())
     assert_matches_sql(metrics, event_store_sql.DAILY_METRICS, awkward_dir)
@@ -101,7 +101,7 @@ def test_audit(table, file_by_file, runner, awkward_dir):
     run_with_stops(lambda: audit_updates(file_by_file(schemas.USER_UPDATES), log, runner))
     changes = log.read().select("update_seq", *AUDIT_COLUMNS)
     assert_matches_sql(changes.drop("id"), audit_sql.FIELD_CHANGES, awkward_dir)
-    ids = [n for folder in log.folders() for n in column_of(log.read([folder]), "id")]
+    ids = [n for file in log.files() for n in column_of(log.read([file]), "id")]
     assert ids == list(range(1, len(ids) + 1))
 
 
@@ -196,6 +196,7 @@ def test_the_horizon_remembers_across_restarts_and_then_forgets(spark, tmp_path,
         relay.consume_logins_within_horizon(topic.subscribe(), logins, rejects, runner)
     assert column_of(logins.read(), "username") == ["ann", "ann", "bob"]
     assert rejects.read().count() == len(arrivals)
+    assert set(column_of(table("a/recent_events").read(), "period")) == {at("2024-07-01 05:00")}
 
 
 def assert_within_horizon_limits(landed: dict[tuple, int], data_dir: str) -> None:
@@ -214,13 +215,29 @@ def assert_within_horizon_limits(landed: dict[tuple, int], data_dir: str) -> Non
 
 
 def test_the_horizon_holds_over_batches_and_stops(spark, awkward_dir, tmp_path, table, runner):
-    backlog = read(spark, awkward_dir, schemas.TOPIC_MESSAGES)
-    stream = paced_topic(backlog, str(tmp_path / "topic"), 110, ["appended_at"]).subscribe()
+    stream = FolderTopic(spark, dataset_path(awkward_dir, schemas.TOPIC_MESSAGES)).subscribe()
+    limit = BatchLimit(110, ("appended_at", *POSITION))
+    in_parts = StreamRunner(str(tmp_path / "parts"), limit=limit)
     logins, rejects = table("logins"), table("rejects")
-    run_with_stops(lambda: relay.consume_logins_within_horizon(stream, logins, rejects, runner))
+    run_with_stops(lambda: relay.consume_logins_within_horizon(stream, logins, rejects, in_parts))
     assert_within_horizon_limits(Counter(rows_of(logins.read(), *EVENT_IDENTITY)), awkward_dir)
     assert_matches_sql(rejects.read(), consumers_sql.REJECTED_MESSAGES, awkward_dir)
 
+    relay.consume_logins_within_horizon(stream, table("at_once"), rejects, runner)
+    assert rows_of(table("at_once").read()) == rows_of(logins.read())
+
+
+def test_a_lagging_partition_loses_no_message(spark, tmp_path, table, runner):
+    topic, logins, rejects = FolderTopic(spark, str(tmp_path / "topic")), table("a"), table("b")
+    payload = b'{"user": "%s", "event": "login", "timestamp": 1}'
+    ahead = [[(0, hour, at(f"2024-07-01 {hour}:00"), payload % b"ann")] for hour in (14, 15)]
+    behind = [(1, 0, at("2024-07-01 10:00"), payload % b"bob"), (1, 1, at("2024-07-01 10:00"), b"")]
+    for rows in (*ahead, behind, [(1, 2, at("2024-07-01 10:30"), payload % b"bob")]):
+        topic.extend(spark.createDataFrame(rows, schemas.TOPIC_MESSAGES.schema))
+        relay.consume_logins_within_horizon(topic.subscribe(), logins, rejects, runner)
+    assert column_of(logins.read(), "username") == ["ann", "bob"]
+    assert rows_of(rejects.read(), *POSITION) == [(1, 1)]
+
 
 def test_the_horizon_query_counts_copies_and_landings(spark, sample_dir):
     result = rows_of(consumers.stream_dedup_horizon(spark, sample_dir))
@@ -247,9 +264,18 @@ def test_a_backlog_is_drained_in_bounded_ordered_batches(
     assert max(Counter(batches).values()) <= math.ceil(len(rows) / 5)
 
 
-def test_a_paced_topic_is_laid_out_once(spark, awkward_dir, tmp_path):
-    backlog, path = read(spark, awkward_dir, schemas.TOPIC_MESSAGES), str(tmp_path / "topic")
-    files = paced_topic(backlog, path, 100, POSITION).read().inputFiles()
-    assert sorted(paced_topic(backlog, path, 100, POSITION).read().inputFiles()) == sorted(files)
-    with pytest.raises(ValueError, match="laid out for batches"):
-        paced_topic(backlog, path, 10, POSITION)
+def test_a_limited_consumer_survives_stops_and_takes_new_messages(spark, tmp_path, table):
+    topic, store = FolderTopic(spark, str(tmp_path / "topic")), table("store")
+    limited = StreamRunner(str(tmp_path / "progress"), limit=BatchLimit(3, POSITION))
+    for size in (7, 4):
+        topic.publish(spark.range(size, numPartitions=1).selectExpr("X'00' AS payload"))
+        run_with_stops(lambda: relay.store_messages(topic.subscribe(), store, limited))
+    offsets, batches = zip(*rows_of(store.read(), "msg_offset", "batch_no"))
+    assert offsets == tuple(range(11)) and list(Counter(batches).values()) == [3, 3, 1, 3, 1]
+
+
+def test_the_limit_cannot_change_in_the_middle_of_a_batch(messages, runner):
+    with pytest.raises(Exception, match="division by zero"):
+        runner.run(messages, lambda batch, step: 1 / 0)
+    with pytest.raises(ValueError, match="finish the stopped batch"):
+        StreamRunner(runner.checkpoint, limit=BatchLimit(3, POSITION)).run(messages, print)

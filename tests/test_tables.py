@@ -1,3 +1,5 @@
+import os
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -5,9 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventkeep.sources import scratch
-from eventkeep.sources.tables import ConcurrentWriteError, Step, SummaryTable
+from eventkeep.sources.tables import (
+    ConcurrentWriteError,
+    ReusedLabelError,
+    Step,
+    SummaryTable,
+    delivery_step,
+)
 from tests.support import column_of, rows_of, run_with_stops
 
+NO_GRACE = timedelta(0)
+
 
 @pytest.fixture
 def numbers(spark):
@@ -38,16 +48,48 @@ def test_a_step_is_taken_once(table, numbers):
 def test_a_stopped_write_is_invisible_and_listed_as_retired(table, numbers):
     run_with_stops(lambda: table("t").append(numbers(0, 2)))
     assert column_of(table("t").read(), "id") == [0, 1]
-    (retired,) = table("t").retired_folders()
-    assert Path(retired).is_dir()
+    assert table("t").retired_files() == []
+    (retired,) = table("t").retired_files(NO_GRACE)
+    assert Path(retired).is_file()
+
+
+def test_an_old_file_is_spared_until_it_has_been_out_of_use_long_enough(table, numbers, tmp_path):
+    (old,) = (tmp_path / "t/data" / file for file in table("t").append(numbers(0, 2)).files())
+    os.utime(old, (0, 0))
+    table("t").replace(numbers(2, 4))
+    assert table("t").retired_files() == []
+    assert table("t").retired_files(NO_GRACE) == [str(old)]
+
+
+def test_a_run_frees_what_it_wrote_and_replaced_and_nothing_else(table, numbers):
+    def rows(start):
+        return numbers(start, start + 2).withColumn("odd", F.col("id") % 2)
+
+    of_another_run = table("t", partition_by="odd").append(rows(0)).files()
+    stored = table("t").append(rows(2)).replace(rows(4))
+    assert len(stored.retired_files(NO_GRACE)) == 4
+    stored.free_own_files(NO_GRACE)
+    left = stored.retired_files(NO_GRACE)
+    assert [path.partition("/data/")[2] for path in left] == of_another_run
+    assert column_of(stored.read(), "id") == [4, 5]
+
+
+def test_a_delivery_is_known_by_its_rows_and_its_label(table, numbers):
+    def deliver(rows, label=None):
+        return table("t").append(rows, delivery_step(rows, label)).read().count()
 
+    assert deliver(numbers(0, 3)) == deliver(numbers(0, 3).orderBy(F.desc("id"))) == 3
+    assert deliver(numbers(0, 3), "again") == deliver(numbers(0, 3), "again") == 6
+    with pytest.raises(ReusedLabelError):
+        deliver(numbers(0, 4), "again")
 
-def test_a_rewrite_leaves_unaffected_writes_alone(table, numbers):
-    stored = table("t").append(numbers(0, 3)).append(numbers(3, 6))
-    first, second = stored.folders()
+
+def test_a_rewrite_leaves_unaffected_files_alone(spark, table):
+    stored = table("50% of a+table").append(spark.range(6, numPartitions=2))
+    first, second = stored.files()
     stored.rewrite(lambda rows: rows.where("id != 4"), affected=lambda rows: rows.where("id = 4"))
     assert column_of(stored.read(), "id") == [0, 1, 2, 3, 5]
-    assert first in stored.folders() and second not in stored.folders()
+    assert first in stored.files() and second not in stored.files()
 
 
 def test_columns_can_be_added_but_not_retyped(table, numbers):
@@ -59,7 +101,7 @@ def test_columns_can_be_added_but_not_retyped(table, numbers):
 
 def test_replacing_what_another_job_replaced_is_refused(table, numbers):
     slow = table("t").append(numbers(0, 3))
-    seen = slow.folders()
+    seen = slow.files()
     table("t").replace(numbers(5, 6))
     with pytest.raises(ConcurrentWriteError):
         slow.replace(numbers(9, 10), seen)
@@ -75,6 +117,41 @@ def test_compaction_keeps_rows_and_layout(table, numbers):
     assert rows_of(reopened.read()) == [(n, n % 2) for n in range(8)]
 
 
+def test_compaction_fills_files_to_the_target_and_then_rests(spark, table):
+    noise = F.sha2(F.col("id").cast("string"), 256).alias("noise")
+    part = F.when(F.col("id") == 0, "alone").when(F.col("id") % 9 > 0, "a/b %").alias("part")
+    stored = table("t", partition_by="part", sort_by=["id"])
+    for start in range(0, 3000, 300):
+        stored.append(spark.range(start, start + 300).select("id", noise, part))
+    (alone,) = (file for file, value in stored.partitions().items() if value == "alone")
+
+    sizes = run_with_stops(lambda: stored.compact(target_bytes=80_000)).sizes()
+    merged = [sizes[file] for file, value in stored.partitions().items() if value == "a/b %"]
+    assert 1 < len(merged) <= 1 + sum(merged) / 40_000 and len(sizes) == len(merged) + 2
+    assert alone in sizes and stored.compact(target_bytes=80_000).sizes() == sizes
+    assert column_of(stored.read(), "id") == list(range(3000))
+
+
+def test_after_fifty_batches_files_and_commit_records_are_still_small(table, numbers, tmp_path):
+    stored = table("t", partition_by="odd")
+    for batch in range(50):
+        rows = numbers(2 * batch, 2 * batch + 2).withColumn("odd", F.col("id") % 2)
+        stored.append(rows, Step("stream", batch))
+    reopened = table("t")
+    assert reopened.files() == stored.files() and len(stored.files()) <= 2 * 16
+    assert reopened.has_taken(Step("stream", 49))
+    assert column_of(reopened.read(), "id") == list(range(100))
+    assert sum(record.stat().st_size for record in (tmp_path / "t/commits").iterdir()) < 50 * 1200
+    assert all("odd=1" in file for file in reopened.read_partitions([1]).inputFiles())
+
+
+def test_working_tables_are_removed_with_their_block(spark, numbers):
+    with scratch.working_tables(spark) as keep:
+        (file,) = (Path(uri.removeprefix("file:")) for uri in keep(numbers(0, 3)).inputFiles())
+        assert file.exists()
+    assert not file.parent.parent.exists() and file.parent.parent.parent.exists()
+
+
 def test_a_partitioned_table_can_be_emptied(table, numbers):
     stored = table("t", partition_by="x").append(numbers(0, 2).withColumn("x", F.lit(1)))
     stored.rewrite(lambda rows: rows.where("false"))
@@ -85,7 +162,7 @@ def test_a_summary_table_compacts_itself(table, numbers):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("count").alias("count"))
 
-    counts = SummaryTable(table("t"), add_up, compact_after=2)
+    counts = SummaryTable(table("t", compact_after=2), add_up)
     for end in (1, 2, 3):
         counts.add(numbers(0, end).groupBy("id").count())
     assert rows_of(counts.partials.read()) == rows_of(counts.read()) == [(0, 3), (1, 2), (2, 1)]

@@ -1,7 +1,11 @@
-from eventkeep.plans.users import insert_users, update_users
+import pytest
+
+from eventkeep.operators.audit import AUDIT_COLUMNS, AUDITED_FIELDS
+from eventkeep.plans.users import insert_users, update_users, update_users_audited
 from eventkeep.queries.workspace import read
 from eventkeep.schemas import APP_USERS, USER_INSERTS, USER_UPDATES
-from tests.support import at, rows_of, run_with_stops
+from eventkeep.sources.tables import ReusedLabelError
+from tests.support import at, files_replaced, rows_of, run_with_stops
 
 NOW, EARLIER = at("2024-08-01 03:00"), at("2020-01-01")
 
@@ -22,6 +26,8 @@ def test_a_batch_is_inserted_once_with_ids_defaults_and_rejects(spark, table):
 
     run_with_stops(lambda: insert_users(inserts, users, table("rejects"), NOW, "monday"))
     insert_users(inserts, users, table("rejects"), NOW, "monday")
+    with pytest.raises(ReusedLabelError):
+        insert_users(inserts.union(inserts), users, table("rejects"), NOW, "monday")
 
     assert rows_of(users.read(), "id", "updated_at", "insert_seq") == [
         (5, EARLIER, None),
@@ -38,15 +44,15 @@ def test_a_batch_is_inserted_once_with_ids_defaults_and_rejects(spark, table):
 
 def test_merging_updates_equals_applying_them_one_by_one(spark, awkward_dir, table):
     snapshot, updates = read(spark, awkward_dir, APP_USERS), read(spark, awkward_dir, USER_UPDATES)
-    expected = {user.id: (user.name, user.email, user.role) for user in snapshot.collect()}
+    expected = {user.id: tuple(user)[1:] for user in snapshot.collect()}
     for update in sorted(set(updates.collect()), key=lambda update: update.update_seq):
-        expected.pop(update.old_id, None)
-        expected[update.new_id] = tuple(update.new_row)
+        *_, updated_at = expected.pop(update.old_id, [None])
+        expected[update.new_id] = (*update.new_row, updated_at)
 
     users = table("users").append(snapshot)
     for _ in range(2):
         run_with_stops(lambda: update_users(updates, users))
-        stored = rows_of(users.read(), "id", "name", "email", "role")
+        stored = rows_of(users.read(), "id", "name", "email", "role", "updated_at")
         assert stored == [(key, *expected[key]) for key in sorted(expected)]
 
 
@@ -58,4 +64,29 @@ def test_a_redelivered_update_does_not_revive_a_given_up_id(spark, table):
     assert rows_of(users.read(), "id", "updated_at") == [(1, EARLIER)]
     for update in (renumbering, edit):
         update_users(spark.createDataFrame([update], USER_UPDATES.schema), users)
-    assert rows_of(users.read(), "id") == [(2,)]
+    assert rows_of(users.read(), "id", "updated_at") == [(2, EARLIER)]
+
+
+def test_an_update_rewrites_only_the_files_of_its_users(spark, table, one_row_per_file):
+    row = ("a", "", "")
+    snapshot = spark.createDataFrame([(n, *row, EARLIER) for n in range(6)], APP_USERS.schema)
+    users = table("users").append(snapshot)
+    update = spark.createDataFrame([(1, NOW, "app", 1, 9, row, row)], USER_UPDATES.schema)
+    assert files_replaced(users, lambda: update_users(update, users)) == 1
+    assert rows_of(users.read(), "id", "updated_at") == [(n, EARLIER) for n in (0, 2, 3, 4, 5, 9)]
+
+
+def test_a_bare_feed_logs_each_change_once_despite_stops(spark, awkward_dir, table, tmp_path):
+    snapshot = read(spark, awkward_dir, APP_USERS)
+    bare = read(spark, awkward_dir, USER_UPDATES).drop("changed_at", "changed_by", "old_row")
+    rows, expected = {user.id: tuple(user)[1:4] for user in snapshot.collect()}, []
+    for _, old_id, new_id, new_row in sorted(set(bare.collect())):
+        for field, old, new in zip(AUDITED_FIELDS, rows.pop(old_id, ()), new_row):
+            if old != new:
+                expected.append((len(expected) + 1, old_id, NOW, "editor", field, old, new))
+        rows[new_id] = new_row
+
+    users, log = table("users").append(snapshot), table("log")
+    for _ in range(2):
+        run_with_stops(lambda: update_users_audited(bare, users, log, str(tmp_path), NOW, "editor"))
+        assert rows_of(log.read(), *AUDIT_COLUMNS) == expected
