@@ -29,7 +29,7 @@ _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 
 @dataclass(frozen=True)
 class Windows:
-    """The shortest passages that start from ``first`` to ``last`` have their minimum at ``centre``."""
+    """Shortest passages that start from ``first`` to ``last`` have their minimum at ``centre``."""
 
     centre: np.ndarray
     first: np.ndarray
@@ -39,7 +39,7 @@ class Windows:
         return Windows(self.centre[chosen], self.first[chosen], self.last[chosen])
 
     def pack(self, function: int) -> np.ndarray:
-        """One integer per window, with the centre in its upper half, to keep shuffled rows small."""
+        """One integer per window, with the centre in its upper half, to keep rows small."""
         distances = (self.centre - self.first) << _DISTANCE_BITS | (self.centre - self.last)
         return self.centre << 32 | distances << _FUNCTION_BITS | function
 

@@ -90,7 +90,8 @@ def main_text(html: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def extract_all(pages: pa.Array) -> pa.Array:
-        return pa.array((extract(page.as_py().decode(errors="replace")) for page in pages), "string")
+        decoded = (page.as_py().decode(errors="replace") for page in pages)
+        return pa.array(map(extract, decoded), pa.string())
 
     return extract_all(utf8(html))
 

@@ -69,7 +69,8 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """
     random_bits = F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id"), 12)
     noise = -F.log(-F.log((random_bits + 0.5) / 2.0**52))
-    keyed = weights.select("doc_id", "log_weight", (F.col("log_weight") + noise).alias("sample_key"))
+    sample_key = (F.col("log_weight") + noise).alias("sample_key")
+    keyed = weights.select("doc_id", "log_weight", sample_key)
     ranked = number_rows(keyed, [F.desc("sample_key"), F.asc("doc_id")], "rank")
     return ranked.withColumn("kept", F.col("rank") <= k)
 

@@ -67,7 +67,7 @@ class SimilarityJoin:
     links: DataFrame
 
     def link_counts(self) -> DataFrame:
-        """Each ``doc_id`` with ``n_links``, the number of other documents that it is linked with."""
+        """Each ``doc_id`` with ``n_links``, the number of other documents linked with it."""
         copies = self.members.groupBy("set_id").agg(F.count("*").alias("n"))
         ends = self.links.select("a", "b").union(self.links.select("b", "a"))
         reached = lookup(ends.toDF("linked_id", "set_id"), copies, ["set_id"])

@@ -33,7 +33,7 @@ _ANY_NAME = f"(?:gnu {_GPL}|gpl|mit {_L}|apache {_L}|bsd {_L}|cc by|creative com
 
 _SIGNATURES = {
     None: [
-        (DENIAL, "not", f"not (?:licen[cs]ed|released|distributed) under (?:the |an? )?{_ANY_NAME}"),
+        (DENIAL, "under", f"not (?:{_L}d|released|distributed) under (?:the |an? )?{_ANY_NAME}"),
         (DENIAL, "covered", f"not covered by (?:the |an? )?{_ANY_NAME}"),
         (DENIAL, "longer", f"no longer (?:licen[cs]ed |available )?under (?:the )?{_ANY_NAME}"),
         (DENIAL, "compatible incompatible", f"(?:in)?compatible with (?:the )?{_ANY_NAME}"),
@@ -201,7 +201,7 @@ _SIGNATURES = {
     ],
     "bsl-1.0": [
         (WORDING, "boost", "boost org license 1 0"),
-        (WORDING, "hereby", "hereby granted free of charge to any person or organization obtaining"),
+        (WORDING, "hereby", "hereby granted free of charge to any person or organization"),
         (NAME, "boost", f"boost software {_L}"),
     ],
     "zlib": [

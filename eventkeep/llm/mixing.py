@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventkeep.llm.corpus import broadcast_if_small, unused_name
-from eventkeep.operators.joins import lookup
+from eventkeep.llm.corpus import unused_name
+from eventkeep.operators.joins import broadcast_if_small, lookup
 from eventkeep.operators.ordering import Scan, scan_in_order
 from eventkeep.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def solve_exponent(sizes: np.ndarray, counts: np.ndarray, goal: MixingGoal) -> f
 
 def plan_mixture(
     docs: DataFrame,
-    n_tokens: Column,
+    n_tokens: Column | str,
     goal: MixingGoal = MixingGoal(),
     block_tokens: int = 1 << 18,
     seed: int = 0,

@@ -33,7 +33,7 @@ _WIDENING = 6
 
 @dataclass(frozen=True)
 class Encoder:
-    """Maps vectors to the unit sphere, where the nearest has the largest inner product, and to bits.
+    """Maps vectors to a sphere, where the nearest has the largest inner product, and to bits.
 
     Indexed vectors are scaled by the longest one and get one more component that fills up their
     length. Queries are normalised and get a zero there.

@@ -29,15 +29,18 @@ from eventkeep.llm.compact_windows import (
     compact_windows,
     true_runs,
 )
-from eventkeep.llm.corpus import broadcast_if_small, unused_name, with_ids
+from eventkeep.llm.corpus import unused_name, with_ids
 from eventkeep.llm.text import Ragged, covered, slices, utf8, word_spans, words
-from eventkeep.operators.joins import lookup
+from eventkeep.operators.joins import broadcast_if_small, lookup
 from eventkeep.sources.scratch import Keep, materialize, working_tables
 
 Batches = Iterator[pa.RecordBatch]
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 _SPANS = "array<struct<start: bigint, end: bigint, source_id: bigint>>"
+_VERIFIED = f"""
+    doc_id bigint, text_hash bigint, spans {_SPANS}, starts array<bigint>, keys array<bigint>
+"""
 _NUMBERS = pa.list_(pa.int64())
 
 
@@ -148,8 +151,9 @@ def _verified(texts: DataFrame, stretches: DataFrame, rules: PassageRules, keep:
     pages = texts.join(broadcast_if_small(wanted, F.size("pages")), "doc_id").mapInArrow(
         partial(_read_pages, rules), "source_id bigint, page bigint, shingles binary"
     )
+    page_key = ["source_id", "page"]
     with_source = (
-        requests.join(pages.dropDuplicates(["source_id", "page"]).transform(keep), pages.columns[:2])
+        requests.join(keep(pages.dropDuplicates(page_key)), page_key)
         .groupBy(*stretch)
         .agg(F.sort_array(F.collect_list(F.struct("page", "shingles"))).alias("pages"))
     )
@@ -160,14 +164,11 @@ def _verified(texts: DataFrame, stretches: DataFrame, rules: PassageRules, keep:
         .agg(F.collect_list(F.struct("source_id", "start", "end", "pages")).alias("stretches"))
     )
     concerned = with_ids(texts, stretches).withColumn("text_hash", F.xxhash64("text"))
-    return concerned.join(work, "doc_id").mapInArrow(
-        partial(_verify, rules),
-        f"doc_id bigint, text_hash bigint, spans {_SPANS}, starts array<bigint>, keys array<bigint>",
-    )
+    return concerned.join(work, "doc_id").mapInArrow(partial(_verify, rules), _VERIFIED)
 
 
 def _verbatim_rest(verified: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
-    """Match the passages that are left by content. A passage's first holder is always among them."""
+    """Match the remaining passages by content. Their first holders are always among them."""
     left = verified.select("doc_id", "text_hash", F.inline(F.arrays_zip("starts", "keys")))
     first_holders = keep(
         left.groupBy("keys")
@@ -303,7 +304,7 @@ def _source_shingles(pages: list[dict], width: int) -> np.ndarray:
 def _similar_ranges(
     own: np.ndarray, source: np.ndarray, rules: PassageRules
 ) -> Iterator[tuple[int, int]]:
-    """The ranges of ``own`` that start and end with a shared shingle and resemble one in ``source``."""
+    """The ranges of ``own``, from one shared shingle to another, that ``source`` has nearly."""
     matched = _is_in(own, source)
     # Two sets of equal size reach the similarity when they share this much.
     least_shared = rules.width * 2 * rules.similarity / (1 + rules.similarity)
@@ -350,7 +351,8 @@ def _merge_overlaps(span_lists: pa.Array) -> pa.Array:
 
 def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     work = zip(texts, span_lists.to_pylist())
-    return pa.array([_cut(text.as_py(), spans) if spans else None for text, spans in work], "binary")
+    shortened = [_cut(text.as_py(), spans) if spans else None for text, spans in work]
+    return pa.array(shortened, pa.binary())
 
 
 def _cut(text: bytes, spans: list[dict]) -> bytes:

@@ -83,7 +83,8 @@ def allocate_probes(postings: DataFrame) -> DataFrame:
 
 
 def _lookup(level: int, whole: bool, length: Column) -> Column:
-    return F.struct(F.lit(level).alias("level"), F.lit(whole).alias("whole"), length.alias("length"))
+    fields = {"level": F.lit(level), "whole": F.lit(whole), "length": length}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _index(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

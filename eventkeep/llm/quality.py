@@ -111,7 +111,8 @@ def assess_quality(
     the ``probability`` of good quality to reach its threshold. ``grade`` is ``rejected``, ``fair``
     or ``high``. A null text counts as an empty one, which has no words and is rejected.
     """
-    weights, intercept = SparkSession.active().sparkContext.broadcast(model.weights), model.intercept
+    weights = SparkSession.active().sparkContext.broadcast(model.weights)
+    intercept = model.intercept
 
     @F.arrow_udf(_ASSESSMENT)
     def assess(texts: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""A ready-made run of each corpus operator, with its default settings, over a folder of datasets."""
+"""A ready-made run of each corpus operator, with default settings, over a folder of datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -70,7 +70,7 @@ class Ragged:
         return Ragged.of_sizes(self.values[keep], self.sums(keep))
 
     def ngrams(self, n: int) -> Ragged:
-        """A hash for every ``n`` consecutive values of a text. Only its high bits are well mixed."""
+        """A hash for every ``n`` consecutive values of a text. Its high bits are the best."""
         count = max(len(self.values) - n + 1, 0)
         hashes = self.values[:count] * GOLDEN
         for step in range(1, n):
