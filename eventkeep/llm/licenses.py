@@ -6,17 +6,17 @@ and window functions settle where they overlap.
 """
 
 import json
-import string
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventkeep.functions.text import ascii_lower
 from eventkeep.llm.license_rules import CONFIDENCE, RULES, Rule
 
-# Digits, lower-case letters and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case letters, digits and everything outside ASCII.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 _TEXT = ["doc_id", "text_hash"]
 
@@ -53,11 +53,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A row per match, and one without a ``rule`` for each text that has none."""
     text = F.coalesce("text", F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select(
         "doc_id",
         F.xxhash64(text).alias("text_hash"),
-        F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
+        F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0).alias("words"),
     )
     gated = split.select(
         *_TEXT,
