@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -55,6 +55,8 @@ _CHROME_WORDS = set(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
+# Digits beyond any code point. Python refuses to read a number with thousands of them.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 
@@ -67,6 +69,7 @@ class _Node:
     kind: str = ""
     in_link: bool = False
     in_landmark: bool = False
+    unseen: bool = False
     # Chrome by its tag, or only by a name, which the wrapper of a whole page may have too.
     chrome: bool = False
     named_chrome: bool = False
@@ -116,8 +119,10 @@ class _Page(HTMLParser):
         super().__init__()
         self.nodes = [_Node("body", None)]
         self.lines: list[list[tuple[_Node, str]]] = [[]]
-        self._open, self._n_open, self._n_unseen = [self.nodes[0]], Counter(), 0
-        self.feed(html)
+        self._open = [self.nodes[0]]
+        # Where the open elements of each tag stand in that stack.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html))
         if not _CUT_OFF_MARKUP.match(self.rawdata):
             self.close()
 
@@ -129,17 +134,16 @@ class _Page(HTMLParser):
         self._break_line(tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
             self.nodes.append(_element(tag, self._open[-1], dict(attrs)))
+            self._depths[tag].append(len(self._open))
             self._open.append(self.nodes[-1])
-            self._n_open[tag] += 1
-            self._n_unseen += tag in _UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, set())
         self._break_line(tag)
 
     def handle_data(self, text: str) -> None:
-        if not self._n_unseen:
-            parent = self._open[-1]
+        parent = self._open[-1]
+        if not parent.unseen:
             run = _Node("", parent, "", parent.in_link, parent.in_landmark, chars=len(text.strip()))
             self.nodes.append(run)
             self.lines[-1].append((run, text))
@@ -149,27 +153,25 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(start)
 
     def _break_line(self, tag: str) -> None:
-        if tag in _LINE_BREAKS and self.lines[-1] and not self._n_unseen:
+        if tag in _LINE_BREAKS and self.lines[-1] and not self._open[-1].unseen:
             self.lines.append([])
 
     def _end(self, tags: set[str], barriers: set[str]) -> None:
-        if not any(self._n_open[tag] for tag in tags):
-            return
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in barriers:
-                return
-            if self._open[depth].tag in tags:
-                for node in self._open[depth:]:
-                    self._n_open[node.tag] -= 1
-                    self._n_unseen -= node.tag in _UNSEEN
-                del self._open[depth:]
-                return
+        """Close the innermost of ``tags`` and all inside it, unless a barrier is among those."""
+        depth = self._innermost(tags)
+        if depth and depth > self._innermost(barriers):
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
 
 def _element(tag: str, parent: _Node, attrs: dict[str, str | None]) -> _Node:
     is_main = tag == "main" or attrs.get("role") == "main"
     node = _Node(tag, parent, attrs.get("class") or "", parent.in_link or "href" in attrs)
     node.in_landmark = parent.in_landmark or is_main or tag == "article"
+    node.unseen = parent.unseen or tag in _UNSEEN
     node.has_headline, node.has_main = tag == "h1", is_main
     names = {tag}
     if attrs:

@@ -38,10 +38,9 @@ class PackingRules:
     group_size: int = 4096
 
     def __post_init__(self):
-        if min(self.capacity, self.group_size) < 1 or (self.max_per_source or 0) < 0:
-            raise ValueError("capacity and group_size must be positive")
-        if self.max_per_source == 0:
-            raise ValueError("max_per_source must be at least 1, or None")
+        limits = (self.capacity, self.max_per_source, self.group_size)
+        if any(limit is not None and limit < 1 for limit in limits):
+            raise ValueError("every limit must be at least 1")
 
 
 @dataclass

@@ -2,7 +2,9 @@
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +17,9 @@ from eventkeep.llm.text import slices, utf8
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's matcher runs out of stack in a million spaces, so such runs are cut into pieces.
+_LONGEST_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{_LONGEST_SPACE},}}")
 
 
 class Tokenizer:
@@ -64,4 +69,13 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
 
 
 def _encode(encoding: tiktoken.Encoding, texts: pa.Array) -> Iterator[list[int]]:
-    return (encoding.encode_ordinary(text.as_py().decode(errors="replace")) for text in texts)
+    for text in texts:
+        pieces = _pieces(text.as_py().decode(errors="replace"))
+        first, *others = map(encoding.encode_ordinary, pieces)
+        yield list(chain(first, *others)) if others else first
+
+
+def _pieces(text: str) -> list[str]:
+    runs = _LONG_SPACE.finditer(text) if len(text) > _LONGEST_SPACE else ()
+    cuts = [cut for run in runs for cut in range(*run.span(), _LONGEST_SPACE)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]

@@ -49,6 +49,7 @@ FRAGMENTS = {
     "<p> a\n\t<b>b</b>c <i> d </i> </p>": "a bc d",
     "<p>&lt;b&gt; &amp;amp; &#233;&#x1F600; a&nbsp;b &copy</p>": "<b> &amp; é😀 a b ©",
     '<p>see <a href="/x">this page</a> for more</p>': "see this page for more",
+    f"<p>&#{'9' * 5000};</p>": "\ufffd",
     "<p><b>one<br><p>two": "one\ntwo",
     '<p>text</p><div class="cut': "text",
     "<p>text</p><!-- never closed": "text",
@@ -63,7 +64,7 @@ def test_the_article_is_found_in(layout):
     assert extract(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
-@pytest.mark.parametrize("fragment", FRAGMENTS)
+@pytest.mark.parametrize("fragment", FRAGMENTS, ids=lambda fragment: fragment[:30])
 def test_text_is_decoded_and_laid_out_in_blocks(fragment):
     assert extract(fragment) == FRAGMENTS[fragment]
 

@@ -60,7 +60,7 @@ def test_the_sample_is_packed_tightly_and_within_the_rules(spark, sample_dir):
 
 
 def test_odd_and_repeated_documents_come_back_from_their_sequences(spark):
-    texts = [*ODD_TEXTS, "plain <|endoftext|> text"]
+    texts = [*ODD_TEXTS, "plain <|endoftext|> text", "a" + "\n" * 1_100_000]
     once = with_clashing_columns(documents(spark, texts))
     docs, tokenizer, rules = once.union(once), Tokenizer(spark), PackingRules(4096, group_size=10)
     layout = pack_texts(docs, tokenizer, rules)
