@@ -51,9 +51,10 @@ class Windows:
 
     def agreeing(self, votes: int) -> np.ndarray:
         """The half-open ranges of starts that at least ``votes`` of these windows cover."""
-        size = self.last.max() + 2
-        steps = np.bincount(self.first, minlength=size) - np.bincount(self.last + 1, minlength=size)
-        return true_runs(np.cumsum(steps) >= votes)
+        origin = self.first.min()
+        closing = np.bincount(self.last + 1 - origin)
+        opening = np.bincount(self.first - origin, minlength=len(closing))
+        return origin + true_runs(np.cumsum(opening - closing) >= votes)
 
 
 def compact_windows(

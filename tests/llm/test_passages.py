@@ -99,6 +99,15 @@ def test_a_repeat_is_found_although_earlier_texts_hold_all_its_min_hashes(spark)
     assert rows_of(result.where("removed_words > 0"), "doc_id", "text") == [(len(texts) - 1, "new")]
 
 
+def test_nearly_all_edited_passages_are_found_although_none_is_verbatim(spark):
+    originals = [prose(seed, 300) for seed in range(200)]
+    # Two edits leave 106 of 116 shingles: a similarity of 0.84, and no 50 words in a row.
+    quotes = [f"start {edited(words[100:220], {39, 80})} end" for words in originals]
+    result = remove_repeated_passages(documents(spark, [*map(" ".join, originals), *quotes]))
+    assert result.where("doc_id < 200 AND removed_words > 0").isEmpty()
+    assert result.where("text = 'start end'").count() >= 194
+
+
 def test_overlapping_and_very_common_passages(spark, many_partitions):
     chance, pool = random.Random(0), prose(0, 600)
 
