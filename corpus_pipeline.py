@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Each stage's operator
 of nulls, empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from eventkeep.llm.packing import pack_texts
 from eventkeep.llm.passages import remove_repeated_passages
 from eventkeep.llm.quality import filter_by_quality, fit_quality_model
 from eventkeep.llm.tokens import Tokenizer
+from eventkeep.session import build_session
 from eventkeep.sources.scratch import materialize
 
 
@@ -31,7 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop the documents that lose all words."""
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("before")))
+    other_columns = F.struct("*").dropFields("text").alias("before")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", other_columns))
     changed = F.col("removed_words") > 0
     after = {name: F.col("before")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in after:
@@ -65,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("datasets", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the layout of the sequences, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.datasets).write.parquet(arguments.output)
