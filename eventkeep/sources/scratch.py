@@ -12,8 +12,12 @@ from eventkeep.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Once a result is written, nothing reads the shuffles behind it again.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once a result is written, nothing reads the shuffles behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds several batches at once, outside the heap, and keeps that memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -58,7 +62,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with settings_in_force(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with settings_in_force(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
