@@ -22,7 +22,8 @@ INGESTED_VERSIONS = f"""
 SELECT request_id, object_key, octet_length(content) AS size_bytes, sha256(content) AS sha256,
        TIMESTAMP '2024-08-01 03:00:00' AS last_modified,
        (SELECT coalesce(max(write_seq), 0) FROM bucket_objects)
-           + row_number() OVER (ORDER BY request_id) AS write_seq
+           + 1
+           + (request_id - min(request_id) OVER ()) AS write_seq
 FROM ({USABLE_PUTS})
 """
 
