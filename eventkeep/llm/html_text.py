@@ -28,7 +28,8 @@ from eventkeep.llm.text import utf8
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("script style title template noscript svg iframe object canvas audio video".split())
 _CHROME = set("nav aside footer menu dialog button select textarea".split())
-_PROSE = set("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 _CONTAINERS = set("body main article section div td th center details fieldset form".split())
 _BLOCKS = _PROSE | _CONTAINERS | set("nav aside header footer table tr caption address hr".split())
 _LINE_BREAKS = _BLOCKS | {"br", "summary"}
@@ -45,11 +46,11 @@ _IMPLIED_ENDS = {
 # Words in a class, id or role by which an element says that it is not the article.
 _CHROME_WORDS = set(
     """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search
+    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
     masthead topbar banner footer contentinfo sidebar complementary widget related share social
     cookie cookies consent gdpr notice alert dialog modal popup newsletter subscribe signup
     ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies discussion
+    comment comments reply replies
     """.split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -174,11 +175,12 @@ def _element(tag: str, parent: _Node, attrs: dict[str, str | None]) -> _Node:
     node.unseen = parent.unseen or tag in _UNSEEN
     node.has_headline, node.has_main = tag == "h1", is_main
     names = {tag}
-    if attrs:
+    # The id of a heading is its wording, and a span called a comment is highlighted code.
+    if attrs and tag not in _HEADINGS and tag != "span":
         labels = f"{node.kind} {attrs.get('id') or ''} {attrs.get('role') or ''}"
         names.update(map(str.lower, _NAME_WORD.findall(labels)))
-        node.chrome = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-    node.chrome |= tag in _CHROME
+    hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+    node.chrome = hidden or tag in _CHROME
     page_header = "header" in names and not parent.in_landmark
     node.named_chrome = page_header or tag == "form" or not names.isdisjoint(_CHROME_WORDS)
     return node

@@ -50,6 +50,7 @@ FRAGMENTS = {
     "<p>&lt;b&gt; &amp;amp; &#233;&#x1F600; a&nbsp;b &copy</p>": "<b> &amp; é😀 a b ©",
     '<p>see <a href="/x">this page</a> for more</p>': "see this page for more",
     f"<p>&#{'9' * 5000};</p>": "\ufffd",
+    '<h2 id="related-work">a</h2><pre><span class="comment"># b</span></pre>': "a\n# b",
     "<p><b>one<br><p>two": "one\ntwo",
     '<p>text</p><div class="cut': "text",
     "<p>text</p><!-- never closed": "text",
