@@ -76,7 +76,7 @@ def verify_document(
         elif start < end:
             own = shingles[start : end + rules.width - 1]
             source = _source_shingles(stretch["pages"], rules.width)
-            verbatim = _is_in(keys[start:end], _sliding_sums(source, rules.width))
+            verbatim = _places_in(keys[start:end], _sliding_sums(source, rules.width)) >= 0
             explained[start:end] |= verbatim
             copied = covered(np.flatnonzero(verbatim), rules.width, len(own))
             similar = [] if copied.all() else _similar_ranges(own, source, rules)
@@ -99,23 +99,37 @@ def _source_shingles(pages: list[dict], width: int) -> np.ndarray:
 def _similar_ranges(
     own: np.ndarray, source: np.ndarray, rules: PassageRules
 ) -> Iterator[tuple[int, int]]:
-    """The ranges of ``own``, from one shared shingle to another, that ``source`` has nearly."""
-    matched = _is_in(own, source)
+    """The ranges of ``own``, from one shared shingle to another, that ``source`` has nearly.
+
+    Overlapping shortest passages are verified as one range, and in halves if that fails.
+    """
+    places = _places_in(own, source)
     # Two sets of equal size reach the similarity when they share this much.
     least_shared = rules.width * 2 * rules.similarity / (1 + rules.similarity)
-    promising = np.flatnonzero(_sliding_sums(matched, rules.width) >= least_shared)
-    for start, end in true_runs(covered(promising, rules.width, len(own))):
-        inside = start + np.flatnonzero(matched[start:end])
-        passage = own[inside[0] : inside[-1] + 1]
-        if len(passage) < rules.width:
+    promising = np.flatnonzero(_sliding_sums(places >= 0, rules.width) >= least_shared)
+    breaks = np.flatnonzero(np.diff(promising) > rules.width) + 1
+    pending = np.split(promising, breaks) if len(promising) else []
+    while pending:
+        starts = pending.pop()
+        shared = starts[0] + np.flatnonzero(places[starts[0] : starts[-1] + rules.width] >= 0)
+        first, length = shared[0], shared[-1] + 1 - shared[0]
+        if length < rules.width:
             continue
-        known = _is_in(source, passage)
-        best = np.argmax(_sliding_sums(known, min(len(passage), len(source))))
-        found = best + np.flatnonzero(known[best : best + len(passage)])
-        ours, theirs = set(passage.tolist()), set(source[found[0] : found[-1] + 1].tolist())
-        common = len(ours & theirs)
-        if common >= rules.similarity * (len(ours) + len(theirs) - common):
-            yield inside[0], inside[-1] + 1
+        there = first + np.sort(places[shared] - shared)[len(shared) // 2]
+        nearby = source[max(there - length, 0) : there + 2 * length]
+        if _best_similarity(own[first : first + length], nearby) >= rules.similarity:
+            yield first, first + length
+        elif len(starts) > 1:
+            pending += np.array_split(starts, 2)
+
+
+def _best_similarity(passage: np.ndarray, source: np.ndarray) -> float:
+    """The Jaccard similarity with the stretch of ``source`` that has the most of ``passage``."""
+    known = _places_in(source, passage) >= 0
+    best = np.argmax(_sliding_sums(known, min(len(passage), len(source))))
+    found = best + np.flatnonzero(known[best : best + len(passage)])
+    ours, theirs = set(passage.tolist()), set(source[found[0] : found[-1] + 1].tolist())
+    return len(ours & theirs) / len(ours | theirs)
 
 
 def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
@@ -124,8 +138,10 @@ def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
-def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _places_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first place of each value among ``others``, or -1."""
     if len(others) == 0:
-        return np.zeros(len(values), bool)
-    others = np.sort(others)
-    return others.take(np.searchsorted(others, values), mode="clip") == values
+        return np.full(len(values), -1)
+    order = np.argsort(others, kind="stable")
+    places = order.take(np.searchsorted(others[order], values), mode="clip")
+    return np.where(others[places] == values, places, -1)

@@ -75,7 +75,7 @@ def test_the_join_finds_every_link_and_counts_them(spark, similarity):
     assert rows_of(joined.link_counts()) == [(n, counts[n]) for n in range(len(sets))]
 
 
-def test_groups_equal_brute_force_also_in_many_tiles(spark, monkeypatch, many_partitions):
+def test_groups_equal_brute_force_also_in_many_tiles(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(jaccard, "_TILE_TOKENS", 4096)
     sets = [shingles(text) for text in TEXTS]
     groups = jaccard.near_duplicate_groups(documents(spark, TEXTS))

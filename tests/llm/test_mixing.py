@@ -41,7 +41,7 @@ def test_an_even_corpus_is_left_alone_and_an_impossible_budget_refused():
         MixingGoal(max_epochs=2, budget_ratio=3)
 
 
-def test_each_source_is_read_block_by_block_until_its_budget_is_spent(skewed, many_partitions):
+def test_each_source_is_read_block_by_block_until_its_budget_is_spent(skewed, as_if_large):
     mixture = plan_mixture(skewed, LENGTH, MixingGoal(0.9, max_epochs=3.5), block_tokens=100)
     streams = defaultdict(list)
     for draw in mixture.draws.orderBy("token_offset").collect():

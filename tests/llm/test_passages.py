@@ -12,7 +12,7 @@ from eventkeep.llm.corpus import read_dataset
 from eventkeep.llm.passages import remove_repeated_passages
 from eventkeep.llm.text import Ragged
 from tests.llm.corpora import ODD_TEXTS, documents, edited, paragraph, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import column_of, rows_of
 
 TOKEN_LISTS = st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4)
 
@@ -108,7 +108,14 @@ def test_nearly_all_edited_passages_are_found_although_none_is_verbatim(spark):
     assert result.where("text = 'start end'").count() >= 194
 
 
-def test_overlapping_and_very_common_passages(spark, many_partitions):
+def test_passages_are_cut_even_if_all_of_them_together_are_not_similar_enough(spark):
+    words = prose(0, 630)
+    # Some 50 words around each edit have no other, but the whole is only 0.72 similar.
+    texts = [" ".join(words), edited(words, range(30, 630, 30))]
+    assert max(column_of(remove_repeated_passages(documents(spark, texts)), "removed_words")) > 500
+
+
+def test_overlapping_and_very_common_passages(spark, as_if_large):
     chance, pool = random.Random(0), prose(0, 600)
 
     def piece(number: int) -> list[str]:
