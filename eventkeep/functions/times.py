@@ -87,11 +87,6 @@ def floor_time(moment: Column, unit: timedelta) -> Column:
     return moment - F.expr(_MICROSECOND) * excess
 
 
-def utc_instant(moment: Column) -> Column:
-    """A UTC wall-clock time as the zoned ``timestamp`` that watermarks require."""
-    return F.timestamp_micros(epoch_micros(moment))
-
-
 def utc_wall_clock(instant: Column) -> Column:
     """A zoned ``timestamp`` as a UTC wall-clock time."""
     return _from_epoch_micros(F.unix_micros(instant))

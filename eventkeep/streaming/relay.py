@@ -96,7 +96,8 @@ def consume_logins_within_horizon(
         period = floor_time(F.col("appended_at"), horizon).alias("period")
         seen = valid.select(*event_identity(), period, "msg_partition").distinct()
         remembered = recent.read_or_empty(seen.schema)
-        covered = also_in(remembered, -1, 0, 1).union(also_in(seen, 1))
+        earlier = remembered.join(seen, list(EVENT_IDENTITY), "left_semi")
+        covered = also_in(earlier, -1, 0, 1).union(also_in(seen, 1))
         firsts = seen.select(sighting).distinct().join(covered, sighting, "left_anti")
         # The events go first: once they are remembered, none of them looks new.
         logins.append(with_login_time(firsts.drop("period")), step)
