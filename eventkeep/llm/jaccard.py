@@ -33,7 +33,7 @@ from eventkeep.operators.joins import lookup
 from eventkeep.sources.scratch import Keep, materialize, working_tables
 
 # A side of a tile has about this many shingles. Small sets count for more, to bound their number.
-_TILE_TOKENS = 1 << 18
+_TILE_TOKENS = 1 << 16
 _LEAST_SET_WEIGHT = 256
 _CELL = ["anchor", "attached"]
 _LINKS = "a bigint, b bigint, intersection_size bigint, union_size bigint"
@@ -235,9 +235,10 @@ def _verify(
             "tokens",
         )
     )
-    return tiled.groupBy(*_CELL, "row", "col").applyInArrow(
-        lambda tile: _verify_tile(tile, similarity, every_link), _LINKS
-    )
+    # Most tiles are tiny and a few are full, so ranges balance them better than hashes would.
+    tile_key = [*_CELL, "row", "col"]
+    tiles = tiled.repartitionByRange(*tile_key).groupBy(*tile_key)
+    return tiles.applyInArrow(lambda tile: _verify_tile(tile, similarity, every_link), _LINKS)
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
