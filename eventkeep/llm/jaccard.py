@@ -11,7 +11,8 @@ need no comparison with each other, so a flood of near copies does not cost its
 
 A set holds the 64-bit hashes of the text's distinct shingles, after lowering A to Z. A text that is
 shorter than a shingle is one shingle. A null text, or one without words, is linked with nothing.
-Rows without an id take no part, and rows that share an id are taken for one document.
+Rows without an id take no part. Rows that share an id are one document; should their texts differ,
+its near copies are sought for the one that sorts last.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ from eventkeep.sources.scratch import Keep, materialize, working_tables
 # A side of a tile has about this many shingles. Small sets count for more, to bound their number.
 _TILE_TOKENS = 1 << 16
 _LEAST_SET_WEIGHT = 256
+# The seekers of a cell share their candidates.
 _CELL = ["anchor", "attached"]
 _LINKS = "a bigint, b bigint, intersection_size bigint, union_size bigint"
 
@@ -110,8 +112,8 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> Similari
         sets = keep(
             contenders.groupBy(F.col("doc_id").alias("set_id"))
             .agg(F.max("text").alias("text"))
-            .select("set_id", _shingled(similarity, 1)["tokens"].alias("tokens"))
-        )
+            .select("set_id", _shingled(similarity, share=1)["tokens"].alias("tokens"))
+        ).where(F.size("tokens") > 0)
         postings = keep(shared_postings(sets, similarity.fraction))
         probes = keep(allocate_probes(postings))
         seekers = _anchored(probes).withColumn("attached", F.lit(False))
@@ -125,8 +127,9 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> Similari
 
 
 def _members(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Each document with the size and fingerprint of its set, and the id that stands for it."""
     identity = ["n_shingles", "fingerprint", "checksum"]
-    described = texts.select("doc_id", _shingled(similarity, 0).alias("set"))
+    described = texts.select("doc_id", _shingled(similarity, share=0).alias("set"))
     described = keep(described.select("doc_id", "set.*").drop("tokens").distinct())
     filled = described.where(F.col("n_shingles") > 0)
     firsts = filled.groupBy(*identity).agg(F.min("doc_id").alias("first_id"))
@@ -141,7 +144,7 @@ def _contenders(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     A shingle that no other set has is in no intersection. Counting those in a fixed part of the
     hash range gives a lower bound, which rules out most sets and never one that has a link.
     """
-    sampled = texts.select(_shingled(similarity, 2 * (1 - similarity.threshold)).alias("set"))
+    sampled = texts.select(_shingled(similarity, share=2 * (1 - similarity.threshold)).alias("set"))
     own = (
         sampled.select("set.fingerprint", F.explode_outer("set.tokens").alias("token"))
         .groupBy("token")

@@ -10,7 +10,6 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -116,8 +115,7 @@ def pack(
     # The members of a cluster get consecutive numbers, which are then dealt out in turn.
     numbered = number_rows(items, ["cluster", "doc_id", "source", "n_tokens"], "item")
     groups = numbered.groupBy((F.col("item") % n_groups).alias("packing_group"))
-    pack_group = partial(_pack_group, rules)
-    return groups.applyInArrow(lambda key, group: pack_group(key[0].as_py(), group), _LAYOUT)
+    return groups.applyInArrow(lambda key, own: _pack_group(key[0].as_py(), own, rules), _LAYOUT)
 
 
 def pack_texts(
@@ -171,7 +169,7 @@ def best_fit(
             open_bins.put(chosen, rules.capacity - chosen.used)
 
 
-def _pack_group(rules: PackingRules, group: int, items: pa.Table) -> pa.Table:
+def _pack_group(group: int, items: pa.Table, rules: PackingRules) -> pa.Table:
     items = items.sort_by("item")
     lengths = items["n_tokens"].to_numpy()
     n_pieces = -(-lengths // rules.capacity)

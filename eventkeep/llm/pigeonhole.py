@@ -137,16 +137,16 @@ def _postings(
     poster = np.concatenate([owner, every_set, owner[parent]])
     return pa.record_batch(
         {
-            "signature": _join(np.int64, subsets, band_salt, subsets[parent] - tokens[deletable]),
+            "signature": _concat(np.int64, subsets, band_salt, subsets[parent] - tokens[deletable]),
             "whole": np.arange(len(poster)) < len(owner) + len(sets),
             "set_id": ids[poster],
             "size": sets.sizes[poster].astype(np.int32),
-            "segment": _join(np.int32, segment, np.full(len(sets), -1), segment[parent]),
-            "units": _join(np.int8, units, seeking & crowded, units[parent]),
+            "segment": _concat(np.int32, segment, np.full(len(sets), -1), segment[parent]),
+            "units": _concat(np.int8, units, seeking & crowded, units[parent]),
             "spare": np.maximum(spare, 0)[poster].astype(np.int32),
         }
     )
 
 
-def _join(dtype: type, *parts: np.ndarray) -> np.ndarray:
+def _concat(dtype: type, *parts: np.ndarray) -> np.ndarray:
     return np.concatenate(parts).astype(dtype)

@@ -1,7 +1,14 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from eventkeep.operators import joins
 
+# The same examples on every run, however busy Spark keeps the machine.
+settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("steady")
+
 
 @pytest.fixture
 def as_if_large(configure, many_partitions, monkeypatch):

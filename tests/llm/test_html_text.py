@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from eventkeep.llm import queries
@@ -70,7 +70,6 @@ def test_text_is_decoded_and_laid_out_in_blocks(fragment):
     assert extract(fragment) == FRAGMENTS[fragment]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("< > </ <! <![ <? &# ; p li a td svg script article x".split())))
 def test_no_markup_makes_it_fail(pieces):
     assert all(line and line == line.strip(" ") for line in extract("".join(pieces)).splitlines())

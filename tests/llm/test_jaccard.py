@@ -97,6 +97,12 @@ def test_dropping_keeps_the_rows_of_each_smallest_id_unchanged(spark):
     assert rows_of(kept) == [row for row in rows_of(docs) if row[0] in staying]
 
 
+def test_an_id_with_two_texts_disturbs_no_other(spark):
+    rows = [(0, "\tsome words"), (0, " "), (1, paragraph(0, 90)), (2, edited(prose(0, 90), {9}))]
+    groups = jaccard.near_duplicate_groups(spark.createDataFrame(rows, ["doc_id", "text"]))
+    assert set(rows_of(groups, "doc_id", "component_id")) == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).isEmpty()
 

@@ -75,7 +75,7 @@ def test_the_prefilter_hides_no_match():
     assert len(RULES) >= 200
     for rule in RULES:
 
-        @settings(deadline=None, database=None, max_examples=12, derandomize=True)
+        @settings(max_examples=12)
         @given(st.from_regex(rule.pattern, fullmatch=True))
         def has_a_keyword(match):
             assert set(match.split(" ")) & set(rule.keywords.split()), rule

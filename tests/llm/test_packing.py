@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -44,7 +44,6 @@ def assert_valid(layout, rules: PackingRules) -> None:
         sequence.append(piece)
 
 
-@settings(deadline=None, database=None)
 @given(PIECES, st.sampled_from([None, 1, 2, 3]))
 def test_each_piece_goes_to_the_tightest_compatible_bin(pieces, max_per_source):
     rules = PackingRules(capacity=12, max_per_source=max_per_source)

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -44,7 +44,6 @@ def assert_cut_rightly(texts: list[str | None], result) -> None:
             assert row.text == text
 
 
-@settings(deadline=None, database=None)
 @given(TOKEN_LISTS, st.integers(1, 8))
 def test_each_shortest_passage_lies_in_one_window_that_has_its_min_hash(texts, width):
     flat = np.array([token for text in texts for token in text], np.uint64)

@@ -1,6 +1,6 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from eventkeep.llm.text import characters, slices, words
@@ -12,7 +12,6 @@ def as_array(texts: list[str]) -> pa.Array:
     return pa.array([text.encode() for text in texts], pa.binary())
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS, st.integers(1, 4), st.booleans())
 def test_ngram_hashes_are_equal_exactly_where_the_words_are(texts, n, fold_case):
     hashed = words(as_array(texts), fold_case).ngrams(n)
