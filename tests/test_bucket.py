@@ -76,6 +76,12 @@ def test_puts_are_carried_out_once_despite_stops(bucket, puts, table):
     assert column_of(table("rejects").read(), "reason") == ["no_content", "no_file_name", "no_path"]
 
 
+def test_request_ids_that_lie_far_apart_still_get_consecutive_numbers(bucket, puts, table):
+    spread_out = puts.withColumn("request_id", puts.request_id * 2**60)
+    jobs.store_puts(spread_out, bucket, table("rejects"), NOW)
+    assert column_of(bucket.read(), "write_seq") == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_a_second_sync_uploads_nothing_even_over_a_version_dated_ahead(bucket, puts):
     assert column_of(jobs.sync_puts(puts, bucket, NOW), "action") == ["changed", "new"]
     assert column_of(jobs.sync_puts(puts, bucket, NOW), "action") == ["unchanged"] * 2

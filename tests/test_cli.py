@@ -79,6 +79,8 @@ def test_relay_commands(run, check):
     check("table-show ./logins", f"{relay_sql.FITTING_LOGINS} AND NOT sent_to_kafka")
     run("relay-consume-distinct @topic_messages ./distinct ./rejects ./other_progress")
     check("table-show ./distinct", consumers_sql.DISTINCT_LOGINS, "username, exact_time")
+    run("relay-consume-distinct @topic_messages ./recent ./bad ./third --horizon-minutes 999999")
+    check("table-show ./recent", consumers_sql.DISTINCT_LOGINS, "username, exact_time")
 
 
 def test_archival_commands(run, check, awkward_dir):

@@ -127,6 +127,23 @@ def test_each_event_lands_once(spark, tmp_path, table, messages, runner, awkward
     assert_matches_sql(landed, consumers_sql.DISTINCT_LOGINS, awkward_dir)
 
 
+def test_a_batch_is_not_compared_with_other_days(spark, tmp_path, table, runner):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    logins = relay.distinct_login_table(spark, str(tmp_path / "logins"))
+
+    def deliver(*days: int) -> None:
+        rows = [(b'{"user": "a", "event": "b", "timestamp": %d}' % (86_400 * day),) for day in days]
+        topic.publish(spark.createDataFrame(rows, "payload binary"))
+        relay.consume_distinct_logins(topic.subscribe(), logins, table("rejects"), runner)
+
+    deliver(1, 2)
+    (other_day,) = (tmp_path / "logins").rglob("event_date=1970-01-02/part-*")
+    # The file is made unreadable on purpose.
+    other_day.write_bytes(b"not Parquet")
+    deliver(2, 3)
+    assert logins.read_partitions(["1970-01-03", "1970-01-04"]).count() == 2
+
+
 def test_hourly_metrics(spark, tmp_path, table, messages, runner, awkward_dir):
     hourly = relay.hourly_login_table(spark, str(tmp_path / "hourly"))
     run_with_stops(lambda: relay.track_login_metrics(messages, hourly, table("rejects"), runner))
