@@ -219,8 +219,8 @@ def _verify(
     sides = sides.unionByName(candidates.withColumn("seeks", F.lit(False)))
 
     def n_blocks(side: Column) -> Column:
-        weight = F.when(side, F.greatest("size", F.lit(_LEAST_SET_WEIGHT)))
-        return F.ceil(F.sum(weight) / _TILE_TOKENS)
+        weight = F.least(F.greatest("size", F.lit(_LEAST_SET_WEIGHT)), F.lit(_TILE_TOKENS))
+        return F.ceil(F.sum(F.when(side, weight)) / _TILE_TOKENS)
 
     grids = sides.groupBy(*_CELL).agg(n_blocks(seeks).alias("rows"), n_blocks(~seeks).alias("cols"))
     own = F.pmod(F.xxhash64("set_id"), F.when(seeks, F.col("rows")).otherwise(F.col("cols")))
