@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventkeep.functions.json_values import computed_once
 from eventkeep.llm.compact_windows import compact_windows
 from eventkeep.llm.corpus import unused_name, with_ids
 from eventkeep.llm.passage_matching import PassageRules, document_stretches, verify_document
@@ -73,16 +74,12 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     is_cut = F.col(cut).isNotNull()
     # Only the texts that change are handed to Python.
     shortened = F.arrow_udf(_cut_out, "binary")(utf8(F.when(is_cut, F.col("text"))), passages)
+    text = F.when(is_cut, shortened.cast("string")).otherwise(F.col("text"))
     removed = F.aggregate(passages, F.lit(0).cast("bigint"), lambda n, p: n + p["end"] - p["start"])
     return (
         docs.join(cuts.select(F.struct("*").alias(cut)), same_document, "left")
-        .withColumns(
-            {
-                "text": F.when(is_cut, shortened.cast("string")).otherwise(F.col("text")),
-                "removed_words": removed,
-                "passages": passages,
-            }
-        )
+        .withColumn("text", computed_once(text))
+        .withColumns({"removed_words": removed, "passages": passages})
         .drop(cut)
     )
 

@@ -12,7 +12,7 @@ from eventkeep.llm.corpus import read_dataset
 from eventkeep.llm.passages import remove_repeated_passages
 from eventkeep.llm.text import Ragged
 from tests.llm.corpora import ODD_TEXTS, documents, edited, paragraph, prose, with_clashing_columns
-from tests.support import column_of, rows_of
+from tests.support import column_of, plan_of, rows_of
 
 TOKEN_LISTS = st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4)
 
@@ -76,6 +76,7 @@ def test_hand_worked_cuts(spark):
         edited(passage, range(0, 120, 9)),
     ]
     result = remove_repeated_passages(documents(spark, texts))
+    assert plan_of(result.where("text != ''")).count("ArrowEvalPython") == 1
     assert rows_of(result, "doc_id", "text", "removed_words") == [
         (0, texts[0], 0),
         (1, texts[1], 0),
