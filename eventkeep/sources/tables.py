@@ -53,7 +53,10 @@ def delivery_step(rows: DataFrame, label: str | None = None) -> Step:
     The same rows are taken once, whenever they come. A ``label`` tells equal deliveries apart, and
     makes a table refuse other rows under it, such as an inbox that has grown since it was loaded.
     """
-    checksum = F.sum(F.xxhash64(F.struct("*")).cast("decimal(38, 0)"))
+    row = F.struct("*")
+    # The hash passes over nulls, so their places are hashed too.
+    nulls = [F.when(row[name].isNull(), place) for place, name in enumerate(rows.columns)]
+    checksum = F.sum(F.xxhash64(row, *nulls).cast("decimal(38, 0)"))
     digest = "{} rows, checksum {}".format(*rows.agg(F.count("*"), checksum).first())
     return Step(f"delivery {label or digest}", digest=digest)
 

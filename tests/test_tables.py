@@ -84,6 +84,13 @@ def test_a_delivery_is_known_by_its_rows_and_its_label(table, numbers):
         deliver(numbers(0, 4), "again")
 
 
+def test_deliveries_that_differ_only_in_the_place_of_a_null_are_both_taken(spark, table):
+    for row in [("login", None), (None, "login"), ("login", None)]:
+        rows = spark.createDataFrame([row], "username string, `event.type` string")
+        table("t").append(rows, delivery_step(rows))
+    assert table("t").read().count() == 2
+
+
 def test_a_rewrite_leaves_unaffected_files_alone(spark, table):
     stored = table("50% of a+table").append(spark.range(6, numPartitions=2))
     first, second = stored.files()
