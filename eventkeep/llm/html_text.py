@@ -15,8 +15,10 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,7 @@ from eventkeep.llm.text import utf8
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("script style title template noscript svg iframe object canvas audio video".split())
 _CHROME = set("nav aside footer menu dialog button select textarea".split())
+_FORMATTING = set("b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 _CONTAINERS = set("body main article section div td th center details fieldset form".split())
@@ -53,8 +56,12 @@ _CHROME_WORDS = set(
     comment comments reply replies
     """.split()
 )
+# What follows these in a name is a trait or a topic of the element, as in "has-sidebar".
+_QUALIFIERS = set("has with without no category tag".split())
+# Words for the article, which tell its own header from that of the page.
+_STORY_WORDS = set("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 # Digits beyond any code point. Python refuses to read a number with thousands of them.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
@@ -70,6 +77,10 @@ class _Node:
     kind: str = ""
     in_link: bool = False
     in_landmark: bool = False
+    in_story: bool = False
+    in_code: bool = False
+    # The innermost article element around this node, which may be the node itself.
+    article: _Node | None = None
     unseen: bool = False
     # Chrome by its tag, or only by a name, which the wrapper of a whole page may have too.
     chrome: bool = False
@@ -84,6 +95,11 @@ class _Node:
     density_sum: float = 0.0
     selected: bool = False
 
+    def ancestors(self) -> Iterator[_Node]:
+        node = self
+        while node := node.parent:
+            yield node
+
 
 def main_text(html: Column | str) -> Column:
     """The article of a page: its blocks in page order, one per line, with white space collapsed.
@@ -109,6 +125,7 @@ def extract(html: str) -> str:
     page = _Page(html)
     _measure(page.nodes)
     _select(page.nodes)
+    _add_headline(page.nodes)
     lines = ("".join(text for node, text in runs if node.selected) for runs in page.lines)
     return "\n".join(filter(None, (_WHITE_SPACE.sub(" ", line).strip(" ") for line in lines)))
 
@@ -139,13 +156,15 @@ class _Page(HTMLParser):
             self._open.append(self.nodes[-1])
 
     def handle_endtag(self, tag: str) -> None:
-        self._end({tag}, set())
+        misnested = tag in _FORMATTING and self._open[-1].tag != tag
+        self._end({tag}, _BLOCKS if misnested else set())
         self._break_line(tag)
 
     def handle_data(self, text: str) -> None:
         parent = self._open[-1]
         if not parent.unseen:
             run = _Node("", parent, "", parent.in_link, parent.in_landmark, chars=len(text.strip()))
+            run.article = parent.article
             self.nodes.append(run)
             self.lines[-1].append((run, text))
 
@@ -174,22 +193,35 @@ def _element(tag: str, parent: _Node, attrs: dict[str, str | None]) -> _Node:
     node.in_landmark = parent.in_landmark or is_main or tag == "article"
     node.unseen = parent.unseen or tag in _UNSEEN
     node.has_headline, node.has_main = tag == "h1", is_main
+    node.in_code = parent.in_code or tag in ("pre", "code")
+    node.article = node if tag == "article" else parent.article
     names = {tag}
-    # The id of a heading is its wording, and a span called a comment is highlighted code.
-    if attrs and tag not in _HEADINGS and tag != "span":
-        labels = f"{node.kind} {attrs.get('id') or ''} {attrs.get('role') or ''}"
-        names.update(map(str.lower, _NAME_WORD.findall(labels)))
+    # The id of a heading is its wording, and a comment in code is a part of that code.
+    if attrs and tag not in _HEADINGS and not parent.in_code:
+        names.update(_name_words(attrs))
+    node.in_story = parent.in_story or node.in_landmark or not names.isdisjoint(_STORY_WORDS)
     hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-    node.chrome = hidden or tag in _CHROME
-    page_header = "header" in names and not parent.in_landmark
+    node.chrome = hidden or tag in _CHROME or attrs.get("role") == "search"
+    page_header = "header" in names and not node.in_story
     node.named_chrome = page_header or tag == "form" or not names.isdisjoint(_CHROME_WORDS)
     return node
 
 
+def _name_words(attrs: dict[str, str | None]) -> Iterator[str]:
+    """The words by which an element says what it is. A label of several words is a title."""
+    names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split()
+    if len(label := (attrs.get("aria-label") or "").split()) == 1:
+        names += label
+    for name in names:
+        words = map(str.lower, _NAME_WORD.findall(name))
+        yield from takewhile(lambda word: word not in _QUALIFIERS, words)
+
+
 def _measure(nodes: list[_Node]) -> None:
     body, page_chars = nodes[0], sum(node.chars for node in nodes)
     for node in reversed(nodes[1:]):
         wraps_page = node.has_main or (node.has_headline and 2 * node.chars > page_chars)
+        wraps_page |= node.tag == "form" and node.chars == page_chars and node.link_chars > 0
         node.chrome |= node.named_chrome and (node.tag == "header" or not wraps_page)
         is_link = node.in_link or node.chrome
         if is_link:
@@ -229,6 +261,10 @@ def _select(nodes: list[_Node]) -> None:
     trusted = 5 * landmark_chars >= nodes[0].chars - nodes[0].link_chars
     if trusted or any(node.has_headline for node in in_landmarks):
         content = in_landmarks
+    # Beside an article with its own headline and prose, other articles are teasers or comments.
+    headlined, with_prose = ({x.article for x in content if x.tag == tag} for tag in ("h1", "p"))
+    if stories := (headlined & with_prose) - {None}:
+        content = [node for node in content if node.article in stories]
     core = max(content, key=lambda node: node.density_sum)
     while core.tag not in _CONTAINERS:
         core = core.parent
@@ -243,7 +279,7 @@ def _select(nodes: list[_Node]) -> None:
 
     (article or core).selected = True
     for node in nodes[1:]:
-        if node.selected or node.chrome:
+        if node.selected or node.chrome or (stories and node.tag == "article"):
             continue
         dense = node.density >= threshold
         if node.parent.selected:
@@ -253,6 +289,24 @@ def _select(nodes: list[_Node]) -> None:
             node.selected = node.tag == "h1" or (dense and _continues(node, sibling))
 
 
+def _add_headline(nodes: list[_Node]) -> None:
+    """Give an article that opens without a heading the headline before it in the same container."""
+    opening = next((node for node in nodes if node.selected and node.chars and not node.tag), None)
+    around = set(opening.ancestors()) - {nodes[0]} if opening else set()
+    if not around or any(node.tag in _HEADINGS for node in around):
+        return
+    earlier = reversed(nodes[: nodes.index(opening)])
+    headline = next((node for node in earlier if node.tag == "h1"), None)
+    if headline is None or headline.chrome or headline.chars == headline.link_chars:
+        return
+    if not around.isdisjoint(headline.ancestors()):
+        inside = {headline}
+        for node in nodes:
+            if node.parent in inside and not node.chrome:
+                inside.add(node)
+                node.selected = True
+
+
 def _continues(node: _Node, sibling: _Node) -> bool:
     """Whether ``node`` is prose beside a part of the article, or another part of the same kind."""
     same_kind = (node.tag, node.kind) == (sibling.tag, sibling.kind)

@@ -39,6 +39,34 @@ LAYOUTS = {
     "a wrapper with a suspect name": f"""
         <form><div class="has-sidebar"><div><h1>Title</h1>{PARAGRAPHS}</div>
         <div class="sidebar">about us</div></div></form>""",
+    "an article with topics for classes": f"""
+        <article class="post category-social has-comments"><h1>Title</h1>{PARAGRAPHS}</article>
+        <div id="comments">{LONG_NOISE}</div>""",
+    "a wrapper that mentions its sidebar": f"""
+        <div class="layout-with-sidebar"><div><h2>Title</h2>{PARAGRAPHS}</div>
+        <div class="sidebar-with-border">{LONG_NOISE}</div></div>""",
+    "a form around the whole page": f"<form>{LINKS}<div><h2>Title</h2>{PARAGRAPHS}</div></form>",
+    "a post with a header": f"""
+        <header><h1>Site</h1>{LINKS}</header>
+        <div class="post"><header><h1>Title</h1></header>{PARAGRAPHS}</div>""",
+    "a headline in a box": f"""
+        {LINKS}<div><div class="entry-header"><h1><i>Ti</i>tle</h1></div>
+        <div class="entry-content">{PARAGRAPHS}</div></div>""",
+    "a site whose name is the only headline": f"""
+        <div><div><h1>Site</h1></div>{LINKS}<div><h2>Title</h2>{PARAGRAPHS}</div></div>""",
+    "comments as inner articles": f"""
+        <article><h1>Title</h1>{PARAGRAPHS}
+        <section><article>{LONG_NOISE}</article><article>Nice</article></section></article>""",
+    "the shadow of a longer teaser": f"""
+        <article><h1>Title</h1>{PARAGRAPHS}</article><article>{LONG_NOISE * 2}</article>""",
+    "inline and labelled chrome": f"""
+        <article><h1>Title</h1><span class="advert">buy</span>{PARAGRAPHS}
+        <div aria-label="Advertisement">buy</div><p style="DISPLAY: NONE">unseen</p>
+        <div role="search">find</div></article>""",
+    "a titled section": f'<section aria-label="Social policy"><h2>Title</h2>{PARAGRAPHS}</section>',
+    "misnested formatting": f"""
+        <font><div class="sidebar">about</font> us</div>
+        <b><div><h1>Title</b></h1>{PARAGRAPHS}</div><div>Imprint</div>""",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{'<br><br>'.join(BLOCKS)}</div><div>Bye</div>",
     "very deep": "<div>" * 20_000 + f"<h1>Title</h1>{PARAGRAPHS}",
 }
@@ -55,6 +83,7 @@ FRAGMENTS = {
     '<p>text</p><div class="cut': "text",
     "<p>text</p><!-- never closed": "text",
     "<![bogus]><p>1 < 2</p>": "1 < 2",
+    "<form><h2>Sign in</h2><label>Name</label></form>": "",
     "<title>only a title</title><style>p {}</style>": "",
     f"<nav>{LINKS}</nav><footer>all chrome</footer>": "",
 }
