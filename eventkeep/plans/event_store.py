@@ -26,6 +26,8 @@ RAW_LIFETIME_DAYS = 30
 ROLLUP_LIFETIME_DAYS = 180
 
 _RAW_ORDER = ("event_time", "user_id")
+# The step under which a raw table notes the newest day that expiry has reached.
+_EXPIRY = "expiry"
 
 
 def raw_event_table(
@@ -84,10 +86,13 @@ def repair_rollup(
 ) -> DataFrame:
     """Rebuild the summaries whose totals disagree with the raw events. Returns their keys.
 
-    Only the days that expiry has left whole are compared. One commit swaps the summaries, so a
-    stop changes nothing, and a second run finds nothing to do.
+    Only the days that expiry has left whole are compared, even if it went further than ``raw_days``
+    says. One commit swaps the summaries, so a stop changes nothing, and a second run finds nothing
+    to do.
     """
     cutoff_day = (run_time - timedelta(days=raw_days)).date()
+    if expiry := raw.last_step(_EXPIRY):
+        cutoff_day = max(cutoff_day, date.fromordinal(expiry.number))
     whole_days = {day for day in raw.partitions().values() if date.fromisoformat(day) > cutoff_day}
     events = raw.read_partitions(whole_days)
     summaries = rollup.partials.read().where(F.col("event_date") > F.lit(cutoff_day))
@@ -119,7 +124,9 @@ def expire_raw_events(raw: Table, run_time: datetime, days: int = RAW_LIFETIME_D
     due = [file for file, day in days_stored.items() if day <= cutoff.date()]
     if due:
         partly_live = raw.read([file for file in due if days_stored[file] == cutoff.date()])
-        raw.replace(partly_live.where(F.col("event_time") > time_literal(cutoff)), due)
+        live = partly_live.where(F.col("event_time") > time_literal(cutoff))
+        reached = Step(_EXPIRY, cutoff.toordinal())
+        raw.replace(live, due, None if raw.has_taken(reached) else reached)
 
 
 def expire_rollup(rollup: SummaryTable, run_date: date, days: int = ROLLUP_LIFETIME_DAYS) -> None:

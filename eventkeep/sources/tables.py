@@ -92,9 +92,13 @@ class Table:
     def exists(self) -> bool:
         return self._log.head().number > 0
 
+    def last_step(self, name: str) -> Step | None:
+        """The step of that name that was committed last, if any was."""
+        return self._log.head().steps.get(name)
+
     def has_taken(self, step: Step) -> bool:
         """Whether ``step``, or a later step of the same name, has been committed."""
-        last = self._log.head().steps.get(step.name)
+        last = self.last_step(step.name)
         if last and last.digest != step.digest:
             raise ReusedLabelError(
                 f"{self.path} took '{step.name}' with {last.digest}, and now it has {step.digest}; "

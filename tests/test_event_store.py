@@ -165,6 +165,15 @@ def test_a_repair_rebuilds_only_damaged_days_that_are_still_whole(events, raw, d
     assert repair().isEmpty()
 
 
+def test_a_repair_spares_the_days_that_a_shorter_lifetime_has_expired(events, raw, daily):
+    event_store.store_events(events, raw, daily, Step("load"))
+    for run_time, rows_left in [("2024-01-08 10:00", 6), ("2024-01-08 12:00", 4)]:
+        event_store.expire_raw_events(raw, at(run_time), days=7)
+        assert raw.read().count() == rows_left
+    assert event_store.repair_rollup(raw, daily, at("2024-01-10")).isEmpty()
+    assert rows_of(rollup.daily_metrics(daily.read())) == METRICS
+
+
 def test_compacting_weekly_inserts_leaves_one_sorted_file_a_day(spark, awkward_dir):
     days = rows_of(raw_events_compact(spark, awkward_dir))
     assert [day[:4] for day in days] == sql_rows(
