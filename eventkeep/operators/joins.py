@@ -38,10 +38,10 @@ def with_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame
 
 
 def unmatched(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key the much larger ``stored`` lacks.
+    """The ``rows`` whose key the much larger ``stored`` lacks. A null key matches null.
 
     An anti join can only broadcast its right side. Narrowing ``stored`` to the matching keys first
     lets Spark scan it without a shuffle whenever ``rows`` is small.
     """
-    matches = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(matches, list(keys), "left_anti")
+    matches = lookup(stored.select(*keys), rows.select(*keys), keys, "left_semi")
+    return lookup(rows, matches, keys, "left_anti")

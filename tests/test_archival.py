@@ -177,6 +177,13 @@ def test_an_export_sets_present_fields_in_line_order(spark, live, table):
         assert rows_of(table("rejects").read()) == [(3, texts[3], "malformed")]
 
 
+def test_a_repeated_export_does_not_reject_a_null_line_twice(spark, table):
+    lines = spark.createDataFrame([(1, None), (2, "")], DOC_EXPORT_LINES.schema)
+    for _ in range(2):
+        archival.load_export(lines, table("documents"), table("rejects"))
+    assert column_of(table("rejects").read(), "line_no") == [1, 2]
+
+
 def test_export_lines_are_numbered_through_split_files(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
     for name, numbers in (("a.jsonl", range(1, 101)), ("b.jsonl", range(101, 301))):
