@@ -31,7 +31,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNSEEN = set("script style title template noscript svg iframe object canvas audio video".split())
 _CHROME = set("nav aside footer menu dialog button select textarea".split())
 _FORMATTING = set("b big code em font i nobr s small strike strong tt u".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = set("h2 h3 h4 h5 h6".split())
+_HEADINGS = _SUBHEADINGS | {"h1"}
 _PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 _CONTAINERS = set("body main article section div td th center details fieldset form".split())
 _BLOCKS = _PROSE | _CONTAINERS | set("nav aside header footer table tr caption address hr".split())
@@ -60,6 +61,12 @@ _CHROME_WORDS = set(
 _QUALIFIERS = set("has with without no category tag".split())
 # Words for the article, which tell its own header from that of the page.
 _STORY_WORDS = set("article entry post story".split())
+# Headings over what readers have written, such as "8 responses" or "Comments (3)".
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|\d+ (responses?|reply|replies)|leave a (reply|comment)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
@@ -87,6 +94,8 @@ class _Node:
     named_chrome: bool = False
     has_headline: bool = False
     has_main: bool = False
+    # The characters that the page has before this element.
+    offset: int = 0
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -138,6 +147,7 @@ class _Page(HTMLParser):
         self.nodes = [_Node("body", None)]
         self.lines: list[list[tuple[_Node, str]]] = [[]]
         self._open = [self.nodes[0]]
+        self._offset = 0
         # Where the open elements of each tag stand in that stack.
         self._depths: dict[str, list[int]] = defaultdict(list)
         self.feed(_ENDLESS_REFERENCE.sub("&#0", html))
@@ -152,6 +162,7 @@ class _Page(HTMLParser):
         self._break_line(tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
             self.nodes.append(_element(tag, self._open[-1], dict(attrs)))
+            self.nodes[-1].offset = self._offset
             self._depths[tag].append(len(self._open))
             self._open.append(self.nodes[-1])
 
@@ -167,6 +178,10 @@ class _Page(HTMLParser):
             run.article = parent.article
             self.nodes.append(run)
             self.lines[-1].append((run, text))
+            if parent.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text.strip()):
+                box = parent.parent
+                box.named_chrome |= box.tag in ("div", "section") and box.offset == self._offset > 0
+            self._offset += run.chars
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...`` as a comment, like a browser. The base class raises on unknown kinds."""

@@ -57,6 +57,8 @@ LAYOUTS = {
     "comments as inner articles": f"""
         <article><h1>Title</h1>{PARAGRAPHS}
         <section><article>{LONG_NOISE}</article><article>Nice</article></section></article>""",
+    "comments that only a heading announces": f"""
+        <div><h1>Title</h1>{PARAGRAPHS}</div><div> <h3>3 Responses</h3>{LONG_NOISE * 3}</div>""",
     "the shadow of a longer teaser": f"""
         <article><h1>Title</h1>{PARAGRAPHS}</article><article>{LONG_NOISE * 2}</article>""",
     "inline and labelled chrome": f"""
@@ -83,6 +85,7 @@ FRAGMENTS = {
     '<p>text</p><div class="cut': "text",
     "<p>text</p><!-- never closed": "text",
     "<![bogus]><p>1 < 2</p>": "1 < 2",
+    "<div><h1>Syntax</h1><h2>Comments</h2><p>Use #</p></div>": "Syntax\nComments\nUse #",
     "<form><h2>Sign in</h2><label>Name</label></form>": "",
     "<title>only a title</title><style>p {}</style>": "",
     f"<nav>{LINKS}</nav><footer>all chrome</footer>": "",
