@@ -3,7 +3,8 @@
 A document is cut only where it is longer than a sequence. Its pieces go, longest first, into the
 tightest sequence that can take them: one with room, with no piece of the same duplicate cluster,
 and with fewer than the allowed pieces of the same source. Documents are dealt into groups of a
-fixed size that are packed independently, with the members of a cluster in different groups.
+fixed size that are packed independently, with the members of a cluster in different groups. The
+pieces of a group's dominant sources go before all others, if that saves sequences.
 """
 
 import math
@@ -25,6 +26,8 @@ _LAYOUT = """
     sequence_id bigint, sequence_offset bigint, doc_id bigint, source string, cluster bigint,
     item bigint, first_token bigint, n_tokens bigint
 """
+# A source is dominant if its limit spreads it over more than this share of the bins.
+_DOMINANT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -176,21 +179,37 @@ def _pack_group(group: int, items: pa.Table, rules: PackingRules) -> pa.Table:
     owner = np.repeat(np.arange(len(items)), n_pieces)
     first_token = (np.arange(len(owner)) - (np.cumsum(n_pieces) - n_pieces)[owner]) * rules.capacity
     sizes = np.minimum(lengths[owner] - first_token, rules.capacity)
-    longest_first = np.argsort(-sizes, kind="stable")
-    pieces = items.take(owner[longest_first])
 
-    sources = pc.dictionary_encode(pieces["source"].combine_chunks(), null_encoding="encode")
-    clusters = pc.dictionary_encode(pieces["cluster"].combine_chunks())
-    places = best_fit(
-        sizes[longest_first].tolist(), sources.indices.tolist(), clusters.indices.tolist(), rules
+    sources, clusters = (
+        pc.dictionary_encode(items[name].combine_chunks(), null_encoding=nulls).indices.take(owner)
+        for name, nulls in (("source", "encode"), ("cluster", "mask"))
     )
-    bins, offsets = np.array(list(places), np.int64).T
+    attempts = []
+    for order in _orders(sizes, sources.to_numpy(), rules):
+        places = best_fit(*(x.take(order).tolist() for x in (sizes, sources, clusters)), rules)
+        attempts.append((*np.array(list(places), np.int64).T, order))
+    bins, offsets, order = min(attempts, key=lambda attempt: attempt[0].max())
+    pieces = items.take(owner[order])
     return pa.table(
         {
             "sequence_id": (group << 32) + bins,
             "sequence_offset": offsets,
             **{name: pieces[name] for name in ("doc_id", "source", "cluster", "item")},
-            "first_token": first_token[longest_first],
-            "n_tokens": sizes[longest_first],
+            "first_token": first_token[order],
+            "n_tokens": sizes[order],
         }
     )
+
+
+def _orders(sizes: np.ndarray, sources: np.ndarray, rules: PackingRules) -> Iterator[np.ndarray]:
+    """Longest first, and the same with the dominant sources ahead of the others.
+
+    Coming last, a dominant source's short pieces find all bins full or in conflict, and open new
+    ones that nothing is left to fill.
+    """
+    yield np.argsort(-sizes, kind="stable")
+    if rules.max_per_source is not None:
+        bins_needed = np.bincount(sources)[sources] / rules.max_per_source
+        dominant = bins_needed > _DOMINANT_SHARE * sizes.sum() / rules.capacity
+        if dominant.any() and not dominant.all():
+            yield np.lexsort((-sizes, ~dominant))

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -77,6 +78,16 @@ def test_odd_and_repeated_documents_come_back_from_their_sequences(spark):
         assert decoder.decode(tokens) == (texts[doc_id] or "")
 
 
+def test_a_dominant_source_leaves_no_sequences_half_empty(spark):
+    chance = random.Random(0)
+    texts = ["x" * (1 + int(chance.lognormvariate(6, 1))) for _ in range(1500)]
+    sources = [f"source {n % 20}" if n % 3 else None for n in range(len(texts))]
+    layout = pack(documents(spark, texts, sources), F.col("n_chars"), F.lit(None))
+    assert_valid(layout, PackingRules())
+    tokens, sequences = layout.agg(F.sum("n_tokens"), F.count_distinct("sequence_id")).first()
+    assert tokens == sum(map(len, texts)) and tokens / (sequences * 2048) > 0.98
+
+
 def test_a_flood_of_copies_is_dealt_over_all_groups(spark):
     docs = documents(spark, ["x" * 5] * 300 + ["x" * (1 + n % 9) for n in range(600)])
     rules = PackingRules(capacity=16, group_size=90)
