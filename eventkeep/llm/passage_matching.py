@@ -1,13 +1,18 @@
 """One document's part in substring deduplication: counting votes, and verifying what they name."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from eventkeep.llm.compact_windows import MAX_FUNCTIONS, MAX_WIDTH, Windows, true_runs
 from eventkeep.llm.text import covered
 
+# The shingles that are ranked at once, to bound the memory that a very long text takes.
+_RANKED_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -30,6 +35,11 @@ class PassageRules:
         """The shingles in the shortest passage. A page of a document has as many."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_shared(self) -> int:
+        """The shingles that two shortest passages must share to reach the similarity."""
+        return math.ceil(self.width * 2 * self.similarity / (1 + self.similarity))
+
 
 def document_stretches(
     doc_id: int, packed: np.ndarray, sources: np.ndarray, centres: np.ndarray, rules: PassageRules
@@ -37,12 +47,11 @@ def document_stretches(
     """Join a document's windows, given the first holder of each and its centre there.
 
     Yields (source, start, end, pages) for each range of passage starts on which enough windows
-    agree, and the same without a source for each range in which every min-hash is shared. A start
-    lies in one window per hash function, so the windows that cover it are its votes.
+    agree, and the same without a source for each range in which enough min-hashes are shared. A
+    start lies in one window per hash function, so the windows that cover it are its votes.
     """
     windows = Windows.unpack(packed)
-    if len(packed) >= rules.n_hashes:
-        yield from ((None, start, end, []) for start, end in windows.agreeing(rules.n_hashes))
+    yield from ((None, start, end, []) for start, end in windows.agreeing(rules.min_votes))
     by_source = np.argsort(sources)
     holders, firsts, counts = np.unique(sources[by_source], return_index=True, return_counts=True)
     voted = (holders < doc_id) & (counts >= rules.min_votes)
@@ -64,8 +73,8 @@ def _bridged(ranges: np.ndarray, gap: int) -> np.ndarray:
 
 def verify_document(
     shingles: np.ndarray, stretches: list[dict], rules: PassageRules
-) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """The verified spans of words, and the start and content key of each unexplained passage."""
+) -> tuple[list[tuple], list[tuple]]:
+    """The verified spans of words, and the start and shingles of each unexplained stretch."""
     keys = _sliding_sums(shingles, rules.width)
     shared, explained = np.zeros((2, len(keys)), bool)
     spans = []
@@ -83,8 +92,95 @@ def verify_document(
             for first, last in [*true_runs(copied), *similar]:
                 end_word = start + last + rules.shingle_words - 1
                 spans.append((start + first, end_word, stretch["source_id"]))
-    unexplained = np.flatnonzero(shared & ~explained)
-    return spans, unexplained, keys[unexplained].view(np.int64)
+    return spans, [
+        (start, shingles[start : end + rules.width - 1].tobytes())
+        for start, end in true_runs(shared & ~explained)
+    ]
+
+
+def content_keys(shingles: bytes, width: int) -> np.ndarray:
+    """One key for every ``width`` shingles in a row."""
+    return _sliding_sums(np.frombuffer(shingles, np.uint64), width).view(np.int64)
+
+
+def document_probes(
+    places: np.ndarray,
+    n_holders: np.ndarray,
+    first_spans: list[dict],
+    spans: list[dict],
+    rules: PassageRules,
+) -> Iterator[tuple[int, int]]:
+    """The shingles of which a source must hold one if it is to add a word to ``spans``.
+
+    ``places`` are the shingles that an earlier document has, and ``n_holders`` how common they are.
+    Yields (run, place), where ``run`` is the same for the probes of overlapping passages. The kind
+    of probe is chosen under ``first_spans``, so that probes only drop out as ``spans`` grow.
+    """
+    holders = np.zeros(places.max() + rules.width, np.int64)
+    holders[places] = n_holders
+    uncut_at_first, uncut = np.ones((2, len(holders) + rules.shingle_words - 1), bool)
+    for words, cuts in ((uncut_at_first, first_spans), (uncut, spans)):
+        for span in cuts:
+            words[span["start"] : span["end"]] = False
+    for starts in _promising_runs(holders > 0, rules):
+        run = starts[0]
+        own = holders[run : starts[-1] + rules.width]
+        if choices := _probe_choices(own, starts - run, uncut[run:], rules):
+            at_first = _probe_choices(own, starts - run, uncut_at_first[run:], rules)
+            probes = choices[np.argmin([own[chosen].sum() for chosen in at_first])]
+            yield from ((run, run + place) for place in probes[own[probes] > 0])
+
+
+def _probe_choices(
+    holders: np.ndarray, starts: np.ndarray, uncut: np.ndarray, rules: PassageRules
+) -> list[np.ndarray]:
+    """Sets of places that each reach every source of a run, or none if it has nothing to gain."""
+    held = np.flatnonzero(holders)
+    first = held[np.searchsorted(held, starts)]
+    end_word = held[np.searchsorted(held, starts + rules.width) - 1] + rules.shingle_words
+    words = first[0] + np.flatnonzero(uncut[first[0] : end_word[-1]])
+    is_open = np.searchsorted(words, first) < np.searchsorted(words, end_word)
+    if not is_open.any() or end_word[-1] - first[0] < rules.min_words:
+        return []
+    return [
+        _rarest(holders, starts[is_open], rules),
+        _next_to(holders, words, rules),
+        held[0] + _beside_commonest(holders[held[0] : held[-1] + 1], rules.width - 1),
+    ]
+
+
+def _rarest(holders: np.ndarray, starts: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The rarest places of each passage: one more than a similar passage can lack."""
+    count = rules.width - rules.least_shared + 1
+    passages = sliding_window_view(holders, rules.width)
+    chosen = [
+        np.unique(part[:, None] + np.argsort(passages[part], kind="stable")[:, :count])
+        for part in np.array_split(starts, math.ceil(len(starts) * rules.width / _RANKED_AT_ONCE))
+    ]
+    return np.unique(np.concatenate(chosen))
+
+
+def _next_to(holders: np.ndarray, words: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The places on the rarer side of each word. A similar range shares a shingle on both sides."""
+    length = max(2 * (rules.width - rules.least_shared) + 1, rules.shingle_words)
+    totals = np.append(0, np.cumsum(holders))
+    sides = np.stack([words - length + 1, words - rules.shingle_words + 1])
+    before, after = totals.take(sides + length, mode="clip") - totals.take(sides, mode="clip")
+    chosen = np.unique(np.where(before <= after, *sides)[:, None] + np.arange(length))
+    return chosen[(chosen >= 0) & (chosen < len(holders))]
+
+
+def _beside_commonest(holders: np.ndarray, length: int) -> np.ndarray:
+    """All places but the commonest ``length`` in a row, which alone are too few for a passage."""
+    start = np.argmax(_sliding_sums(holders, length)) if length else 0
+    return np.r_[:start, start + length : len(holders)]
+
+
+def _promising_runs(shared: np.ndarray, rules: PassageRules) -> list[np.ndarray]:
+    """The starts of the passages with enough ``shared`` shingles, overlapping ones together."""
+    promising = np.flatnonzero(_sliding_sums(shared, rules.width) >= rules.least_shared)
+    breaks = np.flatnonzero(np.diff(promising) > rules.width) + 1
+    return np.split(promising, breaks) if len(promising) else []
 
 
 def _source_shingles(pages: list[dict], width: int) -> np.ndarray:
@@ -104,11 +200,7 @@ def _similar_ranges(
     Overlapping shortest passages are verified as one range, and in halves if that fails.
     """
     places = _places_in(own, source)
-    # Two sets of equal size reach the similarity when they share this much.
-    least_shared = rules.width * 2 * rules.similarity / (1 + rules.similarity)
-    promising = np.flatnonzero(_sliding_sums(places >= 0, rules.width) >= least_shared)
-    breaks = np.flatnonzero(np.diff(promising) > rules.width) + 1
-    pending = np.split(promising, breaks) if len(promising) else []
+    pending = _promising_runs(places >= 0, rules)
     while pending:
         starts = pending.pop()
         shared = starts[0] + np.flatnonzero(places[starts[0] : starts[-1] + rules.width] >= 0)

@@ -5,12 +5,15 @@
    so a passage that a million documents share makes a million rows, not their pairs.
 2. An interval join finds where enough functions point to the same earlier document.
 3. Those stretches are verified against the few pages of that document which the windows name.
-4. The first holder of a min-hash may lack the passage. So wherever all functions found a shared
+4. The first holder of a min-hash may lack the passage. So wherever enough functions found a shared
    min-hash but verification found no verbatim copy, the passages are matched by their content.
+5. Those that still have uncut words, though earlier documents hold nearly all their shingles, are
+   verified against the holders of their rarest shingles, until they are cut or no holder is left.
 
 Every verbatim repeat of the minimum length is therefore found. A passage that is only similar is
-found if enough min-hashes agree on its source, and nothing is cut without verification. Shingles
-ignore the case of A to Z and the kind of white space. Repeats within one document stay.
+found if it shares enough min-hashes with its source, whichever other documents hold them too, and
+nothing is cut without verification. Shingles ignore the case of A to Z and the kind of white
+space. Repeats within one document stay.
 """
 
 from collections.abc import Iterator
@@ -18,13 +21,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkeep.functions.json_values import computed_once
 from eventkeep.llm.compact_windows import compact_windows
 from eventkeep.llm.corpus import unused_name, with_ids
-from eventkeep.llm.passage_matching import PassageRules, document_stretches, verify_document
+from eventkeep.llm.passage_matching import (
+    PassageRules,
+    content_keys,
+    document_probes,
+    document_stretches,
+    verify_document,
+)
 from eventkeep.llm.text import Ragged, slices, utf8, word_spans, words
 from eventkeep.operators.joins import broadcast_if_small, lookup
 from eventkeep.sources.scratch import Keep, materialize, working_tables
@@ -34,9 +43,15 @@ Batches = Iterator[pa.RecordBatch]
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 _SPANS = "array<struct<start: bigint, end: bigint, source_id: bigint>>"
 _VERIFIED = f"""
-    doc_id bigint, text_hash bigint, spans {_SPANS}, starts array<bigint>, keys array<bigint>
+    doc_id bigint, text_hash bigint, spans {_SPANS},
+    unexplained array<struct<start: bigint, shingles: binary>>
 """
+_UNEXPLAINED = pa.list_(pa.struct({"start": pa.int64(), "shingles": pa.binary()}))
 _NUMBERS = pa.list_(pa.int64())
+_TEXT_KEY = ["doc_id", "text_hash"]
+# Each pass reaches this many times further down a shingle's holders. A family of copies is cut
+# against its first few members, and so never meets the others.
+_HOLDER_GROWTH = 8
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -52,12 +67,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     with working_tables(docs.sparkSession) as keep:
         stretches = keep(_stretches(texts, rules, keep))
         verified = keep(_verified(texts, stretches, rules, keep))
-        near = verified.select("doc_id", "text_hash", F.explode("spans").alias("span"))
-        found = near.union(_verbatim_rest(verified, rules, keep))
-        spans = F.sort_array(F.collect_set("span"))
-        by_document = found.groupBy("doc_id", "text_hash").agg(spans.alias("passages"))
-        merge = F.arrow_udf(_merge_overlaps, _SPANS)
-        return materialize(by_document.withColumn("passages", merge("passages")))
+        spans = _each(verified, "spans").union(_verbatim_rest(verified, rules, keep))
+        return materialize(_with_similar_rest(texts, verified, keep(_merged(spans)), rules, keep))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -138,16 +149,99 @@ def _verified(texts: DataFrame, stretches: DataFrame, rules: PassageRules, keep:
 
 def _verbatim_rest(verified: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
     """Match the remaining passages by content. Their first holders are always among them."""
-    left = verified.select("doc_id", "text_hash", F.inline(F.arrays_zip("starts", "keys")))
+    repeats = _held_earlier(_unexplained(verified, rules.width), keep)
+    return repeats.select(*_TEXT_KEY, _span(F.col("place"), F.col("place") + rules.min_words))
+
+
+def _with_similar_rest(
+    texts: DataFrame, verified: DataFrame, found: DataFrame, rules: PassageRules, keep: Keep
+) -> DataFrame:
+    """Add to ``found`` the passages whose source is not the first holder of their min-hashes."""
+    shingles = _unexplained(verified, 1)
+    pending = keep(
+        _held_earlier(shingles, keep)
+        .groupBy(*_TEXT_KEY)
+        .agg(F.collect_set(F.struct("place", "key", "n_holders")).alias("held"))
+        .where(F.size("held") >= rules.least_shared)
+        .join(found.withColumnRenamed("passages", "first_passages"), _TEXT_KEY, "left")
+    )
+    page = F.floor(F.col("place") / rules.width).alias("page")
+    holders = shingles.select("key", F.col("doc_id").alias("source_id"), page)
+    tried, reach = 0, _HOLDER_GROWTH
+    while True:
+        probes = keep(
+            pending.join(found, _TEXT_KEY, "left")
+            .mapInArrow(
+                partial(_probes, rules),
+                "doc_id bigint, run bigint, place bigint, key bigint, n_holders bigint",
+            )
+            .where(F.col("n_holders") > tried)
+        )
+        if probes.isEmpty():
+            return found
+        wanted = broadcast_if_small(probes.select("key"))
+        holders = keep(holders.join(wanted, "key", "left_semi").distinct())
+        stretches = keep(_probed_stretches(probes, holders, tried, reach, rules))
+        if stretches.isEmpty():
+            return found
+        more = _each(_verified(texts, stretches, rules, keep), "spans")
+        found = keep(_merged(_each(found, "passages").union(more)))
+        pending = with_ids(pending, stretches)
+        tried, reach = reach, reach * _HOLDER_GROWTH
+
+
+def _probed_stretches(
+    probes: DataFrame, holders: DataFrame, tried: int, reach: int, rules: PassageRules
+) -> DataFrame:
+    """The surroundings of the probes, against their holders after ``tried`` and up to ``reach``."""
+    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("source_id"))
+    in_turn = holders.withColumn("rank", rank).where(F.col("rank").between(tried + 1, reach))
+    around = F.sequence(F.greatest(F.col("page") - 2, F.lit(0)), F.col("page") + 2)
+    return (
+        probes.join(in_turn, "key")
+        .where(F.col("source_id") < F.col("doc_id"))
+        .groupBy("doc_id", "source_id", "run")
+        .agg(
+            F.greatest(F.min("place") - 2 * rules.width, F.lit(0)).alias("start"),
+            (F.max("place") + rules.width).alias("end"),
+            F.array_distinct(F.flatten(F.collect_set(around))).alias("pages"),
+        )
+        .drop("run")
+    )
+
+
+def _unexplained(verified: DataFrame, width: int) -> DataFrame:
+    """The ``place`` and ``key`` of every ``width`` shingles in a row of an unexplained stretch."""
+    stretches = verified.select(*_TEXT_KEY, F.inline("unexplained"))
+    return stretches.mapInArrow(
+        partial(_content_keys, width), "doc_id bigint, text_hash bigint, place bigint, key bigint"
+    )
+
+
+def _held_earlier(keyed: DataFrame, keep: Keep) -> DataFrame:
+    """The rows whose key an earlier document has, with its first holder and ``n_holders``."""
     first_holders = keep(
-        left.groupBy("keys")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+        keyed.groupBy("key")
+        .agg(
+            F.min("doc_id").alias("source_id"),
+            F.max("doc_id").alias("last_id"),
+            F.count("*").alias("n_holders"),
+        )
         .where(F.col("source_id") < F.col("last_id"))
+        .drop("last_id")
     )
-    repeats = lookup(left, broadcast_if_small(first_holders), ["keys"], "inner")
-    return repeats.where(F.col("doc_id") > F.col("source_id")).select(
-        "doc_id", "text_hash", _span(F.col("starts"), F.col("starts") + rules.min_words)
-    )
+    repeats = lookup(keyed, broadcast_if_small(first_holders), ["key"], "inner")
+    return repeats.where(F.col("doc_id") > F.col("source_id"))
+
+
+def _each(rows: DataFrame, spans: str) -> DataFrame:
+    return rows.select(*_TEXT_KEY, F.explode(spans).alias("span"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set("span"))
+    by_document = spans.groupBy(*_TEXT_KEY).agg(in_order.alias("passages"))
+    return by_document.withColumn("passages", F.arrow_udf(_merge_overlaps, _SPANS)("passages"))
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -206,13 +300,43 @@ def _verify(rules: PassageRules, batches: Batches) -> Batches:
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
-                "spans": pa.array([spans for spans, _, _ in results], pa.list_(_SPAN)),
-                "starts": pa.array([starts for _, starts, _ in results], _NUMBERS),
-                "keys": pa.array([keys for _, _, keys in results], _NUMBERS),
+                "spans": pa.array([spans for spans, _ in results], pa.list_(_SPAN)),
+                "unexplained": pa.array([rest for _, rest in results], _UNEXPLAINED),
             }
         )
 
 
+def _content_keys(width: int, batches: Batches) -> Batches:
+    for batch in (whole[part] for whole in batches for part in slices(whole["shingles"])):
+        keys = [content_keys(shingles, width) for shingles in batch["shingles"].to_pylist()]
+        sizes = np.array([len(own) for own in keys])
+        owner = np.repeat(np.arange(len(batch)), sizes)
+        origins = batch["start"].to_numpy() - (np.cumsum(sizes) - sizes)
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(owner) for name in _TEXT_KEY},
+                "place": origins[owner] + np.arange(len(owner)),
+                "key": np.concatenate(keys),
+            }
+        )
+
+
+def _probes(rules: PassageRules, batches: Batches) -> Batches:
+    probe = pa.struct(dict.fromkeys(("doc_id", "run", "place", "key", "n_holders"), pa.int64()))
+    for batch in batches:
+        held = np.column_stack(batch["held"].flatten().flatten())
+        by_document = Ragged.of_sizes(held, batch["held"].value_lengths().to_numpy())
+        rows = []
+        cuts = zip(batch["first_passages"].to_pylist(), batch["passages"].to_pylist())
+        for doc_id, (at_first, spans), own in zip(batch["doc_id"].to_pylist(), cuts, by_document):
+            own = own[np.argsort(own[:, 0])]
+            places, _, n_holders = own.T
+            probes = document_probes(places, n_holders, at_first or [], spans or [], rules)
+            for run, place in probes:
+                rows.append((doc_id, run, *own[np.searchsorted(places, place)]))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, probe))
+
+
 def _merge_overlaps(span_lists: pa.Array) -> pa.Array:
     merged_lists = []
     for spans in span_lists:

@@ -99,6 +99,25 @@ def test_a_repeat_is_found_although_earlier_texts_hold_all_its_min_hashes(spark)
     assert rows_of(result.where("removed_words > 0"), "doc_id", "text") == [(len(texts) - 1, "new")]
 
 
+def test_an_edited_copy_is_found_although_earlier_texts_hold_all_its_min_hashes(spark):
+    passage = prose(0, 70)
+    decoys = [" ".join([*passage[start : start + 5], "x"] * 12) for start in range(66)]
+    texts = [*decoys, " ".join(passage), f"new {edited(passage, {35})}"]
+    cut = remove_repeated_passages(documents(spark, texts)).where("removed_words > 0")
+    assert rows_of(cut, "doc_id", "text") == [(len(texts) - 1, "new")]
+    assert cut.first().passages[0].source_id == len(decoys)
+
+
+def test_holders_are_tried_until_one_has_the_passage(spark, as_if_large):
+    passage = prose(0, 90)
+    parts = [passage[start : start + 34] for start in (0, 28, 56)] * 70
+    fragments = [" ".join([*part, *[f"x{n}"] * 20]) for n, part in enumerate(parts)]
+    looser = edited(passage, range(4, 90, 12))
+    texts = [looser, *fragments, " ".join(passage), f"new {edited(passage, {45})}"]
+    cut = remove_repeated_passages(documents(spark, texts)).where("removed_words > 0")
+    assert rows_of(cut, "doc_id", "text") == [(len(texts) - 1, "new")]
+
+
 def test_nearly_all_edited_passages_are_found_although_none_is_verbatim(spark):
     originals = [prose(seed, 300) for seed in range(200)]
     # Two edits leave 106 of 116 shingles: a similarity of 0.84, and no 50 words in a row.
