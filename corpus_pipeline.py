@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventkeep.llm.corpus import read_dataset
 from eventkeep.llm.jaccard import drop_near_duplicates
 from eventkeep.llm.mixing import mixed_documents, plan_mixture
-from eventkeep.llm.packing import pack_texts
+from eventkeep.llm.packing import pack_tokens
 from eventkeep.llm.passages import remove_repeated_passages
 from eventkeep.llm.quality import filter_by_quality, fit_quality_model
 from eventkeep.llm.tokens import Tokenizer
@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences, never with a document's repeats in the same one."""
-    return pack_texts(docs, Tokenizer(spark))
+    """Put the documents' tokens in sequences, never with a document's repeats in the same one."""
+    return pack_tokens(docs, Tokenizer(spark))
 
 
 STAGES = [
@@ -74,6 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("datasets", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the layout of the sequences, as Parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences, as Parquet")
     arguments = parser.parse_args()
     run(build_session(), arguments.datasets).write.parquet(arguments.output)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeep.llm.tokens import Tokenizer
+from eventkeep.operators.joins import broadcast_if_small, lookup
 from eventkeep.operators.ordering import number_rows
 from eventkeep.sources.scratch import materialize
 
@@ -128,8 +129,36 @@ def pack_texts(
 
     A null or empty text is that one token, and is no duplicate of other such texts.
     """
-    cluster = F.when(F.col("text") != "", F.xxhash64("text"))
-    return pack(docs, tokenizer.count("text") + 1, cluster, rules)
+    return pack(docs, tokenizer.count("text") + 1, _text_cluster(), rules)
+
+
+def pack_tokens(
+    docs: DataFrame, tokenizer: Tokenizer, rules: PackingRules = PackingRules()
+) -> DataFrame:
+    """The layout of ``pack_texts`` with each piece's ``tokens``, so that it needs no texts later.
+
+    A sequence is the tokens of its pieces in the order of ``sequence_offset``. Each text is encoded
+    once, and rows that share an id may differ in their text.
+    """
+    ids = F.array_append(tokenizer.ids("text"), tokenizer.end_of_text)
+    encoded = docs.select(
+        F.col("doc_id").cast("bigint"), "source", _text_cluster().alias("cluster"), ids.alias("ids")
+    )
+    encoded = materialize(
+        encoded.withColumns({"length": F.size("ids"), "row": F.monotonically_increasing_id()})
+    )
+    layout = pack(encoded, F.col("length"), F.col("cluster"), rules)
+    same_text = ["doc_id", "cluster"]
+    rows = encoded.groupBy(*same_text).agg(F.min("row").alias("row"))
+    # A piece is as wide as two short rows.
+    pieces = broadcast_if_small(materialize(lookup(layout, rows, same_text, "inner")), F.lit(2))
+    tokens = F.slice("ids", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    filled = encoded.select("row", "ids").join(pieces, "row")
+    return filled.select(*layout.columns, tokens.alias("tokens"))
+
+
+def _text_cluster() -> Column:
+    return F.when(F.col("text") != "", F.xxhash64("text"))
 
 
 def fill_sequences(layout: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -12,7 +12,7 @@ from eventkeep.llm.labels import good_share, labelled_texts
 from eventkeep.llm.license_rules import RULES
 from eventkeep.llm.licenses import scan_licenses
 from eventkeep.llm.mixing import plan_mixture
-from eventkeep.llm.packing import pack_texts
+from eventkeep.llm.packing import pack_tokens
 from eventkeep.llm.passages import remove_repeated_passages
 from eventkeep.llm.quality import assess_quality, fit_quality_model
 from eventkeep.llm.text import utf8
@@ -77,8 +77,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document stands in training sequences of 2,048 tokens."""
-    return pack_texts(read_dataset(spark, data_dir, "documents"), Tokenizer(spark))
+    """The tokens of each piece of each document, and its place in sequences of 2,048 tokens."""
+    return pack_tokens(read_dataset(spark, data_dir, "documents"), Tokenizer(spark))
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

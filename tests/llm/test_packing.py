@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventkeep.llm import queries
 from eventkeep.llm.packing import PackingRules, best_fit, fill_sequences, pack, pack_texts
 from eventkeep.llm.tokens import Tokenizer
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, write_documents
 from tests.support import rows_of
 
 PIECES = st.lists(st.tuples(st.integers(1, 12), st.integers(0, 2), st.none() | st.integers(0, 5)))
@@ -78,6 +78,19 @@ def test_odd_and_repeated_documents_come_back_from_their_sequences(spark):
         assert decoder.decode(tokens) == (texts[doc_id] or "")
 
 
+def test_the_packed_pieces_alone_give_the_texts_back(spark, tmp_path):
+    texts = [None, "", "twice", "twice", "a long text " * 2000]
+    pieces = queries.packed_sequences(spark, write_documents(tmp_path, texts)).collect()
+    rebuilt = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.first_token):
+        assert len(piece.tokens) == piece.n_tokens
+        rebuilt[piece.doc_id] += piece.tokens
+    decoder = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    for doc_id, text in enumerate(texts):
+        *tokens, last = rebuilt[doc_id]
+        assert decoder.decode(tokens) == (text or "") and last == Tokenizer(spark).end_of_text
+
+
 def test_a_dominant_source_leaves_no_sequences_half_empty(spark):
     chance = random.Random(0)
     texts = ["x" * (1 + int(chance.lognormvariate(6, 1))) for _ in range(1500)]

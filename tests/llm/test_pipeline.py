@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from eventkeep.llm.corpus import read_dataset
+from eventkeep.llm.tokens import Tokenizer
 from eventkeep.sources.scratch import materialize
 from tests.llm.corpora import edited, junk, paragraph, prose, with_clashing_columns, write_documents
 from tests.support import column_of, rows_of
@@ -36,6 +37,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert column_of(packed, "doc_id") == column_of(mixed, "doc_id")
     assert packed.select("sequence_id", "doc_id").distinct().count() == packed.count()
 
+    tokenizer = Tokenizer(spark)
+    encoded = mixed.select("doc_id", tokenizer.ids("text")).collect()
+    expected = sorted((doc_id, [*ids, tokenizer.end_of_text]) for doc_id, ids in encoded)
+    assert sorted(map(tuple, packed.select("doc_id", "tokens").collect())) == expected
+
 
 @pytest.mark.parametrize("texts", [[], [*EMPTY, CLEAN[0]]], ids=["empty", "one"])
 def test_the_whole_run_on_next_to_nothing(spark, tmp_path, texts):
