@@ -22,11 +22,11 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import timedelta
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventkeep.session import settings_in_force
 from eventkeep.sources.commits import CommitLog, ConcurrentWriteError, DataFile, Layout, Step
 from eventkeep.sources.filesystem import OwnFolder, SharedPath
 
@@ -186,12 +186,17 @@ class Table:
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Table:
         """Merge files until no partition has two below half the target. The others stay."""
+        rows_limited = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) > 0
+        task_bytes = target_bytes
         while mergeable := [files for files in self._small_files(target_bytes) if len(files) > 1]:
             before = len(self.files())
-            self._merge(mergeable, target_bytes)
-            if len(self.files()) >= before:
+            self._merge(mergeable, task_bytes)
+            if rows_limited and len(self.files()) >= before:
                 # The session limits the rows in a file, so another pass would not help either.
                 break
+            # Spark measures shuffled bytes, which Parquet shrinks. Files that came out below half
+            # the target can take twice as much.
+            task_bytes *= 2
         return self
 
     def retired_files(self, grace: timedelta = GRACE) -> list[str]:
@@ -243,30 +248,22 @@ class Table:
                 by_partition[_partition_of(file)].append(file)
         return list(by_partition.values())
 
-    def _merge(self, partitions: list[list[str]], target_bytes: int) -> None:
-        """Fill each new file with consecutive old ones of a partition, up to the target."""
-        sizes, output_of, output = self.sizes(), {}, -1
-        for files in partitions:
-            room = 0
-            for file in files:
-                if sizes[file] > room:
-                    output, room = output + 1, target_bytes
-                output_of[file], room = output, room - sizes[file]
-        rows = self._scan(output_of, located=True)
-        names = [(posixpath.basename(file), _partition_of(file)) for file in output_of]
-        plan = pa.table([*zip(*names), list(output_of.values())], ["_name", "_value", "_output"])
-        divided_by = self._log.head().layout.partition_by
-        value = F.col(divided_by).cast("string") if divided_by else F.lit("")
-        same_file = (F.substring_index(_FILE_COLUMN, "/", -1) == F.col("_name")) & (
-            F.coalesce(value, F.lit(_NULL_PARTITION)) == F.col("_value")
-        )
-        # The plan has one row per file.
-        placed = rows.join(F.broadcast(self.spark.createDataFrame(plan)), same_file, "left")
-        halves = math.ceil(2 * sum(sizes[file] for file in output_of) / target_bytes)
-        tasks = min(output + 1, max(halves, self.spark.sparkContext.defaultParallelism))
-        merged = placed.repartitionById(tasks, F.zeroifnull("_output").cast("int"))
-        merged = merged.drop(_FILE_COLUMN, *plan.column_names)
-        self._commit(merged.schema, self._write(merged), set(output_of), None)
+    def _merge(self, partitions: list[list[str]], task_bytes: int) -> None:
+        """Rewrite the files, letting Spark gather about ``task_bytes`` of a partition in each."""
+        merged = {file for files in partitions for file in files}
+        # Without a key, Spark would deal the rows out one by one and scatter their clusters.
+        key = self._log.head().layout.partition_by or _WRITE_COLUMN
+        rows = self.read(merged).withColumn(_WRITE_COLUMN, F.lit(""))
+        rows = rows.hint("rebalance", 2 * len(partitions), key).drop(_WRITE_COLUMN)
+        sizing = {
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+            # What one task has read of a partition is never split again, so it must be small.
+            "spark.sql.files.maxPartitionBytes": str(task_bytes // 2),
+        }
+        with settings_in_force(self.spark, sizing):
+            written = self._write(rows)
+        self._commit(rows.schema, written, merged, None)
 
     def _write(self, rows: DataFrame) -> dict[str, DataFile]:
         layout = self._log.head().layout

@@ -139,6 +139,17 @@ def test_compaction_fills_files_to_the_target_and_then_rests(spark, table):
     assert column_of(stored.read(), "id") == list(range(3000))
 
 
+def test_spark_sizes_the_compacted_files(spark, table, numbers):
+    stored = table("t").append(numbers(0, 4)).append(numbers(4, 8))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    with mock.patch.object(stored, "_write", wraps=stored._write) as write:
+        stored.compact()
+    plan = write.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE" in plan and "Join" not in plan and spark.conf.get(setting) == before
+    assert len(stored.files()) == 1 and rows_of(stored.read()) == [(n,) for n in range(8)]
+
+
 def test_after_fifty_batches_files_and_commit_records_are_still_small(table, numbers, tmp_path):
     stored = table("t", partition_by="odd")
     for batch in range(50):
