@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventkeep.functions.json_values import computed_once
 from eventkeep.llm.compact_windows import compact_windows
-from eventkeep.llm.corpus import unused_name, with_ids
+from eventkeep.llm.corpus import unused_name
 from eventkeep.llm.passage_matching import (
     PassageRules,
     content_keys,
@@ -35,7 +35,7 @@ from eventkeep.llm.passage_matching import (
     verify_document,
 )
 from eventkeep.llm.text import Ragged, slices, utf8, word_spans, words
-from eventkeep.operators.joins import broadcast_if_small, lookup
+from eventkeep.operators.joins import broadcast_if_small
 from eventkeep.sources.scratch import Keep, materialize, working_tables
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,6 +52,8 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 # Each pass reaches this many times further down a shingle's holders. A family of copies is cut
 # against its first few members, and so never meets the others.
 _HOLDER_GROWTH = 8
+# A key of a broadcast hash table takes as much memory as this many list entries.
+_KEY_ENTRIES = 4
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -78,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     loses nothing stays as it is, also if null, and one that loses every word becomes empty.
     """
     cut = unused_name(docs, "cut")
-    cuts = broadcast_if_small(repeated_passages(docs, rules), F.size("passages"))
+    cuts = _counted(repeated_passages(docs, rules), _entries("passages", len(_SPAN)))
     same_text = F.xxhash64(utf8("text")) == F.col(cut)["text_hash"]
     same_document = (F.col("doc_id") == F.col(cut)["doc_id"]) & same_text
     passages = F.coalesce(F.col(cut)["passages"], F.array().cast(_SPANS))
@@ -111,7 +113,7 @@ def _stretches(texts: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
         .drop("last_id")
     )
     return (
-        windows.join(first_holders, "min_hash")
+        windows.join(_shuffled(first_holders), "min_hash")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("window", "source_id", "source_centre")).alias("matches"))
         .where(F.size("matches") >= rules.min_votes)
@@ -128,12 +130,12 @@ def _verified(texts: DataFrame, stretches: DataFrame, rules: PassageRules, keep:
     requests = stretches.select(*stretch, F.explode("pages").alias("page"))
     wanted = requests.groupBy(F.col("source_id").alias("doc_id"))
     wanted = keep(wanted.agg(F.collect_set("page").alias("pages")))
-    pages = texts.join(broadcast_if_small(wanted, F.size("pages")), "doc_id").mapInArrow(
+    pages = texts.join(_counted(wanted, _entries("pages")), "doc_id").mapInArrow(
         partial(_read_pages, rules), "source_id bigint, page bigint, shingles binary"
     )
     page_key = ["source_id", "page"]
     with_source = (
-        requests.join(keep(pages.dropDuplicates(page_key)), page_key)
+        requests.join(_shuffled(keep(pages.dropDuplicates(page_key))), page_key)
         .groupBy(*stretch)
         .agg(F.sort_array(F.collect_list(F.struct("page", "shingles"))).alias("pages"))
     )
@@ -143,8 +145,8 @@ def _verified(texts: DataFrame, stretches: DataFrame, rules: PassageRules, keep:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "start", "end", "pages")).alias("stretches"))
     )
-    concerned = with_ids(texts, stretches).withColumn("text_hash", F.xxhash64("text"))
-    return concerned.join(work, "doc_id").mapInArrow(partial(_verify, rules), _VERIFIED)
+    concerned = _among(texts, stretches, "doc_id", keep).withColumn("text_hash", F.xxhash64("text"))
+    return _shuffled(work).join(concerned, "doc_id").mapInArrow(partial(_verify, rules), _VERIFIED)
 
 
 def _verbatim_rest(verified: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
@@ -163,14 +165,14 @@ def _with_similar_rest(
         .groupBy(*_TEXT_KEY)
         .agg(F.collect_set(F.struct("place", "key", "n_holders")).alias("held"))
         .where(F.size("held") >= rules.least_shared)
-        .join(found.withColumnRenamed("passages", "first_passages"), _TEXT_KEY, "left")
+        .join(_shuffled(found).withColumnRenamed("passages", "first_passages"), _TEXT_KEY, "left")
     )
     page = F.floor(F.col("place") / rules.width).alias("page")
     holders = shingles.select("key", F.col("doc_id").alias("source_id"), page)
     tried, reach = 0, _HOLDER_GROWTH
     while True:
         probes = keep(
-            pending.join(found, _TEXT_KEY, "left")
+            pending.join(_shuffled(found), _TEXT_KEY, "left")
             .mapInArrow(
                 partial(_probes, rules),
                 "doc_id bigint, run bigint, place bigint, key bigint, n_holders bigint",
@@ -179,14 +181,13 @@ def _with_similar_rest(
         )
         if probes.isEmpty():
             return found
-        wanted = broadcast_if_small(probes.select("key"))
-        holders = keep(holders.join(wanted, "key", "left_semi").distinct())
+        holders = keep(_among(holders, probes, "key", keep).distinct())
         stretches = keep(_probed_stretches(probes, holders, tried, reach, rules))
         if stretches.isEmpty():
             return found
         more = _each(_verified(texts, stretches, rules, keep), "spans")
         found = keep(_merged(_each(found, "passages").union(more)))
-        pending = with_ids(pending, stretches)
+        pending = keep(_among(pending, stretches, "doc_id", keep))
         tried, reach = reach, reach * _HOLDER_GROWTH
 
 
@@ -198,7 +199,7 @@ def _probed_stretches(
     in_turn = holders.withColumn("rank", rank).where(F.col("rank").between(tried + 1, reach))
     around = F.sequence(F.greatest(F.col("page") - 2, F.lit(0)), F.col("page") + 2)
     return (
-        probes.join(in_turn, "key")
+        probes.join(_shuffled(in_turn), "key")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id", "run")
         .agg(
@@ -230,10 +231,36 @@ def _held_earlier(keyed: DataFrame, keep: Keep) -> DataFrame:
         .where(F.col("source_id") < F.col("last_id"))
         .drop("last_id")
     )
-    repeats = lookup(keyed, broadcast_if_small(first_holders), ["key"], "inner")
+    repeats = keyed.join(_shuffled(first_holders), "key")
     return repeats.where(F.col("doc_id") > F.col("source_id"))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep a join's sides off the driver.
+
+    Spark would judge them by their files, which can be a hundredth of their size in memory.
+    """
+    return rows.hint("merge")
+
+
+def _counted(facts: DataFrame, entries: Column) -> DataFrame:
+    """A stored table that is broadcast if its ``entries`` are few, and never for its file size."""
+    marked = broadcast_if_small(facts, entries)
+    return _shuffled(facts) if marked is facts else marked
+
+
+def _entries(items: str, fields: int = 1) -> Column:
+    return _KEY_ENTRIES + fields * F.size(items)
+
+
+def _among(rows: DataFrame, others: DataFrame, key: str, keep: Keep) -> DataFrame:
+    """The ``rows`` whose ``key`` one of the ``others`` has."""
+    keys, entries = others.select(key), F.lit(_KEY_ENTRIES)
+    if (marked := broadcast_if_small(keys, entries)) is keys:
+        marked = _counted(keep(keys.distinct()), entries)
+    return rows.join(marked, key, "left_semi")
+
+
 def _each(rows: DataFrame, spans: str) -> DataFrame:
     return rows.select(*_TEXT_KEY, F.explode(spans).alias("span"))
 

@@ -11,6 +11,8 @@ from eventkeep.llm.compact_windows import Windows, compact_windows
 from eventkeep.llm.corpus import read_dataset
 from eventkeep.llm.passages import remove_repeated_passages
 from eventkeep.llm.text import Ragged
+from eventkeep.operators import joins
+from eventkeep.sources import scratch
 from tests.llm.corpora import ODD_TEXTS, documents, edited, paragraph, prose, with_clashing_columns
 from tests.support import column_of, plan_of, rows_of
 
@@ -44,6 +46,20 @@ def assert_cut_rightly(texts: list[str | None], result) -> None:
             assert row.text == text
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """The plan, columns and row count of each intermediate table that is written."""
+    written, seen = scratch._written, []
+
+    def noted(rows, path):
+        stored = written(rows, path)
+        seen.append((plan_of(rows), stored.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(scratch, "_written", noted)
+    return seen
+
+
 @given(TOKEN_LISTS, st.integers(1, 8))
 def test_each_shortest_passage_lies_in_one_window_that_has_its_min_hash(texts, width):
     flat = np.array([token for text in texts for token in text], np.uint64)
@@ -118,6 +134,17 @@ def test_holders_are_tried_until_one_has_the_passage(spark, as_if_large):
     assert rows_of(cut, "doc_id", "text") == [(len(texts) - 1, "new")]
 
 
+def test_no_table_is_broadcast_just_because_its_files_are_small(spark, steps, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT", -1)
+    passage = prose(0, 70)
+    decoys = [" ".join([*passage[start : start + 5], "x"] * 12) for start in range(66)]
+    texts = [*decoys, " ".join(passage), f"new {edited(passage, {35})}"]
+    result = remove_repeated_passages(documents(spark, texts))
+    plans = [plan_of(result), *(plan for plan, _, _ in steps)]
+    assert sum("BroadcastExchange" in plan for plan in plans) == 0
+    assert rows_of(result.where("removed_words > 0"), "doc_id", "text") == [(len(texts) - 1, "new")]
+
+
 def test_nearly_all_edited_passages_are_found_although_none_is_verbatim(spark):
     originals = [prose(seed, 300) for seed in range(200)]
     # Two edits leave 106 of 116 shingles: a similarity of 0.84, and no 50 words in a row.
