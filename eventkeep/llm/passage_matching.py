@@ -1,8 +1,11 @@
 """One document's part in substring deduplication: counting votes, and verifying what they name."""
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -12,6 +15,9 @@ from eventkeep.llm.text import covered
 
 # The shingles that are ranked at once, to bound the memory that a very long text takes.
 _RANKED_AT_ONCE = 1 << 20
+# The pages of uncut words that get their probes together, and those on either side that count.
+_ZONE_PAGES = 8
+_CONTEXT_PAGES = 3
 
 
 @dataclass(frozen=True)
@@ -46,12 +52,21 @@ def document_stretches(
 ) -> Iterator[tuple]:
     """Join a document's windows, given the first holder of each and its centre there.
 
-    Yields (source, start, end, pages) for each range of passage starts on which enough windows
-    agree, and the same without a source for each range in which enough min-hashes are shared. A
-    start lies in one window per hash function, so the windows that cover it are its votes.
+    Yields (source, start, end, pages, all_earlier) for each range of passage starts on which enough
+    windows agree, and the same without a source for each range in which enough min-hashes are
+    shared. ``all_earlier`` marks further ranges in which earlier documents hold all min-hashes, as
+    they do for a verbatim repeat. A start lies in one window per hash function, so the windows
+    that cover it are its votes.
     """
     windows = Windows.unpack(packed)
-    yield from ((None, start, end, []) for start, end in windows.agreeing(rules.min_votes))
+    shared = windows.agreeing(rules.min_votes).tolist()
+    yield from ((None, *starts, [], False) for starts in shared)
+    n_earlier = np.count_nonzero(earlier := sources < doc_id)
+    if not shared or n_earlier < rules.min_votes:
+        return
+    if n_earlier >= rules.n_hashes:
+        unanimous = windows[earlier].agreeing(rules.n_hashes)
+        yield from ((None, *starts, [], True) for starts in unanimous.tolist())
     by_source = np.argsort(sources)
     holders, firsts, counts = np.unique(sources[by_source], return_index=True, return_counts=True)
     voted = (holders < doc_id) & (counts >= rules.min_votes)
@@ -61,7 +76,7 @@ def document_stretches(
         for start, end in _bridged(own.agreeing(rules.min_votes), rules.width):
             pages = own_centres[(own.first < end) & (own.last >= start)] // rules.width
             around = {page + step for page in set(pages.tolist()) for step in (-1, 0, 1)}
-            yield source, start, end, sorted(around - {-1})
+            yield source, start, end, sorted(around - {-1}), False
 
 
 def _bridged(ranges: np.ndarray, gap: int) -> np.ndarray:
@@ -73,15 +88,19 @@ def _bridged(ranges: np.ndarray, gap: int) -> np.ndarray:
 
 def verify_document(
     shingles: np.ndarray, stretches: list[dict], rules: PassageRules
-) -> tuple[list[tuple], list[tuple]]:
-    """The verified spans of words, and the start and shingles of each unexplained stretch."""
+) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """The verified spans of words, the unexplained stretches, and their parts that may be verbatim.
+
+    A stretch is its start and its shingles. An unexplained one also says whether it is open: it has
+    an uncut word, or a chain of neighbours leads to one that has.
+    """
     keys = _sliding_sums(shingles, rules.width)
-    shared, explained = np.zeros((2, len(keys)), bool)
+    shared, suspected, explained = np.zeros((3, len(keys)), bool)
     spans = []
     for stretch in stretches:
         start, end = stretch["start"], min(stretch["end"], len(keys))
         if stretch["source_id"] is None:
-            shared[start:end] = True
+            (suspected if stretch["all_earlier"] else shared)[start:end] = True
         elif start < end:
             own = shingles[start : end + rules.width - 1]
             source = _source_shingles(stretch["pages"], rules.width)
@@ -92,10 +111,32 @@ def verify_document(
             for first, last in [*true_runs(copied), *similar]:
                 end_word = start + last + rules.shingle_words - 1
                 spans.append((start + first, end_word, stretch["source_id"]))
-    return spans, [
-        (start, shingles[start : end + rules.width - 1].tobytes())
-        for start, end in true_runs(shared & ~explained)
-    ]
+
+    def with_shingles(ranges: list[list[int]]) -> list[tuple]:
+        return [(start, shingles[start : end + rules.width - 1].tobytes()) for start, end in ranges]
+
+    rest = true_runs(shared & ~explained).tolist()
+    flags = _open_ranges(rest, spans, rules)
+    unexplained = [(*stretch, is_open) for stretch, is_open in zip(with_shingles(rest), flags)]
+    return spans, unexplained, with_shingles(true_runs(suspected & ~explained).tolist())
+
+
+def _open_ranges(ranges: list[list[int]], spans: list[tuple], rules: PassageRules) -> list[bool]:
+    """Whether each range of starts, or one that passages can chain it to, has an uncut word."""
+    if not spans or not ranges:
+        return [True] * len(ranges)
+    uncut = np.ones(ranges[-1][1] + rules.min_words, bool)
+    for start, end, _ in spans:
+        uncut[start:end] = False
+    chains = [[ranges[0]]]
+    for before, starts in pairwise(ranges):
+        if starts[0] - before[1] > 3 * rules.width:
+            chains.append([])
+        chains[-1].append(starts)
+    flags = []
+    for chain in chains:
+        flags += [bool(uncut[chain[0][0] : chain[-1][1] + rules.min_words - 1].any())] * len(chain)
+    return flags
 
 
 def content_keys(shingles: bytes, width: int) -> np.ndarray:
@@ -103,34 +144,125 @@ def content_keys(shingles: bytes, width: int) -> np.ndarray:
     return _sliding_sums(np.frombuffer(shingles, np.uint64), width).view(np.int64)
 
 
+def is_promising(places: np.ndarray, rules: PassageRules) -> bool:
+    """Whether a shortest passage has enough of these ascending places to reach the similarity."""
+    lasts = places[max(rules.least_shared - 1, 0) :]
+    return bool(np.any(lasts - places[: len(lasts)] < rules.width))
+
+
 def document_probes(
-    places: np.ndarray,
-    n_holders: np.ndarray,
-    first_spans: list[dict],
-    spans: list[dict],
-    rules: PassageRules,
+    places: np.ndarray, n_holders: np.ndarray, spans: list[dict], rules: PassageRules
 ) -> Iterator[tuple[int, int]]:
     """The shingles of which a source must hold one if it is to add a word to ``spans``.
 
     ``places`` are the shingles that an earlier document has, and ``n_holders`` how common they are.
-    Yields (run, place), where ``run`` is the same for the probes of overlapping passages. The kind
-    of probe is chosen under ``first_spans``, so that probes only drop out as ``spans`` grow.
+    Yields (run, place), where ``run`` is the same for the probes of overlapping passages.
     """
-    holders = np.zeros(places.max() + rules.width, np.int64)
-    holders[places] = n_holders
-    uncut_at_first, uncut = np.ones((2, len(holders) + rules.shingle_words - 1), bool)
-    for words, cuts in ((uncut_at_first, first_spans), (uncut, spans)):
-        for span in cuts:
-            words[span["start"] : span["end"]] = False
+    holders, uncut = _holders_and_uncut(places, n_holders, spans, rules)
     for starts in _promising_runs(holders > 0, rules):
         run = starts[0]
         own = holders[run : starts[-1] + rules.width]
         if choices := _probe_choices(own, starts - run, uncut[run:], rules):
-            at_first = _probe_choices(own, starts - run, uncut_at_first[run:], rules)
-            probes = choices[np.argmin([own[chosen].sum() for chosen in at_first])]
+            probes = choices[np.argmin([own[chosen].sum() for chosen in choices])]
             yield from ((run, run + place) for place in probes[own[probes] > 0])
 
 
+def needed_probes(
+    places: np.ndarray,
+    n_holders: np.ndarray,
+    stretches: list[dict],
+    spans: list[dict],
+    rules: PassageRules,
+) -> Iterator[tuple[int, int, int, int]]:
+    """Like ``document_probes``, but slower, and without any shingle that can be spared.
+
+    A word that is repeated fills most places of a passage with one very common shingle. Similarity
+    counts that shingle once, so its holders need not be tried unless they have a rarer one too.
+    Yields (zone, key, first, last), with the first and last place to verify around.
+    """
+    holders, uncut = _holders_and_uncut(places, n_holders, spans, rules)
+    keys = np.zeros(len(holders), np.int64)
+    for stretch in stretches:
+        own, room = np.frombuffer(stretch["shingles"], np.int64), keys[stretch["start"] :]
+        room[: len(own)] = own[: len(room)]
+    context, tail = _CONTEXT_PAGES * rules.width, rules.shingle_words - 1
+    for starts in _promising_runs(holders > 0, rules):
+        run, run_end = starts[0], starts[-1] + rules.width
+        words = run + np.flatnonzero(uncut[run : run_end + tail])
+        apart = (np.diff(words) > rules.width) | (np.diff(words // (_ZONE_PAGES * rules.width)) > 0)
+        for zone in np.split(words, np.flatnonzero(apart) + 1) if len(words) else []:
+            start, end = max(zone[0] - context, run), min(zone[-1] + context, run_end)
+            for place in start + _needed(keys[start:end], holders[start:end], zone - start, rules):
+                yield zone[0], keys[place], min(place, zone[0]), max(place, zone[-1])
+
+
+def _holders_and_uncut(
+    places: np.ndarray, n_holders: np.ndarray, spans: list[dict], rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of holders by place, and by word whether it lies outside ``spans``."""
+    holders = np.zeros(places.max() + rules.width, np.int64)
+    holders[places] = n_holders
+    uncut = np.ones(len(holders) + rules.shingle_words - 1, bool)
+    for span in spans:
+        uncut[span["start"] : span["end"]] = False
+    return holders, uncut
+
+
+def _needed(
+    keys: np.ndarray, holders: np.ndarray, words: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """A place for each probe. From the commonest on, keys are spared while they cut no word."""
+    _, firsts, kinds = np.unique(keys, return_index=True, return_inverse=True)
+    can_cut = _cut_test(kinds, words, rules)
+    by_holders = np.argsort(-holders[firsts], kind="stable")[: np.count_nonzero(holders[firsts])]
+    spared, needed, pending = np.zeros(len(firsts), bool), [], [by_holders]
+    while pending:
+        block = pending.pop()
+        spared[block] = True
+        if can_cut(spared[kinds]):
+            spared[block] = False
+            if half := len(block) // 2:
+                pending += [block[half:], block[:half]]
+            else:
+                needed += block.tolist()
+    return firsts[needed]
+
+
+def _cut_test(
+    kinds: np.ndarray, words: np.ndarray, rules: PassageRules
+) -> Callable[[np.ndarray], bool]:
+    """A test of whether a source with only some places can cut one of ``words``. A no is certain.
+
+    A similar range runs from one shared shingle to another, through promising passages only, and
+    has the required share of its distinct shingles. These are counted exactly in its first passage.
+    After that, a shingle that may be a repeat counts only in the source's favour.
+    """
+    size, width = len(kinds), rules.width
+    places, order = np.arange(size), np.argsort(kinds, kind="stable")
+    repeats = np.flatnonzero(np.diff(kinds[order]) == 0)
+    previous = np.full(size, -width - 1)
+    previous[order[repeats + 1]] = order[repeats]
+    surely_new, maybe_new = previous < 0, places - previous > width
+    new_from = np.maximum(np.maximum(previous, places - width) + 1, 0)
+    starts = places[: min(size - width, words[-1]) + 1]
+    to_word = words[np.searchsorted(words, starts)] - rules.shingle_words + 1
+    least_last = np.maximum(starts + width - 1, to_word)
+
+    def can_cut(shared: np.ndarray) -> bool:
+        promising = np.flatnonzero(_sliding_sums(shared, width) >= rules.least_shared)
+        if not len(promising):
+            return False
+        gains = shared - rules.similarity
+        barriers = np.append(0, np.cumsum(size * ~covered(promising, width, size)))
+        opening = np.cumsum(np.bincount(new_from, gains, size) - gains) + gains
+        later = np.cumsum(gains * np.where(shared, maybe_new, surely_new))
+        best = np.maximum.accumulate(np.where(shared, later - barriers[1:], -np.inf)[::-1])[::-1]
+        margins = opening[starts] + barriers[starts] - later[starts + width - 1] + best[least_last]
+        return bool(np.any(shared[starts] & (margins > -1e-6)))
+
+    return can_cut
+
+
 def _probe_choices(
     holders: np.ndarray, starts: np.ndarray, uncut: np.ndarray, rules: PassageRules
 ) -> list[np.ndarray]:
@@ -201,18 +333,30 @@ def _similar_ranges(
     """
     places = _places_in(own, source)
     pending = _promising_runs(places >= 0, rules)
+
+    # The halves of a range often end at the same shared shingles.
+    @cache
+    def is_similar(first: int, length: int) -> bool:
+        passage, found = own[first : first + length], places[first : first + length]
+        shared = np.flatnonzero(found >= 0)
+        if len(set(passage[shared].tolist())) / len(set(passage.tolist())) < rules.similarity:
+            return False
+        there = np.sort(found[shared] - shared)[len(shared) // 2]
+        nearby = source[max(there - length, 0) : there + 2 * length]
+        return _best_similarity(passage, nearby) >= rules.similarity
+
+    all_shared = np.flatnonzero(places >= 0).tolist() if pending else []
     while pending:
         starts = pending.pop()
-        shared = starts[0] + np.flatnonzero(places[starts[0] : starts[-1] + rules.width] >= 0)
-        first, length = shared[0], shared[-1] + 1 - shared[0]
+        first = all_shared[bisect_left(all_shared, int(starts[0]))]
+        length = all_shared[bisect_left(all_shared, int(starts[-1]) + rules.width) - 1] + 1 - first
         if length < rules.width:
             continue
-        there = first + np.sort(places[shared] - shared)[len(shared) // 2]
-        nearby = source[max(there - length, 0) : there + 2 * length]
-        if _best_similarity(own[first : first + length], nearby) >= rules.similarity:
+        if is_similar(first, length):
             yield first, first + length
         elif len(starts) > 1:
-            pending += np.array_split(starts, 2)
+            half = (len(starts) + 1) // 2
+            pending += [starts[:half], starts[half:]]
 
 
 def _best_similarity(passage: np.ndarray, source: np.ndarray) -> float:

@@ -9,6 +9,7 @@
    min-hash but verification found no verbatim copy, the passages are matched by their content.
 5. Those that still have uncut words, though earlier documents hold nearly all their shingles, are
    verified against the holders of their rarest shingles, until they are cut or no holder is left.
+   Beyond the first few holders, only the shingles that a source cannot do without are followed.
 
 Every verbatim repeat of the minimum length is therefore found. A passage that is only similar is
 found if it shares enough min-hashes with its source, whichever other documents hold them too, and
@@ -16,7 +17,7 @@ nothing is cut without verification. Shingles ignore the case of A to Z and the
 space. Repeats within one document stay.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -32,6 +33,8 @@ from eventkeep.llm.passage_matching import (
     content_keys,
     document_probes,
     document_stretches,
+    is_promising,
+    needed_probes,
     verify_document,
 )
 from eventkeep.llm.text import Ragged, slices, utf8, word_spans, words
@@ -44,14 +47,25 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64
 _SPANS = "array<struct<start: bigint, end: bigint, source_id: bigint>>"
 _VERIFIED = f"""
     doc_id bigint, text_hash bigint, spans {_SPANS},
-    unexplained array<struct<start: bigint, shingles: binary>>
+    unexplained array<struct<start: bigint, shingles: binary, is_open: boolean>>,
+    suspected array<struct<start: bigint, shingles: binary>>
 """
-_UNEXPLAINED = pa.list_(pa.struct({"start": pa.int64(), "shingles": pa.binary()}))
+_PENDING = """
+    doc_id bigint, text_hash bigint,
+    places array<bigint>, keys array<bigint>, n_holders array<bigint>
+"""
+_HELD = ["places", "keys", "n_holders"]
+_STRETCH = {"start": pa.int64(), "shingles": pa.binary()}
+_UNEXPLAINED = pa.list_(pa.struct({**_STRETCH, "is_open": pa.bool_()}))
+_SUSPECTED = pa.list_(pa.struct(_STRETCH))
+_PROBE = pa.struct(dict.fromkeys(("doc_id", "run", "key", "first", "last"), pa.int64()))
 _NUMBERS = pa.list_(pa.int64())
 _TEXT_KEY = ["doc_id", "text_hash"]
 # Each pass reaches this many times further down a shingle's holders. A family of copies is cut
 # against its first few members, and so never meets the others.
 _HOLDER_GROWTH = 8
+# About as many holders of each probe travel to verification in one row.
+_HOLDERS_PER_ROW = 64
 # A key of a broadcast hash table takes as much memory as this many list entries.
 _KEY_ENTRIES = 4
 
@@ -68,7 +82,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     texts = texts.where(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession) as keep:
         stretches = keep(_stretches(texts, rules, keep))
-        verified = keep(_verified(texts, stretches, rules, keep))
+        concerned = _among(texts, stretches, "doc_id", keep)
+        verified = keep(_verified(concerned, texts, stretches, rules, keep))
         spans = _each(verified, "spans").union(_verbatim_rest(verified, rules, keep))
         return materialize(_with_similar_rest(texts, verified, keep(_merged(spans)), rules, keep))
 
@@ -112,46 +127,56 @@ def _stretches(texts: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
         .where(F.col("source_id") < F.col("last_id"))
         .drop("last_id")
     )
-    return (
-        windows.join(_shuffled(first_holders), "min_hash")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("window", "source_id", "source_centre")).alias("matches"))
-        .where(F.size("matches") >= rules.min_votes)
-        .mapInArrow(
-            partial(_join_intervals, rules),
-            "doc_id bigint, source_id bigint, start bigint, end bigint, pages array<bigint>",
-        )
+    matches = windows.join(_shuffled(first_holders), "min_hash")
+    return _by_document(matches, "window", "source_id", "source_centre").mapInArrow(
+        partial(_join_intervals, rules),
+        "doc_id bigint, source_id bigint, start bigint, end bigint, pages array<bigint>, "
+        "all_earlier boolean",
     )
 
 
-def _verified(texts: DataFrame, stretches: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
-    """Per document: its verified ``spans``, and the passages that are left to match by content."""
+def _verified(
+    texts: DataFrame,
+    sources: DataFrame,
+    stretches: DataFrame,
+    rules: PassageRules,
+    keep: Keep,
+    parts: int = 1,
+) -> DataFrame:
+    """Per document: its verified ``spans``, and the passages that are left to match by content.
+
+    ``texts`` are shuffled, so they should be only those that have ``stretches``. With several
+    ``parts``, a document's sources are dealt over as many rows, to keep these small.
+    """
     stretch = ["doc_id", "source_id", "start", "end"]
     requests = stretches.select(*stretch, F.explode("pages").alias("page"))
     wanted = requests.groupBy(F.col("source_id").alias("doc_id"))
     wanted = keep(wanted.agg(F.collect_set("page").alias("pages")))
-    pages = texts.join(_counted(wanted, _entries("pages")), "doc_id").mapInArrow(
+    pages = sources.join(_counted(wanted, _entries("pages")), "doc_id").mapInArrow(
         partial(_read_pages, rules), "source_id bigint, page bigint, shingles binary"
     )
     page_key = ["source_id", "page"]
-    with_source = (
-        requests.join(_shuffled(keep(pages.dropDuplicates(page_key))), page_key)
-        .groupBy(*stretch)
-        .agg(F.sort_array(F.collect_list(F.struct("page", "shingles"))).alias("pages"))
-    )
-    by_content = stretches.where(F.col("source_id").isNull()).select(*stretch)
+    with_source = requests.join(_shuffled(keep(pages.dropDuplicates(page_key))), page_key)
+    by_content = stretches.where(F.col("source_id").isNull()).select(*stretch, "all_earlier")
+    row_key = ["doc_id", "part"] if parts > 1 else ["doc_id"]
     work = (
         with_source.unionByName(by_content, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_id", "start", "end", "pages")).alias("stretches"))
+        .withColumn("part", F.pmod(F.xxhash64("source_id"), F.lit(parts)))
+        # One shuffle of the pages serves both groupings.
+        .repartition(*row_key)
+        .groupBy(*row_key, *stretch[1:], "all_earlier")
+        .agg(F.sort_array(F.collect_list(F.struct("page", "shingles"))).alias("pages"))
+        .groupBy(*row_key)
+        .agg(F.collect_list(F.struct(*stretch[1:], "pages", "all_earlier")).alias("stretches"))
     )
-    concerned = _among(texts, stretches, "doc_id", keep).withColumn("text_hash", F.xxhash64("text"))
+    concerned = texts.withColumn("text_hash", F.xxhash64("text"))
     return _shuffled(work).join(concerned, "doc_id").mapInArrow(partial(_verify, rules), _VERIFIED)
 
 
 def _verbatim_rest(verified: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
     """Match the remaining passages by content. Their first holders are always among them."""
-    repeats = _held_earlier(_unexplained(verified, rules.width), keep)
+    suspected = _keyed(verified, F.col("suspected"), rules.width)
+    repeats = _held_earlier(suspected, _keyed(verified, F.col("unexplained"), rules.width), keep)
     return repeats.select(*_TEXT_KEY, _span(F.col("place"), F.col("place") + rules.min_words))
 
 
@@ -159,70 +184,78 @@ def _with_similar_rest(
     texts: DataFrame, verified: DataFrame, found: DataFrame, rules: PassageRules, keep: Keep
 ) -> DataFrame:
     """Add to ``found`` the passages whose source is not the first holder of their min-hashes."""
-    shingles = _unexplained(verified, 1)
-    pending = keep(
-        _held_earlier(shingles, keep)
-        .groupBy(*_TEXT_KEY)
-        .agg(F.collect_set(F.struct("place", "key", "n_holders")).alias("held"))
-        .where(F.size("held") >= rules.least_shared)
-        .join(_shuffled(found).withColumnRenamed("passages", "first_passages"), _TEXT_KEY, "left")
-    )
+    shingles = _keyed(verified, F.col("unexplained"), 1)
+    open_stretches = F.filter("unexplained", lambda stretch: stretch["is_open"])
+    held = _held_earlier(_keyed(verified, open_stretches, 1), shingles, keep)
+    held = _by_document(held, "text_hash", "place", "key", "n_holders")
+    pending = keep(held.mapInArrow(partial(_gather_held, rules), _PENDING))
     page = F.floor(F.col("place") / rules.width).alias("page")
     holders = shingles.select("key", F.col("doc_id").alias("source_id"), page)
-    tried, reach = 0, _HOLDER_GROWTH
+    open_texts, choose, reach = texts, _first_probes, _HOLDER_GROWTH
     while True:
         probes = keep(
-            pending.join(_shuffled(found), _TEXT_KEY, "left")
-            .mapInArrow(
-                partial(_probes, rules),
-                "doc_id bigint, run bigint, place bigint, key bigint, n_holders bigint",
+            pending.join(_shuffled(found), _TEXT_KEY, "left").mapInArrow(
+                partial(_probes, choose, rules),
+                "doc_id bigint, run bigint, key bigint, first bigint, last bigint",
             )
-            .where(F.col("n_holders") > tried)
         )
         if probes.isEmpty():
             return found
-        holders = keep(_among(holders, probes, "key", keep).distinct())
-        stretches = keep(_probed_stretches(probes, holders, tried, reach, rules))
-        if stretches.isEmpty():
-            return found
-        more = _each(_verified(texts, stretches, rules, keep), "spans")
+        probed = _among(holders, probes, "key", keep).distinct()
+        stretches = keep(_probed_stretches(probes, probed, reach, rules))
+        open_texts = keep(_among(open_texts, stretches, "doc_id", keep))
+        parts = max(reach // _HOLDERS_PER_ROW, 1)
+        more = _each(_verified(open_texts, texts, stretches, rules, keep, parts), "spans")
         found = keep(_merged(_each(found, "passages").union(more)))
-        pending = keep(_among(pending, stretches, "doc_id", keep))
-        tried, reach = reach, reach * _HOLDER_GROWTH
+        unfinished = stretches.where(F.col("rank") == reach)
+        if unfinished.isEmpty():
+            return found
+        pending = keep(_among(pending, unfinished, "doc_id", keep))
+        if choose is _first_probes:
+            own = verified.select(*_TEXT_KEY, open_stretches.alias("stretches"))
+            own = _among(own, pending, "doc_id", keep).dropDuplicates(_TEXT_KEY)
+            pending = keep(pending.join(_shuffled(own), _TEXT_KEY))
+            keys = pending.select(F.explode("keys").alias("key"))
+            holders = keep(_among(holders, keys, "key", keep))
+        # The probes are chosen anew for what is still uncut, so each pass starts at their first
+        # holders again.
+        choose, reach = _further_probes, reach * _HOLDER_GROWTH
 
 
 def _probed_stretches(
-    probes: DataFrame, holders: DataFrame, tried: int, reach: int, rules: PassageRules
+    probes: DataFrame, holders: DataFrame, reach: int, rules: PassageRules
 ) -> DataFrame:
-    """The surroundings of the probes, against their holders after ``tried`` and up to ``reach``."""
+    """The surroundings of the probes, against their holders up to the ``rank`` of ``reach``."""
     rank = F.dense_rank().over(Window.partitionBy("key").orderBy("source_id"))
-    in_turn = holders.withColumn("rank", rank).where(F.col("rank").between(tried + 1, reach))
+    in_turn = holders.withColumn("rank", rank).where(F.col("rank") <= reach)
     around = F.sequence(F.greatest(F.col("page") - 2, F.lit(0)), F.col("page") + 2)
     return (
         probes.join(_shuffled(in_turn), "key")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id", "run")
         .agg(
-            F.greatest(F.min("place") - 2 * rules.width, F.lit(0)).alias("start"),
-            (F.max("place") + rules.width).alias("end"),
+            F.greatest(F.min("first") - 2 * rules.width, F.lit(0)).alias("start"),
+            (F.max("last") + rules.width).alias("end"),
             F.array_distinct(F.flatten(F.collect_set(around))).alias("pages"),
+            F.max("rank").alias("rank"),
         )
+        .withColumn("all_earlier", F.lit(False))
         .drop("run")
     )
 
 
-def _unexplained(verified: DataFrame, width: int) -> DataFrame:
-    """The ``place`` and ``key`` of every ``width`` shingles in a row of an unexplained stretch."""
-    stretches = verified.select(*_TEXT_KEY, F.inline("unexplained"))
+def _keyed(verified: DataFrame, chosen: Column, width: int) -> DataFrame:
+    """The ``place`` and ``key`` of every ``width`` shingles in a row of a ``chosen`` stretch."""
+    stretches = verified.select(*_TEXT_KEY, F.inline(chosen))
     return stretches.mapInArrow(
         partial(_content_keys, width), "doc_id bigint, text_hash bigint, place bigint, key bigint"
     )
 
 
-def _held_earlier(keyed: DataFrame, keep: Keep) -> DataFrame:
-    """The rows whose key an earlier document has, with its first holder and ``n_holders``."""
+def _held_earlier(keyed: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
+    """The rows whose key an earlier one of ``holders`` has, with the first and ``n_holders``."""
     first_holders = keep(
-        keyed.groupBy("key")
+        holders.groupBy("key")
         .agg(
             F.min("doc_id").alias("source_id"),
             F.max("doc_id").alias("last_id"),
@@ -261,6 +294,11 @@ def _among(rows: DataFrame, others: DataFrame, key: str, keep: Keep) -> DataFram
     return rows.join(marked, key, "left_semi")
 
 
+def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
+    """Line up each document's rows for ``_documents``, which is cheaper than collecting sets."""
+    return rows.select("doc_id", *columns).repartition("doc_id").sortWithinPartitions("doc_id")
+
+
 def _each(rows: DataFrame, spans: str) -> DataFrame:
     return rows.select(*_TEXT_KEY, F.explode(spans).alias("span"))
 
@@ -283,6 +321,28 @@ def _text_slices(batches: Batches) -> Batches:
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 
 
+def _documents(batches: Batches, key_columns: int) -> Iterator[Ragged]:
+    """Batch by batch, the distinct rows of whole documents, sorted and split by their key."""
+
+    def grouped(parts: list[np.ndarray]) -> Iterator[Ragged]:
+        if sum(map(len, parts)):
+            rows = np.vstack(parts)
+            rows = rows[np.lexsort(rows.T[::-1])]
+            differs = np.vstack([np.ones(rows.shape[1], bool), rows[1:] != rows[:-1]])
+            distinct = differs.any(axis=1)
+            firsts = np.flatnonzero(differs[distinct, :key_columns].any(axis=1))
+            yield Ragged(rows[distinct], np.append(firsts, np.count_nonzero(distinct)))
+
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = np.column_stack(batch.columns)
+        if last := np.searchsorted(rows[:, 0], rows[-1, 0]):
+            yield from grouped([*unfinished, rows[:last]])
+            unfinished = []
+        unfinished.append(rows[last:])
+    yield from grouped(unfinished)
+
+
 def _windows(rules: PassageRules, batches: Batches) -> Batches:
     for batch in _text_slices(batches):
         shingles, ids = _shingles(batch["text"], rules), batch["doc_id"].to_numpy()
@@ -295,14 +355,13 @@ def _windows(rules: PassageRules, batches: Batches) -> Batches:
 
 def _join_intervals(rules: PassageRules, batches: Batches) -> Batches:
     numbers = {name: pa.int64() for name in ("doc_id", "source_id", "start", "end")}
-    stretch = pa.struct({**numbers, "pages": _NUMBERS})
-    for batch in batches:
-        matches = np.column_stack(batch["matches"].flatten().flatten())
-        by_document = Ragged.of_sizes(matches, batch["matches"].value_lengths().to_numpy())
+    stretch = pa.struct({**numbers, "pages": _NUMBERS, "all_earlier": pa.bool_()})
+    for documents in _documents(batches, 1):
         rows = [
-            (doc_id, *found)
-            for doc_id, own in zip(batch["doc_id"].to_pylist(), by_document)
-            for found in document_stretches(doc_id, *own.T, rules)
+            (own[0, 0], *found)
+            for own in documents
+            if len(own) >= rules.min_votes
+            for found in document_stretches(own[0, 0], *own.T[1:], rules)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, stretch))
 
@@ -327,8 +386,9 @@ def _verify(rules: PassageRules, batches: Batches) -> Batches:
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
-                "spans": pa.array([spans for spans, _ in results], pa.list_(_SPAN)),
-                "unexplained": pa.array([rest for _, rest in results], _UNEXPLAINED),
+                "spans": pa.array([spans for spans, _, _ in results], pa.list_(_SPAN)),
+                "unexplained": pa.array([rest for _, rest, _ in results], _UNEXPLAINED),
+                "suspected": pa.array([copies for _, _, copies in results], _SUSPECTED),
             }
         )
 
@@ -348,20 +408,39 @@ def _content_keys(width: int, batches: Batches) -> Batches:
         )
 
 
-def _probes(rules: PassageRules, batches: Batches) -> Batches:
-    probe = pa.struct(dict.fromkeys(("doc_id", "run", "place", "key", "n_holders"), pa.int64()))
+def _gather_held(rules: PassageRules, batches: Batches) -> Batches:
+    """One row for each text with a passage of which earlier documents hold enough shingles."""
+    columns = dict.fromkeys(_TEXT_KEY, pa.int64()) | dict.fromkeys(_HELD, _NUMBERS)
+    for texts in _documents(batches, len(_TEXT_KEY)):
+        rows = [(*own[0, :2], *own.T[2:].copy()) for own in texts if is_promising(own[:, 2], rules)]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
+
+
+def _probes(choose: Callable, rules: PassageRules, batches: Batches) -> Batches:
     for batch in batches:
-        held = np.column_stack(batch["held"].flatten().flatten())
-        by_document = Ragged.of_sizes(held, batch["held"].value_lengths().to_numpy())
-        rows = []
-        cuts = zip(batch["first_passages"].to_pylist(), batch["passages"].to_pylist())
-        for doc_id, (at_first, spans), own in zip(batch["doc_id"].to_pylist(), cuts, by_document):
-            own = own[np.argsort(own[:, 0])]
-            places, _, n_holders = own.T
-            probes = document_probes(places, n_holders, at_first or [], spans or [], rules)
-            for run, place in probes:
-                rows.append((doc_id, run, *own[np.searchsorted(places, place)]))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, probe))
+        held = np.column_stack([batch[name].flatten() for name in _HELD])
+        by_document = Ragged.of_sizes(held, batch["places"].value_lengths().to_numpy())
+        rows = [
+            (document["doc_id"], *probe)
+            for document, own in zip(batch.drop_columns(_HELD).to_pylist(), by_document)
+            for probe in choose(own, document, rules)
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _PROBE))
+
+
+def _first_probes(held: np.ndarray, document: dict, rules: PassageRules) -> Iterator[tuple]:
+    """One probe per run and key, with the first and last place at which it was chosen."""
+    places, keys, n_holders = held.T.copy()
+    chosen = {}
+    for run, place in document_probes(places, n_holders, document["passages"] or [], rules):
+        chosen.setdefault((run, keys[np.searchsorted(places, place)]), []).append(place)
+    return ((*probe, min(at), max(at)) for probe, at in chosen.items())
+
+
+def _further_probes(held: np.ndarray, document: dict, rules: PassageRules) -> Iterator[tuple]:
+    places, _, n_holders = held.T
+    spans = document["passages"] or []
+    return needed_probes(places, n_holders, document["stretches"], spans, rules)
 
 
 def _merge_overlaps(span_lists: pa.Array) -> pa.Array:

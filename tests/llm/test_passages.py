@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventkeep.llm import queries
 from eventkeep.llm.compact_windows import Windows, compact_windows
 from eventkeep.llm.corpus import read_dataset
+from eventkeep.llm.passage_matching import PassageRules, needed_probes, verify_document
 from eventkeep.llm.passages import remove_repeated_passages
 from eventkeep.llm.text import Ragged
 from eventkeep.operators import joins
@@ -145,6 +146,35 @@ def test_no_table_is_broadcast_just_because_its_files_are_small(spark, steps, mo
     assert rows_of(result.where("removed_words > 0"), "doc_id", "text") == [(len(texts) - 1, "new")]
 
 
+def test_texts_that_repeat_the_same_words_are_not_compared_in_pairs(spark, steps):
+    # Made-up spam: any two texts share 40 of 46 places, but hardly any distinct shingles.
+    texts = [f"{'buy ' * 40}a{n} {'now ' * 40}b{n} {'cheap ' * 40}" for n in range(300)]
+    result = remove_repeated_passages(documents(spark, texts))
+    assert result.where("removed_words > 0").isEmpty()
+    compared = sum(rows for _, columns, rows in steps if {"source_id", "pages"} <= set(columns))
+    assert 0 < compared < 20 * len(texts)
+
+
+def test_every_source_that_cuts_a_word_holds_a_needed_probe():
+    rules, chance, n_cuts = PassageRules(min_words=16, shingle_words=2), random.Random(0), 0
+    hashes = [chance.getrandbits(62) for _ in range(30)]
+    for _ in range(400):
+        repeats = [chance.choice([1, 1, 1, 2, 9]) for _ in range(40)]
+        own = np.repeat(chance.choices(hashes, k=40), repeats)[:40].astype(np.uint64)
+        cut = {"start": 0, "end": chance.randrange(40)}
+        whole = [{"start": 0, "shingles": own.tobytes()}]
+        probes = needed_probes(np.arange(40), own.astype(int) % 7 + 1, whole, [cut], rules)
+        keys = {key for _, key, _, _ in probes}
+        lacking = [list(keys), *(chance.sample(hashes, k=8) for _ in range(5))]
+        for source in (own[~np.isin(own, absent)] for absent in lacking):
+            pages = [{"page": 0, "shingles": source.tobytes()}]
+            stretch = {"source_id": 0, "start": 0, "end": 40, "pages": pages}
+            if any(end > cut["end"] for _, end, _ in verify_document(own, [stretch], rules)[0]):
+                n_cuts += 1
+                assert keys & set(source.tolist())
+    assert n_cuts > 400
+
+
 def test_nearly_all_edited_passages_are_found_although_none_is_verbatim(spark):
     originals = [prose(seed, 300) for seed in range(200)]
     # Two edits leave 106 of 116 shingles: a similarity of 0.84, and no 50 words in a row.
@@ -172,6 +202,15 @@ def test_overlapping_and_very_common_passages(spark, as_if_large):
     assert_cut_rightly(texts, remove_repeated_passages(documents(spark, texts)))
 
 
+def test_cuts_do_not_depend_on_where_a_batch_ends(spark, configure):
+    passage = prose(0, 70)
+    decoys = [" ".join([*passage[start : start + 5], "x"] * 12) for start in range(66)]
+    texts = [*decoys, " ".join(passage), f"new {edited(passage, {35})}", " ".join(passage)]
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    cut = remove_repeated_passages(documents(spark, texts)).where("removed_words > 0")
+    assert rows_of(cut, "doc_id", "text") == [(len(texts) - 2, "new"), (len(texts) - 1, "")]
+
+
 def test_the_sample(spark, sample_dir):
     docs = rows_of(read_dataset(spark, sample_dir, "documents"), "doc_id", "text")
     result = queries.documents_without_repeats(spark, sample_dir)
