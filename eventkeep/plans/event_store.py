@@ -3,9 +3,12 @@
 The rollup outlives the raw events, so only the days that they still cover can be rebuilt.
 """
 
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,22 +155,25 @@ def layout_report(raw: Table, *more: Column) -> DataFrame:
 
     ``more`` are further aggregates over a day's rows.
     """
-    located = raw.read().select(
-        "*",
-        F.struct(*_RAW_ORDER).alias("key"),
+    rows = raw.read()
+    totals = rows.groupBy("event_date").agg(
+        F.count("*").alias("row_count"), *more, F.sum("points_spent").alias("total_spent")
+    )
+    located = rows.select(
+        "event_date",
+        *_RAW_ORDER,
         F.xxhash64(F.input_file_name()).alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
     )
     in_file = Window.partitionBy("file").orderBy("block", "read_order")
     first, last = F.min("key"), F.max("key")
-    return (
-        located.withColumn("unsorted", F.col("key") < F.lag("key").over(in_file))
+    order = (
+        located.mapInArrow(_ends_of_sorted_runs, located.schema)
+        .withColumn("key", F.struct(*_RAW_ORDER))
+        .withColumn("unsorted", F.col("key") < F.lag("key").over(in_file))
         .groupBy("event_date")
         .agg(
-            F.count("*").alias("row_count"),
-            *more,
-            F.sum("points_spent").alias("total_spent"),
             first["event_time"].alias("first_time"),
             first["user_id"].alias("first_user"),
             last["event_time"].alias("last_time"),
@@ -175,6 +181,24 @@ def layout_report(raw: Table, *more: Column) -> DataFrame:
             F.count_if("unsorted").alias("unsorted_rows"),
         )
     )
+    return lookup(totals, order, ["event_date"], "inner")
+
+
+def _ends_of_sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the rows that are in order with both neighbours in their file.
+
+    They are neither extremes nor misplaced, so a sorted file leaves two rows a batch to shuffle.
+    """
+    time, user = _RAW_ORDER
+    for batch in filter(len, batches):
+        ahead, behind = batch[:-1], batch[1:]
+
+        def holds(compare, name: str) -> np.ndarray:
+            return np.asarray(compare(ahead[name], behind[name]).fill_null(False))
+
+        ascending = holds(pc.less, time) | holds(pc.equal, time) & holds(pc.less_equal, user)
+        continued = ascending & holds(pc.equal, "file") & holds(pc.equal, "block")
+        yield batch.filter(~(np.append(False, continued) & np.append(continued, False)))
 
 
 def store_report(raw: Table, rollup: SummaryTable) -> DataFrame:

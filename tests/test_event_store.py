@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -117,6 +118,35 @@ def test_the_layout_report_finds_rows_out_of_order(events, table):
     assert rows_of(report, "event_date", "unsorted_rows")[0] == (JAN[1], 1)
 
 
+def test_the_layout_report_does_not_shuffle_the_rows_of_sorted_files(spark, raw, capsys):
+    events = spark.range(20_000).selectExpr(
+        "id % 7 AS user_id",
+        "1L AS points_spent",
+        "timestampadd(SECOND, id div 20, TIMESTAMP_NTZ '2024-01-01') AS event_time",
+    )
+    event_store.store_raw_events(events, raw)
+    report = event_store.layout_report(raw)
+    extent = (at("2024-01-01"), 0, at("2024-01-01 00:16:39"), 6)
+    assert list(map(tuple, report.collect())) == [(JAN[1], 20_000, 20_000, *extent, 0)]
+    report.explain("formatted")
+    exchanged = re.findall(r"rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < max(map(float, exchanged)) < 100
+
+
+def test_the_layout_report_compares_rows_across_batches_and_nulls(spark, table, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    users = [1, 2, 3, 4, 3, 5, None, 6, 6, 7, 9, 8, 8]
+    rows = [(user, "login", 1, time, None) for time in (at("2024-01-01"), None) for user in users]
+    events = spark.createDataFrame(rows, USER_EVENTS.schema)
+    as_given = table("as_given", partition_by="event_date", sort_by=["place"])
+    numbered = events.withColumn("place", F.monotonically_increasing_id())
+    event_store.store_raw_events(numbered, as_given)
+    assert rows_of(event_store.layout_report(as_given)) == [
+        (None, 13, 13, None, None, None, 9, 3),
+        (JAN[1], 13, 13, at("2024-01-01"), None, at("2024-01-01"), 9, 3),
+    ]
+
+
 def test_a_night_loads_each_delivery_once_whatever_the_date(events, raw, daily):
     logins, purchases = (events.where(f"event_type = '{kind}'") for kind in ("login", "purchase"))
     for delivery, day in ((logins, 10), (purchases, 10), (logins, 11)):
