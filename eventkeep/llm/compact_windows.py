@@ -49,12 +49,22 @@ class Windows:
         to_first, to_last = np.divmod((packed & 0xFFFFFFFF) >> _FUNCTION_BITS, MAX_WIDTH)
         return cls(centre, centre - to_first, centre - to_last)
 
-    def agreeing(self, votes: int) -> np.ndarray:
-        """The half-open ranges of starts that at least ``votes`` of these windows cover."""
-        origin = self.first.min()
-        closing = np.bincount(self.last + 1 - origin)
-        opening = np.bincount(self.first - origin, minlength=len(closing))
-        return origin + true_runs(np.cumsum(opening - closing) >= votes)
+    def apart(self, groups: np.ndarray) -> Windows:
+        """With its group in the upper half of each place, so that no two groups' windows meet."""
+        origins = groups << 32
+        return Windows(origins + self.centre, origins + self.first, origins + self.last)
+
+    def agreeing(self, votes: int, gap: int = 0) -> np.ndarray:
+        """The half-open ranges of starts that at least ``votes`` of these windows cover.
+
+        Ranges that are at most ``gap`` apart are joined.
+        """
+        starts = np.sort(self.first)[votes - 1 :]
+        ends = np.sort(self.last)[: len(starts)] + 1
+        ranges = np.column_stack([starts, ends])[starts < ends]
+        keep = np.ones(ranges.size, bool)
+        keep[1:-1] = np.repeat(ranges[1:, 0] - ranges[:-1, 1] > gap, 2)
+        return ranges.ravel()[keep].reshape(-1, 2)
 
 
 def compact_windows(
@@ -62,25 +72,24 @@ def compact_windows(
 ) -> tuple[np.ndarray, np.ndarray, Windows]:
     """The text, min-hash and window of each tree node that spans ``width`` tokens or more.
 
-    The trees of all texts are built together, one level per pass.
+    The trees of all texts are built together, one level of nodes (text, left, right) per pass.
     """
     hashes = scramble(tokens.values + np.uint64(int(GOLDEN) * (function + 1) % 2**64))
     origins = tokens.bounds[:-1]
     positions = (np.arange(len(hashes)) - np.repeat(origins, tokens.sizes)).astype(np.uint32)
     keys = np.append(hashes & _HIGH_HALF | positions * _SHUFFLE, np.uint64(0))
 
-    nodes = [np.empty((4, 0), np.int64)]
-    text, extents = np.arange(len(tokens)), np.column_stack([origins, tokens.bounds[1:]])
-    while (wide := extents[:, 1] - extents[:, 0] >= width).any():
-        text, extents = text[wide], extents[wide]
-        smallest = np.minimum.reduceat(keys[: extents[-1, 1] + 1], extents.ravel())[::2]
-        centre = origins[text] + smallest.astype(np.uint32) * _UNSHUFFLE
-        left, right = extents.T
-        nodes.append(np.stack([text, left, centre, right]))
-        text = np.repeat(text, 2)
-        extents = np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
-
-    text, left, centre, right = np.hstack(nodes)
+    level = np.column_stack([np.arange(len(tokens)), origins, tokens.bounds[1:]])
+    nodes, centres = [level[:0]], [origins[:0]]
+    while len(level := level.compress(level[:, 2] - level[:, 1] >= width, axis=0)):
+        smallest = np.minimum.reduceat(keys[: level[-1, 2] + 1], level[:, 1:].ravel())[::2]
+        centre = origins[level[:, 0]] + smallest.astype(np.uint32) * _UNSHUFFLE
+        nodes.append(level)
+        centres.append(centre)
+        level = level.repeat(2, axis=0)
+        level[::2, 2], level[1::2, 1] = centre, centre + 1
+
+    (text, left, right), centre = np.concatenate(nodes).T, np.concatenate(centres)
     first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
     windows = Windows(centre - origins[text], first - origins[text], last - origins[text])
     in_order = np.argsort(centre)
@@ -91,4 +100,4 @@ def true_runs(flags: np.ndarray) -> np.ndarray:
     """One row (start, end) for each run of true values."""
     padded = np.zeros(len(flags) + 2, bool)
     padded[1:-1] = flags
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)

@@ -1,4 +1,4 @@
-"""One document's part in substring deduplication: counting votes, and verifying what they name."""
+"""A task's part in substring deduplication: counting votes, and verifying what they name."""
 
 import math
 from bisect import bisect_left
@@ -11,7 +11,11 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from eventkeep.llm.compact_windows import MAX_FUNCTIONS, MAX_WIDTH, Windows, true_runs
-from eventkeep.llm.text import covered
+from eventkeep.llm.text import Ragged, covered
+
+# Levels of suspicion for a passage. Other documents hold enough of its min-hashes; or all, as for
+# the source of a verbatim repeat; or earlier documents hold all, as for the repeat itself.
+ENOUGH_SHARED, ALL_SHARED, ALL_EARLIER = 1, 2, 3
 
 # The shingles that are ranked at once, to bound the memory that a very long text takes.
 _RANKED_AT_ONCE = 1 << 20
@@ -47,78 +51,80 @@ class PassageRules:
         return math.ceil(self.width * 2 * self.similarity / (1 + self.similarity))
 
 
-def document_stretches(
-    doc_id: int, packed: np.ndarray, sources: np.ndarray, centres: np.ndarray, rules: PassageRules
-) -> Iterator[tuple]:
-    """Join a document's windows, given the first holder of each and its centre there.
+def shared_stretches(ids: np.ndarray, windows: Windows, votes: int) -> tuple[np.ndarray, ...]:
+    """The id, start and end of each range of passage starts that ``votes`` windows of an id cover.
 
-    Yields (source, start, end, pages, all_earlier) for each range of passage starts on which enough
-    windows agree, and the same without a source for each range in which enough min-hashes are
-    shared. ``all_earlier`` marks further ranges in which earlier documents hold all min-hashes, as
-    they do for a verbatim repeat. A start lies in one window per hash function, so the windows
-    that cover it are its votes.
+    ``ids`` ascend. A start lies in one window per hash function, so the windows that cover it are
+    its votes.
     """
-    windows = Windows.unpack(packed)
-    shared = windows.agreeing(rules.min_votes).tolist()
-    yield from ((None, *starts, [], False) for starts in shared)
-    n_earlier = np.count_nonzero(earlier := sources < doc_id)
-    if not shared or n_earlier < rules.min_votes:
-        return
-    if n_earlier >= rules.n_hashes:
-        unanimous = windows[earlier].agreeing(rules.n_hashes)
-        yield from ((None, *starts, [], True) for starts in unanimous.tolist())
-    by_source = np.argsort(sources)
-    holders, firsts, counts = np.unique(sources[by_source], return_index=True, return_counts=True)
-    voted = (holders < doc_id) & (counts >= rules.min_votes)
-    for source, first, count in zip(holders[voted], firsts[voted], counts[voted]):
-        chosen = by_source[first : first + count]
-        own, own_centres = windows[chosen], centres[chosen]
-        for start, end in _bridged(own.agreeing(rules.min_votes), rules.width):
-            pages = own_centres[(own.first < end) & (own.last >= start)] // rules.width
-            around = {page + step for page in set(pages.tolist()) for step in (-1, 0, 1)}
-            yield source, start, end, sorted(around - {-1}), False
-
-
-def _bridged(ranges: np.ndarray, gap: int) -> np.ndarray:
-    """Join ordered ranges that are at most ``gap`` apart."""
-    keep = np.ones(ranges.size, bool)
-    keep[1:-1] = np.repeat(ranges[1:, 0] - ranges[:-1, 1] > gap, 2)
-    return ranges.ravel()[keep].reshape(-1, 2)
+    rows, places = np.divmod(windows.apart(ids.searchsorted(ids)).agreeing(votes), 1 << 32)
+    return ids[rows[:, 0]], *places.T
+
+
+def sourced_stretches(
+    ids: np.ndarray, sources: np.ndarray, windows: Windows, centres: np.ndarray, rules: PassageRules
+) -> tuple:
+    """Join the windows of documents, given the first holder of each and its centre there.
+
+    The rows are in order of id and source. Returns the id, start, end, source and source's pages of
+    each range of passage starts on which enough windows agree.
+    """
+    is_first = np.ones(len(ids), bool)
+    is_first[1:] = (ids[1:] != ids[:-1]) | (sources[1:] != sources[:-1])
+    windows = windows.apart(np.flatnonzero(is_first)[is_first.cumsum() - 1])
+    ranges = windows.agreeing(rules.min_votes, rules.width)
+    # The ranges are further apart than a window is wide, so a window meets at most one.
+    met = np.searchsorted(ranges[:, 1], windows.first, "right")
+    meets = met < np.searchsorted(ranges[:, 0], windows.last, "right")
+    around = np.maximum(centres[meets, None] // rules.width + [-1, 0, 1], 0)
+    owners, pages = np.divmod(_distinct((met[meets, None] << 32 | around).ravel()), 1 << 32)
+    pages = Ragged(pages, owners.searchsorted(np.arange(len(ranges) + 1)))
+    rows, places = np.divmod(ranges, 1 << 32)
+    return ids[rows[:, 0]], *places.T, sources[rows[:, 0]], pages
 
 
 def verify_document(
     shingles: np.ndarray, stretches: list[dict], rules: PassageRules
-) -> tuple[list[tuple], list[tuple], list[tuple]]:
-    """The verified spans of words, the unexplained stretches, and their parts that may be verbatim.
+) -> tuple[list[tuple], list[tuple]]:
+    """The verified spans of words, and the stretches that no verbatim copy explains.
 
-    A stretch is its start and its shingles. An unexplained one also says whether it is open: it has
-    an uncut word, or a chain of neighbours leads to one that has.
+    A stretch is its start, its shingles, the level of each of its passages, and whether it is open:
+    it has an uncut word, or a chain of neighbours leads to one that has.
     """
     keys = _sliding_sums(shingles, rules.width)
-    shared, suspected, explained = np.zeros((3, len(keys)), bool)
+    levels, explained = np.zeros(len(keys), np.int8), np.zeros(len(keys), bool)
     spans = []
     for stretch in stretches:
         start, end = stretch["start"], min(stretch["end"], len(keys))
         if stretch["source_id"] is None:
-            (suspected if stretch["all_earlier"] else shared)[start:end] = True
+            levels[start:end] = np.maximum(levels[start:end], stretch["level"])
         elif start < end:
             own = shingles[start : end + rules.width - 1]
             source = _source_shingles(stretch["pages"], rules.width)
-            verbatim = _places_in(keys[start:end], _sliding_sums(source, rules.width)) >= 0
+            verbatim = _is_in(keys[start:end], np.sort(_sliding_sums(source, rules.width)))
             explained[start:end] |= verbatim
-            copied = covered(np.flatnonzero(verbatim), rules.width, len(own))
-            similar = [] if copied.all() else _similar_ranges(own, source, rules)
-            for first, last in [*true_runs(copied), *similar]:
+            copied = _copied_ranges(verbatim, rules.width)
+            similar = [] if copied == [[0, len(own)]] else _similar_ranges(own, source, rules)
+            for first, last in [*copied, *similar]:
                 end_word = start + last + rules.shingle_words - 1
                 spans.append((start + first, end_word, stretch["source_id"]))
 
-    def with_shingles(ranges: list[list[int]]) -> list[tuple]:
-        return [(start, shingles[start : end + rules.width - 1].tobytes()) for start, end in ranges]
+    levels[explained] = 0
+    rest, tail = true_runs(levels > 0).tolist(), rules.width - 1
+    return spans, [
+        (start, shingles[start : end + tail].tobytes(), levels[start:end].tobytes(), is_open)
+        for (start, end), is_open in zip(rest, _open_ranges(rest, spans, rules))
+    ]
+
 
-    rest = true_runs(shared & ~explained).tolist()
-    flags = _open_ranges(rest, spans, rules)
-    unexplained = [(*stretch, is_open) for stretch, is_open in zip(with_shingles(rest), flags)]
-    return spans, unexplained, with_shingles(true_runs(suspected & ~explained).tolist())
+def _copied_ranges(verbatim: np.ndarray, width: int) -> list[list[int]]:
+    """The ranges of shingles that the passages with a ``verbatim`` start cover."""
+    ranges = []
+    for start, end in true_runs(verbatim).tolist():
+        if ranges and start <= ranges[-1][1]:
+            start = ranges.pop()[0]
+        ranges.append([start, end + width - 1])
+    return ranges
 
 
 def _open_ranges(ranges: list[list[int]], spans: list[tuple], rules: PassageRules) -> list[bool]:
@@ -139,9 +145,14 @@ def _open_ranges(ranges: list[list[int]], spans: list[tuple], rules: PassageRule
     return flags
 
 
-def content_keys(shingles: bytes, width: int) -> np.ndarray:
-    """One key for every ``width`` shingles in a row."""
-    return _sliding_sums(np.frombuffer(shingles, np.uint64), width).view(np.int64)
+def content_keys(stretches: list[bytes], width: int) -> Ragged:
+    """One key for every ``width`` shingles in a row of each stretch, which has at least as many."""
+    shingles = np.frombuffer(b"".join(stretches), np.uint64)
+    sizes = np.array([len(own) for own in stretches]) // shingles.itemsize - width + 1
+    if width == 1:
+        return Ragged.of_sizes(shingles.view(np.int64), sizes)
+    starts = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (width - 1), sizes)
+    return Ragged.of_sizes(_sliding_sums(shingles, width)[starts].view(np.int64), sizes)
 
 
 def is_promising(places: np.ndarray, rules: PassageRules) -> bool:
@@ -310,9 +321,11 @@ def _beside_commonest(holders: np.ndarray, length: int) -> np.ndarray:
 
 def _promising_runs(shared: np.ndarray, rules: PassageRules) -> list[np.ndarray]:
     """The starts of the passages with enough ``shared`` shingles, overlapping ones together."""
-    promising = np.flatnonzero(_sliding_sums(shared, rules.width) >= rules.least_shared)
-    breaks = np.flatnonzero(np.diff(promising) > rules.width) + 1
-    return np.split(promising, breaks) if len(promising) else []
+    promising = (_sliding_sums(shared, rules.width) >= rules.least_shared).nonzero()[0]
+    if not len(promising):
+        return []
+    breaks = (promising[1:] - promising[:-1] > rules.width).nonzero()[0] + 1
+    return [promising[start:end] for start, end in pairwise([0, *breaks.tolist(), None])]
 
 
 def _source_shingles(pages: list[dict], width: int) -> np.ndarray:
@@ -338,14 +351,15 @@ def _similar_ranges(
     @cache
     def is_similar(first: int, length: int) -> bool:
         passage, found = own[first : first + length], places[first : first + length]
-        shared = np.flatnonzero(found >= 0)
-        if len(set(passage[shared].tolist())) / len(set(passage.tolist())) < rules.similarity:
+        shared, ours = (found >= 0).nonzero()[0], _distinct(passage)
+        n_shared = len(shared) if len(ours) == length else len(_distinct(passage[shared]))
+        if n_shared / len(ours) < rules.similarity:
             return False
-        there = np.sort(found[shared] - shared)[len(shared) // 2]
+        there = int(np.sort(found[shared] - shared)[len(shared) // 2])
         nearby = source[max(there - length, 0) : there + 2 * length]
-        return _best_similarity(passage, nearby) >= rules.similarity
+        return _best_similarity(ours, length, nearby) >= rules.similarity
 
-    all_shared = np.flatnonzero(places >= 0).tolist() if pending else []
+    all_shared = (places >= 0).nonzero()[0].tolist() if pending else []
     while pending:
         starts = pending.pop()
         first = all_shared[bisect_left(all_shared, int(starts[0]))]
@@ -359,25 +373,44 @@ def _similar_ranges(
             pending += [starts[:half], starts[half:]]
 
 
-def _best_similarity(passage: np.ndarray, source: np.ndarray) -> float:
-    """The Jaccard similarity with the stretch of ``source`` that has the most of ``passage``."""
-    known = _places_in(source, passage) >= 0
-    best = np.argmax(_sliding_sums(known, min(len(passage), len(source))))
-    found = best + np.flatnonzero(known[best : best + len(passage)])
-    ours, theirs = set(passage.tolist()), set(source[found[0] : found[-1] + 1].tolist())
-    return len(ours & theirs) / len(ours | theirs)
+def _best_similarity(ours: np.ndarray, length: int, source: np.ndarray) -> float:
+    """The Jaccard similarity with the ``length`` shingles of ``source`` with the most of ``ours``.
+
+    ``ours`` are distinct and ascend.
+    """
+    known = _is_in(source, ours)
+    best = _sliding_sums(known, min(length, len(source))).argmax()
+    found = known[best : best + length].nonzero()[0]
+    theirs = _distinct(source[best + found[0] : best + found[-1] + 1])
+    n_shared = np.count_nonzero(_is_in(theirs, ours))
+    return n_shared / (len(ours) + len(theirs) - n_shared)
 
 
 def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
     totals = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values, dtype=np.uint64, out=totals[1:])
+    np.add.accumulate(values, dtype=np.uint64, out=totals[1:])
     return totals[width:] - totals[:-width]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, but without its overhead, which counts on short arrays."""
+    ordered = np.sort(values)
+    repeats = ordered[1:] == ordered[:-1]
+    if np.count_nonzero(repeats):
+        return np.concatenate([ordered[:1], ordered[1:][~repeats]])
+    return ordered
+
+
+def _is_in(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if len(ascending) == 0:
+        return np.zeros(len(values), bool)
+    return ascending.take(ascending.searchsorted(values), mode="clip") == values
+
+
 def _places_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The first place of each value among ``others``, or -1."""
     if len(others) == 0:
         return np.full(len(values), -1)
-    order = np.argsort(others, kind="stable")
-    places = order.take(np.searchsorted(others[order], values), mode="clip")
+    order = others.argsort(kind="stable")
+    places = order.take(others[order].searchsorted(values), mode="clip")
     return np.where(others[places] == values, places, -1)

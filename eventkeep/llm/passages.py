@@ -5,11 +5,12 @@
    so a passage that a million documents share makes a million rows, not their pairs.
 2. An interval join finds where enough functions point to the same earlier document.
 3. Those stretches are verified against the few pages of that document which the windows name.
-4. The first holder of a min-hash may lack the passage. So wherever enough functions found a shared
+4. The first holder of a min-hash may lack the passage. So wherever all functions found a shared
    min-hash but verification found no verbatim copy, the passages are matched by their content.
-5. Those that still have uncut words, though earlier documents hold nearly all their shingles, are
-   verified against the holders of their rarest shingles, until they are cut or no holder is left.
-   Beyond the first few holders, only the shingles that a source cannot do without are followed.
+5. Passages with enough shared min-hashes that still have uncut words, though earlier documents hold
+   nearly all their shingles, are verified against the holders of their rarest shingles, until they
+   are cut or no holder is left. Beyond the first few holders, only the shingles that a source
+   cannot do without are followed.
 
 Every verbatim repeat of the minimum length is therefore found. A passage that is only similar is
 found if it shares enough min-hashes with its source, whichever other documents hold them too, and
@@ -19,6 +20,7 @@ space. Repeats within one document stay.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkeep.functions.json_values import computed_once
-from eventkeep.llm.compact_windows import compact_windows
+from eventkeep.llm.compact_windows import Windows, compact_windows
 from eventkeep.llm.corpus import unused_name
+from eventkeep.llm.first_holders import first_holders, packed, unpacked
 from eventkeep.llm.passage_matching import (
+    ALL_EARLIER,
+    ALL_SHARED,
+    ENOUGH_SHARED,
     PassageRules,
     content_keys,
     document_probes,
-    document_stretches,
     is_promising,
     needed_probes,
+    shared_stretches,
+    sourced_stretches,
     verify_document,
 )
 from eventkeep.llm.text import Ragged, slices, utf8, word_spans, words
@@ -47,20 +54,20 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64
 _SPANS = "array<struct<start: bigint, end: bigint, source_id: bigint>>"
 _VERIFIED = f"""
     doc_id bigint, text_hash bigint, spans {_SPANS},
-    unexplained array<struct<start: bigint, shingles: binary, is_open: boolean>>,
-    suspected array<struct<start: bigint, shingles: binary>>
+    unexplained array<struct<start: bigint, shingles: binary, levels: binary, is_open: boolean>>
 """
-_PENDING = """
-    doc_id bigint, text_hash bigint,
-    places array<bigint>, keys array<bigint>, n_holders array<bigint>
-"""
-_HELD = ["places", "keys", "n_holders"]
-_STRETCH = {"start": pa.int64(), "shingles": pa.binary()}
-_UNEXPLAINED = pa.list_(pa.struct({**_STRETCH, "is_open": pa.bool_()}))
-_SUSPECTED = pa.list_(pa.struct(_STRETCH))
+# ``held`` packs rows of place, key and number of holders: bytes are stored much faster than lists.
+_PENDING = "doc_id bigint, text_hash bigint, held binary"
+_UNEXPLAINED = pa.struct(
+    {"start": pa.int64(), "shingles": pa.binary(), "levels": pa.binary(), "is_open": pa.bool_()}
+)
 _PROBE = pa.struct(dict.fromkeys(("doc_id", "run", "key", "first", "last"), pa.int64()))
-_NUMBERS = pa.list_(pa.int64())
+_VOTED = pa.schema(
+    dict.fromkeys(("doc_id", "start", "end", "source_id"), pa.int64())
+    | {"pages": pa.list_(pa.int64()), "level": pa.int32()}
+)
 _TEXT_KEY = ["doc_id", "text_hash"]
+_PLACE_KEY = [*_TEXT_KEY, "place"]
 # Each pass reaches this many times further down a shingle's holders. A family of copies is cut
 # against its first few members, and so never meets the others.
 _HOLDER_GROWTH = 8
@@ -81,7 +88,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession) as keep:
-        stretches = keep(_stretches(texts, rules, keep))
+        stretches = _stretches(texts, rules, keep)
         concerned = _among(texts, stretches, "doc_id", keep)
         verified = keep(_verified(concerned, texts, stretches, rules, keep))
         spans = _each(verified, "spans").union(_verbatim_rest(verified, rules, keep))
@@ -115,24 +122,21 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 def _stretches(texts: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
     """Ranges of passage starts to look at: against a ``source_id``, or by content if it is null."""
     windows = texts.mapInArrow(
-        partial(_windows, rules), "min_hash bigint, doc_id bigint, window bigint"
+        partial(_windows, rules), "doc_id bigint, n_windows bigint, windows binary"
     )
-    first_holders = keep(
-        windows.groupBy("min_hash")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by(F.shiftright("window", 32), "doc_id").alias("source_centre"),
-            F.max("doc_id").alias("last_id"),
+    # The windows are read twice and costly to find, but too large to keep for the later steps.
+    with working_tables(texts.sparkSession) as keep_briefly:
+        windows = keep_briefly(windows)
+        n_windows = windows.agg(F.sum("n_windows")).first()[0] or 0
+        firsts = keep_briefly(first_holders(windows, _window_centres, n_windows, placed=True))
+        rows = windows.mapInArrow(_window_rows, "key bigint, doc_id bigint, window bigint")
+        matches = rows.join(_hashed(firsts), "key")
+        stretches = _by_document(matches, "source_id", "window", "place").mapInArrow(
+            partial(_join_intervals, rules),
+            "doc_id bigint, start bigint, end bigint, source_id bigint, pages array<bigint>, "
+            "level int",
         )
-        .where(F.col("source_id") < F.col("last_id"))
-        .drop("last_id")
-    )
-    matches = windows.join(_shuffled(first_holders), "min_hash")
-    return _by_document(matches, "window", "source_id", "source_centre").mapInArrow(
-        partial(_join_intervals, rules),
-        "doc_id bigint, source_id bigint, start bigint, end bigint, pages array<bigint>, "
-        "all_earlier boolean",
-    )
+        return keep(stretches)
 
 
 def _verified(
@@ -157,17 +161,17 @@ def _verified(
     )
     page_key = ["source_id", "page"]
     with_source = requests.join(_shuffled(keep(pages.dropDuplicates(page_key))), page_key)
-    by_content = stretches.where(F.col("source_id").isNull()).select(*stretch, "all_earlier")
+    by_content = stretches.where(F.col("source_id").isNull()).select(*stretch, "level")
     row_key = ["doc_id", "part"] if parts > 1 else ["doc_id"]
     work = (
         with_source.unionByName(by_content, allowMissingColumns=True)
         .withColumn("part", F.pmod(F.xxhash64("source_id"), F.lit(parts)))
         # One shuffle of the pages serves both groupings.
         .repartition(*row_key)
-        .groupBy(*row_key, *stretch[1:], "all_earlier")
+        .groupBy(*row_key, *stretch[1:], "level")
         .agg(F.sort_array(F.collect_list(F.struct("page", "shingles"))).alias("pages"))
         .groupBy(*row_key)
-        .agg(F.collect_list(F.struct(*stretch[1:], "pages", "all_earlier")).alias("stretches"))
+        .agg(F.collect_list(F.struct(*stretch[1:], "pages", "level")).alias("stretches"))
     )
     concerned = texts.withColumn("text_hash", F.xxhash64("text"))
     return _shuffled(work).join(concerned, "doc_id").mapInArrow(partial(_verify, rules), _VERIFIED)
@@ -175,8 +179,8 @@ def _verified(
 
 def _verbatim_rest(verified: DataFrame, rules: PassageRules, keep: Keep) -> DataFrame:
     """Match the remaining passages by content. Their first holders are always among them."""
-    suspected = _keyed(verified, F.col("suspected"), rules.width)
-    repeats = _held_earlier(suspected, _keyed(verified, F.col("unexplained"), rules.width), keep)
+    suspected = _keyed(verified, F.col("unexplained"), _PLACE_KEY, rules.width, ALL_EARLIER)
+    repeats = _held_earlier(suspected, keep(_shared_keys(verified, rules, rules.width, ALL_SHARED)))
     return repeats.select(*_TEXT_KEY, _span(F.col("place"), F.col("place") + rules.min_words))
 
 
@@ -184,9 +188,10 @@ def _with_similar_rest(
     texts: DataFrame, verified: DataFrame, found: DataFrame, rules: PassageRules, keep: Keep
 ) -> DataFrame:
     """Add to ``found`` the passages whose source is not the first holder of their min-hashes."""
-    shingles = _keyed(verified, F.col("unexplained"), 1)
+    shingles = _keyed(verified, F.col("unexplained"), ["doc_id", "place"])
     open_stretches = F.filter("unexplained", lambda stretch: stretch["is_open"])
-    held = _held_earlier(_keyed(verified, open_stretches, 1), shingles, keep)
+    firsts = keep(_shared_keys(verified, rules))
+    held = _held_earlier(_keyed(verified, open_stretches, _PLACE_KEY), firsts)
     held = _by_document(held, "text_hash", "place", "key", "n_holders")
     pending = keep(held.mapInArrow(partial(_gather_held, rules), _PENDING))
     page = F.floor(F.col("place") / rules.width).alias("page")
@@ -215,7 +220,7 @@ def _with_similar_rest(
             own = verified.select(*_TEXT_KEY, open_stretches.alias("stretches"))
             own = _among(own, pending, "doc_id", keep).dropDuplicates(_TEXT_KEY)
             pending = keep(pending.join(_shuffled(own), _TEXT_KEY))
-            keys = pending.select(F.explode("keys").alias("key"))
+            keys = pending.select("held").mapInArrow(_held_keys, "key bigint")
             holders = keep(_among(holders, keys, "key", keep))
         # The probes are chosen anew for what is still uncut, so each pass starts at their first
         # holders again.
@@ -239,33 +244,37 @@ def _probed_stretches(
             F.array_distinct(F.flatten(F.collect_set(around))).alias("pages"),
             F.max("rank").alias("rank"),
         )
-        .withColumn("all_earlier", F.lit(False))
+        .withColumn("level", F.lit(ENOUGH_SHARED))
         .drop("run")
     )
 
 
-def _keyed(verified: DataFrame, chosen: Column, width: int) -> DataFrame:
-    """The ``place`` and ``key`` of every ``width`` shingles in a row of a ``chosen`` stretch."""
+def _keyed(
+    verified: DataFrame, chosen: Column, columns: list[str], width: int = 1, level: int = 0
+) -> DataFrame:
+    """The ``key`` of every ``width`` shingles in a row of a ``chosen`` stretch.
+
+    Spark cannot prune what Python returns, so only the named ``columns`` of ``_PLACE_KEY`` come
+    with it. Keys of whole passages can be limited to those of at least a ``level``.
+    """
     stretches = verified.select(*_TEXT_KEY, F.inline(chosen))
-    return stretches.mapInArrow(
-        partial(_content_keys, width), "doc_id bigint, text_hash bigint, place bigint, key bigint"
-    )
+    schema = ", ".join(f"{name} bigint" for name in ["key", *columns])
+    return stretches.mapInArrow(partial(_content_keys, columns, width, level), schema)
 
 
-def _held_earlier(keyed: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
-    """The rows whose key an earlier one of ``holders`` has, with the first and ``n_holders``."""
-    first_holders = keep(
-        holders.groupBy("key")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("n_holders"),
-        )
-        .where(F.col("source_id") < F.col("last_id"))
-        .drop("last_id")
-    )
-    repeats = keyed.join(_shuffled(first_holders), "key")
-    return repeats.where(F.col("doc_id") > F.col("source_id"))
+def _shared_keys(
+    verified: DataFrame, rules: PassageRules, width: int = 1, level: int = 0
+) -> DataFrame:
+    """The ``first_holders`` of what ``_keyed`` finds in all unexplained stretches."""
+    levels = verified.select(F.explode("unexplained.levels").alias("levels"))
+    n_keys = levels.agg(F.sum(F.length("levels") + rules.width - width)).first()[0] or 0
+    stretches = verified.select("doc_id", F.inline("unexplained"))
+    return first_holders(stretches, partial(_content_keys, ["doc_id"], width, level), n_keys)
+
+
+def _held_earlier(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows whose key an earlier document has, with the first holder and ``n_holders``."""
+    return keyed.join(_hashed(firsts), "key").where(F.col("doc_id") > F.col("source_id"))
 
 
 def _shuffled(rows: DataFrame) -> DataFrame:
@@ -276,6 +285,11 @@ def _shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _hashed(firsts: DataFrame) -> DataFrame:
+    """Like ``_shuffled``, for one short row per key. The far larger other side is not sorted."""
+    return firsts.hint("shuffle_hash")
+
+
 def _counted(facts: DataFrame, entries: Column) -> DataFrame:
     """A stored table that is broadcast if its ``entries`` are few, and never for its file size."""
     marked = broadcast_if_small(facts, entries)
@@ -321,25 +335,40 @@ def _text_slices(batches: Batches) -> Batches:
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 
 
+def _as_python(values: pa.Array) -> list:
+    """``to_pylist`` by whole columns, which is far faster for nested ones. A null list is empty."""
+    if pa.types.is_struct(values.type):
+        names = [field.name for field in values.type]
+        return [dict(zip(names, row)) for row in zip(*map(_as_python, values.flatten()))]
+    if pa.types.is_list(values.type):
+        items, sizes = _as_python(values.flatten()), values.value_lengths().fill_null(0).to_numpy()
+        return [items[start:end] for start, end in pairwise([0, *sizes.cumsum().tolist()])]
+    if values.null_count:
+        return values.to_pylist()
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _documents(batches: Batches, key_columns: int) -> Iterator[Ragged]:
     """Batch by batch, the distinct rows of whole documents, sorted and split by their key."""
 
-    def grouped(parts: list[np.ndarray]) -> Iterator[Ragged]:
+    def grouped(parts: list[pa.RecordBatch]) -> Iterator[Ragged]:
         if sum(map(len, parts)):
-            rows = np.vstack(parts)
-            rows = rows[np.lexsort(rows.T[::-1])]
-            differs = np.vstack([np.ones(rows.shape[1], bool), rows[1:] != rows[:-1]])
-            distinct = differs.any(axis=1)
-            firsts = np.flatnonzero(differs[distinct, :key_columns].any(axis=1))
-            yield Ragged(rows[distinct], np.append(firsts, np.count_nonzero(distinct)))
+            table = pa.Table.from_batches(parts).combine_chunks()
+            table = table.sort_by([(name, "ascending") for name in table.column_names])
+            columns = np.stack(table.columns)
+            differs = np.ones(columns.shape, bool)
+            differs[:, 1:] = columns[:, 1:] != columns[:, :-1]
+            distinct = np.flatnonzero(differs.any(axis=0))
+            firsts = np.flatnonzero(differs[:key_columns].any(axis=0)[distinct])
+            yield Ragged(columns.take(distinct, axis=1).T, np.append(firsts, len(distinct)))
 
     unfinished = []
     for batch in filter(len, batches):
-        rows = np.column_stack(batch.columns)
-        if last := np.searchsorted(rows[:, 0], rows[-1, 0]):
-            yield from grouped([*unfinished, rows[:last]])
+        ids = batch["doc_id"].to_numpy()
+        if last := np.searchsorted(ids, ids[-1]):
+            yield from grouped([*unfinished, batch[:last]])
             unfinished = []
-        unfinished.append(rows[last:])
+        unfinished.append(batch[last:])
     yield from grouped(unfinished)
 
 
@@ -349,27 +378,49 @@ def _windows(rules: PassageRules, batches: Batches) -> Batches:
         parts = []
         for function in range(rules.n_hashes):
             text, min_hash, windows = compact_windows(shingles, function, rules.width)
-            parts.append(np.stack([min_hash.view(np.int64), ids[text], windows.pack(function)]))
-        yield pa.record_batch(list(np.hstack(parts)), names=["min_hash", "doc_id", "window"])
+            parts.append(np.column_stack([text, min_hash.view(np.int64), windows.pack(function)]))
+        rows = np.concatenate(parts)
+        rows = rows.take(rows[:, 0].argsort(kind="stable"), axis=0)
+        bounds = rows[:, 0].searchsorted(np.arange(len(ids) + 1))
+        yield pa.record_batch(
+            {"doc_id": ids, "n_windows": np.diff(bounds), "windows": packed(rows[:, 1:], bounds)}
+        )
+
+
+def _window_rows(batches: Batches) -> Batches:
+    for batch in (whole[part] for whole in batches for part in slices(whole["windows"])):
+        min_hashes, windows = unpacked(batch["windows"], 2).T.copy()
+        ids = batch["doc_id"].to_numpy().repeat(batch["n_windows"].to_numpy())
+        yield pa.record_batch({"key": min_hashes, "doc_id": ids, "window": windows})
+
+
+def _window_centres(batches: Batches) -> Batches:
+    for batch in _window_rows(batches):
+        yield batch.append_column("place", pa.array(batch["window"].to_numpy() >> 32))
 
 
 def _join_intervals(rules: PassageRules, batches: Batches) -> Batches:
-    numbers = {name: pa.int64() for name in ("doc_id", "source_id", "start", "end")}
-    stretch = pa.struct({**numbers, "pages": _NUMBERS, "all_earlier": pa.bool_()})
+    def by_content(rows: np.ndarray, votes: int, level: int) -> pa.RecordBatch:
+        ids, starts, ends = shared_stretches(rows[:, 0], Windows.unpack(rows[:, 2]), votes)
+        no_source = [pa.nulls(len(ids), _VOTED.field(name).type) for name in ("source_id", "pages")]
+        return pa.record_batch([ids, starts, ends, *no_source, [level] * len(ids)], schema=_VOTED)
+
     for documents in _documents(batches, 1):
-        rows = [
-            (own[0, 0], *found)
-            for own in documents
-            if len(own) >= rules.min_votes
-            for found in document_stretches(own[0, 0], *own.T[1:], rules)
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, stretch))
+        rows = documents.values
+        earlier = rows[rows[:, 1] < rows[:, 0]]
+        yield by_content(rows, rules.min_votes, ENOUGH_SHARED)
+        yield by_content(rows, rules.n_hashes, ALL_SHARED)
+        yield by_content(earlier, rules.n_hashes, ALL_EARLIER)
+        ids, sources, windows, centres = earlier.T
+        *sourced, pages = sourced_stretches(ids, sources, Windows.unpack(windows), centres, rules)
+        columns = [*sourced, pages.to_arrow(), [ENOUGH_SHARED] * len(pages)]
+        yield pa.record_batch(columns, schema=_VOTED)
 
 
 def _read_pages(rules: PassageRules, batches: Batches) -> Batches:
     page_type = pa.struct({"source_id": pa.int64(), "page": pa.int64(), "shingles": pa.binary()})
     for batch in _text_slices(batches):
-        requests = zip(batch["doc_id"].to_pylist(), batch["pages"].to_pylist())
+        requests = zip(_as_python(batch["doc_id"]), _as_python(batch["pages"]))
         rows = [
             (doc_id, page, shingles[page * rules.width : (page + 1) * rules.width].tobytes())
             for (doc_id, pages), shingles in zip(requests, _shingles(batch["text"], rules))
@@ -380,50 +431,54 @@ def _read_pages(rules: PassageRules, batches: Batches) -> Batches:
 
 def _verify(rules: PassageRules, batches: Batches) -> Batches:
     for batch in _text_slices(batches):
-        work = zip(_shingles(batch["text"], rules), batch["stretches"].to_pylist())
+        work = zip(_shingles(batch["text"], rules), _as_python(batch["stretches"]))
         results = [verify_document(shingles, stretches, rules) for shingles, stretches in work]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
-                "spans": pa.array([spans for spans, _, _ in results], pa.list_(_SPAN)),
-                "unexplained": pa.array([rest for _, rest, _ in results], _UNEXPLAINED),
-                "suspected": pa.array([copies for _, _, copies in results], _SUSPECTED),
+                "spans": pa.array([spans for spans, _ in results], pa.list_(_SPAN)),
+                "unexplained": pa.array([rest for _, rest in results], pa.list_(_UNEXPLAINED)),
             }
         )
 
 
-def _content_keys(width: int, batches: Batches) -> Batches:
+def _content_keys(columns: list[str], width: int, level: int, batches: Batches) -> Batches:
     for batch in (whole[part] for whole in batches for part in slices(whole["shingles"])):
-        keys = [content_keys(shingles, width) for shingles in batch["shingles"].to_pylist()]
-        sizes = np.array([len(own) for own in keys])
-        owner = np.repeat(np.arange(len(batch)), sizes)
-        origins = batch["start"].to_numpy() - (np.cumsum(sizes) - sizes)
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(owner) for name in _TEXT_KEY},
-                "place": origins[owner] + np.arange(len(owner)),
-                "key": np.concatenate(keys),
-            }
-        )
+        keys = content_keys(_as_python(batch["shingles"]), width)
+        rows = {"key": keys.values}
+        for name in columns:
+            if name == "place":
+                origins = batch["start"].to_numpy() - keys.bounds[:-1]
+                rows[name] = origins.repeat(keys.sizes) + np.arange(len(keys.values))
+            else:
+                rows[name] = batch[name].to_numpy().repeat(keys.sizes)
+        if level:
+            wanted = np.frombuffer(b"".join(_as_python(batch["levels"])), np.int8) >= level
+            rows = {name: values[wanted] for name, values in rows.items()}
+        yield pa.record_batch(rows)
 
 
 def _gather_held(rules: PassageRules, batches: Batches) -> Batches:
     """One row for each text with a passage of which earlier documents hold enough shingles."""
-    columns = dict.fromkeys(_TEXT_KEY, pa.int64()) | dict.fromkeys(_HELD, _NUMBERS)
+    columns = dict.fromkeys(_TEXT_KEY, pa.int64()) | {"held": pa.binary()}
     for texts in _documents(batches, len(_TEXT_KEY)):
-        rows = [(*own[0, :2], *own.T[2:].copy()) for own in texts if is_promising(own[:, 2], rules)]
+        promising = (own for own in texts if is_promising(own[:, 2], rules))
+        rows = [(*own[0, :2], own[:, 2:].tobytes()) for own in promising]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
 
 
+def _held_keys(batches: Batches) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"key": unpacked(batch["held"], 3)[:, 1]})
+
+
 def _probes(choose: Callable, rules: PassageRules, batches: Batches) -> Batches:
     for batch in batches:
-        held = np.column_stack([batch[name].flatten() for name in _HELD])
-        by_document = Ragged.of_sizes(held, batch["places"].value_lengths().to_numpy())
         rows = [
             (document["doc_id"], *probe)
-            for document, own in zip(batch.drop_columns(_HELD).to_pylist(), by_document)
-            for probe in choose(own, document, rules)
+            for document in _as_python(batch.to_struct_array())
+            for probe in choose(np.frombuffer(document["held"], (np.int64, 3)), document, rules)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _PROBE))
 
@@ -432,32 +487,30 @@ def _first_probes(held: np.ndarray, document: dict, rules: PassageRules) -> Iter
     """One probe per run and key, with the first and last place at which it was chosen."""
     places, keys, n_holders = held.T.copy()
     chosen = {}
-    for run, place in document_probes(places, n_holders, document["passages"] or [], rules):
+    for run, place in document_probes(places, n_holders, document["passages"], rules):
         chosen.setdefault((run, keys[np.searchsorted(places, place)]), []).append(place)
     return ((*probe, min(at), max(at)) for probe, at in chosen.items())
 
 
 def _further_probes(held: np.ndarray, document: dict, rules: PassageRules) -> Iterator[tuple]:
     places, _, n_holders = held.T
-    spans = document["passages"] or []
-    return needed_probes(places, n_holders, document["stretches"], spans, rules)
+    return needed_probes(places, n_holders, document["stretches"], document["passages"], rules)
 
 
 def _merge_overlaps(span_lists: pa.Array) -> pa.Array:
-    merged_lists = []
-    for spans in span_lists:
-        merged = []
-        for span in spans.as_py():
-            if merged and span["start"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-            else:
-                merged.append(span)
-        merged_lists.append(merged)
-    return pa.array(merged_lists, pa.list_(_SPAN))
+    """Join the ordered spans of each list that touch or overlap. The first one names the source."""
+    starts, ends, sources = (column.to_numpy() for column in span_lists.flatten().flatten())
+    lists = Ragged.of_sizes(starts, span_lists.value_lengths().to_numpy())
+    origins = lists.owners() << 32
+    reached = np.maximum.accumulate(np.append(-1, origins + ends))[:-1]
+    firsts = np.flatnonzero(origins + starts > reached)
+    merged = [starts[firsts], np.maximum.reduceat(ends, firsts), sources[firsts]]
+    bounds = firsts.searchsorted(lists.bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(merged, fields=list(_SPAN)))
 
 
 def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    work = zip(texts, span_lists.to_pylist())
+    work = zip(texts, _as_python(span_lists))
     shortened = [_cut(text.as_py(), spans) if spans else None for text, spans in work]
     return pa.array(shortened, pa.binary())
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventkeep.llm import queries
-from eventkeep.llm.compact_windows import Windows, compact_windows
+from eventkeep.llm.compact_windows import Windows, compact_windows, true_runs
 from eventkeep.llm.corpus import read_dataset
 from eventkeep.llm.passage_matching import PassageRules, needed_probes, verify_document
 from eventkeep.llm.passages import remove_repeated_passages
@@ -146,6 +146,21 @@ def test_no_table_is_broadcast_just_because_its_files_are_small(spark, steps, mo
     assert rows_of(result.where("removed_words > 0"), "doc_id", "text") == [(len(texts) - 1, "new")]
 
 
+def test_windows_are_found_once_and_no_hash_is_aggregated_as_a_row(spark, steps):
+    remove_repeated_passages(documents(spark, [paragraph(0, 90)] * 2))
+    lines = [line for plan, _, _ in steps for line in plan.splitlines()]
+    assert sum(all(x in line for x in ("MapInArrow", "text#", "window")) for line in lines) == 1
+    assert not any("keys=[min_hash" in line or "keys=[key#" in line for line in lines)
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 6)), max_size=20), st.integers(1, 4))
+def test_windows_agree_where_enough_of_them_cover_a_start(extents, votes):
+    first, more = np.array(extents, np.int64).reshape(-1, 2).T
+    counts = np.array([np.sum((first <= at) & (at <= first + more)) for at in range(40)])
+    agreed = Windows(first + more, first, first + more).agreeing(votes)
+    assert agreed.tolist() == true_runs(counts >= votes).tolist()
+
+
 def test_texts_that_repeat_the_same_words_are_not_compared_in_pairs(spark, steps):
     # Made-up spam: any two texts share 40 of 46 places, but hardly any distinct shingles.
     texts = [f"{'buy ' * 40}a{n} {'now ' * 40}b{n} {'cheap ' * 40}" for n in range(300)]
